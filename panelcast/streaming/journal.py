@@ -1,0 +1,74 @@
+"""An append-only record of messages, stored by period, from which live results are derived.
+
+Everything that reads a journal lets the newest message win and counts repeats once, and every result
+replaces whole periods. Handling a batch a second time after a failure therefore changes nothing,
+and neither do arrival order or batch boundaries.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from panelcast.columns import KEYS, PERIOD, TARGET
+from panelcast.functions.text import quoted
+from panelcast.sources.sinks import read_stored, write_by_period
+from panelcast.sources.tables import table_path
+
+# Is handed every journalled message of the periods that changed, and those periods.
+Refresh = Callable[[DataFrame, list[int]], None]
+
+
+def periods_of(rows: DataFrame) -> list[int]:
+    """The periods in one batch's rows: a number for each folder that writing them by period commits."""
+    return sorted(row[PERIOD] for row in rows.select(PERIOD).distinct().collect())
+
+
+def apply_batch(batch: DataFrame, output: str, refresh: Refresh) -> None:
+    """Record a batch in the journal under ``output``, then refresh the periods that it touched.
+
+    Only those periods' folders are listed and read, so the cost does not grow with the history.
+    Messages that lack a key are ignored.
+    """
+    path, messages = table_path(output, "journal"), batch.dropna(subset=KEYS)
+    touched = periods_of(messages)
+    if touched:
+        write_by_period(messages, path, mode="append")
+        refresh(read_stored(batch.sparkSession, path, batch.schema, touched), touched)
+
+
+def journalled(stream: DataFrame, output: str, refresh: Refresh) -> DataStreamWriter:
+    """A writer that applies each micro-batch. Started again on the same ``output``, it resumes."""
+    writer = stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch, output, refresh))
+    return writer.option("checkpointLocation", f"{output}/checkpoint")
+
+
+def _of_newest(columns: Sequence[str], message_id: str) -> list[str]:
+    values = (f"max_by({quoted(column)}, {message_id}) AS {quoted(column)}" for column in columns)
+    return [f"max({message_id}) AS {message_id}", *values]
+
+
+def current_messages(messages: DataFrame) -> DataFrame:
+    """Each key's message with the highest ``message_id``, whole: its nulls hide earlier values.
+
+    This is an aggregation, so a flood of repeats is absorbed before the shuffle.
+    """
+    values = [name for name in messages.columns if name not in (*KEYS, "message_id")]
+    return messages.groupBy(*KEYS).agg(*map(F.expr, _of_newest(values, "message_id")))
+
+
+def merge_feeds(features: DataFrame, returns: DataFrame) -> DataFrame:
+    """Both feeds as one, so that a single query with a single checkpoint follows them."""
+    return features.withColumnRenamed("message_id", "feature_message_id").unionByName(
+        returns.withColumnRenamed("message_id", "return_message_id"), allowMissingColumns=True
+    )
+
+
+def current_pairs(merged: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Each key's current feature message beside its current return, from rows of ``merge_feeds``.
+
+    The side that has not arrived is null, its message id included.
+    """
+    sides = _of_newest(factors, "feature_message_id") + _of_newest([TARGET], "return_message_id")
+    return merged.groupBy(*KEYS).agg(*map(F.expr, sides))
