@@ -22,3 +22,9 @@ def correlation(cross: Column, left_ss: Column, right_ss: Column) -> Column:
     """Pearson's correlation from centred sums of products and squares; null unless both sides vary."""
     value = F.try_divide(cross, F.sqrt(left_ss) * F.sqrt(right_ss))
     return F.when(F.abs(value) > 1, F.signum(value)).otherwise(value)
+
+
+def pearson(left: str, right: str) -> Column:
+    """An aggregate for the correlation of two columns without nulls. Unlike ``corr``, a constant gives null."""
+    variances = (F.when(F.min(side) < F.max(side), F.var_pop(side)) for side in (left, right))
+    return correlation(F.covar_pop(left, right), *variances)

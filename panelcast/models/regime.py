@@ -42,12 +42,7 @@ from panelcast.models.elastic_net import Fits, tune_elastic_nets
 from panelcast.models.linear import INTERCEPT, LinearModels
 from panelcast.models.moments import Problem
 from panelcast.models.search import ElasticNet
-from panelcast.operators.cross_section import (
-    center_by_period,
-    period_stats,
-    standardize_by_period,
-    winsorize_by_period,
-)
+from panelcast.operators.cross_section import period_stats, standardize_by_period, winsorize_and_center
 from panelcast.operators.decomposition import Decomposition, market_series, with_market
 from panelcast.operators.entity_series import BETA_HORIZON
 from panelcast.operators.folds import N_FOLDS, with_time_blocks
@@ -248,5 +243,4 @@ class RegimeModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         alpha = alpha_forecast(F.col("dispersion"), F.col("rel_vol"), F.col("rel_alpha"))
         raw = materialize(self.components(dataset).withColumn("raw_forecast", alpha).drop(*COMPONENTS), "raw-forecasts")
-        clipped = winsorize_by_period(raw, "raw_forecast", FORECAST)
-        return center_by_period(clipped, FORECAST, FORECAST)
+        return winsorize_and_center(raw, "raw_forecast").drop("clipped").withColumnRenamed("centered", FORECAST)

@@ -1,7 +1,7 @@
 """Statistics across the entities of one period, and transformations that use them.
 
-None of these shuffles the rows. Each statistic is a map-side aggregation whose result is joined
-back, so a period with a third of all rows costs no more than the same rows spread evenly.
+A large period is never gathered in one task. Its statistics are map-side aggregations whose results
+are joined back, so a period with a third of all rows costs no more than the same rows spread evenly.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from panelcast.columns import PERIOD
 from panelcast.functions.returns import DEVIATION_TO_SIGMA, NEGLIGIBLE
 from panelcast.functions.text import quoted, string_literal
+from panelcast.operators.groups import Group, within_groups
 from panelcast.operators.lookup import Lookup
-from panelcast.operators.order_statistics import VALUE, medians
 
 
 def mean_name(column: str) -> str:
@@ -72,43 +72,40 @@ def standardize_by_period(
     return joined.selectExpr(*(f"{scaled.get(c, quoted(c))} AS {quoted(c)}" for c in rows.columns))
 
 
-def _clip(value: Column, floor: Column, cap: Column) -> Column:
-    # Unlike least and greatest, this keeps a null value null.
-    return F.when(value > cap, cap).when(value < floor, floor).otherwise(value)
+def winsorized(group: Group, value: Column, width: float = 3.0) -> Column:
+    """The value clipped to ``width`` standard deviations around its group's median.
 
+    The standard deviation is estimated from the mean absolute deviation about the mean. High values
+    are capped first, and the floor comes from the capped values.
+    """
+    deviations = width * DEVIATION_TO_SIGMA
+
+    def reach(values: Column) -> Column:
+        return deviations * group.mean(F.abs(values - group.mean(values)))
+
+    median = group.median(value)
+    capped = F.when(value.isNotNull(), F.least(value, median + reach(value)))
+    # A cap of at least one mean deviation lies above both middle values, so it cannot move the median.
+    if deviations < 1:
+        median = group.median(capped)
+    return F.when(value.isNotNull(), F.greatest(capped, median - reach(capped)))
+
+
+def centered(group: Group, value: Column, offset: float = 0.0) -> Column:
+    """The value shifted so that its group averages ``offset``."""
+    return value - group.mean(value) + offset
 
-def winsorize_by_period(
-    rows: DataFrame, column: str, output: str, by: Sequence[str] = (), width: float = 3.0
+
+def winsorize_and_center(
+    rows: DataFrame, column: str, by: Sequence[str] = (), width: float = 3.0, offset: float = 0.0
 ) -> DataFrame:
-    """Clip ``column`` to ``width`` standard deviations around its period's exact median.
+    """Add ``clipped``, the column winsorised within its period, and ``centered``, that averaging ``offset``.
 
-    The standard deviation is estimated from the mean absolute deviation about the mean. High values
-    are capped first, and the floor comes from the capped values. ``rows`` is read several times, so
-    anything costly behind it should be materialized.
+    ``offset`` is the market return to assume. ``rows`` is read several times.
     """
-    keys = [*by, PERIOD]
-    values = rows.select(*keys, F.col(column).alias(VALUE)).dropna()
-    reach = width * DEVIATION_TO_SIGMA
-    value, capped = F.col(VALUE), F.least(VALUE, "cap")
-    # The cap is never below the median, so of the two middle values only the upper one can move.
-    capped_median = F.expr("lower_middle / 2 + least(upper_middle, cap) / 2")
-
-    means = values.groupBy(*keys).agg(F.avg(value).alias("mean"))
-    bounds = (
-        Lookup.of(medians(values, keys).drop("n_values").join(means, keys))
-        .extend(values, keys, cap=F.col("median") + reach * F.avg(F.abs(value - F.col("mean"))))
-        .extend(values, keys, capped_mean=F.avg(capped))
-        .extend(values, keys, floor=capped_median - reach * F.avg(F.abs(capped - F.col("capped_mean"))))
-    )
-    limits = [F.col("floor").alias("_floor"), F.col("cap").alias("_cap")]
-    joined = bounds.attach(rows, keys, narrow=lambda table: table.select(*keys, *limits))
-    return joined.withColumn(output, _clip(F.col(column), F.col("_floor"), F.col("_cap"))).drop("_floor", "_cap")
-
-
-def center_by_period(
-    rows: DataFrame, column: str, output: str, by: Sequence[str] = (), offset: float = 0.0
-) -> DataFrame:
-    """Shift ``column`` so that it averages ``offset``, the assumed market return, in every period."""
-    keys = [*by, PERIOD]
-    centers = Lookup.of(rows.groupBy(*keys).agg(F.expr(f"{_mean(column)} AS _center")))
-    return centers.attach(rows, keys).withColumn(output, F.col(column) - F.col("_center") + offset).drop("_center")
+
+    def formulas(period: Group) -> dict[str, Column]:
+        clipped = winsorized(period, F.col(column), width)
+        return {"clipped": clipped, "centered": centered(period, clipped, offset)}
+
+    return within_groups(rows, [*by, PERIOD], formulas)

@@ -9,13 +9,14 @@ Each pass is a scan with a map-side aggregation, and it shuffles counts, not row
 holds more than one histogram, however large a group is and however many of its values tie.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.text import quoted
 from panelcast.operators.lookup import Lookup
 
 VALUE = "value"
@@ -34,35 +35,33 @@ def _first_cells(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Veltkamp's splitting rounds to a number of significant bits; the clamp keeps it from overflowing.
     clamped = f"least(greatest(double({VALUE}), -1e290), 1e290)"
     scaled = f"{clamped} * {2 ** (53 - SIGNIFICANT_BITS) + 1}D"
-    return values.dropna(subset=[*keys, VALUE]).select(
-        *keys,
+    return values.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in (*keys, VALUE))).selectExpr(
+        *map(quoted, keys),
         VALUE,
-        F.expr("0L AS parent"),
-        F.expr("bigint(null) AS parent_total"),
-        F.expr(f"{scaled} - ({scaled} - {clamped}) AS cell"),
-        F.expr(f"if(false, {VALUE}, null) AS exact"),
+        "0L AS parent",
+        "bigint(null) AS parent_total",
+        f"{scaled} - ({scaled} - {clamped}) AS cell",
+        f"if(false, {VALUE}, 0) AS exact",
     )
 
 
 def _finer_cells(rows: DataFrame, histogram: Lookup, keys: Sequence[str]) -> DataFrame:
     inside = histogram.attach(rows, [*keys, "parent", "cell"], "inner", lambda cells: cells.where("band IS NULL"))
-    part = f"floor(try_divide(double({VALUE}) - double(lo), double(hi) - double(lo)) * {FAN_OUT})"
-    # Neighbouring 64-bit integers can share one double, but only a few thousand of them.
-    is_small = f"n <= {EXACT_CELL_ROWS} OR double(lo) = double(hi)"
-    return inside.select(
-        *keys,
+    return inside.selectExpr(
+        *map(quoted, keys),
         VALUE,
-        F.expr("below AS parent"),
-        F.expr("total AS parent_total"),
-        F.expr(f"if({is_small}, 0, {part}) AS cell"),
-        F.expr(f"if({is_small}, {VALUE}, null) AS exact"),
+        "below AS parent",
+        "total AS parent_total",
+        f"nvl2(width, floor((double({VALUE}) - double(lo)) / width * {FAN_OUT}), 0) AS cell",
+        f"nvl2(width, 0, {VALUE}) AS exact",
     )
 
 
 def _histogram(rows: DataFrame, keys: Sequence[str], band: Band, rank_error: float) -> DataFrame:
     """Count the cells and place them by rank. Settled ones are merged by band; open ones keep ``cell``.
 
-    ``parent`` identifies the cell that was divided, by the number of values ranked below it.
+    ``parent`` identifies the cell that was divided, by the number of values ranked below it. An open
+    cell has a ``width`` if it is still too large to be divided into its distinct values.
     """
     siblings = Window.partitionBy(*keys, "parent").orderBy("lo")
     so_far = F.sum("n").over(siblings.rowsBetween(Window.unboundedPreceding, 0))
@@ -71,16 +70,33 @@ def _histogram(rows: DataFrame, keys: Sequence[str], band: Band, rank_error: flo
     is_settled = F.expr(f"lo = hi OR n - 1 <= {2 * rank_error}D * total") | (
         band(F.expr("below + 1"), total) == band(F.expr("below + n"), total)
     )
+    # Neighbouring 64-bit integers can share one double, but only a few thousand of them.
+    width = "nullif(double(hi) - double(lo), 0)"
     return (
-        rows.groupBy(*keys, "parent", "parent_total", "cell", "exact")
-        .agg(F.expr("count(*) AS n"), F.expr(f"min({VALUE}) AS lo"), F.expr(f"max({VALUE}) AS hi"))
-        .withColumns({"below": so_far + F.expr("parent - n"), "total": F.coalesce("parent_total", in_all)})
+        rows.groupBy(*keys, "parent", "cell", "exact")
+        .agg(*map(F.expr, ("count(*) AS n", f"min({VALUE}) AS lo", f"max({VALUE}) AS hi", "max(parent_total) AS total")))
+        .withColumns({"below": so_far + F.expr("parent - n"), "total": F.coalesce("total", in_all)})
         .withColumn("band", F.when(is_settled, band(F.expr("below + (n + 1) / 2"), total)))
         .groupBy(*keys, "parent", "total", "band", F.expr("if(band IS NULL, cell, null) AS cell"))
         .agg(*map(F.expr, ("min(below) AS below", "sum(n) AS n", "min(lo) AS lo", "max(hi) AS hi")))
+        .withColumn("width", F.expr(f"if(band IS NULL AND n > {EXACT_CELL_ROWS}, {width}, null)"))
     )
 
 
+def _histograms(values: DataFrame, keys: Sequence[str], band: Band, rank_error: float) -> Iterator[DataFrame]:
+    """Ever finer histograms, until no cell is open."""
+    rows = _first_cells(values, keys)
+    while True:
+        histogram = Lookup.of(_histogram(rows, keys, band, rank_error))
+        yield histogram.frame
+        if not histogram.count("cell"):
+            return
+        rows = _finer_cells(rows, histogram, keys)
+        if not histogram.count("width"):
+            yield _histogram(rows, keys, band, rank_error)
+            return
+
+
 def rank_bands(values: DataFrame, keys: Sequence[str], band: Band, rank_error: float = 0.0) -> DataFrame:
     """Divide each group's ``value`` column into bands of rank.
 
@@ -91,12 +107,7 @@ def rank_bands(values: DataFrame, keys: Sequence[str], band: Band, rank_error: f
     ``values`` is read once per pass, usually twice, so it must give the same rows each time. A
     ``rank_error`` lets ranks be off by that share of the group, which saves the last passes.
     """
-    rows = _first_cells(values, keys)
-    histograms = [Lookup.of(_histogram(rows, keys, band, rank_error))]
-    while histograms[-1].count("cell"):
-        rows = _finer_cells(rows, histograms[-1], keys)
-        histograms.append(Lookup.of(_histogram(rows, keys, band, rank_error)))
-    cells = reduce(DataFrame.unionByName, (histogram.frame.drop("cell") for histogram in histograms))
+    cells = reduce(DataFrame.unionByName, (h.drop("cell") for h in _histograms(values, keys, band, rank_error)))
     # Adding zero turns -0.0 into 0.0.
     totals = map(F.expr, ("sum(n) AS n", "min(lo) + 0 AS lo", "max(hi) + 0 AS hi"))
     return cells.where("band IS NOT NULL").groupBy(*keys, "band").agg(*totals)

@@ -1,6 +1,9 @@
 """Checking, selecting and reshaping a panel."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +12,10 @@ from panelcast.columns import ENTITY, KEYS, PERIOD, POOLED, SEGMENT, TARGET
 from panelcast.functions.normal import quadratic_term
 from panelcast.functions.text import array_literal, quoted
 
+# Work that treats factors independently reads them in blocks of this many. The same bytes are read,
+# but a narrow scan stays vectorised and compiles into one loop, which a scan of 100 columns does not.
+BLOCK_COLUMNS = 12
+
 
 def validate_keys(panel: DataFrame) -> DataFrame:
     """Return the panel, or raise ``ValueError`` if a key is null or comes twice."""
@@ -51,13 +58,25 @@ def with_quadratic_terms(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns(dict(zip(quadratic_names(columns), map(quadratic_term, columns))))
 
 
+def column_blocks(columns: Sequence[str]) -> dict[int, Sequence[str]]:
+    """The columns in nearly equal blocks of at most ``BLOCK_COLUMNS``, by the position of each block's first."""
+    width = math.ceil(len(columns) / math.ceil(len(columns) / BLOCK_COLUMNS))
+    return {start: columns[start : start + width] for start in range(0, len(columns), width)}
+
+
 def stack_by_position(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-null cell: the ``keep`` columns, the cell's ``position`` and its ``value``.
 
-    An integer is a cheaper grouping key than a name; ``name_positions`` gives the names back.
+    An integer is a cheaper grouping key than a name; ``name_positions`` gives the names back. Each
+    block of columns is a scan of its own, so ``rows`` should come from a columnar table without a
+    shuffle in between.
     """
-    cells = F.expr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (position, value)")
-    return rows.select(*keep, cells).where("value IS NOT NULL")
+
+    def stack(start: int, block: Sequence[str]) -> DataFrame:
+        cells = rows.select(*keep, F.expr(f"posexplode(array({', '.join(map(quoted, block))})) AS (position, value)"))
+        return cells.select(*keep, F.expr(f"position + {start} AS position"), "value")
+
+    return reduce(DataFrame.union, starmap(stack, column_blocks(columns).items())).where("value IS NOT NULL")
 
 
 def name_positions(stacked: DataFrame, columns: Sequence[str]) -> DataFrame:

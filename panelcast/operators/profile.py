@@ -5,21 +5,29 @@ factors are first packed into presence bits, so one short row per entity is shuf
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import ENTITY, PERIOD, SEGMENT, TARGET
+from panelcast.functions.scores import pearson
 from panelcast.functions.text import quoted
-from panelcast.operators.panel import for_each_factor, name_positions, stack_by_position, with_pooled_segment
+from panelcast.operators.panel import (
+    column_blocks,
+    for_each_factor,
+    name_positions,
+    stack_by_position,
+    with_pooled_segment,
+)
 from panelcast.operators.quantile_map import QuantileMap
-from panelcast.operators.scoring import score
 
 _WORD_BITS = 63
 
 # Sketches with 2**13 registers have a standard error of about 1%.
 SKETCH_BITS = 13
-# How many tasks merge the sketches of one regime.
+# How many tasks merge the sketches of one regime and factor.
 SKETCH_MERGERS = 64
 
 
@@ -89,23 +97,18 @@ def approx_coverage_by_segment(rows: DataFrame, factors: Sequence[str], regime:
     The panel is read once and only sketches are shuffled. The pooled segment is the union of the
     regimes' sketches, so no row is counted twice.
     """
-    per_factor = (
-        f"struct(count({quoted(f)}) AS n, hll_sketch_agg(nvl2({quoted(f)}, {ENTITY}, null), {SKETCH_BITS}) AS sketch)"
-        for f in factors
-    )
     partial = (
-        rows.withColumns({"_regime": regime, "_merger": F.spark_partition_id() % SKETCH_MERGERS})
-        .groupBy("_regime", "_merger")
-        .agg(F.expr(f"array({', '.join(per_factor)}) AS factors"))
-        .select("_regime", F.posexplode("factors").alias("position", "part"))
-        .where("part.n > 0")
+        stack_by_position(rows.withColumn("_regime", regime), factors, ["_regime", ENTITY])
+        .withColumn("_merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("_regime", "position", "_merger")
+        .agg(F.count("*").alias("n"), F.hll_sketch_agg(ENTITY, SKETCH_BITS).alias("sketch"))
     )
     merged = (
         with_pooled_segment(partial, F.col("_regime"))
         .groupBy(SEGMENT, "position")
         .agg(
-            F.sum("part.n").alias("n_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("part.sketch")).alias("n_entities_estimate"),
+            F.sum("n").alias("n_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_entities_estimate"),
         )
     )
     return name_positions(merged, factors)
@@ -113,18 +116,19 @@ def approx_coverage_by_segment(rows: DataFrame, factors: Sequence[str], regime:
 
 def screen_factors(train: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Each factor's correlation with the return, on raw values and on normal scores, over ``n_pairs`` rows."""
-    scored = QuantileMap.fit(train, factors).normal_scores(train.dropna(subset=TARGET), suffix="_z")
-    stacked = stack_by_position(scored, [*factors, *(f"{factor}_z" for factor in factors)], [TARGET])
-    is_raw = F.col("position") < len(factors)
+    quantile_map = QuantileMap.fit(train, factors)
+
+    def cells(start: int, block: Sequence[str]) -> DataFrame:
+        scored = quantile_map.only(block).normal_scores(train.select(TARGET, *block), suffix="_z")
+        both = (f"struct({start + i}, {quoted(name)}, {quoted(name + '_z')})" for i, name in enumerate(block))
+        typed = (f"cast({cell} AS struct<position: int, raw: double, z: double>)" for cell in both)
+        return scored.selectExpr(TARGET, f"inline(array({', '.join(typed)}))")
+
     found = (
-        score(stacked, ["position"], forecast="value")
-        .withColumns({"is_raw": is_raw, "position": F.col("position") % len(factors)})
+        reduce(DataFrame.union, starmap(cells, column_blocks(factors).items()))
+        .dropna(subset=[TARGET, "raw"])
         .groupBy("position")
-        .agg(
-            F.max("n_rows").alias("n_pairs"),
-            F.expr("max(if(is_raw, correlation, null)) AS raw_correlation"),
-            F.expr("max(if(is_raw, null, correlation)) AS z_correlation"),
-        )
+        .agg(F.count("*").alias("n_pairs"), *(pearson(c, TARGET).alias(f"{c}_correlation") for c in ("raw", "z")))
     )
     every_factor = for_each_factor(train.sparkSession.range(1, numPartitions=1), factors).select("factor")
     return every_factor.join(name_positions(found, factors), "factor", "left").fillna(0, "n_pairs")

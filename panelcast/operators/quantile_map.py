@@ -5,6 +5,8 @@ greater value never gets a lower bucket, looking a training value up in them giv
 The same lookup then serves new rows.
 """
 
+import copy
+import json
 import math
 from collections.abc import Sequence
 
@@ -76,14 +78,16 @@ class QuantileMap:
         """Learn the exact bins of each factor."""
         return cls(quantile_bins(train, factors, by_segment), factors)
 
+    def only(self, factors: Sequence[str]) -> "QuantileMap":
+        """The same map for some of its factors."""
+        narrowed = copy.copy(self)
+        narrowed.factors = list(factors)
+        return narrowed
+
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add the result of each factor's binary search, which ``score_of`` and ``bucket_of`` read."""
-        search = Bucketizer(
-            splitsArray=[self._edges(factor).tolist() for factor in self.factors],
-            inputCols=self.factors,
-            outputCols=[_slot_name(factor) for factor in self.factors],
-            handleInvalid="keep",
-        )
+        search = Bucketizer(inputCols=self.factors, outputCols=list(map(_slot_name, self.factors)), handleInvalid="keep")
+        _set_splits(search, [self._edges(factor) for factor in self.factors])
         return search.transform(rows)
 
     def score_of(self, factor: str, by_segment: bool = False) -> Column:
@@ -131,5 +135,12 @@ class QuantileMap:
         return F.expr(f"get({per_slot}, int({quoted(_slot_name(factor))}))")
 
 
+def _set_splits(bucketizer: Bucketizer, edges: Sequence[np.ndarray]) -> None:
+    """Pass the edges as JSON, the form that ML models are saved in. The setter makes a JVM call per number."""
+    as_json = json.dumps([["-Inf", *inner[1:-1].tolist(), "Inf"] for inner in edges])
+    java_bucketizer = bucketizer._java_obj
+    java_bucketizer.setSplitsArray(java_bucketizer.splitsArray().jsonDecode(as_json))
+
+
 def _slot_name(factor: str) -> str:
     return f"_slot_{factor}"

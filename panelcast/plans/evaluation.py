@@ -11,7 +11,7 @@ from panelcast.columns import FORECAST, KEYS, MODEL, PERIOD, REGIME, SEGMENT, TA
 from panelcast.functions.regimes import regime_by_sign
 from panelcast.models.backtest import Scorecard
 from panelcast.models.blended import BLEND_INPUTS
-from panelcast.operators.cross_section import center_by_period, winsorize_by_period
+from panelcast.operators.cross_section import winsorize_and_center
 from panelcast.operators.lookup import pin
 from panelcast.operators.panel import with_pooled_segment
 from panelcast.operators.scoring import pool_to_date, score, with_scores
@@ -52,8 +52,7 @@ def forecast_alignment(spark: SparkSession, source: str) -> DataFrame:
 def forecast_winsorize_center(spark: SparkSession, source: str) -> DataFrame:
     """Every hand-in with its outliers clipped, and then centred on a market return of zero."""
     forecasts = materialize(_current(spark, source).drop("revision"), "current-forecasts")
-    clipped = winsorize_by_period(forecasts, FORECAST, "clipped", [MODEL])
-    return center_by_period(clipped, "clipped", "centered", [MODEL]).select(MODEL, *KEYS, "clipped", "centered")
+    return winsorize_and_center(forecasts, FORECAST, [MODEL]).drop(FORECAST)
 
 
 def period_rewards(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -5,13 +5,14 @@ and the tables ``period_scores`` and ``overall_scores``.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import FORECAST, KEYS, MODEL, PERIOD, SEGMENT, TARGET
+from panelcast.concurrency import run_together
 from panelcast.functions.regimes import regime_by_value
 from panelcast.models.backtest import ConstantModel, Scorecard
 from panelcast.models.blended import BLEND_INPUTS, BlendedForecaster
@@ -34,9 +35,13 @@ def _train_and_save(forecaster: Estimator, train: DataFrame, output: str) -> Mod
 
 
 def _store_and_score(forecasts: DataFrame, name: str, output: str) -> DataFrame:
-    write_by_period(forecasts, table_path(output, "forecasts"))
-    write_tables(Scorecard.from_forecasts(forecasts.withColumn(MODEL, F.lit(name))).tables(), output)
-    return forecasts
+    rows = materialize(forecasts, "forecasts")
+    run_together(
+        rows.sparkSession,
+        lambda: write_by_period(rows, table_path(output, "forecasts")),
+        lambda: write_tables(Scorecard.from_forecasts(rows.withColumn(MODEL, F.lit(name))).tables(), output),
+    )
+    return rows
 
 
 def regime_forecaster_train(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -69,7 +74,7 @@ def blended_forecaster_holdout(spark: SparkSession, source: str, output: str | N
     model = _train_and_save(forecaster, train, output)
     forecasts = model.transform(holdout.withColumn("regime", regime_by_value(forecaster.regime)))
     shown = forecasts.select(*KEYS, F.col("regime").alias(SEGMENT), TARGET, *BLEND_INPUTS, FORECAST)
-    return _store_and_score(materialize(shown, "forecasts"), "blended", output)
+    return _store_and_score(shown, "blended", output)
 
 
 def constant_baseline_holdout(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -91,9 +96,12 @@ def forecaster_comparison(spark: SparkSession, source: str, output: str | None =
     """Train both forecasters on the same rows, and store how they and the baseline score on the rest."""
     forecasters = {"regime": RegimeForecaster(), "blended": BlendedForecaster()}
     train, holdout = _halves(spark, source, sorted({name for f in forecasters.values() for name in f.factors}))
-    forecasts = {name: f.fit(train).transform(select_factors(holdout, f.factors)) for name, f in forecasters.items()}
-    forecasts["constant"] = ConstantModel().transform(holdout)
 
+    def forecast(forecaster: Estimator) -> DataFrame:
+        return forecaster.fit(train).transform(select_factors(holdout, forecaster.factors))
+
+    forecasts = dict(zip(forecasters, run_together(spark, *(partial(forecast, f) for f in forecasters.values()))))
+    forecasts["constant"] = ConstantModel().transform(holdout)
     named = (rows.select(F.lit(name).alias(MODEL), PERIOD, TARGET, FORECAST) for name, rows in forecasts.items())
     scorecard = Scorecard.from_forecasts(reduce(DataFrame.union, named))
     overall = write_tables(scorecard.tables(), output_folder(spark, output))["overall_scores"]

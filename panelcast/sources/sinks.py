@@ -1,13 +1,13 @@
 """Writers. Each is idempotent, so a job that was stopped can simply be run again."""
 
 from collections.abc import Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelcast.columns import PERIOD
+from panelcast.concurrency import run_together
 from panelcast.sources.tables import table_exists, table_path
 
 
@@ -20,12 +20,9 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Store several independent tables at the same time, and return what was stored by name."""
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(rows.sparkSession)(write_table), rows, folder, name)
-            for name, rows in tables.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(write_table, rows, folder, name) for name, rows in tables.items())
+    return dict(zip(tables, run_together(spark, *writes)))
 
 
 def period_folder(path: str, period: int) -> str:
