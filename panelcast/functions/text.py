@@ -13,6 +13,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def array_of(names: Iterable[str]) -> str:
+    """An array of columns."""
+    return f"array({', '.join(map(quoted, names))})"
+
+
 def string_literal(value: str) -> str:
     """A string constant."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

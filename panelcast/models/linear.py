@@ -67,7 +67,10 @@ class LinearModels:
             return rows.withColumn(output, F.lit(None).cast("double"))
 
         def coefficient(term: str) -> str:
-            return f"get({array_literal(model.get(term, 0.0) for model in models.values())}, _model)"
+            values = [model.get(term, 0.0) for model in models.values()]
+            # The intercept is always looked up, so that a row without a model gets null.
+            is_shared = term != INTERCEPT and len(set(values)) == 1
+            return f"{values[0]!r}D" if is_shared else f"get({array_literal(values)}, _model)"
 
         which = " ".join(f"WHEN {condition} THEN {index}" for index, condition in enumerate(models))
         total = " + ".join([coefficient(INTERCEPT), *(f"{coefficient(name)} * {quoted(name)}" for name in inputs)])

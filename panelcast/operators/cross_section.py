@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import PERIOD
 from panelcast.functions.returns import DEVIATION_TO_SIGMA, NEGLIGIBLE
-from panelcast.functions.text import quoted, string_literal
+from panelcast.functions.text import quoted
 from panelcast.operators.groups import Group, within_groups
 from panelcast.operators.lookup import Lookup
+from panelcast.operators.panel import name_positions, stack_by_position
 
 
 def mean_name(column: str) -> str:
@@ -25,38 +26,46 @@ def _scale_name(column: str) -> str:
     return f"{column}_scale"
 
 
-def _mean(column: str) -> str:
-    # The sum of equal values can be off in its last bit; the mean of a constant must not be.
-    c = quoted(column)
-    return f"if(min({c}) = max({c}), min({c}), coalesce(avg({c}), 0))"
+_MEAN = "coalesce(avg(value), 0)"
+# The sum of equal values can be off in its last bit; a constant must still standardise to exactly 0.
+_EXACT_MEAN = f"if(min(value) = max(value), min(value), {_MEAN})"
+_SCALE = f"if(min(value) < max(value) AND stddev_samp(value) >= {NEGLIGIBLE}, stddev_samp(value), 1)"
 
 
-def _scale(column: str) -> str:
-    c = quoted(column)
-    return f"if(min({c}) < max({c}) AND stddev_samp({c}) >= {NEGLIGIBLE}, stddev_samp({c}), 1)"
+def _per_period_and_column(rows: DataFrame, columns: Sequence[str], by: Sequence[str], **figures: str) -> DataFrame:
+    cells = stack_by_position(rows, columns, [*by, PERIOD], with_nulls=True)
+    return cells.groupBy(*by, PERIOD, "position").agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))
+
+
+def _per_period(rows: DataFrame, columns: Sequence[str], by: Sequence[str], **figures: str) -> DataFrame:
+    """One row per period: ``n_rows``, and each figure of each column as ``NAME_FIGURE``."""
+    packed = (
+        _per_period_and_column(rows, columns, by, n_rows="count(*)", **figures)
+        .groupBy(*by, PERIOD, "n_rows")
+        .agg(F.sort_array(F.collect_list(F.struct("position", *figures))).alias("figures"))
+    )
+    unpacked = (f"figures[{i}].{name} AS {quoted(f'{c}_{name}')}" for name in figures for i, c in enumerate(columns))
+    return packed.selectExpr(*map(quoted, by), PERIOD, "n_rows", *unpacked)
 
 
 def period_means(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per period: ``n_rows``, and ``NAME_mean``, each column's equal-weight mean or 0 without values."""
-    means = (F.expr(f"coalesce(avg({quoted(c)}), 0) AS {quoted(mean_name(c))}") for c in columns)
-    return rows.groupBy(*by, PERIOD).agg(F.count("*").alias("n_rows"), *means)
+    return _per_period(rows, columns, by, mean=_MEAN)
 
 
 def period_stats(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per period: ``NAME_mean`` and ``NAME_scale`` of each column.
+    """Like ``period_means``, with ``NAME_scale`` too.
 
     The scale is the sample standard deviation, or 1 where that is undefined or negligible.
     """
-    means = (f"{_mean(c)} AS {quoted(mean_name(c))}" for c in columns)
-    scales = (f"{_scale(c)} AS {quoted(_scale_name(c))}" for c in columns)
-    return rows.groupBy(*by, PERIOD).agg(*map(F.expr, (*means, *scales)))
+    return _per_period(rows, columns, by, mean=_EXACT_MEAN, scale=_SCALE)
 
 
 def period_stats_report(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The figures of ``period_stats`` with their counts, one row per period and column."""
-    lines = (f"struct({string_literal(c)}, count({quoted(c)}), {_mean(c)}, {_scale(c)})" for c in columns)
-    packed = rows.groupBy(PERIOD).agg(F.expr(f"array({', '.join(lines)}) AS lines"))
-    return packed.select(PERIOD, F.inline("lines").alias("column_name", "n_values", "mean_value", "scale_value"))
+    figures = {"n_values": "count(value)", "mean_value": _EXACT_MEAN, "scale_value": _SCALE}
+    report = name_positions(_per_period_and_column(rows, columns, (), **figures), columns)
+    return report.withColumnRenamed("factor", "column_name")
 
 
 def standardize_by_period(

@@ -74,7 +74,7 @@ def _histogram(rows: DataFrame, keys: Sequence[str], band: Band, rank_error: flo
     width = "nullif(double(hi) - double(lo), 0)"
     return (
         rows.groupBy(*keys, "parent", "cell", "exact")
-        .agg(*map(F.expr, ("count(*) AS n", f"min({VALUE}) AS lo", f"max({VALUE}) AS hi", "max(parent_total) AS total")))
+        .agg(*map(F.expr, ("count(*) AS n", "min(value) AS lo", "max(value) AS hi", "max(parent_total) AS total")))
         .withColumns({"below": so_far + F.expr("parent - n"), "total": F.coalesce("total", in_all)})
         .withColumn("band", F.when(is_settled, band(F.expr("below + (n + 1) / 2"), total)))
         .groupBy(*keys, "parent", "total", "band", F.expr("if(band IS NULL, cell, null) AS cell"))
@@ -114,10 +114,7 @@ def rank_bands(values: DataFrame, keys: Sequence[str], band: Band, rank_error: f
 
 
 def medians(values: DataFrame, keys: Sequence[str], rank_error: float = 0.0) -> DataFrame:
-    """The ``median`` of each group's ``value`` column, with its count ``n_values``.
-
-    The median is the mean of ``lower_middle`` and ``upper_middle``, which are equal for an odd count.
-    """
+    """Each group's ``n_values`` and the ``median`` of its ``value`` column: the mean of the two middle values."""
     halves = rank_bands(values, keys, lambda rank, total: 2 * rank > total + 1, rank_error)
     # Ties stay together, so the halves may differ in size; the larger then holds both middle values.
     edges = halves.groupBy(*keys).agg(
@@ -133,7 +130,7 @@ def medians(values: DataFrame, keys: Sequence[str], rank_error: float = 0.0) ->
         F.expr("if(upper_excess < 0, lower_end, upper_start) AS upper_middle"),
     )
     halfway = "if(lower_middle = upper_middle, lower_middle, lower_middle / 2 + upper_middle / 2)"
-    return middles.withColumn("median", F.expr(halfway))
+    return middles.select(*keys, "n_values", F.expr(f"{halfway} AS median"))
 
 
 def nth_smallest(distinct_values: Lookup, n: int) -> int | float:

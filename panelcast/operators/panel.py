@@ -3,14 +3,13 @@
 import math
 from collections.abc import Sequence
 from functools import reduce
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import ENTITY, KEYS, PERIOD, POOLED, SEGMENT, TARGET
 from panelcast.functions.normal import quadratic_term
-from panelcast.functions.text import array_literal, quoted
+from panelcast.functions.text import array_literal, array_of, quoted
 
 # Work that treats factors independently reads them in blocks of this many. The same bytes are read,
 # but a narrow scan stays vectorised and compiles into one loop, which a scan of 100 columns does not.
@@ -36,9 +35,9 @@ def select_factors(panel: DataFrame, names: Sequence[str] | None = None, exclude
     return panel.select(*KEYS, *(name for name in names if name not in exclude), *target)
 
 
-def cross_section(panel: DataFrame, period: int) -> tuple[DataFrame, DataFrame]:
-    """What a forecaster is handed for one period: the features, and a template of zero returns."""
-    rows = panel.where(F.col(PERIOD) == period)
+def cross_sections(panel: DataFrame, period: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """What a forecaster is handed, for one period or for all: the features, and a template of zero returns."""
+    rows = panel if period is None else panel.where(F.col(PERIOD) == period)
     return rows.drop(TARGET), rows.select(*KEYS, F.lit(0.0).alias(TARGET))
 
 
@@ -64,19 +63,28 @@ def column_blocks(columns: Sequence[str]) -> dict[int, Sequence[str]]:
     return {start: columns[start : start + width] for start in range(0, len(columns), width)}
 
 
-def stack_by_position(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per non-null cell: the ``keep`` columns, the cell's ``position`` and its ``value``.
+def pack_blocks(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per row and block: the ``keep`` columns, the block's ``_start`` and its ``_values``.
 
-    An integer is a cheaper grouping key than a name; ``name_positions`` gives the names back. Each
-    block of columns is a scan of its own, so ``rows`` should come from a columnar table without a
-    shuffle in between.
+    Each block is a scan of its own, so ``rows`` is best read straight from a columnar table.
     """
+    blocks = (
+        rows.selectExpr(*map(quoted, keep), f"{start} AS _start", f"{array_of(block)} AS _values")
+        for start, block in column_blocks(columns).items()
+    )
+    return reduce(DataFrame.union, blocks)
+
 
-    def stack(start: int, block: Sequence[str]) -> DataFrame:
-        cells = rows.select(*keep, F.expr(f"posexplode(array({', '.join(map(quoted, block))})) AS (position, value)"))
-        return cells.select(*keep, F.expr(f"position + {start} AS position"), "value")
+def stack_by_position(
+    rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), with_nulls: bool = False
+) -> DataFrame:
+    """One row per non-null cell: the ``keep`` columns, the cell's ``position`` and its ``value``.
 
-    return reduce(DataFrame.union, starmap(stack, column_blocks(columns).items())).where("value IS NOT NULL")
+    An integer is a cheaper grouping key than a name; ``name_positions`` gives the names back.
+    """
+    exploded = pack_blocks(rows, columns, keep).selectExpr("*", "posexplode(_values) AS (_offset, value)")
+    cells = exploded.selectExpr(*map(quoted, keep), "_start + _offset AS position", "value")
+    return cells if with_nulls else cells.where("value IS NOT NULL")
 
 
 def name_positions(stacked: DataFrame, columns: Sequence[str]) -> DataFrame:

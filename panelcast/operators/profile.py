@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import ENTITY, PERIOD, SEGMENT, TARGET
 from panelcast.functions.scores import pearson
-from panelcast.functions.text import quoted
+from panelcast.functions.text import array_of, quoted
 from panelcast.operators.panel import (
+    BLOCK_COLUMNS,
     column_blocks,
     for_each_factor,
     name_positions,
+    pack_blocks,
     stack_by_position,
     with_pooled_segment,
 )
@@ -50,7 +52,7 @@ def panel_profile(rows: DataFrame, by: Sequence[str] = (), **totals: Column) ->
 
 def missing_cells(columns: Sequence[str]) -> Column:
     """How many of the columns are null in a row."""
-    return F.expr(f"bigint({len(columns)} - size(array_compact(array({', '.join(map(quoted, columns))}))))")
+    return F.expr(f"bigint({len(columns)} - size(array_compact({array_of(columns)})))")
 
 
 def _entities_per_factor(rows: DataFrame, factors: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -97,11 +99,16 @@ def approx_coverage_by_segment(rows: DataFrame, factors: Sequence[str], regime:
     The panel is read once and only sketches are shuffled. The pooled segment is the union of the
     regimes' sketches, so no row is counted twice.
     """
+    entities = (f"nvl2(get(_values, {offset}), {ENTITY}, null)" for offset in range(BLOCK_COLUMNS))
+    parts = (f"struct(count({entity}) AS n, hll_sketch_agg({entity}, {SKETCH_BITS}) AS sketch)" for entity in entities)
     partial = (
-        stack_by_position(rows.withColumn("_regime", regime), factors, ["_regime", ENTITY])
+        pack_blocks(rows.withColumn("_regime", regime), factors, ["_regime", ENTITY])
         .withColumn("_merger", F.spark_partition_id() % SKETCH_MERGERS)
-        .groupBy("_regime", "position", "_merger")
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg(ENTITY, SKETCH_BITS).alias("sketch"))
+        .groupBy("_regime", "_start", "_merger")
+        .agg(F.expr(f"array({', '.join(parts)}) AS parts"))
+        .selectExpr("_regime", "_start", "posexplode(parts) AS (_offset, part)")
+        .selectExpr("_regime", "_start + _offset AS position", "part.*")
+        .where("n > 0")
     )
     merged = (
         with_pooled_segment(partial, F.col("_regime"))
@@ -118,14 +125,15 @@ def screen_factors(train: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Each factor's correlation with the return, on raw values and on normal scores, over ``n_pairs`` rows."""
     quantile_map = QuantileMap.fit(train, factors)
 
-    def cells(start: int, block: Sequence[str]) -> DataFrame:
+    def packed(start: int, block: Sequence[str]) -> DataFrame:
         scored = quantile_map.only(block).normal_scores(train.select(TARGET, *block), suffix="_z")
-        both = (f"struct({start + i}, {quoted(name)}, {quoted(name + '_z')})" for i, name in enumerate(block))
-        typed = (f"cast({cell} AS struct<position: int, raw: double, z: double>)" for cell in both)
-        return scored.selectExpr(TARGET, f"inline(array({', '.join(typed)}))")
+        scores = array_of(f"{name}_z" for name in block)
+        return scored.selectExpr(TARGET, f"{start} AS start", f"{array_of(block)} AS raws", f"{scores} AS scores")
 
     found = (
-        reduce(DataFrame.union, starmap(cells, column_blocks(factors).items()))
+        reduce(DataFrame.union, starmap(packed, column_blocks(factors).items()))
+        .selectExpr(TARGET, "start", "scores", "posexplode(raws) AS (offset, raw)")
+        .selectExpr(TARGET, "start + offset AS position", "raw", "scores[offset] AS z")
         .dropna(subset=[TARGET, "raw"])
         .groupBy("position")
         .agg(F.count("*").alias("n_pairs"), *(pearson(c, TARGET).alias(f"{c}_correlation") for c in ("raw", "z")))

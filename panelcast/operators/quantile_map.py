@@ -23,21 +23,25 @@ from panelcast.operators.order_statistics import rank_bands
 from panelcast.operators.panel import name_positions, stack_by_position
 
 
-def quantile_bins(rows: DataFrame, factors: Sequence[str], by_segment: bool = False) -> DataFrame:
+def quantile_bins(
+    rows: DataFrame, factors: Sequence[str], by_segment: bool = False, open_below: bool = True
+) -> DataFrame:
     """The exact percentile bins of each factor, over all rows or within each ``segment``.
 
     One row per segment, factor and occupied bucket: ``n_values``, the range from ``lo`` up to but
-    not including ``hi``, and the normal score ``z``. The outer ranges are open-ended.
+    not including ``hi``, and the normal score ``z``. The outer ranges are open-ended. Without
+    ``open_below`` only bucket 0 is, so where ties leave it empty a new minimum gets no score.
     """
     by = [SEGMENT] if by_segment else []
     bands = rank_bands(stack_by_position(rows, factors, by), [*by, "position"], percentile_bucket)
     ascending = Window.partitionBy(*by, "position").orderBy("band")
+    is_lowest = F.row_number().over(ascending) == 1 if open_below else F.col("band") == 0
     bins = bands.select(
         SEGMENT if by_segment else F.lit(POOLED).alias(SEGMENT),
         "position",
         F.col("band").alias("bucket"),
         F.col("n").alias("n_values"),
-        F.when(F.row_number().over(ascending) == 1, -np.inf).otherwise(F.col("lo")).alias("lo"),
+        F.when(is_lowest, -np.inf).otherwise(F.col("lo")).alias("lo"),
         F.lead("lo", default=np.inf).over(ascending).alias("hi"),
         normal_score("band").alias("z"),
     )
@@ -86,7 +90,8 @@ class QuantileMap:
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add the result of each factor's binary search, which ``score_of`` and ``bucket_of`` read."""
-        search = Bucketizer(inputCols=self.factors, outputCols=list(map(_slot_name, self.factors)), handleInvalid="keep")
+        slots = [_slot_name(factor) for factor in self.factors]
+        search = Bucketizer(inputCols=self.factors, outputCols=slots, handleInvalid="keep")
         _set_splits(search, [self._edges(factor) for factor in self.factors])
         return search.transform(rows)
 

@@ -183,7 +183,7 @@ def compare_forecasts(rows: DataFrame, forecasts: Sequence[str], label: str = TA
     """One row per ``variant``, a column of forecasts, scored on the rows where all of them are present."""
     # Masking the label, where a filter would do, keeps the forecasts from being computed twice.
     masked = rows.withColumn("_y", F.expr(f"nvl2({' + '.join(map(quoted, forecasts))}, {quoted(label)}, null)"))
-    errors = (f"struct({string_literal(name)}, sum((_y - {quoted(name)}) * (_y - {quoted(name)})))" for name in forecasts)
+    errors = (f"struct({string_literal(f)}, sum((_y - {quoted(f)}) * (_y - {quoted(f)})))" for f in forecasts)
     totals = {
         "n_rows": "count(_y)",
         "y_ss": "if(min(_y) = max(_y), 0, var_pop(_y) * count(_y))",

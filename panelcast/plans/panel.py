@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import ALL_FACTORS, ENTITY, KEYS, PERIOD, REGIME, REGIME_MODEL_FACTORS, SEGMENT, TARGET
+from panelcast.concurrency import run_together
 from panelcast.functions.regimes import regime_by_sign, regime_by_value
-from panelcast.operators.panel import stack_factors, validate_keys, with_pooled_segment
+from panelcast.operators.panel import cross_sections, stack_factors, validate_keys, with_pooled_segment
 from panelcast.operators.profile import (
     approx_coverage_by_segment,
     coverage_by_factor,
@@ -15,8 +16,8 @@ from panelcast.operators.profile import (
 )
 from panelcast.operators.sampling import sample_panel
 from panelcast.operators.split import split_name, time_split
-from panelcast.sources.sinks import write_table, write_tables
-from panelcast.sources.tables import read_panel
+from panelcast.sources.sinks import write_by_period, write_table, write_tables
+from panelcast.sources.tables import read_panel, table_path
 from panelcast.workspace import output_folder
 
 DEVELOPMENT_ROWS = 200_000
@@ -32,6 +33,19 @@ def panel_load_split(spark: SparkSession, source: str, output: str | None = None
     )
 
 
+def holdout_templates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store by period what outside forecasters may see of the held-out rows, and return the templates.
+
+    ``features`` has every factor but not the return. ``templates`` lists the keys to be forecast, each
+    with a return of 0 to be filled in.
+    """
+    output = output_folder(spark, output)
+    features, templates = cross_sections(time_split(read_panel(spark, source, ALL_FACTORS))[1])
+    write_by_period(features, table_path(output, "features"))
+    write_by_period(templates, table_path(output, "templates"))
+    return templates
+
+
 def panel_sample(spark: SparkSession, source: str, output: str | None = None, seed: int = 0) -> DataFrame:
     """Store two development samples of the training rows, and list their keys.
 
@@ -49,7 +63,8 @@ def panel_sample(spark: SparkSession, source: str, output: str | None = None, se
             *(F.lit(getattr(sample, count)).cast("bigint").alias(count) for count in counts),
         )
 
-    return draw("fixed", DEVELOPMENT_ROWS).union(draw("quarter", train.count() / 4))
+    samples = run_together(spark, lambda: draw("fixed", DEVELOPMENT_ROWS), lambda: draw("quarter", train.count() / 4))
+    return DataFrame.union(*samples)
 
 
 def factor_stack(spark: SparkSession, source: str) -> DataFrame:

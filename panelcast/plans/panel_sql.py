@@ -13,6 +13,8 @@ PANEL_LOAD_SPLIT = f"""
         {len(ALL_FACTORS)} * count(*) - {each("count({0})", ALL_FACTORS, " - ")} AS n_missing_factors
     FROM {_SPLIT} GROUP BY split"""
 
+HOLDOUT_TEMPLATES = f"WITH {PANEL} SELECT timestamp, id, 0::DOUBLE AS y FROM holdout"
+
 FACTOR_STACK = f"""
     WITH {PANEL}
     SELECT timestamp, id, factor, v AS factor_value, y

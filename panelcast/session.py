@@ -1,5 +1,8 @@
 """Spark settings that suit wide panels. They affect speed only, never a result."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # These can only be given when a session starts.
@@ -32,3 +35,16 @@ def apply_defaults(spark: SparkSession) -> None:
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, str(value))
+
+
+@contextmanager
+def preferring(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a setting for the length of a block, unless the session already sets it."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

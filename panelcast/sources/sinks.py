@@ -4,10 +4,12 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.columns import PERIOD
 from panelcast.concurrency import run_together
+from panelcast.session import preferring
 from panelcast.sources.tables import table_exists, table_path
 
 
@@ -37,7 +39,9 @@ def write_by_period(rows: DataFrame, path: str, mode: str = "overwrite") -> None
     gives a small period one file and spreads a large one over as many tasks as its size needs.
     """
     writer = rows.hint("rebalance", PERIOD).write.partitionBy(PERIOD)
-    writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(path)
+    # A small write costs by the file, not by the byte, so it too is worth spreading over several tasks.
+    with preferring(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def write_empty_periods(spark: SparkSession, path: str, schema: StructType, periods: Iterable[int]) -> None:

@@ -68,7 +68,8 @@ def load_panel(
     if factors is None:
         factors = [name for name in spark.read.load(path, file_format).columns if name not in renames]
     schema = schemas.panel_schema(factors, period, entity, target)
-    return null_if_not_finite(read_declared(spark, path, schema, file_format)).withColumnsRenamed(renames)
+    panel = null_if_not_finite(read_declared(spark, path, schema, file_format))
+    return panel if list(renames) == list(renames.values()) else panel.toDF(PERIOD, ENTITY, *factors, TARGET)
 
 
 def read_panel(spark: SparkSession, source: str, factors: Sequence[str] = ()) -> DataFrame:

@@ -23,7 +23,7 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batc
 
 
 class Backlog:
-    """The feeds stored in ``source``, opened as streams that deliver them in at least ``batches`` parts.
+    """The feeds stored in ``source``, as streams that take one part in ``batches`` of the files at a time.
 
     A feed that is a folder of files is followed where it lies. One that was archived as a single file
     is first cut, by the time its messages were sent, into files under ``output``.

@@ -1,7 +1,7 @@
 """Jobs that work through everything the feeds in ``source`` hold, then stop and return the live table.
 
-Run again with the same ``output``, a job resumes from its checkpoint. ``batches`` is the number of
-micro-batches that the backlog is taken in, and ``forecaster`` the folder of the saved tables.
+Run again with the same ``output``, a job resumes from its checkpoint. A micro-batch takes at most one
+part in ``batches`` of a feed's files. ``forecaster`` is the folder of the saved tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession

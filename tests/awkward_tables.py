@@ -18,7 +18,8 @@ ENTITIES = [-(2**62), *range(2**40, 2**40 + 13), 2**62]
 def _spoil(rng, values: np.ndarray, share: float) -> pa.Array:
     """Make about ``share`` of the values missing, as null, NaN or an infinity."""
     junk = rng.choice([np.nan, np.inf, -np.inf], len(values))
-    return pa.array(np.where(rng.random(len(values)) < share / 2, junk, values), mask=rng.random(len(values)) < share / 2)
+    is_junk, is_null = rng.random((2, len(values))) < share / 2
+    return pa.array(np.where(is_junk, junk, values), mask=is_null)
 
 
 def _factors(rng, periods: np.ndarray, entities: np.ndarray) -> dict[str, np.ndarray]:
@@ -88,6 +89,10 @@ def _submissions(rng, panel: pa.Table) -> pa.Table:
     return _with_repeats(rng, table)
 
 
+def _weights(rng, n: int) -> pa.Array:
+    return _spoil(rng, rng.pareto(0.7, n) // 1 - 1, 0.1)
+
+
 def _saved_forecasters(rng) -> dict[str, pd.DataFrame]:
     """Some models, terms, maps and fills are absent, some terms are unknown and some maps have a floor."""
     terms, bins = [], []
@@ -120,7 +125,7 @@ def awkward_tables(seed: int = 0) -> dict[str, pa.Table]:
         "feature_feed": _feed(rng, returns=False),
         "return_feed": _feed(rng, returns=True),
         "submissions": _submissions(rng, panel),
-        "entity_weights": pa.table({"id": weighted, "weight": _spoil(rng, rng.pareto(0.7, len(weighted)) // 1 - 1, 0.1)}),
+        "entity_weights": pa.table({"id": weighted, "weight": _weights(rng, len(weighted))}),
     } | {name: pa.Table.from_pandas(table) for name, table in _saved_forecasters(rng).items()}
 
 
