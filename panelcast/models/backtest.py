@@ -1,4 +1,4 @@
-"""Judging a forecaster on periods after those that it was trained on.
+"""Scoring a forecaster on periods after those that it was trained on.
 
 A trained forecaster looks at one period at a time and learns nothing more, so all held-out periods
 are forecast and scored together. There is no loop over periods.

@@ -25,7 +25,8 @@ from panelcast.models.elastic_net import Fits
 from panelcast.models.linear import INTERCEPT, LinearModels, nonzero_coefficients
 from panelcast.operators.quantile_map import QuantileMap
 from panelcast.sources import schemas
-from panelcast.sources.tables import read_declared, table_exists, table_path
+from panelcast.sources.files import Location
+from panelcast.sources.tables import read_declared, table_path
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ class Bundle:
         def own_rows(table: str, schema: StructType) -> DataFrame:
             return read_declared(spark, table_path(folder, table), schema).where(F.col("bundle") == self.name)
 
-        has_inputs = table_exists(spark, table_path(folder, "saved_inputs"))
+        has_inputs = Location(spark, table_path(folder, "saved_inputs")).exists()
         inputs = (has_inputs and own_rows("saved_inputs", schemas.INPUTS).first()) or self
         models = LinearModels.from_terms(own_rows("saved_terms", schemas.TERMS), self.stages_and_segments)
         return models, QuantileMap(own_rows("saved_bins", schemas.BINS), inputs.factors), inputs.regimes

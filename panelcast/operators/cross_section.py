@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import PERIOD
-from panelcast.functions.returns import DEVIATION_TO_SIGMA, NEGLIGIBLE
+from panelcast.functions.aggregates import mean_or_zero, scale_or_one
+from panelcast.functions.returns import DEVIATION_TO_SIGMA
 from panelcast.functions.text import quoted
 from panelcast.operators.groups import Group, within_groups
 from panelcast.operators.lookup import Lookup
@@ -26,21 +27,15 @@ def _scale_name(column: str) -> str:
     return f"{column}_scale"
 
 
-_MEAN = "coalesce(avg(value), 0)"
-# The sum of equal values can be off in its last bit; a constant must still standardise to exactly 0.
-_EXACT_MEAN = f"if(min(value) = max(value), min(value), {_MEAN})"
-_SCALE = f"if(min(value) < max(value) AND stddev_samp(value) >= {NEGLIGIBLE}, stddev_samp(value), 1)"
-
-
-def _per_period_and_column(rows: DataFrame, columns: Sequence[str], by: Sequence[str], **figures: str) -> DataFrame:
+def _per_period_and_column(rows: DataFrame, columns: Sequence[str], by: Sequence[str], **figures: Column) -> DataFrame:
     cells = stack_by_position(rows, columns, [*by, PERIOD], with_nulls=True)
-    return cells.groupBy(*by, PERIOD, "position").agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))
+    return cells.groupBy(*by, PERIOD, "position").agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
-def _per_period(rows: DataFrame, columns: Sequence[str], by: Sequence[str], **figures: str) -> DataFrame:
+def _per_period(rows: DataFrame, columns: Sequence[str], by: Sequence[str], **figures: Column) -> DataFrame:
     """One row per period: ``n_rows``, and each figure of each column as ``NAME_FIGURE``."""
     packed = (
-        _per_period_and_column(rows, columns, by, n_rows="count(*)", **figures)
+        _per_period_and_column(rows, columns, by, n_rows=F.count("*"), **figures)
         .groupBy(*by, PERIOD, "n_rows")
         .agg(F.sort_array(F.collect_list(F.struct("position", *figures))).alias("figures"))
     )
@@ -50,7 +45,7 @@ def _per_period(rows: DataFrame, columns: Sequence[str], by: Sequence[str], **fi
 
 def period_means(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per period: ``n_rows``, and ``NAME_mean``, each column's equal-weight mean or 0 without values."""
-    return _per_period(rows, columns, by, mean=_MEAN)
+    return _per_period(rows, columns, by, mean=mean_or_zero(F.col("value")))
 
 
 def period_stats(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -58,12 +53,13 @@ def period_stats(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 
     The scale is the sample standard deviation, or 1 where that is undefined or negligible.
     """
-    return _per_period(rows, columns, by, mean=_EXACT_MEAN, scale=_SCALE)
+    return _per_period(rows, columns, by, mean=mean_or_zero(F.col("value")), scale=scale_or_one(F.col("value")))
 
 
 def period_stats_report(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The figures of ``period_stats`` with their counts, one row per period and column."""
-    figures = {"n_values": "count(value)", "mean_value": _EXACT_MEAN, "scale_value": _SCALE}
+    value = F.col("value")
+    figures = {"n_values": F.count(value), "mean_value": mean_or_zero(value), "scale_value": scale_or_one(value)}
     report = name_positions(_per_period_and_column(rows, columns, (), **figures), columns)
     return report.withColumnRenamed("factor", "column_name")
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import PERIOD, TARGET
+from panelcast.functions.aggregates import mean_or_zero
 from panelcast.functions.returns import DEVIATION_TO_SIGMA, relative_deviation, residual_alpha
 from panelcast.operators.cross_section import mean_name
 from panelcast.operators.entity_series import BETA_HORIZON, with_forward_beta
@@ -25,7 +26,7 @@ def with_market(rows: DataFrame, by: Sequence[str] = (), means: Lookup | None =
     ``means`` passes in period means that include the return's, if the caller has them already.
     """
     keys = [*by, PERIOD]
-    means = means or Lookup.of(rows.groupBy(*keys).agg(F.expr(f"coalesce(avg({TARGET}), 0) AS {mean_name(TARGET)}")))
+    means = means or Lookup.of(rows.groupBy(*keys).agg(mean_or_zero(F.col(TARGET)).alias(mean_name(TARGET))))
     return means.attach(rows, keys, narrow=lambda table: table.select(*keys, F.col(mean_name(TARGET)).alias("market")))
 
 

@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.aggregates import exact_mean
 from panelcast.operators.lookup import Lookup
 from panelcast.operators.order_statistics import VALUE, medians
 
@@ -46,14 +47,9 @@ class Group(ABC):
     def _with_median(self, value: Column, name: str) -> DataFrame: ...
 
 
-def _exact_mean(least: Column, greatest: Column, average: Column) -> Column:
-    return F.when(least == greatest, least).otherwise(average)
-
-
 class _SmallGroup(Group):
     def _with_mean(self, value: Column, name: str) -> DataFrame:
-        group = Window.partitionBy(*self._keys)
-        return self.rows.withColumn(name, _exact_mean(*(of(value).over(group) for of in (F.min, F.max, F.avg))))
+        return self.rows.withColumn(name, exact_mean(value, Window.partitionBy(*self._keys)))
 
     def _with_median(self, value: Column, name: str) -> DataFrame:
         return self.rows.withColumn(name, F.median(value).over(Window.partitionBy(*self._keys)))
@@ -61,8 +57,8 @@ class _SmallGroup(Group):
 
 class _LargeGroup(Group):
     def _with_mean(self, value: Column, name: str) -> DataFrame:
-        mean = _exact_mean(F.min(value), F.max(value), F.avg(value))
-        return Lookup.of(self.rows.groupBy(*self._keys).agg(mean.alias(name))).attach(self.rows, self._keys)
+        means = self.rows.groupBy(*self._keys).agg(exact_mean(value).alias(name))
+        return Lookup.of(means).attach(self.rows, self._keys)
 
     def _with_median(self, value: Column, name: str) -> DataFrame:
         found = medians(self.rows.select(*self._keys, value.alias(VALUE)), self._keys)

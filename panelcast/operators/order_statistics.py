@@ -11,6 +11,7 @@ holds more than one histogram, however large a group is and however many of its
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import chain, repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -23,16 +24,17 @@ VALUE = "value"
 
 # The first histogram has one cell for all values that agree in this many leading bits.
 SIGNIFICANT_BITS = 7
-# A straddling cell is cut into this many equal parts...
-FAN_OUT = 256
-# ...or into its distinct values once it has no more rows than this.
+# A straddling cell is cut into equal parts: few at first, while many rows are still in play and a task
+# must be able to combine them, and then many.
+FIRST_FAN_OUT, LATER_FAN_OUT = 32, 1024
+# With no more rows than this, it is cut into its distinct values instead.
 EXACT_CELL_ROWS = 50_000
 
 Band = Callable[[Column, Column], Column]
 
 
 def _first_cells(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Veltkamp's splitting rounds to a number of significant bits; the clamp keeps it from overflowing.
+    # Veltkamp's splitting keeps only the leading bits; the clamp stops it from overflowing.
     clamped = f"least(greatest(double({VALUE}), -1e290), 1e290)"
     scaled = f"{clamped} * {2 ** (53 - SIGNIFICANT_BITS) + 1}D"
     return values.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in (*keys, VALUE))).selectExpr(
@@ -45,14 +47,14 @@ def _first_cells(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _finer_cells(rows: DataFrame, histogram: Lookup, keys: Sequence[str]) -> DataFrame:
+def _finer_cells(rows: DataFrame, histogram: Lookup, keys: Sequence[str], fan_out: int) -> DataFrame:
     inside = histogram.attach(rows, [*keys, "parent", "cell"], "inner", lambda cells: cells.where("band IS NULL"))
     return inside.selectExpr(
         *map(quoted, keys),
         VALUE,
         "below AS parent",
         "total AS parent_total",
-        f"nvl2(width, floor((double({VALUE}) - double(lo)) / width * {FAN_OUT}), 0) AS cell",
+        f"nvl2(width, floor((double({VALUE}) - double(lo)) / width * {fan_out}), 0) AS cell",
         f"nvl2(width, 0, {VALUE}) AS exact",
     )
 
@@ -86,12 +88,12 @@ def _histogram(rows: DataFrame, keys: Sequence[str], band: Band, rank_error: flo
 def _histograms(values: DataFrame, keys: Sequence[str], band: Band, rank_error: float) -> Iterator[DataFrame]:
     """Ever finer histograms, until no cell is open."""
     rows = _first_cells(values, keys)
-    while True:
+    for fan_out in chain([FIRST_FAN_OUT], repeat(LATER_FAN_OUT)):
         histogram = Lookup.of(_histogram(rows, keys, band, rank_error))
         yield histogram.frame
         if not histogram.count("cell"):
             return
-        rows = _finer_cells(rows, histogram, keys)
+        rows = _finer_cells(rows, histogram, keys, fan_out)
         if not histogram.count("width"):
             yield _histogram(rows, keys, band, rank_error)
             return
@@ -104,8 +106,9 @@ def rank_bands(values: DataFrame, keys: Sequence[str], band: Band, rank_error: f
     average rank. Returns one row per group and occupied ``band``: its count ``n``, least value
     ``lo`` and greatest value ``hi``. Rows with a null key or value are left out.
 
-    ``values`` is read once per pass, usually twice, so it must give the same rows each time. A
-    ``rank_error`` lets ranks be off by that share of the group, which saves the last passes.
+    ``values`` is read twice for groups of millions and four times for billions, so it must give the
+    same rows each time. A ``rank_error`` lets ranks be off by that share of the group, which usually
+    leaves large groups with one pass.
     """
     cells = reduce(DataFrame.unionByName, (h.drop("cell") for h in _histograms(values, keys, band, rank_error)))
     # Adding zero turns -0.0 into 0.0.

@@ -27,8 +27,8 @@ from panelcast.operators.quantile_map import QuantileMap
 
 _WORD_BITS = 63
 
-# Sketches with 2**13 registers have a standard error of about 1%.
-SKETCH_BITS = 13
+# Sketches with 2**14 registers have a standard error below 1%.
+SKETCH_BITS = 14
 # How many tasks merge the sketches of one regime and factor.
 SKETCH_MERGERS = 64
 

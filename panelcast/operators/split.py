@@ -1,4 +1,4 @@
-"""Splitting a panel in time, so that a forecaster is always judged on periods after those it saw."""
+"""Splitting a panel in time, so that a forecaster is always scored on periods after those it saw."""
 
 import math
 

@@ -1,4 +1,4 @@
-"""Jobs that train whole forecasters, and judge them on the held-out periods.
+"""Jobs that train whole forecasters, and score them on the held-out periods.
 
 Under ``output`` they keep the model store ``forecaster``, the table ``forecasts`` stored by period,
 and the tables ``period_scores`` and ``overall_scores``.

@@ -11,13 +11,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.sources.files import Location
 from panelcast.sources.sinks import write_tables
-from panelcast.sources.tables import table_exists, table_path
+from panelcast.sources.tables import table_path
 
 
 def _latest_release(spark: SparkSession, store: str) -> Row | None:
     path = table_path(store, "releases")
-    if not table_exists(spark, path):
+    if not Location(spark, path).exists():
         return None
     releases = spark.read.schema("release bigint, version string").parquet(path)
     return releases.orderBy(F.desc("release"), "version").first()

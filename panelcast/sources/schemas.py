@@ -49,6 +49,7 @@ SUBMISSIONS = StructType(
     + _fields(DoubleType(), FORECAST)
     + _fields(TimestampType(), "sent_at")
 )
+FORECASTS = StructType(_fields(LongType(), PERIOD, ENTITY) + _fields(DoubleType(), FORECAST))
 ENTITY_WEIGHTS = StructType(_fields(LongType(), ENTITY) + _fields(DoubleType(), "weight"))
 TERMS = StructType(_fields(StringType(), "bundle", SEGMENT, "stage", "term") + _fields(DoubleType(), "coef"))
 BINS = StructType(_fields(StringType(), "bundle", SEGMENT, "factor") + _fields(DoubleType(), "lo", "z"))

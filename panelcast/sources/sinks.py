@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from panelcast.columns import PERIOD
 from panelcast.concurrency import run_together
 from panelcast.session import preferring
-from panelcast.sources.tables import table_exists, table_path
+from panelcast.sources.files import Location
+from panelcast.sources.tables import table_path
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -27,11 +28,6 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, run_together(spark, *writes)))
 
 
-def period_folder(path: str, period: int) -> str:
-    """The folder of one period in a table stored by period."""
-    return f"{path}/{PERIOD}={period}"
-
-
 def write_by_period(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store rows in one folder per period. Periods that ``rows`` lacks stay as they are.
 
@@ -46,9 +42,8 @@ def write_by_period(rows: DataFrame, path: str, mode: str = "overwrite") -> None
 
 def write_empty_periods(spark: SparkSession, path: str, schema: StructType, periods: Iterable[int]) -> None:
     """Replace stored periods that no longer have any row, which ``write_by_period`` cannot see."""
-    for folder in (period_folder(path, period) for period in periods):
-        if table_exists(spark, folder):
-            _no_rows(spark, schema).drop(PERIOD).write.mode("overwrite").parquet(folder)
+    for folder in _stored_folders(spark, path, periods):
+        _no_rows(spark, schema).drop(PERIOD).write.mode("overwrite").parquet(folder)
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType, periods: Iterable[int] | None = None) -> DataFrame:
@@ -56,11 +51,17 @@ def read_stored(spark: SparkSession, path: str, schema: StructType, periods: Ite
 
     For a table stored by period, ``periods`` limits which folders are listed and read.
     """
-    if not table_exists(spark, path):
+    folders = _stored_folders(spark, path, periods)
+    if not folders:
         return _no_rows(spark, schema)
-    folders = [path] if periods is None else [period_folder(path, period) for period in periods]
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
+def _stored_folders(spark: SparkSession, path: str, periods: Iterable[int] | None) -> list[str]:
+    table = Location(spark, path)
+    suffixes = [""] if periods is None else [f"/{PERIOD}={period}" for period in periods]
+    return [path + suffix for suffix in suffixes if table.exists(suffix)]
+
+
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))

@@ -16,23 +16,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _on_file_system(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything is stored at ``path``, on whichever file system it names."""
-    file_system, location = _on_file_system(spark, path)
-    return file_system.exists(location)
-
-
-def is_single_file(spark: SparkSession, path: str) -> bool:
-    """Whether a table is one file and not a folder of them."""
-    file_system, location = _on_file_system(spark, path)
-    return file_system.getFileStatus(location).isFile()
-
-
 def read_declared(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """Read the columns of ``schema``, failing on an absent one where Spark would read it as null."""
     apply_defaults(spark)

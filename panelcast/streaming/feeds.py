@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from panelcast.columns import ENTITY, TARGET
 from panelcast.session import apply_defaults
 from panelcast.sources import schemas
-from panelcast.sources.tables import is_single_file, null_if_not_finite, read_declared, table_path
+from panelcast.sources.files import Location
+from panelcast.sources.tables import null_if_not_finite, read_declared, table_path
 
 
 def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -25,8 +26,8 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batc
 class Backlog:
     """The feeds stored in ``source``, as streams that take one part in ``batches`` of the files at a time.
 
-    A feed that is a folder of files is followed where it lies. One that was archived as a single file
-    is first cut, by the time its messages were sent, into files under ``output``.
+    A feed with enough files is followed where it lies. One that was archived into fewer is first cut,
+    once, into files under ``output``, by the time its messages were sent.
     """
 
     def __init__(self, spark: SparkSession, source: str, output: str, batches: int):
@@ -46,10 +47,13 @@ class Backlog:
 
     def _open(self, name: str, schema: StructType) -> DataFrame:
         path = table_path(self._source, name)
-        stored = read_declared(self._spark, path, schema)
+        stored, location = read_declared(self._spark, path, schema), Location(self._spark, path)
         n_files = len(stored.inputFiles())
-        if is_single_file(self._spark, path):
+        if location.is_file() or 0 < n_files < self._batches:
             path = table_path(f"{self._output}/deliveries", name)
             n_files = self._batches * math.ceil(stored.rdd.getNumPartitions() / self._batches)
-            stored.repartitionByRange(n_files, "sent_at", ENTITY).write.mode("append").parquet(path)
+            done = Location(self._spark, f"{path}/_cut-{location.version()}")
+            if not done.exists():
+                stored.repartitionByRange(n_files, "sent_at", ENTITY).write.mode("append").parquet(path)
+                done.touch()
         return read_feed(self._spark, path, schema, max(n_files // self._batches, 1))

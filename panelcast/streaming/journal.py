@@ -6,8 +6,9 @@ and neither do arrival order or batch boundaries.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,8 +17,22 @@ from panelcast.functions.text import quoted
 from panelcast.sources.sinks import read_stored, write_by_period
 from panelcast.sources.tables import table_path
 
-# Is handed every journalled message of the periods that changed, and those periods.
-Refresh = Callable[[DataFrame, list[int]], None]
+
+@dataclass(frozen=True)
+class Change:
+    """One batch of messages, the periods that it touched, and all messages of those periods so far."""
+
+    batch: DataFrame
+    periods: list[int]
+    messages: DataFrame
+
+
+Refresh = Callable[[Change], None]
+
+
+def in_periods(periods: Sequence[int]) -> Column:
+    """A filter for at least one period, which prunes the folders and row groups of all others."""
+    return F.expr(f"{PERIOD} IN ({', '.join(map(str, periods))})")
 
 
 def periods_of(rows: DataFrame) -> list[int]:
@@ -35,7 +50,7 @@ def apply_batch(batch: DataFrame, output: str, refresh: Refresh) -> None:
     touched = periods_of(messages)
     if touched:
         write_by_period(messages, path, mode="append")
-        refresh(read_stored(batch.sparkSession, path, batch.schema, touched), touched)
+        refresh(Change(messages, touched, read_stored(batch.sparkSession, path, batch.schema, touched)))
 
 
 def journalled(stream: DataFrame, output: str, refresh: Refresh) -> DataStreamWriter:

@@ -7,7 +7,7 @@ from panelcast.operators.submissions import current_forecasts
 from panelcast.sources import schemas
 from panelcast.sources.sinks import read_stored, write_by_period
 from panelcast.sources.tables import table_path
-from panelcast.streaming.journal import apply_batch
+from panelcast.streaming.journal import Change, apply_batch
 
 _SCHEMA = StructType([field for field in schemas.SUBMISSIONS if field.name != "sent_at"])
 
@@ -25,8 +25,8 @@ class Ledger:
     def merge(self, load: DataFrame) -> None:
         """Merge submissions into the ledger. Only the periods that they mention are rewritten."""
 
-        def rebuild(messages: DataFrame, touched: list[int]) -> None:
-            write_by_period(current_forecasts(messages), self._path)
+        def rebuild(change: Change) -> None:
+            write_by_period(current_forecasts(change.messages), self._path)
 
         apply_batch(load.select(*_SCHEMA.names), self._folder, rebuild)
 

@@ -10,16 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelcast.columns import FORECAST, KEYS, MODEL, PERIOD, TARGET
+from panelcast.columns import KEYS, MODEL, PERIOD, TARGET
 from panelcast.models.blended import BlendedModel
 from panelcast.models.regime import RegimeModel
 from panelcast.operators.lookup import pin
 from panelcast.operators.regime_returns import regime_returns, regime_totals, with_cumulative_return
 from panelcast.operators.scoring import pool, summarize, with_scores
 from panelcast.operators.submissions import current_forecasts, summarize_hand_ins
+from panelcast.sources import schemas
 from panelcast.sources.sinks import read_stored, write_by_period, write_empty_periods, write_table
 from panelcast.sources.tables import table_path
-from panelcast.streaming.journal import current_messages, current_pairs, journalled, merge_feeds, periods_of
+from panelcast.streaming.journal import (
+    Change,
+    current_messages,
+    current_pairs,
+    in_periods,
+    journalled,
+    merge_feeds,
+    periods_of,
+)
 
 
 def _replace_periods(rows: DataFrame, path: str, touched: list[int]) -> None:
@@ -31,8 +40,8 @@ def _replace_periods(rows: DataFrame, path: str, touched: list[int]) -> None:
 def keep_forecasts(features: DataFrame, model: RegimeModel | BlendedModel, output: str) -> DataStreamWriter:
     """``forecasts``: a frozen model's forecast for every row. A late row or a correction redoes its period."""
 
-    def refresh(messages: DataFrame, touched: list[int]) -> None:
-        write_by_period(model.transform(current_messages(messages)), table_path(output, "forecasts"))
+    def refresh(change: Change) -> None:
+        write_by_period(model.transform(current_messages(change.messages)), table_path(output, "forecasts"))
 
     return journalled(features, output, refresh)
 
@@ -41,15 +50,19 @@ def keep_forecast_rewards(
     features: DataFrame, returns: DataFrame, model: RegimeModel | BlendedModel, output: str
 ) -> DataStreamWriter:
     """``forecasts``, stored without waiting for returns, and ``rewards``, each period's score against them."""
-
-    def refresh(messages: DataFrame, touched: list[int]) -> None:
-        pairs = current_pairs(messages, model.inputs)
-        forecasts = model.transform(pairs.dropna(subset="feature_message_id").drop("return_message_id", TARGET))
-        write_by_period(forecasts, table_path(output, "forecasts"))
-        scored = pairs.select(*KEYS, TARGET).dropna().join(forecasts.select(*KEYS, FORECAST), list(KEYS), "left")
+    forecasts_path = table_path(output, "forecasts")
+
+    def refresh(change: Change) -> None:
+        pairs = current_pairs(change.messages, model.inputs)
+        # Returns do not change a forecast, so only periods with new features are forecast again.
+        if outdated := periods_of(change.batch.dropna(subset="feature_message_id")):
+            described = pairs.where(in_periods(outdated)).dropna(subset="feature_message_id")
+            write_by_period(model.transform(described.drop("return_message_id", TARGET)), forecasts_path)
+        forecasts = read_stored(pairs.sparkSession, forecasts_path, schemas.FORECASTS, change.periods)
+        scored = pairs.select(*KEYS, TARGET).dropna().join(forecasts, list(KEYS), "left")
         rewards = with_scores(pin(summarize(scored, [PERIOD], null_as_zero=True)))
         shown = rewards.select(PERIOD, "n_rows", "n_forecast", "r_score", "correlation")
-        _replace_periods(shown, table_path(output, "rewards"), touched)
+        _replace_periods(shown, table_path(output, "rewards"), change.periods)
 
     return journalled(merge_feeds(features, returns), output, refresh)
 
@@ -59,9 +72,9 @@ def keep_labelled_rows(
 ) -> DataStreamWriter:
     """``labelled_rows``: features beside their return, ready for training. Blanking a return withdraws its row."""
 
-    def refresh(messages: DataFrame, touched: list[int]) -> None:
-        labelled = current_pairs(messages, factors).dropna(subset=["feature_message_id", TARGET])
-        _replace_periods(labelled, table_path(output, "labelled_rows"), touched)
+    def refresh(change: Change) -> None:
+        labelled = current_pairs(change.messages, factors).dropna(subset=["feature_message_id", TARGET])
+        _replace_periods(labelled, table_path(output, "labelled_rows"), change.periods)
 
     return journalled(merge_feeds(features, returns), output, refresh)
 
@@ -69,8 +82,8 @@ def keep_labelled_rows(
 def keep_market_series(returns: DataFrame, output: str) -> DataStreamWriter:
     """``market_series``: each period's mean return and the spread of its returns."""
 
-    def refresh(messages: DataFrame, touched: list[int]) -> None:
-        periods = current_messages(messages).groupBy(PERIOD)
+    def refresh(change: Change) -> None:
+        periods = current_messages(change.messages).groupBy(PERIOD)
         series = periods.agg(
             F.count("*").alias("n_rows"),
             F.count(TARGET).alias("n_returns"),
@@ -90,11 +103,11 @@ def keep_regime_curves(features: DataFrame, returns: DataFrame, regime: str, out
     """
     totals_path = table_path(output, "regime_totals")
 
-    def refresh(messages: DataFrame, touched: list[int]) -> None:
-        paired = current_pairs(messages, [regime]).dropna(subset=["feature_message_id", "return_message_id"])
+    def refresh(change: Change) -> None:
+        paired = current_pairs(change.messages, [regime]).dropna(subset=["feature_message_id", "return_message_id"])
         totals = regime_totals(paired, [regime])
         write_by_period(totals, totals_path)
-        history = read_stored(messages.sparkSession, totals_path, totals.schema)
+        history = read_stored(totals.sparkSession, totals_path, totals.schema)
         curves = with_cumulative_return(regime_returns(history, {regime: [regime]}))
         write_table(curves.drop("split_by"), output, "regime_curves")
 
@@ -111,12 +124,12 @@ def keep_submission_scores(
     """
     scores_path = table_path(output, "period_scores")
 
-    def refresh(messages: DataFrame, touched: list[int]) -> None:
-        returns = truth.where(f"{PERIOD} IN ({', '.join(map(str, touched))})")
-        scores = with_scores(summarize_hand_ins(current_forecasts(messages), returns))
+    def refresh(change: Change) -> None:
+        returns = truth.where(in_periods(change.periods))
+        scores = with_scores(summarize_hand_ins(current_forecasts(change.messages), returns))
         write_by_period(scores, scores_path)
         if overall:
-            history = read_stored(messages.sparkSession, scores_path, scores.schema)
+            history = read_stored(scores.sparkSession, scores_path, scores.schema)
             write_table(with_scores(pool(history, [MODEL], n_periods=F.count("*"))), output, "overall_scores")
 
     return journalled(submissions, output, refresh)

@@ -1,3 +1,4 @@
+import contextlib
 import os
 from pathlib import Path
 
@@ -26,7 +27,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
+    builder = (
         session_builder("panelcast-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -34,8 +35,10 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .getOrCreate()
     )
+    # Started elsewhere, the workers cannot import the package, just like executors on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("jvm")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -95,14 +95,18 @@ def test_a_corrected_regime_shifts_all_later_points(features, returns, catch_up,
     assert curves() == [("0.5", 2, 2.0), ("NA", 1, 1.0)]
 
 
-def test_forecasts_do_not_wait_for_returns(spark, awkward, returns, catch_up, tmp_path):
+def test_forecasts_do_not_wait_for_returns_and_are_scored_when_they_come(spark, awkward, returns, catch_up, tmp_path):
     model = RegimeModel.load(spark, awkward)
     spark.read.parquet(f"{awkward}/feature_feed.parquet").write.parquet(f"{tmp_path}/arrived")
     arrived = read_feed(spark, f"{tmp_path}/arrived", feed_schema(model.inputs))
     writer = live.keep_forecast_rewards(arrived, returns.stream, model, str(tmp_path))
-    columns = ["timestamp", "id", "y_hat"]
-    stored = pd.DataFrame(catch_up(writer, "forecasts", *columns), columns=columns)
-    assert_same_rows(stored, run_sql(awkward, jobs_sql.STREAM_REGIME_FORECAST)[columns])
+
+    def assert_table_is(name: str, expected: pd.DataFrame) -> None:
+        assert_same_rows(pd.DataFrame(catch_up(writer, name, *expected.columns), columns=expected.columns), expected)
+
+    assert_table_is("forecasts", run_sql(awkward, jobs_sql.STREAM_REGIME_FORECAST).drop(columns="message_id"))
+    spark.read.parquet(f"{awkward}/return_feed.parquet").write.mode("append").parquet(f"{tmp_path}/returns")
+    assert_table_is("rewards", run_sql(awkward, jobs_sql.STREAM_FORECAST_REWARDS))
 
 
 def test_a_job_follows_a_folder_in_place_and_resumes_with_only_the_new_files(spark, awkward, tmp_path):
@@ -116,3 +120,10 @@ def test_a_job_follows_a_folder_in_place_and_resumes_with_only_the_new_files(spa
     assert len(list((tmp_path / "out/checkpoint/commits").glob("[0-9]*"))) == 3
     journal = spark.read.parquet(f"{tmp_path}/out/journal.parquet")
     assert journal.count() == feed.dropna(subset=["timestamp", "id"]).count()
+
+
+def test_an_archived_feed_is_cut_and_read_only_once(spark, awkward, tmp_path):
+    for _ in range(2):
+        series = jobs.stream_market_series(spark, awkward, str(tmp_path), batches=2)
+        assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]*"))) == 2
+    assert_same_rows(series, run_sql(awkward, jobs_sql.STREAM_MARKET_SERIES))
