@@ -17,6 +17,12 @@ FOLD = "fold"
 SEGMENT = "segment"
 POOLED = "all"
 
+# Names that the forecasters give to columns or terms of their own, and that an input must not use.
+WORKING_NAMES = frozenset(
+    (SEGMENT, FOLD, FORECAST, "intercept", "n_rows", "raw_forecast", "clipped", "centered", "pooled", "grouped")
+    + ("market", "beta", "alpha", "dispersion", "rel_dev", "rel_vol", "rel_alpha")
+)
+
 # The two factors that classify rows into regimes, and the value that stands for each regime.
 REGIME = "technical_22"
 REGIME_PAIR = (REGIME, "technical_34")

@@ -38,9 +38,10 @@ from panelcast.operators.decomposition import Decomposition, market_series, with
 from panelcast.operators.entity_series import BETA_HORIZON
 from panelcast.operators.folds import N_FOLDS, fold_name, with_dealt_folds
 from panelcast.operators.lookup import Lookup
-from panelcast.operators.panel import select_factors, with_pooled_segment
+from panelcast.operators.panel import refuse_working_names, select_factors, with_pooled_segment
 from panelcast.operators.quantile_map import QuantileMap
 from panelcast.sources import model_store
+from panelcast.workspace import temporary_tables
 
 _CHAIN = ("market", "dispersion", "beta", "volatility", "alpha")
 BUNDLE = Bundle(
@@ -59,7 +60,7 @@ class SegmentScores:
 
     def __init__(self, train: DataFrame, factors: Sequence[str] = BLENDED_MODEL_FACTORS, regime: str = REGIME):
         self._factors = list(factors)
-        rows = select_factors(train, list(dict.fromkeys([*factors, regime])))
+        rows = refuse_working_names(select_factors(train, [*factors, regime]))
         segmented = with_pooled_segment(rows, regime_by_value(regime))
         self.quantile_map = QuantileMap.fit(segmented, factors, by_segment=True)
         self._scores = self.quantile_map.normal_scores(segmented, by_segment=True)
@@ -99,7 +100,12 @@ class BlendedForecaster(Estimator):
         self.realised_dispersion = realised_dispersion
 
     def _fit(self, dataset: DataFrame) -> "BlendedModel":
-        scores = SegmentScores(dataset, self.factors, self.regime)
+        with temporary_tables():
+            scores = SegmentScores(dataset, self.factors, self.regime)
+            fits = self._tune(scores)
+        return BlendedModel(scores.quantile_map, self.regime, fits.models, fits)
+
+    def _tune(self, scores: SegmentScores) -> Fits:
         parts = Decomposition(with_market(scores.design_matrix(), [SEGMENT], scores.means), [SEGMENT], self.horizon)
         periods = parts.dispersions.attach(scores.market_series(), [SEGMENT, PERIOD])
 
@@ -119,8 +125,7 @@ class BlendedForecaster(Estimator):
 
         # The regime is constant within its own segment, so it is a feature of the pooled models only.
         used = F.map_filter("coef", lambda term, _: (term != self.regime) | (F.col(SEGMENT) == POOLED))
-        fits = Fits(fits.table.withColumn("coef", used))
-        return BlendedModel(scores.quantile_map, self.regime, fits.models, fits)
+        return Fits(fits.table.withColumn("coef", used))
 
     def _problems(self, rows: DataFrame, **labels_by_stage: str) -> list[Problem]:
         folded = with_dealt_folds(rows, list(labels_by_stage.values()), [SEGMENT], self.n_folds)
@@ -169,7 +174,8 @@ class BlendedModel(Model):
         return model_store.publish(self.quantile_map.bins.sparkSession, store, tables)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        rows = self.quantile_map.locate(dataset).withColumn("_regime", regime_by_value(self.regime))
+        rows = self.quantile_map.locate(refuse_working_names(dataset))
+        rows = rows.withColumn("_regime", regime_by_value(self.regime))
         means = period_means(self._scores(with_pooled_segment(rows, F.col("_regime"))), self.factors, [SEGMENT])
         periods = self._predict(market_series(means, self.factors, [SEGMENT]), "dispersion", "dispersion")
         dispersions = Lookup.of(periods.select(SEGMENT, PERIOD, "dispersion"))

@@ -48,11 +48,11 @@ from panelcast.operators.entity_series import BETA_HORIZON
 from panelcast.operators.folds import N_FOLDS, with_time_blocks
 from panelcast.operators.impute import GroupImputer
 from panelcast.operators.lookup import Lookup
-from panelcast.operators.panel import quadratic_names, select_factors, with_quadratic_terms
+from panelcast.operators.panel import quadratic_names, refuse_working_names, select_factors, with_quadratic_terms
 from panelcast.operators.quantile_map import QuantileMap
 from panelcast.sources import model_store, schemas
 from panelcast.sources.tables import read_declared, table_path
-from panelcast.workspace import materialize
+from panelcast.workspace import materialize, temporary_tables
 
 BUNDLE = Bundle(
     "regime",
@@ -100,7 +100,8 @@ class RegimeForecaster(Estimator):
 
     def _fit(self, dataset: DataFrame) -> "RegimeModel":
         training = RegimeTraining(dataset, self)
-        return RegimeModel(training.normalizer, training.fits.models, training.fits)
+        with temporary_tables():
+            return RegimeModel(training.normalizer, training.fits.models, training.fits)
 
 
 class RegimeTraining:
@@ -112,7 +113,7 @@ class RegimeTraining:
     def __init__(self, train: DataFrame, forecaster: RegimeForecaster | None = None):
         self._settings = settings = forecaster or RegimeForecaster()
         self._factors = list(settings.factors)
-        rows = select_factors(train, list(dict.fromkeys([*settings.factors, *settings.regimes])))
+        rows = refuse_working_names(select_factors(train, [*settings.factors, *settings.regimes]))
         self.normalizer = Normalizer.fit(rows, settings.factors, settings.regimes)
         self._scores = self.normalizer.normal_scores(rows)
         self._stats = Lookup.of(period_stats(self._scores, [*self._factors, TARGET]))
@@ -218,7 +219,7 @@ class RegimeModel(Model):
 
     def components(self, rows: DataFrame) -> DataFrame:
         """Replace the factors by the five stage forecasts. Those of a row need all its factors."""
-        scores = self.normalizer.normal_scores(rows)
+        scores = self.normalizer.normal_scores(refuse_working_names(rows))
         stats = Lookup.of(period_stats(scores, self.factors))
 
         def period_forecasts(table: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from panelcast.functions.returns import DEVIATION_TO_SIGMA
 from panelcast.functions.text import quoted
 from panelcast.operators.groups import Group, within_groups
 from panelcast.operators.lookup import Lookup
-from panelcast.operators.panel import name_positions, stack_by_position
+from panelcast.operators.wide import name_positions, stack_by_position
 
 
 def mean_name(column: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.text import quoted, string_literal
 from panelcast.operators.lookup import Lookup
 from panelcast.operators.order_statistics import medians
-from panelcast.operators.panel import name_positions, stack_by_position
+from panelcast.operators.wide import name_positions, stack_by_position
 
 
 def group_medians(rows: DataFrame, keys: Sequence[str], factors: Sequence[str], rank_error: float = 0.0) -> DataFrame:

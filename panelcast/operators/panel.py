@@ -1,19 +1,12 @@
-"""Checking, selecting and reshaping a panel."""
+"""Checking a panel, and selecting and adding its columns and segments."""
 
-import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.columns import ENTITY, KEYS, PERIOD, POOLED, SEGMENT, TARGET
+from panelcast.columns import ENTITY, KEYS, PERIOD, POOLED, SEGMENT, TARGET, WORKING_NAMES
 from panelcast.functions.normal import quadratic_term
-from panelcast.functions.text import array_literal, array_of, quoted
-
-# Work that treats factors independently reads them in blocks of this many. The same bytes are read,
-# but a narrow scan stays vectorised and compiles into one loop, which a scan of 100 columns does not.
-BLOCK_COLUMNS = 12
 
 
 def validate_keys(panel: DataFrame) -> DataFrame:
@@ -27,12 +20,22 @@ def validate_keys(panel: DataFrame) -> DataFrame:
     raise ValueError(f"the panel key ({PERIOD}, {ENTITY}) = {key} {problem}")
 
 
+def refuse_working_names(rows: DataFrame) -> DataFrame:
+    """Return the rows, or raise ``ValueError`` if a forecaster would overwrite one of their columns.
+
+    A factor called 'beta', say, would silently be replaced by the label of that name.
+    """
+    if clashes := sorted(name for name in rows.columns if name.lower() in WORKING_NAMES):
+        raise ValueError(f"rename the column(s) {', '.join(clashes)}: the forecasters use these names themselves")
+    return rows
+
+
 def select_factors(panel: DataFrame, names: Sequence[str] | None = None, exclude: Sequence[str] = ()) -> DataFrame:
     """Keep the keys, the named factors (all of them by default) and the target if there is one."""
     if names is None:
         names = [name for name in panel.columns if name not in (*KEYS, TARGET)]
     target = [TARGET] if TARGET in panel.columns else []
-    return panel.select(*KEYS, *(name for name in names if name not in exclude), *target)
+    return panel.select(*KEYS, *(name for name in dict.fromkeys(names) if name not in exclude), *target)
 
 
 def cross_sections(panel: DataFrame, period: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -55,49 +58,3 @@ def quadratic_names(columns: Sequence[str]) -> list[str]:
 def with_quadratic_terms(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the centred square of each column, so that a linear model can bend."""
     return rows.withColumns(dict(zip(quadratic_names(columns), map(quadratic_term, columns))))
-
-
-def column_blocks(columns: Sequence[str]) -> dict[int, Sequence[str]]:
-    """The columns in nearly equal blocks of at most ``BLOCK_COLUMNS``, by the position of each block's first."""
-    width = math.ceil(len(columns) / math.ceil(len(columns) / BLOCK_COLUMNS))
-    return {start: columns[start : start + width] for start in range(0, len(columns), width)}
-
-
-def pack_blocks(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per row and block: the ``keep`` columns, the block's ``_start`` and its ``_values``.
-
-    Each block is a scan of its own, so ``rows`` is best read straight from a columnar table.
-    """
-    blocks = (
-        rows.selectExpr(*map(quoted, keep), f"{start} AS _start", f"{array_of(block)} AS _values")
-        for start, block in column_blocks(columns).items()
-    )
-    return reduce(DataFrame.union, blocks)
-
-
-def stack_by_position(
-    rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), with_nulls: bool = False
-) -> DataFrame:
-    """One row per non-null cell: the ``keep`` columns, the cell's ``position`` and its ``value``.
-
-    An integer is a cheaper grouping key than a name; ``name_positions`` gives the names back.
-    """
-    exploded = pack_blocks(rows, columns, keep).selectExpr("*", "posexplode(_values) AS (_offset, value)")
-    cells = exploded.selectExpr(*map(quoted, keep), "_start + _offset AS position", "value")
-    return cells if with_nulls else cells.where("value IS NOT NULL")
-
-
-def name_positions(stacked: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace ``position`` by ``factor``, the name of the column at that position."""
-    name = F.expr(f"get({array_literal(columns, 'string')}, position)")
-    return stacked.withColumn("position", name).withColumnRenamed("position", "factor")
-
-
-def stack_factors(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = KEYS) -> DataFrame:
-    """One row per non-null cell: the ``keep`` columns, the ``factor`` name and its ``value``."""
-    return name_positions(stack_by_position(rows, columns, keep), columns)
-
-
-def for_each_factor(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Repeat each row with every name as ``factor``, so that a report lists factors without values too."""
-    return rows.withColumn("factor", F.explode(F.expr(array_literal(columns, "string"))))

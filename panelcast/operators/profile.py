@@ -14,18 +14,12 @@ from pyspark.sql import functions as F
 from panelcast.columns import ENTITY, PERIOD, SEGMENT, TARGET
 from panelcast.functions.scores import pearson
 from panelcast.functions.text import array_of, quoted
-from panelcast.operators.panel import (
-    BLOCK_COLUMNS,
-    column_blocks,
-    for_each_factor,
-    name_positions,
-    pack_blocks,
-    stack_by_position,
-    with_pooled_segment,
-)
+from panelcast.operators.panel import with_pooled_segment
 from panelcast.operators.quantile_map import QuantileMap
+from panelcast.operators.wide import aggregate_by_position, column_blocks, for_each_factor, name_positions
 
 _WORD_BITS = 63
+_EXTREMES = ("first_timestamp", "last_timestamp", "min_value", "max_value")
 
 # Sketches with 2**14 registers have a standard error below 1%.
 SKETCH_BITS = 14
@@ -50,15 +44,19 @@ def panel_profile(rows: DataFrame, by: Sequence[str] = (), **totals: Column) ->
     )
 
 
+def _presence_words(columns: Sequence[str]) -> list[str]:
+    """Expressions for integers with one bit per column, set where the column has a value."""
+    chunks = (columns[start : start + _WORD_BITS] for start in range(0, len(columns), _WORD_BITS))
+    return [" | ".join(f"nvl2({quoted(c)}, {1 << bit}L, 0L)" for bit, c in enumerate(chunk)) for chunk in chunks]
+
+
 def missing_cells(columns: Sequence[str]) -> Column:
     """How many of the columns are null in a row."""
-    return F.expr(f"bigint({len(columns)} - size(array_compact({array_of(columns)})))")
+    return F.expr(" - ".join([f"{len(columns)}L", *(f"bit_count({word})" for word in _presence_words(columns))]))
 
 
 def _entities_per_factor(rows: DataFrame, factors: Sequence[str], by: Sequence[str]) -> DataFrame:
-    chunks = (factors[start : start + _WORD_BITS] for start in range(0, len(factors), _WORD_BITS))
-    words = (" | ".join(f"nvl2({quoted(f)}, {1 << bit}L, 0L)" for bit, f in enumerate(chunk)) for chunk in chunks)
-    presence = F.expr(f"array({', '.join(f'bit_or({word})' for word in words)}) AS words")
+    presence = F.array(*(F.bit_or(F.expr(word)) for word in _presence_words(factors))).alias("words")
     return (
         rows.groupBy(*by, ENTITY)
         .agg(presence)
@@ -70,12 +68,9 @@ def _entities_per_factor(rows: DataFrame, factors: Sequence[str], by: Sequence[s
 
 def coverage_by_factor(rows: DataFrame, factors: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and factor: exact counts of present and missing values, and where and how far they range."""
-    per_period = (
-        stack_by_position(rows, factors, [*by, PERIOD])
-        .groupBy(*by, "position", PERIOD)
-        .agg(F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
-    )
-    extents = per_period.groupBy(*by, "position").agg(
+    per_period = aggregate_by_position(rows, factors, [*by, PERIOD], n="count({0})", lo="min({0})", hi="max({0})")
+    covered = per_period.where("n > 0").groupBy(*by, "position")
+    extents = covered.agg(
         F.sum("n").alias("n_present"),
         F.count("*").alias("n_periods"),
         F.min(PERIOD).alias("first_timestamp"),
@@ -89,7 +84,7 @@ def coverage_by_factor(rows: DataFrame, factors: Sequence[str], by: Sequence[str
         .join(present, [*by, "factor"], "left")
         .fillna(0, ["n_present", "n_periods", "n_entities"])
         .withColumn("n_missing", F.col("count") - F.col("n_present"))
-        .select(*by, "factor", "n_present", "n_missing", "n_periods", "n_entities", *extents.columns[-4:])
+        .select(*by, "factor", "n_present", "n_missing", "n_periods", "n_entities", *_EXTREMES)
     )
 
 
@@ -99,19 +94,11 @@ def approx_coverage_by_segment(rows: DataFrame, factors: Sequence[str], regime:
     The panel is read once and only sketches are shuffled. The pooled segment is the union of the
     regimes' sketches, so no row is counted twice.
     """
-    entities = (f"nvl2(get(_values, {offset}), {ENTITY}, null)" for offset in range(BLOCK_COLUMNS))
-    parts = (f"struct(count({entity}) AS n, hll_sketch_agg({entity}, {SKETCH_BITS}) AS sketch)" for entity in entities)
-    partial = (
-        pack_blocks(rows.withColumn("_regime", regime), factors, ["_regime", ENTITY])
-        .withColumn("_merger", F.spark_partition_id() % SKETCH_MERGERS)
-        .groupBy("_regime", "_start", "_merger")
-        .agg(F.expr(f"array({', '.join(parts)}) AS parts"))
-        .selectExpr("_regime", "_start", "posexplode(parts) AS (_offset, part)")
-        .selectExpr("_regime", "_start + _offset AS position", "part.*")
-        .where("n > 0")
-    )
+    salted = rows.withColumns({"_regime": regime, "_merger": F.spark_partition_id() % SKETCH_MERGERS})
+    sketch = f"hll_sketch_agg(nvl2({{0}}, {ENTITY}, null), {SKETCH_BITS})"
+    partial = aggregate_by_position(salted, factors, ["_regime", "_merger"], n="count({0})", sketch=sketch)
     merged = (
-        with_pooled_segment(partial, F.col("_regime"))
+        with_pooled_segment(partial.where("n > 0"), F.col("_regime"))
         .groupBy(SEGMENT, "position")
         .agg(
             F.sum("n").alias("n_rows"),

@@ -20,7 +20,7 @@ from panelcast.functions.normal import TOP_BUCKET, normal_score, percentile_buck
 from panelcast.functions.text import array_literal, quoted, string_literal
 from panelcast.operators.lookup import fetch_parameters
 from panelcast.operators.order_statistics import rank_bands
-from panelcast.operators.panel import name_positions, stack_by_position
+from panelcast.operators.wide import name_positions, stack_by_position
 
 
 def quantile_bins(

@@ -18,9 +18,10 @@ from panelcast.models.blended import SegmentScores
 from panelcast.models.regime import RegimeTraining
 from panelcast.operators.cross_section import period_stats_report, standardize_by_period
 from panelcast.operators.impute import GroupImputer, group_medians
-from panelcast.operators.panel import for_each_factor, quadratic_names, with_pooled_segment
+from panelcast.operators.panel import quadratic_names, with_pooled_segment
 from panelcast.operators.quantile_map import QuantileMap, approx_cut_points, quantile_bins
 from panelcast.operators.split import time_split
+from panelcast.operators.wide import for_each_factor
 from panelcast.sources.sinks import write_table
 from panelcast.sources.tables import read_panel
 from panelcast.workspace import output_folder

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import ALL_FACTORS, ENTITY, KEYS, PERIOD, REGIME, REGIME_MODEL_FACTORS, SEGMENT, TARGET
 from panelcast.concurrency import run_together
 from panelcast.functions.regimes import regime_by_sign, regime_by_value
-from panelcast.operators.panel import cross_sections, stack_factors, validate_keys, with_pooled_segment
+from panelcast.operators.panel import cross_sections, validate_keys, with_pooled_segment
 from panelcast.operators.profile import (
     approx_coverage_by_segment,
     coverage_by_factor,
@@ -16,6 +16,7 @@ from panelcast.operators.profile import (
 )
 from panelcast.operators.sampling import sample_panel
 from panelcast.operators.split import split_name, time_split
+from panelcast.operators.wide import stack_factors
 from panelcast.sources.sinks import write_by_period, write_table, write_tables
 from panelcast.sources.tables import read_panel, table_path
 from panelcast.workspace import output_folder

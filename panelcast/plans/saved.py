@@ -14,15 +14,16 @@ from panelcast.operators.scoring import compare_forecasts
 from panelcast.sources import schemas
 from panelcast.sources.sinks import read_stored, write_by_period
 from panelcast.sources.tables import read_declared, read_panel, table_path
-from panelcast.workspace import output_folder
+from panelcast.workspace import output_folder, temporary_tables
 
 
 def _forecast_panel(
     spark: SparkSession, source: str, model: RegimeModel | BlendedModel, output: str | None
 ) -> DataFrame:
     path = table_path(output_folder(spark, output), "forecasts")
-    forecasts = model.transform(read_panel(spark, source, model.inputs).drop(TARGET))
-    write_by_period(forecasts, path)
+    with temporary_tables():
+        forecasts = model.transform(read_panel(spark, source, model.inputs).drop(TARGET))
+        write_by_period(forecasts, path)
     return read_stored(spark, path, forecasts.schema)
 
 

@@ -25,3 +25,7 @@ class Location:
     def touch(self) -> None:
         """Create an empty file."""
         self._file_system.createNewFile(self._path)
+
+    def remove(self) -> None:
+        """Remove a folder with its contents. Only for one that this run created under a fresh name."""
+        self._file_system.delete(self._path, True)

@@ -16,6 +16,7 @@ from panelcast.columns import KEYS, PERIOD, TARGET
 from panelcast.functions.text import quoted
 from panelcast.sources.sinks import read_stored, write_by_period
 from panelcast.sources.tables import table_path
+from panelcast.workspace import temporary_tables
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,8 @@ def apply_batch(batch: DataFrame, output: str, refresh: Refresh) -> None:
     touched = periods_of(messages)
     if touched:
         write_by_period(messages, path, mode="append")
-        refresh(Change(messages, touched, read_stored(batch.sparkSession, path, batch.schema, touched)))
+        with temporary_tables():
+            refresh(Change(messages, touched, read_stored(batch.sparkSession, path, batch.schema, touched)))
 
 
 def journalled(stream: DataFrame, output: str, refresh: Refresh) -> DataStreamWriter:

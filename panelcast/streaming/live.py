@@ -129,7 +129,27 @@ def keep_submission_scores(
         scores = with_scores(summarize_hand_ins(current_forecasts(change.messages), returns))
         write_by_period(scores, scores_path)
         if overall:
-            history = read_stored(scores.sparkSession, scores_path, scores.schema)
-            write_table(with_scores(pool(history, [MODEL], n_periods=F.count("*"))), output, "overall_scores")
+            _publish_overall_scores(read_stored(scores.sparkSession, scores_path, scores.schema), output)
 
     return journalled(submissions, output, refresh)
+
+
+def monitor_scores(outcomes: DataFrame, name: str, output: str) -> DataStreamWriter:
+    """``period_scores`` and ``overall_scores`` of one forecaster, from a stream of returns beside forecasts.
+
+    This is for streams that never repeat or correct a row. It needs no journal: the state is one
+    summary per period, and a batch costs only its own rows.
+    """
+    scores_path = table_path(output, "period_scores")
+
+    def publish(changed: DataFrame, _: int) -> None:
+        write_by_period(changed, scores_path)
+        _publish_overall_scores(read_stored(changed.sparkSession, scores_path, changed.schema), output)
+
+    scores = with_scores(summarize(outcomes.dropna(subset=[PERIOD, TARGET]), [PERIOD], null_as_zero=True))
+    writer = scores.withColumn(MODEL, F.lit(name)).writeStream.outputMode("update").foreachBatch(publish)
+    return writer.option("checkpointLocation", f"{output}/checkpoint")
+
+
+def _publish_overall_scores(period_scores: DataFrame, output: str) -> None:
+    write_table(with_scores(pool(period_scores, [MODEL], n_periods=F.count("*"))), output, "overall_scores")

@@ -6,11 +6,18 @@ later passes read only the columns they need.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.sources.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[Location]] = ContextVar("made_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -40,4 +47,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = fresh_folder(spark, purpose)
     rows.write.parquet(path)
+    if (made := _made_in_block.get(None)) is not None:
+        made.append(Location(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove, at the end of a block, exactly those tables that ``materialize`` created within it.
+
+    No DataFrame that reads them may be used after the block.
+    """
+    made = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for table in made:
+            table.remove()

@@ -11,8 +11,9 @@ from panelcast.functions.regimes import regime_by_sign, regime_by_value, regime_
 from panelcast.operators.cross_section import standardize_by_period, winsorize_and_center
 from panelcast.operators.groups import MAX_WINDOW_ROWS_SETTING
 from panelcast.operators.impute import GroupImputer
-from panelcast.operators.panel import column_blocks, stack_factors, with_quadratic_terms
+from panelcast.operators.panel import with_quadratic_terms
 from panelcast.operators.quantile_map import QuantileMap, quantile_bins
+from panelcast.operators.wide import aggregate_by_position, column_blocks, stack_factors
 from panelcast.session import preferring
 from tests.brute_force import K
 from tests.compare import assert_same_rows, column
@@ -84,6 +85,8 @@ def test_stacking_spans_column_blocks(spark):
     row = spark.range(1).select(*(F.lit(None if i == 13 else i).cast("double").alias(n) for i, n in enumerate(names)))
     assert len(column_blocks(names)) > 1
     assert dict(stack_factors(row, names, keep=()).collect()) == {n: i for i, n in enumerate(names) if i != 13}
+    counts = aggregate_by_position(row, names, [], n="count({0})")
+    assert column(counts, "n", "position") == [int(i != 13) for i in range(29)]
 
 
 def test_regime_names(spark):

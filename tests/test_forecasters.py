@@ -59,3 +59,9 @@ def test_neither_returns_nor_other_periods_affect_a_forecast(halves, trained):
     model, forecasts = trained
     alone = model.transform(halves[1].where("timestamp = 55").withColumn("y", F.lit(9.0)).repartition(3))
     assert_same_rows(alone.drop("y"), forecasts[forecasts.timestamp == 55].drop(columns="y"))
+
+
+@pytest.mark.parametrize("forecaster", [RegimeForecaster(["beta"], ["sector"]), BlendedForecaster(["beta"], "sector")])
+def test_a_factor_named_like_a_label_is_refused(halves, forecaster):
+    with pytest.raises(ValueError, match="rename the column.* beta"):
+        forecaster.fit(halves[0].withColumnRenamed("noise", "beta"))

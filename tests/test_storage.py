@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from panelcast.__main__ import main
 from panelcast.session import apply_defaults, preferring
 from panelcast.sources import schemas
+from panelcast.sources.files import Location
 from panelcast.sources.model_store import current_version, publish
 from panelcast.sources.sinks import read_stored, write_by_period
 from panelcast.streaming.ledger import Ledger
-from panelcast.workspace import materialize, shared_folder
+from panelcast.workspace import materialize, shared_folder, temporary_tables
 from tests.compare import column
 
 
@@ -56,6 +57,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_tables_made_within_a_block_are_removed_after_it(spark):
+    before = materialize(spark.range(3), "test").inputFiles()[0]
+    with temporary_tables():
+        within = materialize(spark.range(3), "test").inputFiles()[0]
+    after = materialize(spark.range(3), "test").inputFiles()[0]
+    assert [Location(spark, file).exists() for file in (before, within, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

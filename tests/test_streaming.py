@@ -127,3 +127,12 @@ def test_an_archived_feed_is_cut_and_read_only_once(spark, awkward, tmp_path):
         series = jobs.stream_market_series(spark, awkward, str(tmp_path), batches=2)
         assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]*"))) == 2
     assert_same_rows(series, run_sql(awkward, jobs_sql.STREAM_MARKET_SERIES))
+
+
+def test_monitored_scores_add_up_across_restarts(returns, catch_up, tmp_path):
+    writer = live.monitor_scores(returns.stream.withColumn("y_hat", F.col("id") * 1.0), "by id", str(tmp_path))
+    returns.send((1, 7, 1, 1.0), (2, 7, 2, 2.0))
+    assert catch_up(writer, "period_scores", "timestamp", "n_rows", "r_score") == [(7, 2, 1)]
+    returns.send((3, 7, 4, 3.0), (4, 8, 6, 6.0), (5, 9, 1, None))
+    assert catch_up(writer, "period_scores", "timestamp", "r_score") == [(7, pytest.approx(0.5**0.5)), (8, 1)]
+    assert catch_up(writer, "overall_scores", "n_periods", "r_score") == [(2, pytest.approx((13 / 14) ** 0.5))]
