@@ -4,7 +4,7 @@ A large period is never gathered in one task. Its statistics are map-side aggreg
 are joined back, so a period with a third of all rows costs no more than the same rows spread evenly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from panelcast.functions.returns import DEVIATION_TO_SIGMA
 from panelcast.functions.text import quoted
 from panelcast.operators.groups import Group, within_groups
 from panelcast.operators.lookup import Lookup
-from panelcast.operators.wide import name_positions, stack_by_position
+from panelcast.operators.wide import aggregate_by_position, name_positions
 
 
 def mean_name(column: str) -> str:
@@ -27,15 +27,12 @@ def _scale_name(column: str) -> str:
     return f"{column}_scale"
 
 
-def _per_period_and_column(rows: DataFrame, columns: Sequence[str], by: Sequence[str], **figures: Column) -> DataFrame:
-    cells = stack_by_position(rows, columns, [*by, PERIOD], with_nulls=True)
-    return cells.groupBy(*by, PERIOD, "position").agg(*(figure.alias(name) for name, figure in figures.items()))
-
-
-def _per_period(rows: DataFrame, columns: Sequence[str], by: Sequence[str], **figures: Column) -> DataFrame:
+def _per_period(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str], **figures: Callable[[Column], Column]
+) -> DataFrame:
     """One row per period: ``n_rows``, and each figure of each column as ``NAME_FIGURE``."""
     packed = (
-        _per_period_and_column(rows, columns, by, n_rows=F.count("*"), **figures)
+        aggregate_by_position(rows, columns, [*by, PERIOD], n_rows=lambda _: F.count("*"), **figures)
         .groupBy(*by, PERIOD, "n_rows")
         .agg(F.sort_array(F.collect_list(F.struct("position", *figures))).alias("figures"))
     )
@@ -45,7 +42,7 @@ def _per_period(rows: DataFrame, columns: Sequence[str], by: Sequence[str], **fi
 
 def period_means(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per period: ``n_rows``, and ``NAME_mean``, each column's equal-weight mean or 0 without values."""
-    return _per_period(rows, columns, by, mean=mean_or_zero(F.col("value")))
+    return _per_period(rows, columns, by, mean=mean_or_zero)
 
 
 def period_stats(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -53,14 +50,13 @@ def period_stats(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 
     The scale is the sample standard deviation, or 1 where that is undefined or negligible.
     """
-    return _per_period(rows, columns, by, mean=mean_or_zero(F.col("value")), scale=scale_or_one(F.col("value")))
+    return _per_period(rows, columns, by, mean=mean_or_zero, scale=scale_or_one)
 
 
 def period_stats_report(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The figures of ``period_stats`` with their counts, one row per period and column."""
-    value = F.col("value")
-    figures = {"n_values": F.count(value), "mean_value": mean_or_zero(value), "scale_value": scale_or_one(value)}
-    report = name_positions(_per_period_and_column(rows, columns, (), **figures), columns)
+    figures = {"n_values": F.count, "mean_value": mean_or_zero, "scale_value": scale_or_one}
+    report = name_positions(aggregate_by_position(rows, columns, [PERIOD], **figures), columns)
     return report.withColumnRenamed("factor", "column_name")
 
 

@@ -48,7 +48,7 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
-        """Compute a table that is usually small."""
+        """Compute a table that is usually small. At most the limit is fetched to find out whether it is."""
         spark = table.sparkSession
         local = _fetch(table, int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS))))
         if local is None:

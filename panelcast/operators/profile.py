@@ -68,7 +68,7 @@ def _entities_per_factor(rows: DataFrame, factors: Sequence[str], by: Sequence[s
 
 def coverage_by_factor(rows: DataFrame, factors: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and factor: exact counts of present and missing values, and where and how far they range."""
-    per_period = aggregate_by_position(rows, factors, [*by, PERIOD], n="count({0})", lo="min({0})", hi="max({0})")
+    per_period = aggregate_by_position(rows, factors, [*by, PERIOD], n=F.count, lo=F.min, hi=F.max)
     covered = per_period.where("n > 0").groupBy(*by, "position")
     extents = covered.agg(
         F.sum("n").alias("n_present"),
@@ -88,6 +88,10 @@ def coverage_by_factor(rows: DataFrame, factors: Sequence[str], by: Sequence[str
     )
 
 
+def _entity_sketch(factor: Column) -> Column:
+    return F.hll_sketch_agg(F.when(factor.isNotNull(), F.col(ENTITY)), SKETCH_BITS)
+
+
 def approx_coverage_by_segment(rows: DataFrame, factors: Sequence[str], regime: Column) -> DataFrame:
     """Per segment and factor with values: exact ``n_rows`` and a HyperLogLog ``n_entities_estimate``.
 
@@ -95,8 +99,7 @@ def approx_coverage_by_segment(rows: DataFrame, factors: Sequence[str], regime:
     regimes' sketches, so no row is counted twice.
     """
     salted = rows.withColumns({"_regime": regime, "_merger": F.spark_partition_id() % SKETCH_MERGERS})
-    sketch = f"hll_sketch_agg(nvl2({{0}}, {ENTITY}, null), {SKETCH_BITS})"
-    partial = aggregate_by_position(salted, factors, ["_regime", "_merger"], n="count({0})", sketch=sketch)
+    partial = aggregate_by_position(salted, factors, ["_regime", "_merger"], n=F.count, sketch=_entity_sketch)
     merged = (
         with_pooled_segment(partial.where("n > 0"), F.col("_regime"))
         .groupBy(SEGMENT, "position")

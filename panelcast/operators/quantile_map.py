@@ -75,6 +75,7 @@ class QuantileMap:
         self.bins = bins.sparkSession.createDataFrame(fetched, bins.schema)
         self.factors = list(factors)
         ascending = fetched.to_pandas().sort_values("lo")
+        self._segments = sorted({POOLED, *ascending[SEGMENT]})
         self._bins_of = {factor: ascending[:0] for factor in factors} | dict(iter(ascending.groupby("factor")))
 
     @classmethod
@@ -130,14 +131,19 @@ class QuantileMap:
         return np.where(edges == 0, -0.0, edges)
 
     def _field_of(self, factor: str, by_segment: bool, field: str, data_type: str) -> Column:
-        slot_starts = self._edges(factor)[:-1]
-        segment = quoted(SEGMENT) if by_segment else string_literal(POOLED)
-        per_slot = f"cast(null AS array<{data_type}>)"
-        for name, bins in self._bins_of[factor].groupby(SEGMENT):
-            per_bin = [None, *bins[field].tolist()]
-            values = (per_bin[index] for index in np.searchsorted(bins["lo"], slot_starts, side="right"))
-            per_slot = f"if({segment} = {string_literal(name)}, {array_literal(values, data_type)}, {per_slot})"
-        return F.expr(f"get({per_slot}, int({quoted(_slot_name(factor))}))")
+        """Read from one constant array that lists the field for every slot of every wanted segment."""
+        bins, slot_starts = self._bins_of[factor], self._edges(factor)[:-1]
+        segments = self._segments if by_segment else [POOLED]
+        values = []
+        for own in (bins[bins[SEGMENT] == segment] for segment in segments):
+            per_bin = [None, *own[field].tolist()]
+            values += (per_bin[index] for index in np.searchsorted(own["lo"], slot_starts, side="right"))
+
+        index = f"int({quoted(_slot_name(factor))})"
+        if by_segment:
+            numbers = " ".join(f"WHEN {string_literal(segment)} THEN {n}" for n, segment in enumerate(segments))
+            index += f" + {len(slot_starts)} * CASE {SEGMENT} {numbers} END"
+        return F.expr(f"get({array_literal(values, data_type)}, {index})")
 
 
 def _set_splits(bucketizer: Bucketizer, edges: Sequence[np.ndarray]) -> None:

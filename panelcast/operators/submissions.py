@@ -17,18 +17,22 @@ from panelcast.workspace import materialize
 HAND_IN = (MODEL, PERIOD, "revision")
 
 
+def _latest_revisions(submissions: DataFrame) -> DataFrame:
+    latest = Lookup.of(submissions.groupBy(MODEL, PERIOD).agg(F.max("revision").alias("revision")))
+    return latest.attach(submissions, HAND_IN, "left_semi")
+
+
 def current_forecasts(submissions: DataFrame) -> DataFrame:
     """The rows that count: one per model, period and entity of the highest revision."""
-    latest = Lookup.of(submissions.groupBy(MODEL, PERIOD).agg(F.max("revision").alias("revision")))
-    counted = latest.attach(submissions, HAND_IN, "left_semi")
-    return counted.groupBy(MODEL, PERIOD, ENTITY, "revision").agg(F.max(FORECAST).alias(FORECAST))
+    copies = _latest_revisions(submissions).groupBy(MODEL, PERIOD, ENTITY, "revision")
+    return copies.agg(F.max(FORECAST).alias(FORECAST))
 
 
 def align_forecasts(truth: DataFrame, submissions: DataFrame, models: Sequence[str]) -> DataFrame:
     """Give each row of ``truth`` one column per model with its current forecast, or null."""
-    current = current_forecasts(submissions.where(F.col(MODEL).isin(*models)))
+    latest = _latest_revisions(submissions.where(F.col(MODEL).isin(*models)))
     columns = (F.max(F.when(F.col(MODEL) == name, F.col(FORECAST))).alias(name) for name in models)
-    return truth.join(current.groupBy(*KEYS).agg(*columns), list(KEYS), "left")
+    return truth.join(latest.groupBy(*KEYS).agg(*columns), list(KEYS), "left")
 
 
 def validate_hand_ins(current: DataFrame, template: DataFrame) -> DataFrame:

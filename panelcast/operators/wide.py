@@ -6,10 +6,10 @@ loop, which a scan of 100 columns does not. It is several times faster.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import KEYS
@@ -33,29 +33,29 @@ def _pack_blocks(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return reduce(DataFrame.union, blocks)
 
 
-def stack_by_position(
-    rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), with_nulls: bool = False
-) -> DataFrame:
+def stack_by_position(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-null cell: the ``keep`` columns, the cell's ``position`` and its ``value``.
 
     An integer is a cheaper grouping key than a name; ``name_positions`` gives the names back.
     """
     exploded = _pack_blocks(rows, columns, keep).selectExpr("*", "posexplode(_values) AS (_offset, value)")
     cells = exploded.selectExpr(*map(quoted, keep), "_start + _offset AS position", "value")
-    return cells if with_nulls else cells.where("value IS NOT NULL")
+    return cells.where("value IS NOT NULL")
 
 
-def aggregate_by_position(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], **figures: str) -> DataFrame:
-    """One row per group and column ``position``. Each figure is an SQL aggregate with ``{0}`` for the column.
+def aggregate_by_position(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str], **figures: Callable[[Column], Column]
+) -> DataFrame:
+    """One row per group and column ``position``, with each named aggregate of that column.
 
-    A row finds its group once per block and not once per cell, which pays off for cheap aggregates.
+    A row finds its group once per block, where stacking would make it do so once per cell.
     """
-    cells = (f"get(_values, {offset})" for offset in range(len(column_blocks(columns)[0])))
-    per_cell = (", ".join(f"{figure.format(cell)} AS {name}" for name, figure in figures.items()) for cell in cells)
+    cells = (F.get("_values", offset) for offset in range(len(column_blocks(columns)[0])))
+    per_cell = (F.struct(*(figure(cell).alias(name) for name, figure in figures.items())) for cell in cells)
     return (
         _pack_blocks(rows, columns, [name for name in rows.columns if name in keys or name not in columns])
         .groupBy(*keys, "_start")
-        .agg(F.array(*(F.expr(f"struct({fields})") for fields in per_cell)).alias("_figures"))
+        .agg(F.array(*per_cell).alias("_figures"))
         .selectExpr("*", "posexplode(_figures) AS (_offset, _own)")
         .selectExpr(*map(quoted, keys), "_start + _offset AS position", "_own.*")
         .where(F.col("position") < len(columns))

@@ -58,7 +58,7 @@ def panel_sample(spark: SparkSession, source: str, output: str | None = None, se
     def draw(name: str, target_rows: float) -> DataFrame:
         sample = sample_panel(train, target_rows, seed)
         counts = ("n_picked_periods", "n_stage_rows", "n_stage_ids", "n_picked_ids")
-        return write_table(sample.rows, output, name).select(
+        return write_table(sample.rows.hint("rebalance"), output, name).select(
             F.lit(name).alias("sample_name"),
             *KEYS,
             *(F.lit(getattr(sample, count)).cast("bigint").alias(count) for count in counts),

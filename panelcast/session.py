@@ -25,12 +25,15 @@ def session_builder(app_name: str = "panelcast") -> SparkSession.Builder:
 
 def apply_defaults(spark: SparkSession) -> None:
     """Apply the settings that can change at run time, leaving alone any that the session already sets."""
+    cores = spark.sparkContext.defaultParallelism
     preferred = {
         # The JVM does not compile methods over 8000 bytes, which a fused stage over a few dozen
         # factors exceeds. With this limit Spark runs such a stage as smaller compiled pieces.
         "spark.sql.codegen.hugeMethodLimit": 8000,
         # Tables stored by period have many folders; list them in one wave of tasks.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # A filter on time leaves many splits of a panel empty, so one split per core would idle most.
+        "spark.sql.files.minPartitionNum": 3 * cores,
     }
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:

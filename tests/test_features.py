@@ -85,7 +85,7 @@ def test_stacking_spans_column_blocks(spark):
     row = spark.range(1).select(*(F.lit(None if i == 13 else i).cast("double").alias(n) for i, n in enumerate(names)))
     assert len(column_blocks(names)) > 1
     assert dict(stack_factors(row, names, keep=()).collect()) == {n: i for i, n in enumerate(names) if i != 13}
-    counts = aggregate_by_position(row, names, [], n="count({0})")
+    counts = aggregate_by_position(row, names, [], n=F.count)
     assert column(counts, "n", "position") == [int(i != 13) for i in range(29)]
 
 
