@@ -1,3 +1,28 @@
-"""Factor modelling and return forecasting on panel data with Spark."""
+"""Factor modelling and return forecasting on panel data with Spark.
+
+The names here are enough to train and score a forecaster. Whole jobs are in ``panelcast.plans`` and
+``panelcast.streaming``, and their building blocks in ``panelcast.operators``.
+"""
+
+from panelcast.models.backtest import ConstantModel, evaluate_holdout
+from panelcast.models.blended import BlendedForecaster, BlendedModel
+from panelcast.models.regime import RegimeForecaster, RegimeModel
+from panelcast.models.search import ElasticNet
+from panelcast.operators.sampling import sample_panel
+from panelcast.operators.split import time_split
+from panelcast.sources.tables import load_panel
 
 __version__ = "0.1.0"
+
+__all__ = [
+    "BlendedForecaster",
+    "BlendedModel",
+    "ConstantModel",
+    "ElasticNet",
+    "RegimeForecaster",
+    "RegimeModel",
+    "evaluate_holdout",
+    "load_panel",
+    "sample_panel",
+    "time_split",
+]

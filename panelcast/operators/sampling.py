@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import ENTITY, PERIOD
 from panelcast.operators.lookup import Lookup
 from panelcast.operators.order_statistics import VALUE, nth_smallest
+from panelcast.workspace import temporary_tables
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,7 @@ class _Lottery:
         return self._ticket <= nth_smallest(self._tickets, n)
 
 
+@temporary_tables()
 def sample_panel(panel: DataFrame, target_rows: float, seed: int) -> PanelSample:
     """Sample periods and then entities, aiming at about ``target_rows`` rows.
 

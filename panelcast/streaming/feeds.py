@@ -4,9 +4,10 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.columns import ENTITY, TARGET
+from panelcast.columns import TARGET
 from panelcast.session import apply_defaults
 from panelcast.sources import schemas
 from panelcast.sources.files import Location
@@ -54,6 +55,8 @@ class Backlog:
             n_files = self._batches * math.ceil(stored.rdd.getNumPartitions() / self._batches)
             done = Location(self._spark, f"{path}/_cut-{location.version()}")
             if not done.exists():
-                stored.repartitionByRange(n_files, "sent_at", ENTITY).write.mode("append").parquet(path)
+                # The stored position breaks ties, so even a flood of identical messages is spread out.
+                by_arrival = stored.repartitionByRange(n_files, "sent_at", F.monotonically_increasing_id())
+                by_arrival.write.mode("append").parquet(path)
                 done.touch()
         return read_feed(self._spark, path, schema, max(n_files // self._batches, 1))
