@@ -59,25 +59,29 @@ class SegmentScores:
     """Training rows once per segment, with each factor as its normal score within that segment."""
 
     def __init__(self, train: DataFrame, factors: Sequence[str] = BLENDED_MODEL_FACTORS, regime: str = REGIME):
-        self._factors = list(factors)
-        rows = refuse_working_names(select_factors(train, [*factors, regime]))
-        segmented = with_pooled_segment(rows, regime_by_value(regime))
-        self.quantile_map = QuantileMap.fit(segmented, factors, by_segment=True)
-        self._scores = self.quantile_map.normal_scores(segmented, by_segment=True)
+        self._factors, self._regime = list(factors), regime_by_value(regime)
+        self._rows = refuse_working_names(select_factors(train, [*factors, regime]))
+        self.quantile_map = QuantileMap.fit(with_pooled_segment(self._rows, self._regime), factors, by_segment=True)
 
-    def design_matrix(self) -> DataFrame:
-        """The rows, with a missing score as the neutral 0. Returns are never filled."""
-        return self._scores.fillna(0.0, self._factors)
+    def design_matrix(self, by_entity: bool = False) -> DataFrame:
+        """The rows, with a missing score as the neutral 0. Returns are never filled.
+
+        ``by_entity`` partitions them for a ``Decomposition``, before they are repeated per segment.
+        """
+        return self._scores(self._rows.repartition(ENTITY) if by_entity else self._rows).fillna(0.0, self._factors)
 
     @cached_property
     def means(self) -> Lookup:
         """Each segment's period means of the scores, before filling, and of the return."""
-        return Lookup.of(period_means(self._scores, [*self._factors, TARGET], [SEGMENT]))
+        return Lookup.of(period_means(self._scores(self._rows), [*self._factors, TARGET], [SEGMENT]))
 
     def market_series(self) -> DataFrame:
         """``means`` as rows to learn from."""
         return market_series(self.means.frame, self._factors, [SEGMENT, "n_rows"])
 
+    def _scores(self, rows: DataFrame) -> DataFrame:
+        return self.quantile_map.normal_scores(with_pooled_segment(rows, self._regime), by_segment=True)
+
 
 class BlendedForecaster(Estimator):
     """Trains a ``BlendedModel`` on a labelled panel.
@@ -106,7 +110,8 @@ class BlendedForecaster(Estimator):
         return BlendedModel(scores.quantile_map, self.regime, fits.models, fits)
 
     def _tune(self, scores: SegmentScores) -> Fits:
-        parts = Decomposition(with_market(scores.design_matrix(), [SEGMENT], scores.means), [SEGMENT], self.horizon)
+        design = with_market(scores.design_matrix(by_entity=True), [SEGMENT], scores.means)
+        parts = Decomposition(design, [SEGMENT], self.horizon)
         periods = parts.dispersions.attach(scores.market_series(), [SEGMENT, PERIOD])
 
         market, dispersion = self._problems(periods, market="market", dispersion="dispersion")

@@ -20,13 +20,18 @@ def market_series(means: DataFrame, factors: Sequence[str], keep: Sequence[str]
     return means.select(PERIOD, *keep, *(name for name in means.columns if name in names)).withColumnsRenamed(names)
 
 
+def mean_returns(rows: DataFrame, by: Sequence[str] = ()) -> Lookup:
+    """The equal-weight mean return of each period, or 0 if it has no return."""
+    return Lookup.of(rows.groupBy(*by, PERIOD).agg(mean_or_zero(F.col(TARGET)).alias(mean_name(TARGET))))
+
+
 def with_market(rows: DataFrame, by: Sequence[str] = (), means: Lookup | None = None) -> DataFrame:
-    """Add ``market``, the equal-weight mean return of the row's period, or 0 if it has no return.
+    """Add ``market``, the mean return of the row's period.
 
-    ``means`` passes in period means that include the return's, if the caller has them already.
+    ``means`` passes in ``mean_returns``, or other period means that include them, if the caller has them.
     """
     keys = [*by, PERIOD]
-    means = means or Lookup.of(rows.groupBy(*keys).agg(mean_or_zero(F.col(TARGET)).alias(mean_name(TARGET))))
+    means = means or mean_returns(rows, by)
     return means.attach(rows, keys, narrow=lambda table: table.select(*keys, F.col(mean_name(TARGET)).alias("market")))
 
 
@@ -48,10 +53,11 @@ def dispersion_by_period(residuals: DataFrame, by: Sequence[str] = ()) -> DataFr
 
 
 class Decomposition:
-    """The decomposition of rows that have ``market``. The rows are shuffled once, by entity.
+    """The decomposition of rows that have ``market``.
 
     ``rows`` gains ``beta``, ``alpha``, ``dispersion`` and ``rel_dev``; ``dispersions`` has one row
-    per period.
+    per period. The rows are shuffled by entity unless they already were. A caller that repeats rows
+    per segment halves the shuffle by repartitioning before it does.
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str] = (), horizon: int = BETA_HORIZON):

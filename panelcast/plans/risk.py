@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import KEYS, PERIOD, REGIME, SEGMENT, TARGET
+from panelcast.columns import ENTITY, KEYS, PERIOD, REGIME, SEGMENT, TARGET
 from panelcast.functions.regimes import regime_by_value
-from panelcast.operators.decomposition import Decomposition, dispersion_by_period, with_market, with_residuals
+from panelcast.operators.decomposition import (
+    Decomposition,
+    dispersion_by_period,
+    mean_returns,
+    with_market,
+    with_residuals,
+)
 from panelcast.operators.entity_series import (
     BETA_HORIZON,
     with_forward_beta,
@@ -53,5 +59,7 @@ def return_decomposition(spark: SparkSession, source: str) -> DataFrame:
 
 def segment_return_decomposition(spark: SparkSession, source: str) -> DataFrame:
     """``return_decomposition`` for all rows, and again with each regime as a market of its own."""
-    segmented = with_pooled_segment(read_panel(spark, source, [REGIME]), regime_by_value(REGIME)).drop(REGIME)
-    return Decomposition(with_market(segmented, [SEGMENT]), [SEGMENT]).rows.select(SEGMENT, *KEYS, *_PARTS)
+    panel, regime = read_panel(spark, source, [REGIME]), regime_by_value(REGIME)
+    means = mean_returns(with_pooled_segment(panel, regime), [SEGMENT])
+    segmented = with_pooled_segment(panel.repartition(ENTITY), regime).drop(REGIME)
+    return Decomposition(with_market(segmented, [SEGMENT], means), [SEGMENT]).rows.select(SEGMENT, *KEYS, *_PARTS)

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from panelcast.models.blended import SegmentScores
+from panelcast.operators.decomposition import with_market, with_residuals
 from panelcast.operators.lookup import MAX_ROWS_SETTING, Lookup
 from panelcast.plans import evaluation, evaluation_sql, features, features_sql, risk, risk_sql, saved, saved_sql
 from panelcast.session import preferring
+from panelcast.sources.tables import read_panel
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -41,6 +44,12 @@ def test_betas_shuffle_once_by_entity(spark, awkward, plan_of):
     assert shuffles(plan_of(risk.forward_beta(spark, awkward))) == ["id"]
 
 
+def test_rows_are_shuffled_before_they_are_repeated_per_segment(spark, awkward, plan_of):
+    scores = SegmentScores(read_panel(spark, awkward, ["technical_7", "technical_22"]), ["technical_7"])
+    design = with_market(scores.design_matrix(by_entity=True), ["segment"], scores.means)
+    assert shuffles(plan_of(with_residuals(design, ["segment"]))) == ["id"]
+
+
 @pytest.mark.parametrize(("n_groups", "is_broadcast"), [(10, True), (11, False)])
 def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, plan_of, n_groups, is_broadcast):
     with preferring(spark, MAX_ROWS_SETTING, "10"), preferring(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
