@@ -27,8 +27,8 @@ SIGNIFICANT_BITS = 7
 # A straddling cell is cut into equal parts: few at first, while many rows are still in play and a task
 # must be able to combine them, and then many.
 FIRST_FAN_OUT, LATER_FAN_OUT = 32, 1024
-# With no more rows than this, it is cut into its distinct values instead.
-EXACT_CELL_ROWS = 50_000
+# Once a histogram's straddling cells have no more rows than this, they are cut into distinct values.
+EXACT_ROWS = 500_000
 
 Band = Callable[[Column, Column], Column]
 
@@ -62,8 +62,8 @@ def _finer_cells(rows: DataFrame, histogram: Lookup, keys: Sequence[str], fan_ou
 def _histogram(rows: DataFrame, keys: Sequence[str], band: Band, rank_error: float) -> DataFrame:
     """Count the cells and place them by rank. Settled ones are merged by band; open ones keep ``cell``.
 
-    ``parent`` identifies the cell that was divided, by the number of values ranked below it. An open
-    cell has a ``width`` if it is still too large to be divided into its distinct values.
+    ``parent`` identifies the cell that was divided, by the number of values ranked below it. Open
+    cells have a ``width`` if they are still too large to be divided into their distinct values.
     """
     siblings = Window.partitionBy(*keys, "parent").orderBy("lo")
     so_far = F.sum("n").over(siblings.rowsBetween(Window.unboundedPreceding, 0))
@@ -72,8 +72,9 @@ def _histogram(rows: DataFrame, keys: Sequence[str], band: Band, rank_error: flo
     is_settled = F.expr(f"lo = hi OR n - 1 <= {2 * rank_error}D * total") | (
         band(F.expr("below + 1"), total) == band(F.expr("below + n"), total)
     )
+    open_rows = F.expr("sum(if(band IS NULL, n, 0))").over(Window.partitionBy(*keys, "parent"))
     # Neighbouring 64-bit integers can share one double, but only a few thousand of them.
-    width = "nullif(double(hi) - double(lo), 0)"
+    width = F.expr("nullif(double(hi) - double(lo), 0)")
     return (
         rows.groupBy(*keys, "parent", "cell", "exact")
         .agg(*map(F.expr, ("count(*) AS n", "min(value) AS lo", "max(value) AS hi", "max(parent_total) AS total")))
@@ -81,7 +82,7 @@ def _histogram(rows: DataFrame, keys: Sequence[str], band: Band, rank_error: flo
         .withColumn("band", F.when(is_settled, band(F.expr("below + (n + 1) / 2"), total)))
         .groupBy(*keys, "parent", "total", "band", F.expr("if(band IS NULL, cell, null) AS cell"))
         .agg(*map(F.expr, ("min(below) AS below", "sum(n) AS n", "min(lo) AS lo", "max(hi) AS hi")))
-        .withColumn("width", F.expr(f"if(band IS NULL AND n > {EXACT_CELL_ROWS}, {width}, null)"))
+        .withColumn("width", F.when(F.col("band").isNull() & (open_rows > EXACT_ROWS), width))
     )
 
 
@@ -106,9 +107,9 @@ def rank_bands(values: DataFrame, keys: Sequence[str], band: Band, rank_error: f
     average rank. Returns one row per group and occupied ``band``: its count ``n``, least value
     ``lo`` and greatest value ``hi``. Rows with a null key or value are left out.
 
-    ``values`` is read twice for groups of millions and four times for billions, so it must give the
-    same rows each time. A ``rank_error`` lets ranks be off by that share of the group, which usually
-    leaves large groups with one pass.
+    ``values`` is read two to four times, depending on the size of the groups, so it must give the
+    same rows each time. A ``rank_error`` lets ranks be off by that share of the group, which saves
+    the last passes.
     """
     cells = reduce(DataFrame.unionByName, (h.drop("cell") for h in _histograms(values, keys, band, rank_error)))
     # Adding zero turns -0.0 into 0.0.

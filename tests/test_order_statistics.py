@@ -29,9 +29,9 @@ def hard_distributions() -> pd.DataFrame:
     return pd.concat(pd.DataFrame({"name": name, "value": values}) for name, values in groups.items())
 
 
-@pytest.fixture(params=[50_000, 5], ids=["two passes", "many passes"])
-def cell_rows(request, monkeypatch):
-    monkeypatch.setattr(order_statistics, "EXACT_CELL_ROWS", request.param)
+@pytest.fixture(params=[order_statistics.EXACT_ROWS, 5], ids=["two passes", "many passes"])
+def exact_rows(request, monkeypatch):
+    monkeypatch.setattr(order_statistics, "EXACT_ROWS", request.param)
 
 
 def expected_buckets(values: pd.DataFrame) -> pd.DataFrame:
@@ -40,13 +40,13 @@ def expected_buckets(values: pd.DataFrame) -> pd.DataFrame:
     return banded.groupby(["name", "band"]).value.agg(n="count", lo="min", hi="max").reset_index()
 
 
-def test_percentile_bands_are_exact(spark, cell_rows):
+def test_percentile_bands_are_exact(spark, exact_rows):
     values = hard_distributions().reset_index(drop=True)
     found = rank_bands(spark.createDataFrame(values), ["name"], percentile_bucket)
     assert_same_rows(found, expected_buckets(values), atol=0, rtol=0)
 
 
-def test_medians_are_exact(spark, cell_rows):
+def test_medians_are_exact(spark, exact_rows):
     values = hard_distributions()
     expected = values.groupby("name").value.agg(n_values="count", median="median").reset_index()
     assert_same_rows(medians(spark.createDataFrame(values), ["name"]), expected, atol=0, rtol=1e-15)
@@ -72,6 +72,6 @@ def test_null_keys_and_values_are_left_out(spark):
 
 
 @pytest.mark.parametrize("n", [1, 777, 2000])
-def test_nth_smallest_tells_apart_integers_that_share_a_double(spark, cell_rows, n):
+def test_nth_smallest_tells_apart_integers_that_share_a_double(spark, exact_rows, n):
     values = spark.range(2000).select((F.col("id") + 2**62).alias("value"))
     assert nth_smallest(Lookup.stored(values), n) == nth_smallest(Lookup.of(values), n) == 2**62 + n - 1
