@@ -7,6 +7,6 @@ from panelcast.functions.text import quoted
 
 
 def finite(column: str) -> Column:
-    """The column's value if it is a finite number, else null."""
+    """The column's value as a double if it is a finite number, else null."""
     # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.expr(f"if(abs({quoted(column)}) < double('inf'), {quoted(column)}, null)")
+    return F.expr(f"if(abs({quoted(column)}) < double('inf'), double({quoted(column)}), null)")

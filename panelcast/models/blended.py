@@ -38,7 +38,7 @@ from panelcast.operators.decomposition import Decomposition, market_series, with
 from panelcast.operators.entity_series import BETA_HORIZON
 from panelcast.operators.folds import N_FOLDS, fold_name, with_dealt_folds
 from panelcast.operators.lookup import Lookup
-from panelcast.operators.panel import refuse_working_names, select_factors, with_pooled_segment
+from panelcast.operators.panel import as_model_input, select_factors, with_pooled_segment
 from panelcast.operators.quantile_map import QuantileMap
 from panelcast.sources import model_store
 from panelcast.workspace import temporary_tables
@@ -60,7 +60,7 @@ class SegmentScores:
 
     def __init__(self, train: DataFrame, factors: Sequence[str] = BLENDED_MODEL_FACTORS, regime: str = REGIME):
         self._factors, self._regime = list(factors), regime_by_value(regime)
-        self._rows = refuse_working_names(select_factors(train, [*factors, regime]))
+        self._rows = as_model_input(select_factors(train, [*factors, regime]), [*factors, regime, TARGET])
         self.quantile_map = QuantileMap.fit(with_pooled_segment(self._rows, self._regime), factors, by_segment=True)
 
     def design_matrix(self, by_entity: bool = False) -> DataFrame:
@@ -179,24 +179,24 @@ class BlendedModel(Model):
         return model_store.publish(self.quantile_map.bins.sparkSession, store, tables)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        rows = self.quantile_map.locate(refuse_working_names(dataset))
+        rows = self.quantile_map.locate(as_model_input(dataset, self.inputs))
         rows = rows.withColumn("_regime", regime_by_value(self.regime))
-        means = period_means(self._scores(with_pooled_segment(rows, F.col("_regime"))), self.factors, [SEGMENT])
-        periods = self._predict(market_series(means, self.factors, [SEGMENT]), "dispersion", "dispersion")
+        scores = self.quantile_map.read(with_pooled_segment(rows, F.col("_regime")), by_segment=True)
+        means = period_means(scores, self.factors, [SEGMENT])
+        periods = market_series(means, self.factors, [SEGMENT])
+        periods = self.models.predict(periods, "dispersion", self.factors, "dispersion", by_segment=True)
         dispersions = Lookup.of(periods.select(SEGMENT, PERIOD, "dispersion"))
 
         # Both chains run on the same row, one after the other, so scoring needs no shuffle.
-        for name, segment in zip(BLEND_INPUTS, (F.lit(POOLED), F.col("_regime"))):
-            rows = self._scores(rows.withColumn(SEGMENT, segment)).fillna(0.0, self.factors)
-            rows = self._predict(self._predict(rows, "volatility", "rel_vol"), "alpha", "rel_alpha")
-            rows = dispersions.attach(rows, [SEGMENT, PERIOD]).withColumn(name, _chain_forecast()).drop("dispersion")
+        rows = self._chain(rows.withColumn(SEGMENT, F.lit(POOLED)), dispersions, "pooled", by_segment=False)
+        rows = self._chain(rows.withColumn(SEGMENT, F.col("_regime")), dispersions, "grouped", by_segment=True)
 
         pooled, grouped = (F.col(name) * F.lit(self.models.coefficient("blend", name)) for name in BLEND_INPUTS)
         kept = [name for name in dataset.columns if name not in self.inputs]
         return rows.select(*kept, *BLEND_INPUTS, (pooled + F.coalesce(grouped, F.lit(0.0))).alias(FORECAST))
 
-    def _scores(self, located: DataFrame) -> DataFrame:
-        return located.withColumns({name: self.quantile_map.score_of(name, by_segment=True) for name in self.factors})
-
-    def _predict(self, rows: DataFrame, stage: str, output: str) -> DataFrame:
-        return self.models.predict(rows, stage, self.factors, output, by_segment=True)
+    def _chain(self, located: DataFrame, dispersions: Lookup, output: str, by_segment: bool) -> DataFrame:
+        rows = self.quantile_map.read(located, by_segment=by_segment).fillna(0.0, self.factors)
+        rows = self.models.predict(rows, "volatility", self.factors, "rel_vol", by_segment)
+        rows = self.models.predict(rows, "alpha", self.factors, "rel_alpha", by_segment)
+        return dispersions.attach(rows, [SEGMENT, PERIOD]).withColumn(output, _chain_forecast()).drop("dispersion")

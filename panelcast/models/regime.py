@@ -48,7 +48,7 @@ from panelcast.operators.entity_series import BETA_HORIZON
 from panelcast.operators.folds import N_FOLDS, with_time_blocks
 from panelcast.operators.impute import GroupImputer
 from panelcast.operators.lookup import Lookup
-from panelcast.operators.panel import quadratic_names, refuse_working_names, select_factors, with_quadratic_terms
+from panelcast.operators.panel import as_model_input, quadratic_names, select_factors, with_quadratic_terms
 from panelcast.operators.quantile_map import QuantileMap
 from panelcast.sources import model_store, schemas
 from panelcast.sources.tables import read_declared, table_path
@@ -113,7 +113,8 @@ class RegimeTraining:
     def __init__(self, train: DataFrame, forecaster: RegimeForecaster | None = None):
         self._settings = settings = forecaster or RegimeForecaster()
         self._factors = list(settings.factors)
-        rows = refuse_working_names(select_factors(train, [*settings.factors, *settings.regimes]))
+        inputs = [*settings.factors, *settings.regimes]
+        rows = as_model_input(select_factors(train, inputs), [*inputs, TARGET])
         self.normalizer = Normalizer.fit(rows, settings.factors, settings.regimes)
         self._scores = self.normalizer.normal_scores(rows)
         self._stats = Lookup.of(period_stats(self._scores, [*self._factors, TARGET]))
@@ -219,7 +220,7 @@ class RegimeModel(Model):
 
     def components(self, rows: DataFrame) -> DataFrame:
         """Replace the factors by the five stage forecasts. Those of a row need all its factors."""
-        scores = self.normalizer.normal_scores(refuse_working_names(rows))
+        scores = self.normalizer.normal_scores(as_model_input(rows, self.inputs))
         stats = Lookup.of(period_stats(scores, self.factors))
 
         def period_forecasts(table: DataFrame) -> DataFrame:

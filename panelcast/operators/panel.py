@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import ENTITY, KEYS, PERIOD, POOLED, SEGMENT, TARGET, WORKING_NAMES
+from panelcast.functions.missing import finite
 from panelcast.functions.normal import quadratic_term
 
 
@@ -20,14 +21,15 @@ def validate_keys(panel: DataFrame) -> DataFrame:
     raise ValueError(f"the panel key ({PERIOD}, {ENTITY}) = {key} {problem}")
 
 
-def refuse_working_names(rows: DataFrame) -> DataFrame:
-    """Return the rows, or raise ``ValueError`` if a forecaster would overwrite one of their columns.
+def as_model_input(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """Make rows from any source safe for a forecaster: in the columns ``numbers``, only null means missing.
 
-    A factor called 'beta', say, would silently be replaced by the label of that name.
+    Raises ``ValueError`` if a forecaster would overwrite a column. A factor called 'beta', say, would
+    otherwise silently be replaced by the label of that name.
     """
     if clashes := sorted(name for name in rows.columns if name.lower() in WORKING_NAMES):
         raise ValueError(f"rename the column(s) {', '.join(clashes)}: the forecasters use these names themselves")
-    return rows
+    return rows.withColumns({name: finite(name) for name in numbers})
 
 
 def select_factors(panel: DataFrame, names: Sequence[str] | None = None, exclude: Sequence[str] = ()) -> DataFrame:

@@ -90,28 +90,30 @@ class QuantileMap:
         return narrowed
 
     def locate(self, rows: DataFrame) -> DataFrame:
-        """Add the result of each factor's binary search, which ``score_of`` and ``bucket_of`` read."""
+        """Add the result of each factor's binary search, for any number of calls to ``read``."""
         slots = [_slot_name(factor) for factor in self.factors]
         search = Bucketizer(inputCols=self.factors, outputCols=slots, handleInvalid="keep")
         _set_splits(search, [self._edges(factor) for factor in self.factors])
         return search.transform(rows)
 
-    def score_of(self, factor: str, by_segment: bool = False) -> Column:
-        """A located factor's normal score: in the pooled map, or in that of the row's ``segment``."""
-        return self._field_of(factor, by_segment, "z", "double")
+    def read(self, located: DataFrame, field: str = "z", by_segment: bool = False, suffix: str = "") -> DataFrame:
+        """Replace each located factor by its bin's ``z`` or ``bucket``, or add that under its name plus ``suffix``.
 
-    def bucket_of(self, factor: str, by_segment: bool = False) -> Column:
-        """Like ``score_of``, but giving the percentile bucket."""
-        return self._field_of(factor, by_segment, "bucket", "int")
+        The bins are the pooled ones, or with ``by_segment`` those of the row's own ``segment``.
+        """
+        segments = self._segments if by_segment else [POOLED]
+        numbers = " ".join(f"WHEN {string_literal(segment)} THEN {n}" for n, segment in enumerate(segments))
+        numbered = located.withColumn("_map", F.expr(f"CASE {SEGMENT} {numbers} END" if by_segment else "0"))
+        fields = {factor + suffix: self._field_of(factor, field, segments) for factor in self.factors}
+        return numbered.withColumns(fields).drop("_map")
 
     def normal_scores(self, rows: DataFrame, by_segment: bool = False, suffix: str = "") -> DataFrame:
-        """Replace each factor by its normal score, or add the score under the name plus ``suffix``."""
-        scores = {factor + suffix: self.score_of(factor, by_segment) for factor in self.factors}
-        return self.locate(rows).withColumns(scores).drop(*map(_slot_name, self.factors))
+        """``locate`` the rows and ``read`` their normal scores."""
+        return self.read(self.locate(rows), "z", by_segment, suffix).drop(*map(_slot_name, self.factors))
 
     def drift(self, rows: DataFrame) -> DataFrame:
         """How the training values and the values in ``rows`` fill each pooled bucket, as counts and shares."""
-        buckets = self.locate(rows).withColumns({factor: self.bucket_of(factor) for factor in self.factors})
+        buckets = self.read(self.locate(rows), "bucket")
         placed = stack_by_position(buckets, self.factors).withColumnRenamed("value", "bucket")
         counts = name_positions(placed.groupBy("position", "bucket").agg(F.count("*").alias("n_holdout")), self.factors)
         trained = self.bins.where(F.col(SEGMENT) == POOLED).selectExpr("factor", "bucket", "n_values AS n_train")
@@ -130,20 +132,17 @@ class QuantileMap:
         edges = np.union1d(self._bins_of[factor]["lo"], [-np.inf, 0.0, np.inf])
         return np.where(edges == 0, -0.0, edges)
 
-    def _field_of(self, factor: str, by_segment: bool, field: str, data_type: str) -> Column:
-        """Read from one constant array that lists the field for every slot of every wanted segment."""
+    def _field_of(self, factor: str, field: str, segments: Sequence[str]) -> Column:
+        """Index one constant array, which lists the field for every slot of one segment after another."""
         bins, slot_starts = self._bins_of[factor], self._edges(factor)[:-1]
-        segments = self._segments if by_segment else [POOLED]
         values = []
         for own in (bins[bins[SEGMENT] == segment] for segment in segments):
             per_bin = [None, *own[field].tolist()]
             values += (per_bin[index] for index in np.searchsorted(own["lo"], slot_starts, side="right"))
-
-        index = f"int({quoted(_slot_name(factor))})"
-        if by_segment:
-            numbers = " ".join(f"WHEN {string_literal(segment)} THEN {n}" for n, segment in enumerate(segments))
-            index += f" + {len(slot_starts)} * CASE {SEGMENT} {numbers} END"
-        return F.expr(f"get({array_literal(values, data_type)}, {index})")
+            # Bucketizer gives NaN one more slot, after all the others.
+            values.append(None)
+        per_slot = array_literal(values, self.bins.schema[field].dataType.simpleString())
+        return F.expr(f"get({per_slot}, _map * {len(slot_starts) + 1} + int({quoted(_slot_name(factor))}))")
 
 
 def _set_splits(bucketizer: Bucketizer, edges: Sequence[np.ndarray]) -> None:

@@ -60,11 +60,9 @@ def rank_gaussianize(spark: SparkSession, source: str) -> DataFrame:
     """Each training row's percentile bucket and normal score for every model factor, by exact rank."""
     train, _ = time_split(read_panel(spark, source, REGIME_MODEL_FACTORS))
     quantile_map = QuantileMap.fit(train, REGIME_MODEL_FACTORS)
-    columns = []
-    for factor in REGIME_MODEL_FACTORS:
-        columns.append(quantile_map.bucket_of(factor).alias(f"{factor}_bucket"))
-        columns.append(quantile_map.score_of(factor).alias(f"{factor}_z"))
-    return quantile_map.locate(train).select(*KEYS, *columns)
+    buckets = quantile_map.read(quantile_map.locate(train), "bucket", suffix="_bucket")
+    columns = (f"{factor}_{field}" for factor in REGIME_MODEL_FACTORS for field in ("bucket", "z"))
+    return quantile_map.read(buckets, "z", suffix="_z").select(*KEYS, *columns)
 
 
 def segment_quantile_maps(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

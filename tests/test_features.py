@@ -39,7 +39,7 @@ def test_new_values_fall_into_training_buckets(spark, open_below, below_minimum)
     bins = quantile_bins(values(spark, 1.0, 2.0, 2.0, 4.0, 5.0), ["x"], open_below=open_below)
     quantile_map = QuantileMap(bins, ["x"])
     located = quantile_map.locate(values(spark, 3.0, 4.0, 100.0, None, 0.0))
-    assert column(located.withColumn("b", quantile_map.bucket_of("x")), "b", "id") == [49, 79, 99, None, below_minimum]
+    assert column(quantile_map.read(located, "bucket"), "x", "id") == [49, 79, 99, None, below_minimum]
 
 
 def test_both_zeros_get_the_same_score(spark):

@@ -22,12 +22,17 @@ FORECASTERS = {
 
 @pytest.fixture(scope="module")
 def halves(spark):
-    """The sector 0 appears in the held-out rows only, so no model can be fitted for it."""
+    """The sector 0 appears in the held-out rows only, so no model can be fitted for it.
+
+    The rows do not come through a reader, so they still hold infinities and a column of integers.
+    """
     rng = np.random.default_rng(0)
     rows = pd.MultiIndex.from_product([range(60), range(40)], names=KEYS).to_frame(False)
     rows = rows.assign(signal=rng.normal(size=len(rows)), noise=rng.normal(size=len(rows)), sector=rows.id % 2 - 0.5)
     rows.loc[(rows.timestamp > 50) & (rows.id == 0), "sector"] = 0.0
     rows["y"] = 0.01 * (rows.signal + rng.normal(size=len(rows)))
+    rows["noise"] = (rows.noise * 100).astype(int)
+    rows.loc[[200, 2000], "signal"] = rows.loc[300, "y"] = np.inf
     return time_split(materialize(spark.createDataFrame(rows), "panel"))
 
 
@@ -61,6 +66,15 @@ def test_neither_returns_nor_other_periods_affect_a_forecast(halves, trained):
     assert_same_rows(alone.drop("y"), forecasts[forecasts.timestamp == 55].drop(columns="y"))
 
 
+def test_every_kind_of_missing_value_gives_the_same_forecast(halves, trained):
+    model, _ = trained
+    blanks = "element_at(array(null, double('nan'), double('-inf')), int(id / 2))"
+    rows = halves[1].where("timestamp = 40 AND id IN (2, 4, 6)")
+    rows = rows.withColumns({"signal": F.expr(blanks), "noise": F.lit(1)})
+    (only,) = model.transform(rows).drop("id", "y").distinct().collect()
+    assert None not in only
+
+
 @pytest.mark.parametrize("forecaster", [RegimeForecaster(["beta"], ["sector"]), BlendedForecaster(["beta"], "sector")])
 def test_a_factor_named_like_a_label_is_refused(halves, forecaster):
     with pytest.raises(ValueError, match="rename the column.* beta"):
