@@ -6,7 +6,7 @@ later passes read only the columns they need.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -44,9 +44,16 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, cutting their lineage, for a caller that will read them several times."""
-    spark = rows.sparkSession
-    path = fresh_folder(spark, purpose)
-    rows.write.parquet(path)
+    return keep_only(lambda: rows, purpose)
+
+
+def keep_only(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the intermediate tables that it made on the way."""
+    with temporary_tables():
+        rows = build()
+        spark = rows.sparkSession
+        path = fresh_folder(spark, purpose)
+        rows.write.parquet(path)
     if (made := _made_in_block.get(None)) is not None:
         made.append(Location(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
