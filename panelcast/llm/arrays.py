@@ -40,11 +40,12 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def run_heads(values: np.ndarray) -> np.ndarray:
-    """Which values differ from the one before."""
-    heads = np.ones(len(values), bool)
-    heads[1:] = values[1:] != values[:-1]
-    return heads
+def run_heads(values: np.ndarray, offsets: np.ndarray | int = 0) -> np.ndarray:
+    """Which values start a row or differ from the one before."""
+    heads = np.ones(len(values) + 1, bool)
+    heads[1:-1] = values[1:] != values[:-1]
+    heads[offsets] = True
+    return heads[:-1]
 
 
 def filter_rows(values: np.ndarray, offsets: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,9 +59,17 @@ def distinct_in_rows(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
     values = values.copy()
     for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         values[start:end].sort()
-    heads = run_heads(values)
-    heads[offsets[offsets < len(values)]] = True
-    return filter_rows(values, offsets, heads)
+    return filter_rows(values, offsets, run_heads(values, offsets))
+
+
+def in_own_row(hashes: np.ndarray, offsets: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Which hashes are in the same row of ``lists``, an ``array<bigint>`` column."""
+    listed, listed_offsets = from_lists(lists)
+    own, others = (
+        values.view(np.uint64) + np.repeat(mix(np.arange(len(lists))), np.diff(bounds))
+        for values, bounds in ((hashes, offsets), (listed, listed_offsets))
+    )
+    return pc.is_in(own, pa.array(others)).to_numpy(zero_copy_only=False)
 
 
 def slices_within(sizes: np.ndarray, budget: int) -> Iterator[slice]:

@@ -1,13 +1,13 @@
 """Reading a corpus, telling its documents apart, and storing intermediate tables."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.sources.tables import table_path
-from panelcast.workspace import materialize
+from panelcast.workspace import keep_only, materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -39,6 +39,19 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def fetch(texts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The inner join of a corpus with a stored table that names a small share of its documents.
+
+    A bit set of the wanted keys stops most other texts before the shuffle. It has a fixed size of 8 MB, so
+    towards a hundred million keys it lets more and more through, until the join does all the work.
+    """
+    word, bit = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(1 << 20)), F.pmod(F.xxhash64(key), F.lit(64))
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bit_set = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(flag).alias("bits")))
+    likely = texts.join(bit_set, (word == F.col("word")) & (F.getbit("bits", bit) == 1), "left_semi")
+    return likely.join(wanted, key)
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, freeing the shuffle files that produced them.
 
@@ -49,6 +62,12 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def result_of(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Like ``stored``, and also remove the intermediate tables that ``build`` made."""
+    with _freeing_shuffles(SparkSession.active()):
+        return keep_only(build, purpose)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
