@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import sharding
+from panelcast.llm.chat_formatting import format_conversations
 from panelcast.llm.decontamination import contamination_report
+from panelcast.llm.html_extraction import MainTextExtractor
 from panelcast.llm.jaccard_join import similarity_components
 from panelcast.llm.language_id import LanguageIdentifier
 from panelcast.llm.line_dedup import remove_boilerplate
 from panelcast.llm.merkle import with_fingerprints
 from panelcast.llm.packing import pack_documents, pieces_of
+from panelcast.llm.substring_dedup import remove_repeats
 from panelcast.llm.tables import read_table, stored
 from panelcast.llm.tokenization import tokenizer_path
 from panelcast.sources.tables import table_path
@@ -64,6 +67,13 @@ def packed_pieces(spark: SparkSession, source: str, vocabulary: str | None = Non
     )
 
 
+def repeat_free_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Cut from each document the paragraphs and passages of over 50 words that an earlier document has."""
+    cleaned = remove_repeats(read_table(spark, source, "documents"))
+    has_repeats = (F.col("n_removed_words") > 0).alias("has_repeats")
+    return cleaned.select("doc_id", has_repeats, "n_removed_words", "removed_spans", "text")
+
+
 def benchmark_contamination(spark: SparkSession, source: str, slop: int = 0) -> DataFrame:
     """Count the words of each document that repeat ten consecutive words of a benchmark item."""
     documents, benchmark = read_table(spark, source, "documents"), read_table(spark, source, "benchmark")
@@ -82,3 +92,14 @@ def language_predictions(spark: SparkSession, source: str) -> DataFrame:
     identifier = LanguageIdentifier.fit(documents.where(~F.col("held_out")))
     predicted = identifier.transform(documents)
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    extracted = MainTextExtractor.from_examples(spark).transform(read_table(spark, source, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """Repair the roles of every conversation at the least cost, and render it in the ChatML format."""
+    return format_conversations(read_table(spark, source, "conversations"))
