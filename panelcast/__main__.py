@@ -4,22 +4,23 @@ import argparse
 import inspect
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from panelcast.plans import evaluation, features, panel, regimes, regression, risk, saved, stages, training
-from panelcast.session import session_builder
+from panelcast.session import start_session
 from panelcast.sources.sinks import write_table
 from panelcast.streaming import jobs as live_jobs
 
 JOB_MODULES = (panel, features, risk, regimes, regression, stages, training, saved, evaluation, live_jobs)
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the job modules' own public functions that start with ``spark`` and ``source``."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -27,10 +28,10 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("panelcast", description="Factor modelling and return forecasting on panel data.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("panelcast", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--source", required=True, help="folder with the input tables, each as NAME.parquet")
@@ -43,11 +44,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and show the first rows of its result."""
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    """Run one job of the given modules and show the first rows of its result."""
+    arguments = _parser(modules).parse_args(argv)
     wanted = inspect.signature(arguments.job).parameters
-    spark = session_builder(f"panelcast {arguments.job.__name__}").getOrCreate()
+    spark = start_session(f"panelcast {arguments.job.__name__}")
     result = arguments.job(spark, **{name: value for name, value in vars(arguments).items() if name in wanted})
     if arguments.output:
         result = write_table(result, arguments.output, "result")

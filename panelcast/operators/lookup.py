@@ -21,6 +21,10 @@ MAX_BYTES = 64 << 20
 SALTS = 32
 
 
+def _max_rows(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+
+
 def _fetch(table: DataFrame, max_rows: int) -> pa.Table | None:
     head = table.limit(max_rows + 1).toArrow()
     return head if head.num_rows <= max_rows and head.nbytes <= MAX_BYTES else None
@@ -28,9 +32,10 @@ def _fetch(table: DataFrame, max_rows: int) -> pa.Table | None:
 
 def fetch_parameters(table: DataFrame, what: str) -> pa.Table:
     """Fetch fitted parameters, whose number does not depend on the number of panel rows."""
-    parameters = _fetch(table, DEFAULT_MAX_ROWS)
+    max_rows = max(_max_rows(table), DEFAULT_MAX_ROWS)
+    parameters = _fetch(table, max_rows)
     if parameters is None:
-        raise ValueError(f"{what} exceeds {DEFAULT_MAX_ROWS} rows or {MAX_BYTES} bytes")
+        raise ValueError(f"{what} exceeds {MAX_BYTES} bytes, or {max_rows} rows ({MAX_ROWS_SETTING})")
     return parameters
 
 
@@ -50,7 +55,7 @@ class Lookup:
     def of(cls, table: DataFrame) -> "Lookup":
         """Compute a table that is usually small. At most the limit is fetched to find out whether it is."""
         spark = table.sparkSession
-        local = _fetch(table, int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS))))
+        local = _fetch(table, _max_rows(table))
         if local is None:
             return cls.stored(table)
         return cls(spark.createDataFrame(local, table.schema), local)

@@ -1,7 +1,6 @@
 """Spark settings that suit wide panels. They affect speed only, never a result."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -18,13 +17,18 @@ STARTUP_SETTINGS = {
 }
 
 
-def session_builder(app_name: str = "panelcast") -> SparkSession.Builder:
-    """A builder with the startup settings. Any other session works too, only a little slower."""
-    return SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
+def start_session(app_name: str = "panelcast", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with these settings, and with ``settings`` on top. Any other works too, only a little slower."""
+    spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | dict(settings or {})).getOrCreate()
+    apply_defaults(spark)
+    return spark
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Apply the settings that can change at run time, leaving alone any that the session already sets."""
+    """Apply the settings that can change at run time, leaving alone any that the session already sets.
+
+    No reader or job does this to a session that it is handed.
+    """
     cores = spark.sparkContext.defaultParallelism
     preferred = {
         # The JVM does not compile methods over 8000 bytes, which a fused stage over a few dozen
@@ -34,20 +38,9 @@ def apply_defaults(spark: SparkSession) -> None:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         # A filter on time leaves many splits of a panel empty, so one split per core would idle most.
         "spark.sql.files.minPartitionNum": 3 * cores,
+        # A small write by period costs by the file, not by the byte, so it too is worth several tasks.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     }
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, str(value))
-
-
-@contextmanager
-def preferring(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a setting for the length of a block, unless the session already sets it."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)

@@ -17,14 +17,25 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.getFileStatus(self._path).isFile()
 
+    def uri(self) -> str:
+        """The path in full, the same however it was spelt."""
+        return self._file_system.makeQualified(self._path).toString()
+
+    def size(self) -> int:
+        """The bytes of the file, or of everything in the folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def version(self) -> str:
         """A text that changes when the contents are replaced or added to."""
-        size = self._file_system.getContentSummary(self._path).getLength()
-        return f"{size}-{self._file_system.getFileStatus(self._path).getModificationTime()}"
+        return f"{self.size()}-{self._file_system.getFileStatus(self._path).getModificationTime()}"
+
+    def touch(self, suffix: str = "") -> None:
+        """Create an empty file at the path, or at the path followed by ``suffix``."""
+        self._file_system.createNewFile(self._path.suffix(suffix))
 
-    def touch(self) -> None:
-        """Create an empty file."""
-        self._file_system.createNewFile(self._path)
+    def names(self, pattern: str) -> list[str]:
+        """The names of the files that match the path followed by a glob ``pattern``."""
+        return [status.getPath().getName() for status in self._file_system.globStatus(self._path.suffix(pattern)) or ()]
 
     def remove(self) -> None:
         """Remove a folder with its contents. Only for one that this run created under a fresh name."""

@@ -2,7 +2,8 @@
 
 A forecaster is several tables, and no file system replaces several at once. So each training run
 writes a new folder under ``versions``, and only then adds one row to ``releases``. Readers go by
-``releases``, and earlier versions stay in place for whoever is still using them.
+``releases``, and earlier versions stay in place for whoever is still using them. Small live
+tables that change as a whole are published in the same way.
 """
 
 import uuid
@@ -10,9 +11,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.sources.files import Location
-from panelcast.sources.sinks import write_tables
+from panelcast.sources.sinks import read_folders, write_tables
 from panelcast.sources.tables import table_path
 
 
@@ -25,7 +27,7 @@ def _latest_release(spark: SparkSession, store: str) -> Row | None:
 
 
 def publish(spark: SparkSession, store: str, tables: Mapping[str, DataFrame]) -> str:
-    """Save a forecaster's tables as the store's current version, and return their folder."""
+    """Save small tables as the store's current version, and return their folder."""
     version = uuid.uuid4().hex
     folder = f"{store}/versions/{version}"
     write_tables({name: table.coalesce(1) for name, table in tables.items()}, folder)
@@ -37,8 +39,15 @@ def publish(spark: SparkSession, store: str, tables: Mapping[str, DataFrame]) ->
 
 
 def current_version(spark: SparkSession, store: str) -> str:
-    """The folder of the forecaster that was last saved completely."""
+    """The folder of the version that was last saved completely."""
     latest = _latest_release(spark, store)
     if latest is None:
-        raise FileNotFoundError(f"no forecaster has been published in {store}")
+        raise FileNotFoundError(f"nothing has been published in {store}")
     return f"{store}/versions/{latest.version}"
+
+
+def read_published(spark: SparkSession, store: str, name: str, schema: StructType) -> DataFrame:
+    """The table ``name`` of the current version; it is empty if nothing has been published yet."""
+    latest = _latest_release(spark, store)
+    path = table_path(f"{store}/versions/{latest.version}", name) if latest else store
+    return read_folders(spark, path, schema, [path] if latest else [])

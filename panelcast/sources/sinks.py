@@ -1,15 +1,14 @@
 """Writers. Each is idempotent, so a job that was stopped can simply be run again."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.columns import PERIOD
 from panelcast.concurrency import run_together
-from panelcast.session import preferring
 from panelcast.sources.files import Location
 from panelcast.sources.tables import table_path
 
@@ -28,16 +27,25 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, run_together(spark, *writes)))
 
 
-def write_by_period(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store rows in one folder per period. Periods that ``rows`` lacks stay as they are.
+def write_by_period(rows: DataFrame, path: str, within: Sequence[str] = ()) -> None:
+    """Store rows in one folder per period, and in subfolders by the columns ``within``.
 
-    A period that is written again is replaced, or added to with ``mode="append"``. Rebalancing
-    gives a small period one file and spreads a large one over as many tasks as its size needs.
+    A folder that is written again is replaced, and those that ``rows`` lacks stay as they are.
     """
-    writer = rows.hint("rebalance", PERIOD).write.partitionBy(PERIOD)
-    # A small write costs by the file, not by the byte, so it too is worth spreading over several tasks.
-    with preferring(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(path)
+    _by_folder(rows, [PERIOD, *within], "dynamic").parquet(path)
+
+
+def write_all_periods(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store ``rows`` by period as the table ``name``, replacing an earlier one whole, and return what was stored."""
+    path = table_path(folder, name)
+    _by_folder(rows, [PERIOD], "static").parquet(path)
+    return read_stored(rows.sparkSession, path, rows.schema)
+
+
+def _by_folder(rows: DataFrame, columns: Sequence[str], overwrite: str) -> DataFrameWriter:
+    """Rebalancing gives a small folder one file, and spreads a large one over as many tasks as its size needs."""
+    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
+    return writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
 
 
 def write_empty_periods(spark: SparkSession, path: str, schema: StructType, periods: Iterable[int]) -> None:
@@ -51,7 +59,11 @@ def read_stored(spark: SparkSession, path: str, schema: StructType, periods: Ite
 
     For a table stored by period, ``periods`` limits which folders are listed and read.
     """
-    folders = _stored_folders(spark, path, periods)
+    return read_folders(spark, path, schema, _stored_folders(spark, path, periods))
+
+
+def read_folders(spark: SparkSession, path: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    """Read some of the partition folders of the table at ``path``, without listing any other."""
     if not folders:
         return _no_rows(spark, schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)

@@ -1,22 +1,41 @@
 """Comparing a Spark result with an expected table."""
 
+import re
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# The type of a result column follows from its name.
+COLUMN_TYPES = {
+    "bigint": r"n_\w+|(\w+_)?timestamp|(\w+_)?id",
+    "int": r"(\w+_)?bucket|fold|grid_step|ordinal|revision",
+    "boolean": r"is_\w+|rejected|scored|selected",
+    "string": r"assigned_by|bundle|\w+_name|factor|forecaster|(\w+_)?regime|model|segment|source|split(_by)?|stage|term"
+    r"|text|variant",
+    "double": r".*",
+}
 
 
 def run_sql(source: Path, statement: str) -> pd.DataFrame:
     """Run a DuckDB statement with each table in ``source`` as a view."""
     with duckdb.connect() as connection:
         for table in Path(source).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
         return connection.sql(statement).to_arrow_table().to_pandas()
 
 
+def read_output(spark: SparkSession, folder: Path | str, name: str) -> DataFrame:
+    """A table that a job stored. Folder names have no type, so Spark takes short periods in them for ``int``."""
+    rows = spark.read.parquet(f"{folder}/{name}.parquet")
+    is_by_period = any("/timestamp=" in file for file in rows.inputFiles())
+    return rows.withColumn("timestamp", rows["timestamp"].cast("bigint")) if is_by_period else rows
+
+
 def to_pandas(rows: DataFrame | pd.DataFrame) -> pd.DataFrame:
     """Fetch a result. Pandas shows null as NaN, so first make sure that no real NaN hides among them."""
     if isinstance(rows, pd.DataFrame):
@@ -28,7 +47,12 @@ def to_pandas(rows: DataFrame | pd.DataFrame) -> pd.DataFrame:
 
 
 def assert_same_rows(actual, expected, keys=None, atol=1e-10, rtol=1e-9) -> None:
-    """Both have the same columns and rows, in any order. ``keys`` defaults to the shortest unique prefix."""
+    """Both have the same columns and rows, in any order, and a Spark result has the ``COLUMN_TYPES``.
+
+    ``keys`` defaults to the shortest unique prefix.
+    """
+    for name, data_type in actual.dtypes if isinstance(actual, DataFrame) else ():
+        assert data_type == next(kind for kind, names in COLUMN_TYPES.items() if re.fullmatch(names, name)), name
     actual, expected = to_pandas(actual), to_pandas(expected)
     assert list(actual.columns) == list(expected.columns)
     assert len(actual) == len(expected)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from panelcast.operators.lookup import MAX_ROWS_SETTING
-from panelcast.session import session_builder
+from panelcast.session import start_session
 from tests.awkward_tables import awkward_tables, write_source
 
 AWKWARD = "awkward"
@@ -27,18 +27,17 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    builder = (
-        session_builder("panelcast-tests")
-        .master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
     # Started elsewhere, the workers cannot import the package, just like executors on a cluster.
     with contextlib.chdir(tmp_path_factory.mktemp("jvm")):
-        session = builder.getOrCreate()
+        session = start_session("panelcast-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -55,15 +54,38 @@ def source(request) -> str:
     """A source folder: each of the test module's ``DEFAULT_TABLES`` in turn, or of ``--tables``."""
     if request.param == AWKWARD:
         return request.getfixturevalue(AWKWARD)
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], request.param))
 
 
 @pytest.fixture
-def no_broadcast(spark):
+def configure(spark):
+    """Change a setting of the session until the end of the test."""
+    before = {}
+
+    def change(key: str, value: object) -> None:
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, str(value))
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def no_broadcast(configure):
     """Make every lookup count as too large, so that the shuffle path runs."""
-    settings = {MAX_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    configure(MAX_ROWS_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def new_tables(spark):
+    """List the intermediate tables that have appeared in the shared folder since the test began."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("panelcast-*/*"))
+    return lambda: sorted(path.name.rpartition("-")[0] for path in set(shared.glob("panelcast-*/*")) - before)

@@ -8,7 +8,6 @@ from panelcast.models.blended import SegmentScores
 from panelcast.operators.decomposition import with_market, with_residuals
 from panelcast.operators.lookup import MAX_ROWS_SETTING, Lookup
 from panelcast.plans import evaluation, evaluation_sql, features, features_sql, risk, risk_sql, saved, saved_sql
-from panelcast.session import preferring
 from panelcast.sources.tables import read_panel
 from tests.compare import assert_same_rows, run_sql
 
@@ -51,12 +50,13 @@ def test_rows_are_shuffled_before_they_are_repeated_per_segment(spark, awkward,
 
 
 @pytest.mark.parametrize(("n_groups", "is_broadcast"), [(10, True), (11, False)])
-def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, plan_of, n_groups, is_broadcast):
-    with preferring(spark, MAX_ROWS_SETTING, "10"), preferring(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        joined = Lookup.of(spark.range(n_groups).selectExpr("id", "-id AS figure")).attach(spark.range(20), ["id"])
-        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
-        assert dict(joined.collect()) == {key: -key if key < n_groups else None for key in range(20)}
-        assert joined.count() == 20
+def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, configure, plan_of, n_groups, is_broadcast):
+    configure(MAX_ROWS_SETTING, 10)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    joined = Lookup.of(spark.range(n_groups).selectExpr("id", "-id AS figure")).attach(spark.range(20), ["id"])
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+    assert dict(joined.collect()) == {key: -key if key < n_groups else None for key in range(20)}
+    assert joined.count() == 20
 
 
 @pytest.mark.parametrize(

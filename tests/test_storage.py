@@ -7,13 +7,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panelcast.__main__ import main
-from panelcast.session import apply_defaults, preferring
+from panelcast.session import apply_defaults
 from panelcast.sources import schemas
 from panelcast.sources.files import Location
 from panelcast.sources.model_store import current_version, publish
 from panelcast.sources.sinks import read_stored, write_by_period
+from panelcast.sources.tables import read_panel
 from panelcast.streaming.ledger import Ledger
-from panelcast.workspace import materialize, shared_folder, temporary_tables
+from panelcast.workspace import keep_only, materialize, shared_folder, temporary_tables
 from tests.compare import column
 
 
@@ -71,13 +72,19 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
-def test_settings_of_the_user_are_left_alone(spark):
+def test_keeping_only_a_result_removes_the_tables_behind_it(spark, new_tables):
+    result = keep_only(lambda: materialize(spark.range(3), "behind").where("id > 0"), "result")
+    assert (new_tables(), result.count()) == (["result"], 2)
+
+
+def test_settings_of_the_user_are_left_alone(spark, awkward, configure):
     key = "spark.sql.codegen.hugeMethodLimit"
+    configure(key, 9000)
+    apply_defaults(spark)
+    assert spark.conf.get(key) == "9000"
     spark.conf.unset(key)
-    with preferring(spark, key, "9000"):
-        apply_defaults(spark)
-        with preferring(spark, key, "100"):
-            assert spark.conf.get(key) == "9000"
+    read_panel(spark, awkward)
+    assert spark.conf.get(key, None) is None
     apply_defaults(spark)
     assert spark.conf.get(key) == "8000"
 
