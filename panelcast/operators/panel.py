@@ -32,10 +32,15 @@ def as_model_input(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in numbers})
 
 
+def factor_names(panel: DataFrame) -> list[str]:
+    """Every column but the keys and the target."""
+    return [name for name in panel.columns if name not in (*KEYS, TARGET)]
+
+
 def select_factors(panel: DataFrame, names: Sequence[str] | None = None, exclude: Sequence[str] = ()) -> DataFrame:
     """Keep the keys, the named factors (all of them by default) and the target if there is one."""
     if names is None:
-        names = [name for name in panel.columns if name not in (*KEYS, TARGET)]
+        names = factor_names(panel)
     target = [TARGET] if TARGET in panel.columns else []
     return panel.select(*KEYS, *(name for name in dict.fromkeys(names) if name not in exclude), *target)
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from panelcast.columns import ENTITY, PERIOD, SEGMENT, TARGET
@@ -44,6 +44,27 @@ def panel_profile(rows: DataFrame, by: Sequence[str] = (), **totals: Column) ->
     )
 
 
+def overlapping_profiles(rows: DataFrame, members: Sequence[Column]) -> DataFrame:
+    """The ``panel_profile`` of each non-empty group, by the ``position`` of its condition among ``members``.
+
+    Groups may overlap, yet no row is repeated: rows are reduced per period and per entity first.
+    """
+    sizes = F.array(*(F.count_if(member) for member in members)).alias("sizes")
+
+    def present_by(key: str) -> GroupedData:
+        counted = rows.groupBy(key).agg(sizes).select(key, F.posexplode("sizes").alias("position", "n"))
+        return counted.where("n > 0").groupBy("position")
+
+    periods = present_by(PERIOD).agg(
+        F.sum("n").alias("n_rows"),
+        F.count("*").alias("n_periods"),
+        F.min(PERIOD).alias("first_timestamp"),
+        F.max(PERIOD).alias("last_timestamp"),
+    )
+    profiles = periods.join(present_by(ENTITY).agg(F.count("*").alias("n_entities")), "position")
+    return profiles.select("position", "n_rows", "n_periods", "n_entities", "first_timestamp", "last_timestamp")
+
+
 def _presence_words(columns: Sequence[str]) -> list[str]:
     """Expressions for integers with one bit per column, set where the column has a value."""
     chunks = (columns[start : start + _WORD_BITS] for start in range(0, len(columns), _WORD_BITS))

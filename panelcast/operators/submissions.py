@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import ENTITY, FORECAST, KEYS, MODEL, PERIOD, TARGET
 from panelcast.operators.lookup import Lookup, pin
 from panelcast.operators.scoring import fill_with_zero, label_totals, summarize, summarize_weighted
-from panelcast.workspace import materialize
+from panelcast.workspace import keep_only, materialize
 
 HAND_IN = (MODEL, PERIOD, "revision")
 
@@ -94,8 +94,12 @@ def summarize_by_weight(current: DataFrame, truth: DataFrame, weights: DataFrame
     Absent forecasts count as 0.
     """
     labelled = truth.select(*KEYS, TARGET).dropna()
-    weighted = materialize(labelled.join(weights.where(F.col("weight") > 0), ENTITY), "weighted-returns")
-    matched = current.join(weighted, list(KEYS), "left").select(MODEL, TARGET, FORECAST, "weight")
-    summaries = summarize_weighted(materialize(matched, "weighted-forecasts"), "weight", [MODEL])
-    totals = Lookup.of(label_totals(summarize_weighted(weighted, "weight", forecast=TARGET)))
-    return fill_with_zero(totals.attach(summaries, ()))
+
+    def summarize_models() -> DataFrame:
+        weighted = materialize(labelled.join(weights.where(F.col("weight") > 0), ENTITY), "weighted-returns")
+        matched = current.join(weighted, list(KEYS), "left").select(MODEL, TARGET, FORECAST, "weight")
+        summaries = summarize_weighted(materialize(matched, "weighted-forecasts"), "weight", [MODEL])
+        totals = Lookup.of(label_totals(summarize_weighted(weighted, "weight", forecast=TARGET)))
+        return fill_with_zero(totals.attach(summaries, ()))
+
+    return keep_only(summarize_models, "weighted-summaries")

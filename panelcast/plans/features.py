@@ -1,9 +1,10 @@
 """Jobs that turn raw factors into model features: imputing, ranking and standardising."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.columns import (
-    ALL_FACTORS,
     BLENDED_MODEL_FACTORS,
     KEYS,
     PERIOD,
@@ -18,16 +19,16 @@ from panelcast.models.blended import SegmentScores
 from panelcast.models.regime import RegimeTraining
 from panelcast.operators.cross_section import period_stats_report, standardize_by_period
 from panelcast.operators.impute import GroupImputer, group_medians
-from panelcast.operators.panel import quadratic_names, with_pooled_segment
+from panelcast.operators.panel import factor_names, quadratic_names, with_pooled_segment
 from panelcast.operators.quantile_map import QuantileMap, approx_cut_points, quantile_bins
 from panelcast.operators.split import time_split
 from panelcast.operators.wide import for_each_factor
 from panelcast.sources.sinks import write_table
-from panelcast.sources.tables import read_panel
+from panelcast.sources.tables import read_panel, read_whole_panel
 from panelcast.workspace import output_folder
 
 
-def _without_regimes(factors: tuple[str, ...]) -> list[str]:
+def _without_regimes(factors: Sequence[str]) -> list[str]:
     return [factor for factor in factors if factor not in REGIME_PAIR]
 
 
@@ -44,8 +45,8 @@ def regime_medians(spark: SparkSession, source: str, output: str | None = None)
 
 def approx_regime_medians(spark: SparkSession, source: str, rank_error: float = 0.004) -> DataFrame:
     """Training medians of all factors per pair of regimes, each within ``rank_error`` of the middle rank."""
-    train, _ = time_split(read_panel(spark, source, ALL_FACTORS))
-    found = group_medians(train, REGIME_PAIR, _without_regimes(ALL_FACTORS), rank_error)
+    train, _ = time_split(read_whole_panel(spark, source, REGIME_PAIR))
+    found = group_medians(train, REGIME_PAIR, _without_regimes(factor_names(train)), rank_error)
     return found.withColumnRenamed("median", "median_estimate")
 
 
@@ -67,15 +68,15 @@ def rank_gaussianize(spark: SparkSession, source: str) -> DataFrame:
 
 def segment_quantile_maps(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the exact map from value to normal score of every factor, pooled and within each regime."""
-    train, _ = time_split(read_panel(spark, source, ALL_FACTORS))
-    bins = quantile_bins(with_pooled_segment(train, regime_by_value(REGIME)), ALL_FACTORS, by_segment=True)
+    train, _ = time_split(read_whole_panel(spark, source, [REGIME]))
+    bins = quantile_bins(with_pooled_segment(train, regime_by_value(REGIME)), factor_names(train), by_segment=True)
     return write_table(bins, output_folder(spark, output), "quantile_maps")
 
 
 def approx_quantile_map(spark: SparkSession, source: str, rank_error: float = 0.0005) -> DataFrame:
     """Percentile cut points of all factors on the training rows, from sketches in a single pass."""
-    train, _ = time_split(read_panel(spark, source, ALL_FACTORS))
-    return approx_cut_points(train, ALL_FACTORS, rank_error)
+    train, _ = time_split(read_whole_panel(spark, source))
+    return approx_cut_points(train, factor_names(train), rank_error)
 
 
 def quantile_map_apply(spark: SparkSession, source: str) -> DataFrame:

@@ -3,34 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import ALL_FACTORS, ENTITY, KEYS, PERIOD, REGIME, REGIME_MODEL_FACTORS, SEGMENT, TARGET
+from panelcast.columns import ALL_FACTORS, KEYS, POOLED, REGIME, REGIME_MODEL_FACTORS, REGIME_VALUES, SEGMENT, TARGET
 from panelcast.concurrency import run_together
 from panelcast.functions.regimes import regime_by_sign, regime_by_value
-from panelcast.operators.panel import cross_sections, validate_keys, with_pooled_segment
+from panelcast.operators.panel import cross_sections, factor_names, validate_keys
 from panelcast.operators.profile import (
     approx_coverage_by_segment,
     coverage_by_factor,
     missing_cells,
+    overlapping_profiles,
     panel_profile,
     screen_factors,
 )
 from panelcast.operators.sampling import sample_panel
 from panelcast.operators.split import split_name, time_split
 from panelcast.operators.wide import stack_factors
-from panelcast.sources.sinks import write_by_period, write_table, write_tables
-from panelcast.sources.tables import read_panel, table_path
+from panelcast.sources.sinks import write_all_periods, write_table, write_tables
+from panelcast.sources.tables import read_panel, read_whole_panel
 from panelcast.workspace import output_folder
 
 DEVELOPMENT_ROWS = 200_000
 
 
 def panel_load_split(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Validate the panel, store it as ``train`` and ``holdout``, and describe what was stored."""
-    train, holdout = time_split(validate_keys(read_panel(spark, source, ALL_FACTORS)))
+    """Validate the panel, store it as ``train`` and ``holdout``, and describe what was stored.
+
+    The panel must have all the standard factors, and may have more.
+    """
+    train, holdout = time_split(validate_keys(read_whole_panel(spark, source, ALL_FACTORS)))
     stored = write_tables({"train": train, "holdout": holdout}, output_folder(spark, output))
     both = DataFrame.union(*(half.withColumn("split", F.lit(name)) for name, half in stored.items()))
     return panel_profile(
-        both, ["split"], n_missing_y=missing_cells([TARGET]), n_missing_factors=missing_cells(ALL_FACTORS)
+        both, ["split"], n_missing_y=missing_cells([TARGET]), n_missing_factors=missing_cells(factor_names(train))
     )
 
 
@@ -38,13 +42,12 @@ def holdout_templates(spark: SparkSession, source: str, output: str | None = Non
     """Store by period what outside forecasters may see of the held-out rows, and return the templates.
 
     ``features`` has every factor but not the return. ``templates`` lists the keys to be forecast, each
-    with a return of 0 to be filled in.
+    with a return of 0 to be filled in. Both replace those of an earlier run.
     """
     output = output_folder(spark, output)
-    features, templates = cross_sections(time_split(read_panel(spark, source, ALL_FACTORS))[1])
-    write_by_period(features, table_path(output, "features"))
-    write_by_period(templates, table_path(output, "templates"))
-    return templates
+    features, templates = cross_sections(time_split(read_whole_panel(spark, source))[1])
+    write_all_periods(features, output, "features")
+    return write_all_periods(templates, output, "templates")
 
 
 def panel_sample(spark: SparkSession, source: str, output: str | None = None, seed: int = 0) -> DataFrame:
@@ -53,7 +56,7 @@ def panel_sample(spark: SparkSession, source: str, output: str | None = None, se
     ``fixed`` aims at 200,000 rows and ``quarter`` at a quarter of the training rows.
     """
     output = output_folder(spark, output)
-    train, _ = time_split(read_panel(spark, source, ALL_FACTORS))
+    train, _ = time_split(read_whole_panel(spark, source))
 
     def draw(name: str, target_rows: float) -> DataFrame:
         sample = sample_panel(train, target_rows, seed)
@@ -76,24 +79,30 @@ def factor_stack(spark: SparkSession, source: str) -> DataFrame:
 
 def factor_coverage(spark: SparkSession, source: str) -> DataFrame:
     """How completely each factor covers the training and the held-out rows, to see which are usable."""
-    panel = read_panel(spark, source, ALL_FACTORS)
-    return coverage_by_factor(panel.withColumn("split", split_name(panel)), ALL_FACTORS, ["split"])
+    panel = read_whole_panel(spark, source)
+    return coverage_by_factor(panel.withColumn("split", split_name(panel)), factor_names(panel), ["split"])
 
 
 def approx_panel_profile(spark: SparkSession, source: str) -> DataFrame:
     """About how many entities each factor covers in each regime, without shuffling any entity."""
-    coverage = approx_coverage_by_segment(read_panel(spark, source, ALL_FACTORS), ALL_FACTORS, regime_by_value(REGIME))
+    panel = read_whole_panel(spark, source, [REGIME])
+    coverage = approx_coverage_by_segment(panel, factor_names(panel), regime_by_value(REGIME))
     return coverage.select(SEGMENT, "factor", "n_rows", "n_entities_estimate")
 
 
 def segment_profile(spark: SparkSession, source: str) -> DataFrame:
     """The size of each regime beside the whole panel, with regimes assigned by sign and by exact value."""
-    rules = F.create_map(F.lit("sign"), regime_by_sign(REGIME), F.lit("value"), regime_by_value(REGIME))
-    rows = read_panel(spark, source, [REGIME]).select(PERIOD, ENTITY, F.explode(rules).alias("assigned_by", "regime"))
-    return panel_profile(with_pooled_segment(rows, F.coalesce("regime", F.lit("none"))), ["assigned_by", SEGMENT])
+    members = {
+        (rule, segment): F.lit(True) if segment == POOLED else F.coalesce(regime, F.lit("none")) == segment
+        for rule, regime in (("sign", regime_by_sign(REGIME)), ("value", regime_by_value(REGIME)))
+        for segment in (POOLED, *REGIME_VALUES, "none")
+    }
+    profiles = overlapping_profiles(read_panel(spark, source, [REGIME]), list(members.values()))
+    rule, segment = (F.get(F.lit(list(names)), F.col("position")) for names in zip(*members))
+    return profiles.select(rule.alias("assigned_by"), segment.alias(SEGMENT), "*").drop("position")
 
 
 def factor_return_correlations(spark: SparkSession, source: str) -> DataFrame:
     """Screen every factor by its correlation with training returns, raw and rank-normalised."""
-    train, _ = time_split(read_panel(spark, source, ALL_FACTORS))
-    return screen_factors(train, ALL_FACTORS)
+    train, _ = time_split(read_whole_panel(spark, source))
+    return screen_factors(train, factor_names(train))

@@ -7,25 +7,32 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     IntegerType,
+    IntegralType,
     LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
     TimestampType,
 )
 
-from panelcast.columns import ENTITY, FORECAST, MODEL, PERIOD, SEGMENT, TARGET
+from panelcast.columns import ENTITY, FORECAST, MODEL, PERIOD, SEGMENT
 
 
 def _fields(data_type: DataType, *names: str) -> list[StructField]:
     return [StructField(name, data_type) for name in names]
 
 
-def panel_schema(
-    factors: Sequence[str], period: str = PERIOD, entity: str = ENTITY, target: str = TARGET
-) -> StructType:
-    """The history: keys, factors and the return."""
-    return StructType(_fields(LongType(), period, entity) + _fields(DoubleType(), *factors, target))
+def panel_schema(stored: StructType, numbers: Sequence[str], period: str = PERIOD, entity: str = ENTITY) -> StructType:
+    """The history: a whole-numbered period, an entity key of any type, and ``numbers``, the factors and the return.
+
+    The key and the numbers keep the types that they have in the ``stored`` table. Numbers that are stored as
+    anything else, as JSON stores NaN, are declared doubles.
+    """
+    numeric = {field.name: field.dataType for field in stored if isinstance(field.dataType, NumericType)}
+    key = stored[entity].dataType if entity in stored.names else LongType()
+    keys = _fields(LongType(), period) + _fields(LongType() if isinstance(key, IntegralType) else key, entity)
+    return StructType(keys + [StructField(name, numeric.get(name, DoubleType())) for name in numbers])
 
 
 def feed_schema(values: Sequence[str]) -> StructType:

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import NullType, StructType
 
 from panelcast.columns import ENTITY, PERIOD, TARGET
 from panelcast.functions.missing import finite
-from panelcast.session import apply_defaults
+from panelcast.functions.text import quoted
 from panelcast.sources import schemas
 
 
@@ -16,14 +17,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_declared(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the columns of ``schema``, failing on an absent one where Spark would read it as null."""
-    apply_defaults(spark)
-    stored = set(spark.read.load(path, file_format).columns)
-    absent = [name for name in schema.names if name not in stored]
-    if absent:
+    _require(schema.names, spark.read.parquet(path).columns, path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _require(names: Sequence[str], stored: Sequence[str], path: str) -> None:
+    if absent := [name for name in names if name not in stored]:
         raise ValueError(f"{path} lacks the column(s) {', '.join(absent)}")
-    return spark.read.load(path, file_format, schema)
 
 
 def null_if_not_finite(rows: DataFrame) -> DataFrame:
@@ -44,15 +46,27 @@ def load_panel(
     """Read a panel's keys, the given factors and its target, with missing numbers as null.
 
     ``period``, ``entity`` and ``target`` name the stored columns, which get the library's own
-    names. Without ``factors``, every other column is a factor. ``file_format`` is any format that
-    stores column names, such as Parquet, ORC or JSON.
+    names. Without ``factors``, every other column is a factor. Factors and target may have any
+    numeric type and become doubles; the entity key may have any type. ``file_format`` is any format
+    that stores column names, such as Parquet, ORC or JSON, in one file or in partition folders.
     """
-    renames = {period: PERIOD, entity: ENTITY, target: TARGET}
+    stored = spark.read.load(path, file_format).schema
     if factors is None:
-        factors = [name for name in spark.read.load(path, file_format).columns if name not in renames]
-    schema = schemas.panel_schema(factors, period, entity, target)
-    panel = null_if_not_finite(read_declared(spark, path, schema, file_format))
-    return panel if list(renames) == list(renames.values()) else panel.toDF(PERIOD, ENTITY, *factors, TARGET)
+        factors = [name for name in stored.names if name not in (period, entity, target)]
+    if taken := [name for name in factors if name.lower() in (PERIOD, ENTITY, TARGET)]:
+        raise ValueError(f"the factor(s) {', '.join(taken)} would have the name of a key or of the target")
+    schema = schemas.panel_schema(stored, [*factors, target], period, entity)
+    _require(schema.names, stored.names, path)
+    others = [name for name in (*factors, target) if stored[name].dataType not in (schema[name].dataType, NullType())]
+    if others and file_format != "json":
+        raise ValueError(f"the panel column(s) {', '.join(others)} must be numeric")
+    # Spark puts partition columns last whatever the schema says, so columns are taken by name.
+    return spark.read.load(path, file_format, schema).select(
+        F.col(quoted(period)).alias(PERIOD),
+        F.col(quoted(entity)).alias(ENTITY),
+        *(finite(name).alias(name) for name in factors),
+        finite(target).alias(TARGET),
+    )
 
 
 def read_panel(spark: SparkSession, source: str, factors: Sequence[str] = ()) -> DataFrame:
@@ -60,6 +74,14 @@ def read_panel(spark: SparkSession, source: str, factors: Sequence[str] = ()) ->
     return load_panel(spark, table_path(source, "factor_panel"), factors)
 
 
+def read_whole_panel(spark: SparkSession, source: str, required: Sequence[str] = ()) -> DataFrame:
+    """A source's ``factor_panel`` with every factor that it stores, which must include the ``required`` ones."""
+    path = table_path(source, "factor_panel")
+    panel = load_panel(spark, path)
+    _require(required, panel.columns, path)
+    return panel
+
+
 def read_submissions(spark: SparkSession, source: str) -> DataFrame:
     """A source's ``submissions``: forecasts as handed in, with every revision and repeat."""
     return null_if_not_finite(read_declared(spark, table_path(source, "submissions"), schemas.SUBMISSIONS))

@@ -33,6 +33,25 @@ def test_load_renames_widens_and_nulls_what_is_not_finite(spark, tmp_path, file_
     assert sorted(map(tuple, panel.collect())) == [(5, 1, None, 0.5, None), (5, 2, 1.5, None, 0.25)]
 
 
+@pytest.mark.parametrize("names", [("day", "asset", "gain"), ("timestamp", "id", "y")])
+@pytest.mark.parametrize("partitioned_by", [0, 1], ids=["by period", "by entity"])
+def test_load_takes_the_columns_of_a_partitioned_panel_by_name(spark, tmp_path, names, partitioned_by):
+    period, entity, target = names
+    stored = spark.createDataFrame([(7, "ACME", 1.5, 2**40, 0.01)], [period, entity, "a.b", "volume", target])
+    stored.write.partitionBy(names[partitioned_by]).parquet(f"{tmp_path}/panel")
+    panel = load_panel(spark, f"{tmp_path}/panel", period=period, entity=entity, target=target)
+    assert panel.schema.simpleString() == "struct<timestamp:bigint,id:string,a.b:double,volume:double,y:double>"
+    assert panel.collect() == [(7, "ACME", 1.5, 2.0**40, 0.01)]
+
+
+def test_load_refuses_a_factor_that_is_text_or_would_pass_for_the_target(spark, tmp_path):
+    grid(spark, 2).withColumn("name", F.lit("ACME")).write.parquet(f"{tmp_path}/panel")
+    with pytest.raises(ValueError, match="name must be numeric"):
+        load_panel(spark, f"{tmp_path}/panel")
+    with pytest.raises(ValueError, match="y would have the name"):
+        load_panel(spark, f"{tmp_path}/panel", ["y"], target="x")
+
+
 def test_load_names_an_absent_column(spark, tmp_path):
     grid(spark, 2).write.parquet(f"{tmp_path}/panel")
     with pytest.raises(ValueError, match="lacks the column.* momentum"):
