@@ -73,23 +73,19 @@ def standardize_by_period(
     return joined.selectExpr(*(f"{scaled.get(c, quoted(c))} AS {quoted(c)}" for c in rows.columns))
 
 
-def winsorized(group: Group, value: Column, width: float = 3.0) -> Column:
-    """The value clipped to ``width`` standard deviations around its group's median.
+def winsorized(group: Group, width: float = 3.0) -> Column:
+    """The group's value clipped to ``width`` standard deviations around its median.
 
     The standard deviation is estimated from the mean absolute deviation about the mean. High values
     are capped first, and the floor comes from the capped values.
     """
-    deviations = width * DEVIATION_TO_SIGMA
-
-    def reach(values: Column) -> Column:
-        return deviations * group.mean(F.abs(values - group.mean(values)))
-
-    median = group.median(value)
-    capped = F.when(value.isNotNull(), F.least(value, median + reach(value)))
+    value, deviations = group.value, width * DEVIATION_TO_SIGMA
+    median, deviation = group.median_and_mean(value, F.abs(value - group.value_mean))
+    capped = F.when(value.isNotNull(), F.least(value, median + deviations * deviation))
+    distance = F.abs(capped - group.mean(capped))
     # A cap of at least one mean deviation lies above both middle values, so it cannot move the median.
-    if deviations < 1:
-        median = group.median(capped)
-    return F.when(value.isNotNull(), F.greatest(capped, median - reach(capped)))
+    median, deviation = group.median_and_mean(capped, distance) if deviations < 1 else (median, group.mean(distance))
+    return F.when(value.isNotNull(), F.greatest(capped, median - deviations * deviation))
 
 
 def centered(group: Group, value: Column, offset: float = 0.0) -> Column:
@@ -106,7 +102,7 @@ def winsorize_and_center(
     """
 
     def formulas(period: Group) -> dict[str, Column]:
-        clipped = winsorized(period, F.col(column), width)
+        clipped = winsorized(period, width)
         return {"clipped": clipped, "centered": centered(period, clipped, offset)}
 
-    return within_groups(rows, [*by, PERIOD], formulas)
+    return within_groups(rows, [*by, PERIOD], F.col(column), formulas)

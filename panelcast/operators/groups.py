@@ -7,77 +7,109 @@ are never gathered: each of their statistics is an aggregation whose result is j
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.aggregates import exact_mean
+from panelcast.functions.text import quoted
 from panelcast.operators.lookup import Lookup
-from panelcast.operators.order_statistics import VALUE, medians
+from panelcast.operators.order_statistics import CARRIED, VALUE, medians
 
 MAX_WINDOW_ROWS_SETTING = "spark.panelcast.window.maxRows"
 DEFAULT_MAX_WINDOW_ROWS = 50_000
 
+_SIZE, _VALUE_MEAN, _ANY_SMALL = "_group_size", "_value_mean", "_any_small"
+
 
 class Group(ABC):
-    """Hands out statistics of a row's group as columns, which later statistics may use in turn."""
+    """Hands out statistics of a row's group as columns, which later statistics may use in turn.
+
+    ``value`` is the column that the formulas start from, and ``value_mean`` is its mean.
+    """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.rows, self._keys = rows, list(keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], value: Column):
+        self._rows, self._keys, self._names = rows, list(keys), (f"_statistic_{number}" for number in count())
+        self.value, self.value_mean = value, F.col(_VALUE_MEAN)
 
+    @abstractmethod
     def mean(self, value: Column) -> Column:
         """The mean of the non-null values. That of a constant is exactly the constant."""
-        name = self._new_name()
-        self.rows = self._with_mean(value, name)
-        return F.col(name)
-
-    def median(self, value: Column) -> Column:
-        """The exact median of the non-null values."""
-        name = self._new_name()
-        self.rows = self._with_median(value, name)
-        return F.col(name)
-
-    def _new_name(self) -> str:
-        return f"_statistic_{len(self.rows.columns)}"
 
     @abstractmethod
-    def _with_mean(self, value: Column, name: str) -> DataFrame: ...
+    def median_and_mean(self, ranked: Column, averaged: Column) -> tuple[Column, Column]:
+        """The exact median of one column, and the mean of another that is null in the same rows."""
 
     @abstractmethod
-    def _with_median(self, value: Column, name: str) -> DataFrame: ...
+    def rows(self) -> DataFrame:
+        """The rows with all statistics handed out so far."""
 
 
 class _SmallGroup(Group):
-    def _with_mean(self, value: Column, name: str) -> DataFrame:
-        return self.rows.withColumn(name, exact_mean(value, Window.partitionBy(*self._keys)))
+    def __init__(self, rows: DataFrame, keys: Sequence[str], value: Column):
+        super().__init__(rows, keys, value)
+        self._window = Window.partitionBy(*keys)
+        self.value_mean = self.mean(value)
+
+    def mean(self, value: Column) -> Column:
+        return self._add(exact_mean(value, self._window))[0]
+
+    def median_and_mean(self, ranked: Column, averaged: Column) -> tuple[Column, Column]:
+        return self._add(F.median(ranked).over(self._window), F.avg(averaged).over(self._window))
+
+    def rows(self) -> DataFrame:
+        return self._rows
 
-    def _with_median(self, value: Column, name: str) -> DataFrame:
-        return self.rows.withColumn(name, F.median(value).over(Window.partitionBy(*self._keys)))
+    def _add(self, *statistics: Column) -> tuple[Column, ...]:
+        named = {next(self._names): statistic for statistic in statistics}
+        self._rows = self._rows.withColumns(named)
+        return tuple(map(F.col, named))
 
 
 class _LargeGroup(Group):
-    def _with_mean(self, value: Column, name: str) -> DataFrame:
-        means = self.rows.groupBy(*self._keys).agg(exact_mean(value).alias(name))
-        return Lookup.of(means).attach(self.rows, self._keys)
+    """The groups that ``figures`` lists. It gains a column for each statistic, so a pass needs only one join."""
 
-    def _with_median(self, value: Column, name: str) -> DataFrame:
-        found = medians(self.rows.select(*self._keys, value.alias(VALUE)), self._keys)
-        return Lookup.of(found.select(*self._keys, F.col("median").alias(name))).attach(self.rows, self._keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], value: Column, figures: Lookup):
+        super().__init__(rows, keys, value)
+        self._figures = figures
 
+    def mean(self, value: Column) -> Column:
+        name = next(self._names)
+        self._figures = self._figures.extend(self._rows, self._keys, **{name: exact_mean(value)})
+        return F.col(name)
 
-def within_groups(rows: DataFrame, keys: Sequence[str], formulas: Callable[[Group], Mapping[str, Column]]) -> DataFrame:
-    """Add the columns that ``formulas`` defines by name. The ``keys`` must not be null.
+    def median_and_mean(self, ranked: Column, averaged: Column) -> tuple[Column, Column]:
+        median, mean = next(self._names), next(self._names)
+        found = medians(self.rows().select(*self._keys, ranked.alias(VALUE), averaged.alias(CARRIED)), self._keys)
+        named = found.selectExpr(*map(quoted, self._keys), f"median AS {median}", f"{CARRIED} / n_values AS {mean}")
+        self._figures = Lookup.of(self._figures.frame.join(named, self._keys, "left"))
+        return F.col(median), F.col(mean)
+
+    def rows(self) -> DataFrame:
+        return self._figures.attach(self._rows, self._keys, "inner")
+
+
+def within_groups(
+    rows: DataFrame, keys: Sequence[str], value: Column, formulas: Callable[[Group], Mapping[str, Column]]
+) -> DataFrame:
+    """Add the columns that ``formulas`` derives from ``value``, by name. The ``keys`` must not be null.
 
     ``rows`` is read several times, so anything costly behind it should be materialized.
     """
     limit = int(rows.sparkSession.conf.get(MAX_WINDOW_ROWS_SETTING, str(DEFAULT_MAX_WINDOW_ROWS)))
-    large = Lookup.of(rows.groupBy(*keys).count().where(F.col("count") > limit))
+    groups = rows.groupBy(*keys).agg(F.count("*").alias(_SIZE), exact_mean(value).alias(_VALUE_MEAN))
+    # All small groups together leave one row of nulls, which tells that there are any.
+    if_large = (F.when(F.col(_SIZE) > limit, F.col(name)).alias(name) for name in groups.columns)
+    large = Lookup.of(groups.select(*if_large, F.when(F.col(_SIZE) <= limit, True).alias(_ANY_SMALL)).distinct())
 
     def evaluate(group: Group) -> DataFrame:
         added = dict(formulas(group))
-        return group.rows.withColumns(added).select(*dict.fromkeys([*rows.columns, *added]))
-
-    if not large.count("count"):
-        return evaluate(_SmallGroup(rows, keys))
-    small_rows, large_rows = (large.attach(rows, keys, how) for how in ("left_anti", "left_semi"))
-    return evaluate(_SmallGroup(small_rows, keys)).union(evaluate(_LargeGroup(large_rows, keys)))
+        return group.rows().withColumns(added).select(*dict.fromkeys([*rows.columns, *added]))
+
+    if not large.count(_SIZE):
+        return evaluate(_SmallGroup(rows, keys, value))
+    of_large = evaluate(_LargeGroup(rows, keys, value, large))
+    if not large.count(_ANY_SMALL):
+        return of_large
+    return evaluate(_SmallGroup(large.attach(rows, keys, "left_anti"), keys, value)).union(of_large)

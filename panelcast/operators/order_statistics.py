@@ -21,6 +21,8 @@ from panelcast.functions.text import quoted
 from panelcast.operators.lookup import Lookup
 
 VALUE = "value"
+# If the values come with a column of this name, its sums are taken along, which saves them a pass of their own.
+CARRIED = "carried"
 
 # The first histogram has one cell for all values that agree in this many leading bits.
 SIGNIFICANT_BITS = 7
@@ -33,6 +35,14 @@ EXACT_ROWS = 500_000
 Band = Callable[[Column, Column], Column]
 
 
+def _carried(rows: DataFrame) -> list[str]:
+    return [CARRIED] if CARRIED in rows.columns else []
+
+
+def _carried_sums(rows: DataFrame) -> list[Column]:
+    return [F.sum(name).alias(name) for name in _carried(rows)]
+
+
 def _first_cells(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Veltkamp's splitting keeps only the leading bits; the clamp stops it from overflowing.
     clamped = f"least(greatest(double({VALUE}), -1e290), 1e290)"
@@ -40,6 +50,7 @@ def _first_cells(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in (*keys, VALUE))).selectExpr(
         *map(quoted, keys),
         VALUE,
+        *_carried(values),
         "0L AS parent",
         "bigint(null) AS parent_total",
         f"{scaled} - ({scaled} - {clamped}) AS cell",
@@ -52,6 +63,7 @@ def _finer_cells(rows: DataFrame, histogram: Lookup, keys: Sequence[str], fan_ou
     return inside.selectExpr(
         *map(quoted, keys),
         VALUE,
+        *_carried(rows),
         "below AS parent",
         "total AS parent_total",
         f"nvl2(width, floor((double({VALUE}) - double(lo)) / width * {fan_out}), 0) AS cell",
@@ -75,13 +87,15 @@ def _histogram(rows: DataFrame, keys: Sequence[str], band: Band, rank_error: flo
     open_rows = F.expr("sum(if(band IS NULL, n, 0))").over(Window.partitionBy(*keys, "parent"))
     # Neighbouring 64-bit integers can share one double, but only a few thousand of them.
     width = F.expr("nullif(double(hi) - double(lo), 0)")
+    of_cell = map(F.expr, ("count(*) AS n", "min(value) AS lo", "max(value) AS hi", "max(parent_total) AS total"))
+    sums = _carried_sums(rows)
     return (
         rows.groupBy(*keys, "parent", "cell", "exact")
-        .agg(*map(F.expr, ("count(*) AS n", "min(value) AS lo", "max(value) AS hi", "max(parent_total) AS total")))
+        .agg(*of_cell, *sums)
         .withColumns({"below": so_far + F.expr("parent - n"), "total": F.coalesce("total", in_all)})
         .withColumn("band", F.when(is_settled, band(F.expr("below + (n + 1) / 2"), total)))
         .groupBy(*keys, "parent", "total", "band", F.expr("if(band IS NULL, cell, null) AS cell"))
-        .agg(*map(F.expr, ("min(below) AS below", "sum(n) AS n", "min(lo) AS lo", "max(hi) AS hi")))
+        .agg(*map(F.expr, ("min(below) AS below", "sum(n) AS n", "min(lo) AS lo", "max(hi) AS hi")), *sums)
         .withColumn("width", F.when(F.col("band").isNull() & (open_rows > EXACT_ROWS), width))
     )
 
@@ -114,7 +128,7 @@ def rank_bands(values: DataFrame, keys: Sequence[str], band: Band, rank_error: f
     cells = reduce(DataFrame.unionByName, (h.drop("cell") for h in _histograms(values, keys, band, rank_error)))
     # Adding zero turns -0.0 into 0.0.
     totals = map(F.expr, ("sum(n) AS n", "min(lo) + 0 AS lo", "max(hi) + 0 AS hi"))
-    return cells.where("band IS NOT NULL").groupBy(*keys, "band").agg(*totals)
+    return cells.where("band IS NOT NULL").groupBy(*keys, "band").agg(*totals, *_carried_sums(values))
 
 
 def medians(values: DataFrame, keys: Sequence[str], rank_error: float = 0.0) -> DataFrame:
@@ -126,15 +140,17 @@ def medians(values: DataFrame, keys: Sequence[str], rank_error: float = 0.0) ->
         F.expr("sum(if(band, n, -n)) AS upper_excess"),
         F.expr("max(if(band, null, hi)) AS lower_end"),
         F.expr("min(if(band, lo, null)) AS upper_start"),
+        *_carried_sums(values),
     )
     middles = edges.select(
         *keys,
         "n_values",
+        *_carried(values),
         F.expr("if(upper_excess > 0, upper_start, lower_end) AS lower_middle"),
         F.expr("if(upper_excess < 0, lower_end, upper_start) AS upper_middle"),
     )
     halfway = "if(lower_middle = upper_middle, lower_middle, lower_middle / 2 + upper_middle / 2)"
-    return middles.select(*keys, "n_values", F.expr(f"{halfway} AS median"))
+    return middles.select(*keys, "n_values", F.expr(f"{halfway} AS median"), *_carried(values))
 
 
 def nth_smallest(distinct_values: Lookup, n: int) -> int | float:

@@ -14,7 +14,6 @@ from panelcast.operators.impute import GroupImputer
 from panelcast.operators.panel import with_quadratic_terms
 from panelcast.operators.quantile_map import QuantileMap, quantile_bins
 from panelcast.operators.wide import aggregate_by_position, column_blocks, stack_factors
-from panelcast.session import preferring
 from tests.brute_force import K
 from tests.compare import assert_same_rows, column
 
@@ -111,7 +110,7 @@ def test_the_floor_is_computed_after_capping(spark):
 
 @pytest.mark.parametrize("width", [3.0, 0.1])
 @pytest.mark.parametrize("window_rows", [0, 100, 10_000], ids=["all large", "one large", "none large"])
-def test_winsorizing_does_not_depend_on_which_periods_count_as_large(spark, window_rows, width):
+def test_winsorizing_does_not_depend_on_which_periods_count_as_large(spark, configure, window_rows, width):
     rng = np.random.default_rng(1)
     rows = pd.DataFrame({"timestamp": np.repeat(range(6), [1, 2, 3, 10, 51, 400]), "id": range(467)})
     rows["x"] = rng.standard_cauchy(len(rows)).round(1)
@@ -122,5 +121,19 @@ def test_winsorizing_does_not_depend_on_which_periods_count_as_large(spark, wind
 
     expected = rows.assign(clipped=rows.groupby("timestamp").x.transform(clip))
     expected["centered"] = expected.clipped - expected.groupby("timestamp").clipped.transform("mean")
-    with preferring(spark, MAX_WINDOW_ROWS_SETTING, str(window_rows)):
-        assert_same_rows(winsorize_and_center(spark.createDataFrame(rows), "x", width=width), expected)
+    configure(MAX_WINDOW_ROWS_SETTING, window_rows)
+    assert_same_rows(winsorize_and_center(spark.createDataFrame(rows), "x", width=width), expected)
+
+
+def test_winsorizing_large_periods_reads_the_rows_at_most_seven_times(spark, configure):
+    configure(MAX_WINDOW_ROWS_SETTING, 10)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(3000).selectExpr("id % 3 AS timestamp", "id", "tan(id) AS x")
+    winsorize_and_center(rows.mapInArrow(counted, rows.schema), "x").collect()
+    assert n_read.value <= 7 * 3000
