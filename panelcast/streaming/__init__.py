@@ -2,6 +2,6 @@
 
 Forecasts and scores depend on a whole period, a message may correct an earlier one, and no row is
 ever too late. A watermark cannot express that, and state without one would grow for ever. So these
-jobs keep no state per row: each micro-batch goes into a journal stored by period, and the periods
-that it touched are computed again from there with the batch operators.
+jobs keep no state on executors: each micro-batch is merged into a stored table of the messages that
+currently count, and what it touched is computed again from there with the batch operators.
 """

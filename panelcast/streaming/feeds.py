@@ -1,5 +1,6 @@
 """Reading feeds as streams of files."""
 
+import hashlib
 import math
 from collections.abc import Sequence
 
@@ -8,31 +9,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.columns import TARGET
-from panelcast.session import apply_defaults
 from panelcast.sources import schemas
 from panelcast.sources.files import Location
 from panelcast.sources.tables import null_if_not_finite, read_declared, table_path
 
+# The most files that one micro-batch takes from a feed.
+BATCH_FILES = 64
+# A feed that is a single file is replayed in at least this many micro-batches.
+REPLAY_BATCHES = 3
 
-def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+_SPLIT_BYTES = 256 << 20
+
+
+def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = BATCH_FILES) -> DataFrame:
     """Follow a folder into which Parquet files of messages are dropped. Missing numbers become null."""
-    apply_defaults(spark)
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark skips files a week older than the newest by default, but no message here is too late.
-    return null_if_not_finite(reader.option("maxFileAge", "36500d").parquet(path)).drop("sent_at")
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return null_if_not_finite(reader.parquet(path)).drop("sent_at")
 
 
 class Backlog:
-    """The feeds stored in ``source``, as streams that take one part in ``batches`` of the files at a time.
+    """The feeds stored in ``source``, as streams for a job whose checkpoint lies under ``output``.
+
+    A feed that is a folder is followed where it lies, however many files it has. A stream cannot follow a
+    single file, so that is cut into files under ``output``, by the time its messages were sent. This happens
+    once, and again only if the file is replaced.
 
-    A feed with enough files is followed where it lies. One that was archived into fewer is first cut,
-    once, into files under ``output``, by the time its messages were sent.
+    A checkpoint remembers files by name, so it is only good for the feeds that it started with. They are
+    recorded beside it, and any others are refused.
     """
 
-    def __init__(self, spark: SparkSession, source: str, output: str, batches: int):
-        self._spark, self._source, self._output, self._batches = spark, source, output, batches
+    def __init__(self, spark: SparkSession, source: str, output: str, files_per_batch: int = BATCH_FILES):
+        self._spark, self._source, self._output, self._files_per_batch = spark, source, output, files_per_batch
 
     def features(self, factors: Sequence[str]) -> DataFrame:
         """``feature_feed``: the given factors of rows whose return is not known yet."""
@@ -49,14 +57,22 @@ class Backlog:
     def _open(self, name: str, schema: StructType) -> DataFrame:
         path = table_path(self._source, name)
         stored, location = read_declared(self._spark, path, schema), Location(self._spark, path)
-        n_files = len(stored.inputFiles())
-        if location.is_file() or 0 < n_files < self._batches:
-            path = table_path(f"{self._output}/deliveries", name)
-            n_files = self._batches * math.ceil(stored.rdd.getNumPartitions() / self._batches)
-            done = Location(self._spark, f"{path}/_cut-{location.version()}")
-            if not done.exists():
-                # The stored position breaks ties, so even a flood of identical messages is spread out.
-                by_arrival = stored.repartitionByRange(n_files, "sent_at", F.monotonically_increasing_id())
-                by_arrival.write.mode("append").parquet(path)
-                done.touch()
-        return read_feed(self._spark, path, schema, max(n_files // self._batches, 1))
+        self._claim(name, location)
+        if not location.is_file():
+            return read_feed(self._spark, path, schema, self._files_per_batch)
+
+        deliveries, n_splits = table_path(f"{self._output}/deliveries", name), math.ceil(location.size() / _SPLIT_BYTES)
+        done = Location(self._spark, f"{deliveries}/_cut-{location.version()}")
+        if not done.exists():
+            # The stored position breaks ties, so even a flood of identical messages is spread out.
+            arrival = ("sent_at", F.monotonically_increasing_id())
+            stored.repartitionByRange(REPLAY_BATCHES * n_splits, *arrival).write.mode("append").parquet(deliveries)
+            done.touch()
+        return read_feed(self._spark, deliveries, schema, min(n_splits, self._files_per_batch))
+
+    def _claim(self, name: str, feed: Location) -> None:
+        record = f"{name}-{'file' if feed.is_file() else 'folder'}-{hashlib.sha256(feed.uri().encode()).hexdigest()}"
+        records = Location(self._spark, f"{self._output}/feeds")
+        if set(records.names(f"/{name}-*")) - {record}:
+            raise ValueError(f"{self._output} follows another {name} than {feed.uri()}; give this one its own output")
+        records.touch(f"/{record}")

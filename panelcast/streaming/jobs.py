@@ -1,7 +1,7 @@
 """Jobs that work through everything the feeds in ``source`` hold, then stop and return the live table.
 
-Run again with the same ``output``, a job resumes from its checkpoint. A micro-batch takes at most one
-part in ``batches`` of a feed's files. ``forecaster`` is the folder of the saved tables.
+Run again with the same ``output``, a job resumes from its checkpoint. A micro-batch takes at most
+``files`` files of a feed. ``forecaster`` is the folder of the saved tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,67 +9,68 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from panelcast.columns import REGIME, REGIME_MODEL_FACTORS
+from panelcast.columns import KEYS, REGIME, REGIME_MODEL_FACTORS
 from panelcast.models.blended import BlendedModel
 from panelcast.models.regime import RegimeModel
 from panelcast.operators.split import time_split
+from panelcast.sources.model_store import read_published
 from panelcast.sources.sinks import read_stored
 from panelcast.sources.tables import read_panel, read_submissions, table_path
 from panelcast.streaming import live
-from panelcast.streaming.feeds import Backlog
+from panelcast.streaming.feeds import BATCH_FILES, Backlog
 from panelcast.streaming.ledger import Ledger
 from panelcast.workspace import output_folder
 
-BATCHES = 3
-
 _KEYS = "timestamp bigint, id bigint"
 
 
 class _Run:
     """One pass of a live table over the backlog."""
 
-    def __init__(self, spark: SparkSession, source: str, output: str | None, batches: int):
+    def __init__(self, spark: SparkSession, source: str, output: str | None, files: int):
         self._spark = spark
         self.output = output_folder(spark, output)
-        self.feeds = Backlog(spark, source, self.output, batches)
+        self.feeds = Backlog(spark, source, self.output, files)
 
-    def finish(self, writer: DataStreamWriter, table: str, columns: str) -> DataFrame:
+    def finish(self, writer: DataStreamWriter, table: str, columns: str, published: bool = False) -> DataFrame:
         writer.trigger(availableNow=True).start().awaitTermination()
+        if published:
+            return read_published(self._spark, live.published(self.output), table, StructType.fromDDL(columns))
         return read_stored(self._spark, table_path(self.output, table), StructType.fromDDL(columns))
 
 
 def stream_regime_forecast(
-    spark: SparkSession, source: str, output: str | None = None, forecaster: str | None = None, batches: int = BATCHES
+    spark: SparkSession, source: str, output: str | None = None, forecaster: str | None = None, files: int = BATCH_FILES
 ) -> DataFrame:
     """Forecast arriving feature rows with the saved regime forecaster."""
-    run, model = _Run(spark, source, output, batches), RegimeModel.load(spark, forecaster or source)
+    run, model = _Run(spark, source, output, files), RegimeModel.load(spark, forecaster or source)
     writer = live.keep_forecasts(run.feeds.features(model.inputs), model, run.output)
     return run.finish(writer, "forecasts", f"{_KEYS}, message_id bigint, y_hat double")
 
 
 def stream_blended_forecast(
-    spark: SparkSession, source: str, output: str | None = None, forecaster: str | None = None, batches: int = BATCHES
+    spark: SparkSession, source: str, output: str | None = None, forecaster: str | None = None, files: int = BATCH_FILES
 ) -> DataFrame:
     """Forecast arriving feature rows with the saved blended forecaster."""
-    run, model = _Run(spark, source, output, batches), BlendedModel.load(spark, forecaster or source)
+    run, model = _Run(spark, source, output, files), BlendedModel.load(spark, forecaster or source)
     writer = live.keep_forecasts(run.feeds.features(model.inputs), model, run.output)
     return run.finish(writer, "forecasts", f"{_KEYS}, message_id bigint, pooled double, grouped double, y_hat double")
 
 
 def stream_forecast_rewards(
-    spark: SparkSession, source: str, output: str | None = None, forecaster: str | None = None, batches: int = BATCHES
+    spark: SparkSession, source: str, output: str | None = None, forecaster: str | None = None, files: int = BATCH_FILES
 ) -> DataFrame:
     """The whole live loop: forecast each arriving period, and score it as its returns come in."""
-    run, model = _Run(spark, source, output, batches), RegimeModel.load(spark, forecaster or source)
+    run, model = _Run(spark, source, output, files), RegimeModel.load(spark, forecaster or source)
     writer = live.keep_forecast_rewards(run.feeds.features(model.inputs), run.feeds.returns(), model, run.output)
     return run.finish(writer, "rewards", "timestamp bigint, n_rows bigint, n_forecast bigint, r_score double")
 
 
 def stream_labelled_rows(
-    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession, source: str, output: str | None = None, files: int = BATCH_FILES
 ) -> DataFrame:
     """Pair arriving feature rows with their later returns, as new rows to train on."""
-    run, factors = _Run(spark, source, output, batches), REGIME_MODEL_FACTORS
+    run, factors = _Run(spark, source, output, files), REGIME_MODEL_FACTORS
     writer = live.keep_labelled_rows(run.feeds.features(factors), run.feeds.returns(), factors, run.output)
     values = ", ".join(f"{name} double" for name in (*factors, "y"))
     columns = f"{_KEYS}, feature_message_id bigint, return_message_id bigint, {values}"
@@ -77,29 +78,29 @@ def stream_labelled_rows(
 
 
 def stream_market_series(
-    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession, source: str, output: str | None = None, files: int = BATCH_FILES
 ) -> DataFrame:
     """Keep each period's market return and spread of returns as the returns arrive."""
-    run = _Run(spark, source, output, batches)
+    run = _Run(spark, source, output, files)
     columns = "timestamp bigint, n_rows bigint, n_returns bigint, market double, y_stddev double"
     return run.finish(live.keep_market_series(run.feeds.returns(), run.output), "market_series", columns)
 
 
 def stream_regime_curves(
-    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession, source: str, output: str | None = None, files: int = BATCH_FILES
 ) -> DataFrame:
     """Keep each regime's mean and cumulative return from the feature and return feeds."""
-    run = _Run(spark, source, output, batches)
+    run = _Run(spark, source, output, files)
     writer = live.keep_regime_curves(run.feeds.features([REGIME]), run.feeds.returns(), REGIME, run.output)
     columns = "regime string, timestamp bigint, n_rows bigint, mean_return double, cum_return double"
-    return run.finish(writer, "regime_curves", columns)
+    return run.finish(writer, "regime_curves", columns, published=True)
 
 
 def stream_period_rewards(
-    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession, source: str, output: str | None = None, files: int = BATCH_FILES
 ) -> DataFrame:
     """Keep each forecaster's score in each held-out period as its hand-ins and revisions arrive."""
-    run = _Run(spark, source, output, batches)
+    run = _Run(spark, source, output, files)
     _, holdout = time_split(read_panel(spark, source))
     writer = live.keep_submission_scores(run.feeds.submissions(), holdout, run.output, overall=False)
     columns = "model string, timestamp bigint, revision int, n_rows bigint, n_forecast bigint, r_score double"
@@ -107,24 +108,20 @@ def stream_period_rewards(
 
 
 def stream_overall_score(
-    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession, source: str, output: str | None = None, files: int = BATCH_FILES
 ) -> DataFrame:
     """Keep each forecaster's pooled score over the held-out periods that it has handed in so far."""
-    run = _Run(spark, source, output, batches)
+    run = _Run(spark, source, output, files)
     _, holdout = time_split(read_panel(spark, source))
     writer = live.keep_submission_scores(run.feeds.submissions(), holdout, run.output)
     columns = "model string, n_periods bigint, n_rows bigint, r_score double, correlation double"
-    return run.finish(writer, "overall_scores", columns)
+    return run.finish(writer, "overall_scores", columns, published=True)
 
 
 def forecast_ledger_upsert(spark: SparkSession, source: str, output: str | None = None, loads: int = 2) -> DataFrame:
-    """Merge all submissions into the stored ledger, in ``loads`` equal spans of sending time, and read it back."""
+    """Merge all submissions into the stored ledger, divided by a hash into ``loads`` loads, and read it back."""
     ledger = Ledger(spark, output_folder(spark, output))
     submissions = read_submissions(spark, source)
-    first, last = submissions.select(F.unix_micros(F.min("sent_at")), F.unix_micros(F.max("sent_at"))).first()
-    if first is not None:
-        span = (last - first) // loads + 1
-        for start in range(first, last + 1, span):
-            bounds = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + span - 1))
-            ledger.merge(submissions.where(F.col("sent_at").between(*bounds)))
+    for load in range(loads):
+        ledger.merge(submissions.where(F.pmod(F.xxhash64(*KEYS, "revision"), F.lit(loads)) == load))
     return ledger.read()

@@ -7,7 +7,7 @@ from panelcast.operators.submissions import current_forecasts
 from panelcast.sources import schemas
 from panelcast.sources.sinks import read_stored, write_by_period
 from panelcast.sources.tables import table_path
-from panelcast.streaming.journal import Change, apply_batch
+from panelcast.streaming.winners import Change, Winners
 
 _SCHEMA = StructType([field for field in schemas.SUBMISSIONS if field.name != "sent_at"])
 
@@ -15,20 +15,19 @@ _SCHEMA = StructType([field for field in schemas.SUBMISSIONS if field.name != "s
 class Ledger:
     """Each model's highest revision of each period, stored by period under ``folder``.
 
-    Loads may come in any order and more than once. The ledger's periods are rebuilt from a journal and
-    not from themselves, so a load that stopped halfway through replacing them has lost nothing.
+    Loads may come in any order and more than once. The ledger's periods are rebuilt from a table of winners
+    and not from themselves, so a load that stopped halfway through replacing them has lost nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder, self._path = spark, folder, table_path(folder, "ledger")
+        self._spark, self._winners, self._path = spark, Winners(folder, current_forecasts), table_path(folder, "ledger")
 
     def merge(self, load: DataFrame) -> None:
         """Merge submissions into the ledger. Only the periods that they mention are rewritten."""
+        self._winners.merge(load.select(*_SCHEMA.names), self._rebuild)
 
-        def rebuild(change: Change) -> None:
-            write_by_period(current_forecasts(change.messages), self._path)
-
-        apply_batch(load.select(*_SCHEMA.names), self._folder, rebuild)
+    def _rebuild(self, change: Change) -> None:
+        write_by_period(change.winners.select(*_SCHEMA.names), self._path)
 
     def read(self) -> DataFrame:
         """The whole ledger. A filter on the period reads only the matching folders."""

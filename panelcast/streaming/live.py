@@ -1,12 +1,15 @@
 """Tables that are kept current as messages arrive.
 
 Each function takes streams and an ``output`` folder, and returns a writer that is not yet started, so
-the caller chooses the trigger.
+the caller chooses the trigger. Most tables are stored by period. The two that change as a whole,
+``regime_curves`` and ``overall_scores``, are published in versions under ``output/published``, so a
+reader never finds them half written; see ``model_store.current_version``.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,33 +20,43 @@ from panelcast.operators.lookup import pin
 from panelcast.operators.regime_returns import regime_returns, regime_totals, with_cumulative_return
 from panelcast.operators.scoring import pool, summarize, with_scores
 from panelcast.operators.submissions import current_forecasts, summarize_hand_ins
-from panelcast.sources import schemas
-from panelcast.sources.sinks import read_stored, write_by_period, write_empty_periods, write_table
+from panelcast.sources import model_store, schemas
+from panelcast.sources.sinks import read_stored, write_by_period, write_empty_periods
 from panelcast.sources.tables import table_path
-from panelcast.streaming.journal import (
-    Change,
-    current_messages,
-    current_pairs,
-    in_periods,
-    journalled,
-    merge_feeds,
-    periods_of,
-)
+from panelcast.streaming.messages import current_messages, current_pairs, merge_feeds
+from panelcast.streaming.winners import BUCKET, Change, Winners
+
+# Results that can be pooled are kept for this many buckets of a period, and only touched buckets are redone.
+BUCKETS = 8
+
+
+def published(output: str) -> str:
+    """The store that holds the versions of a live job's ``regime_curves`` or ``overall_scores``."""
+    return f"{output}/published"
+
+
+def _in_periods(periods: Sequence[int]) -> Column:
+    """A filter for at least one period, which prunes the folders and row groups of all others."""
+    return F.expr(f"{PERIOD} IN ({', '.join(map(str, periods))})")
+
+
+def _periods_of(rows: DataFrame) -> list[int]:
+    return sorted(row[PERIOD] for row in rows.select(PERIOD).distinct().collect())
 
 
 def _replace_periods(rows: DataFrame, path: str, touched: list[int]) -> None:
     """Replace the touched periods of a table in which a correction can leave a period without rows."""
     write_by_period(rows, path)
-    write_empty_periods(rows.sparkSession, path, rows.schema, set(touched) - set(periods_of(rows)))
+    write_empty_periods(rows.sparkSession, path, rows.schema, set(touched) - set(_periods_of(rows)))
 
 
 def keep_forecasts(features: DataFrame, model: RegimeModel | BlendedModel, output: str) -> DataStreamWriter:
     """``forecasts``: a frozen model's forecast for every row. A late row or a correction redoes its period."""
 
     def refresh(change: Change) -> None:
-        write_by_period(model.transform(current_messages(change.messages)), table_path(output, "forecasts"))
+        write_by_period(model.transform(change.winners.drop(BUCKET)), table_path(output, "forecasts"))
 
-    return journalled(features, output, refresh)
+    return Winners(output, current_messages).follow(features, refresh)
 
 
 def keep_forecast_rewards(
@@ -53,10 +66,10 @@ def keep_forecast_rewards(
     forecasts_path = table_path(output, "forecasts")
 
     def refresh(change: Change) -> None:
-        pairs = current_pairs(change.messages, model.inputs)
+        pairs = change.winners.drop(BUCKET)
         # Returns do not change a forecast, so only periods with new features are forecast again.
-        if outdated := periods_of(change.batch.dropna(subset="feature_message_id")):
-            described = pairs.where(in_periods(outdated)).dropna(subset="feature_message_id")
+        if outdated := _periods_of(change.batch.dropna(subset="feature_message_id")):
+            described = pairs.where(_in_periods(outdated)).dropna(subset="feature_message_id")
             write_by_period(model.transform(described.drop("return_message_id", TARGET)), forecasts_path)
         forecasts = read_stored(pairs.sparkSession, forecasts_path, schemas.FORECASTS, change.periods)
         scored = pairs.select(*KEYS, TARGET).dropna().join(forecasts, list(KEYS), "left")
@@ -64,7 +77,7 @@ def keep_forecast_rewards(
         shown = rewards.select(PERIOD, "n_rows", "n_forecast", "r_score", "correlation")
         _replace_periods(shown, table_path(output, "rewards"), change.periods)
 
-    return journalled(merge_feeds(features, returns), output, refresh)
+    return Winners(output, partial(current_pairs, factors=model.inputs)).follow(merge_feeds(features, returns), refresh)
 
 
 def keep_labelled_rows(
@@ -73,45 +86,50 @@ def keep_labelled_rows(
     """``labelled_rows``: features beside their return, ready for training. Blanking a return withdraws its row."""
 
     def refresh(change: Change) -> None:
-        labelled = current_pairs(change.messages, factors).dropna(subset=["feature_message_id", TARGET])
+        labelled = change.winners.drop(BUCKET).dropna(subset=["feature_message_id", TARGET])
         _replace_periods(labelled, table_path(output, "labelled_rows"), change.periods)
 
-    return journalled(merge_feeds(features, returns), output, refresh)
+    return Winners(output, partial(current_pairs, factors=factors)).follow(merge_feeds(features, returns), refresh)
 
 
 def keep_market_series(returns: DataFrame, output: str) -> DataStreamWriter:
-    """``market_series``: each period's mean return and the spread of its returns."""
+    """``market_series``: each period's mean return and the spread of its returns, pooled from its buckets."""
+    summaries_path = table_path(output, "return_summaries")
 
     def refresh(change: Change) -> None:
-        periods = current_messages(change.messages).groupBy(PERIOD)
-        series = periods.agg(
-            F.count("*").alias("n_rows"),
-            F.count(TARGET).alias("n_returns"),
-            F.coalesce(F.avg(TARGET), F.lit(0.0)).alias("market"),
-            F.stddev_samp(TARGET).alias("y_stddev"),
+        summaries = summarize(change.winners, [PERIOD, BUCKET], forecast=TARGET)
+        write_by_period(summaries, summaries_path, [BUCKET])
+        periods = pool(read_stored(summaries.sparkSession, summaries_path, summaries.schema, change.periods), [PERIOD])
+        series = periods.selectExpr(
+            PERIOD,
+            "n_seen AS n_rows",
+            "n_forecast AS n_returns",
+            "coalesce(y_mean, 0) AS market",
+            "sqrt(try_divide(if(y_ss < 0, 0, y_ss), n_forecast - 1)) AS y_stddev",
         )
         write_by_period(series, table_path(output, "market_series"))
 
-    return journalled(returns, output, refresh)
+    return Winners(output, current_messages, BUCKETS).follow(returns, refresh)
 
 
 def keep_regime_curves(features: DataFrame, returns: DataFrame, regime: str, output: str) -> DataStreamWriter:
     """``regime_curves``: each regime's mean and cumulative return per period.
 
     A correction shifts all later points of a curve, so the curves are rebuilt after every batch from
-    ``regime_totals``, which has just one row per period and regime.
+    ``regime_totals``, which has just one row per period, bucket and regime.
     """
     totals_path = table_path(output, "regime_totals")
 
     def refresh(change: Change) -> None:
-        paired = current_pairs(change.messages, [regime]).dropna(subset=["feature_message_id", "return_message_id"])
-        totals = regime_totals(paired, [regime])
-        write_by_period(totals, totals_path)
+        paired = change.winners.dropna(subset=["feature_message_id", "return_message_id"])
+        totals = regime_totals(paired, [regime, BUCKET])
+        write_by_period(totals, totals_path, [BUCKET])
         history = read_stored(totals.sparkSession, totals_path, totals.schema)
         curves = with_cumulative_return(regime_returns(history, {regime: [regime]}))
-        write_table(curves.drop("split_by"), output, "regime_curves")
+        model_store.publish(curves.sparkSession, published(output), {"regime_curves": curves.drop("split_by")})
 
-    return journalled(merge_feeds(features, returns), output, refresh)
+    winners = Winners(output, partial(current_pairs, factors=[regime]), BUCKETS)
+    return winners.follow(merge_feeds(features, returns), refresh)
 
 
 def keep_submission_scores(
@@ -119,26 +137,28 @@ def keep_submission_scores(
 ) -> DataStreamWriter:
     """``period_scores``: every hand-in against the returns in ``truth``, an absent forecast counting as 0.
 
-    With ``overall``, also ``overall_scores``, pooled over the periods that each model has handed in.
-    They come from the stored period summaries, so earlier periods' rows are never read again.
+    Models are hashed into buckets, and a hand-in has only its own bucket scored again. With ``overall``,
+    there is also ``overall_scores``, pooled over the periods that each model has handed in. They come from
+    the stored period summaries, so earlier periods' rows are never read again.
     """
     scores_path = table_path(output, "period_scores")
 
     def refresh(change: Change) -> None:
-        returns = truth.where(in_periods(change.periods))
-        scores = with_scores(summarize_hand_ins(current_forecasts(change.messages), returns))
-        write_by_period(scores, scores_path)
+        returns = truth.where(_in_periods(change.periods))
+        scores = with_scores(summarize_hand_ins(change.winners, returns)).withColumn(BUCKET, winners.bucket())
+        write_by_period(scores, scores_path, [BUCKET])
         if overall:
             _publish_overall_scores(read_stored(scores.sparkSession, scores_path, scores.schema), output)
 
-    return journalled(submissions, output, refresh)
+    winners = Winners(output, current_forecasts, BUCKETS, bucket_by=MODEL)
+    return winners.follow(submissions, refresh)
 
 
 def monitor_scores(outcomes: DataFrame, name: str, output: str) -> DataStreamWriter:
     """``period_scores`` and ``overall_scores`` of one forecaster, from a stream of returns beside forecasts.
 
-    This is for streams that never repeat or correct a row. It needs no journal: the state is one
-    summary per period, and a batch costs only its own rows.
+    This is for streams that never repeat or correct a row. It needs no table of winners: the state is
+    one summary per period, and a batch costs only its own rows.
     """
     scores_path = table_path(output, "period_scores")
 
@@ -152,4 +172,5 @@ def monitor_scores(outcomes: DataFrame, name: str, output: str) -> DataStreamWri
 
 
 def _publish_overall_scores(period_scores: DataFrame, output: str) -> None:
-    write_table(with_scores(pool(period_scores, [MODEL], n_periods=F.count("*"))), output, "overall_scores")
+    scores = with_scores(pool(period_scores, [MODEL], n_periods=F.count("*")))
+    model_store.publish(scores.sparkSession, published(output), {"overall_scores": scores})

@@ -1,14 +1,21 @@
 """Live tables under late rows, corrections, restarts and failures."""
 
+import json
+
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pytest import approx
 
 from panelcast.models.regime import RegimeModel
+from panelcast.sources.files import Location
+from panelcast.sources.model_store import current_version
 from panelcast.sources.schemas import feed_schema
 from panelcast.streaming import jobs, jobs_sql, live
 from panelcast.streaming.feeds import read_feed
+from tests.awkward_tables import awkward_tables, write_source
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -41,7 +48,9 @@ def catch_up(spark, tmp_path):
 
     def run(writer, table, *columns):
         writer.trigger(availableNow=True).start().awaitTermination()
-        return sorted(map(tuple, spark.read.parquet(f"{tmp_path}/{table}.parquet").select(*columns).collect()))
+        store = live.published(str(tmp_path))
+        folder = current_version(spark, store) if table in ("regime_curves", "overall_scores") else tmp_path
+        return sorted(map(tuple, spark.read.parquet(f"{folder}/{table}.parquet").select(*columns).collect()))
 
     return run
 
@@ -57,16 +66,33 @@ def test_the_highest_message_wins_whenever_it_arrives(returns, catch_up, tmp_pat
     assert series() == [(1, 3, 3, 4.0), (2, 1, 0, 0.0)]
 
 
-def test_a_batch_that_failed_halfway_is_applied_once(returns, catch_up, tmp_path, monkeypatch):
+@pytest.mark.parametrize("step", [(Location, "touch"), (live, "write_by_period")], ids=["merging", "refreshing"])
+def test_a_batch_that_failed_halfway_is_applied_once(returns, catch_up, tmp_path, monkeypatch, step):
     def fail(*_):
         raise OSError("storage is down")
 
-    returns.send((1, 1, 1, 1.0), (2, 1, 2, 3.0))
     writer = live.keep_market_series(returns.stream, str(tmp_path))
+    returns.send((1, 1, 1, 1.0), (5, 1, 2, 3.0))
+    assert catch_up(writer, "market_series", "n_rows", "market") == [(2, 2.0)]
+    returns.send((2, 1, 1, 2.0), (3, 1, 2, 9.0), (4, 1, 3, 7.0))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is down"):
-        patch.setattr(live, "write_by_period", fail)
+        patch.setattr(*step, fail)
         catch_up(writer, "market_series")
-    assert catch_up(writer, "market_series", "n_rows", "market") == [(2, 2.0)]
+    assert catch_up(writer, "market_series", "n_rows", "market") == [(3, 4.0)]
+
+
+def test_a_correction_rewrites_only_the_winners_of_its_own_cell(returns, catch_up, tmp_path):
+    def files() -> set:
+        return set(tmp_path.glob("winners.parquet/*/*/*/*.parquet"))
+
+    writer = live.keep_market_series(returns.stream, str(tmp_path))
+    returns.send(*((message, message % 2, message % 80, 1.0) for message in range(800)))
+    catch_up(writer, "market_series")
+    before = files()
+    returns.send((1000, 0, 0, 41.0))
+    assert catch_up(writer, "market_series", "timestamp", "n_rows", "market") == [(0, 40, approx(2)), (1, 40, 1)]
+    (rewritten,) = files() - before
+    assert pq.read_metadata(rewritten).num_rows < 20
 
 
 def test_blanking_the_last_return_of_a_period_withdraws_its_row(features, returns, catch_up, tmp_path):
@@ -109,24 +135,46 @@ def test_forecasts_do_not_wait_for_returns_and_are_scored_when_they_come(spark,
     assert_table_is("rewards", run_sql(awkward, jobs_sql.STREAM_FORECAST_REWARDS))
 
 
-def test_a_job_follows_a_folder_in_place_and_resumes_with_only_the_new_files(spark, awkward, tmp_path):
+def files_taken(output) -> list[str]:
+    """Every file that a micro-batch has taken, by the checkpoint's log."""
+    logs = output.glob("checkpoint/sources/*/[0-9]*")
+    return sorted(json.loads(line)["path"] for log in logs for line in log.read_text().splitlines()[1:])
+
+
+@pytest.mark.parametrize(
+    ("job", "feeds"),
+    [
+        (jobs.stream_market_series, ["return_feed"]),
+        (jobs.stream_regime_forecast, ["feature_feed"]),
+        (jobs.stream_labelled_rows, ["feature_feed", "return_feed"]),
+        (jobs.stream_overall_score, ["submissions"]),
+    ],
+)
+def test_a_job_resumes_while_its_feeds_grow_from_one_file_to_five(spark, tmp_path, job, feeds):
+    tables, statement = awkward_tables(), getattr(jobs_sql, job.__name__.upper())
+    source = write_source(tmp_path / "in", {name: rows for name, rows in tables.items() if name not in feeds})
+    for number in range(5):
+        for name in feeds:
+            write_source(source / f"{name}.parquet", {f"part-{number}": tables[name][number::5]})
+        assert_same_rows(job(spark, str(source), f"{tmp_path}/out"), run_sql(source, statement))
+    assert files_taken(tmp_path / "out") == sorted(path.as_uri() for path in source.glob("*/part-*"))
+
+
+def test_a_batch_takes_a_bounded_number_of_files(spark, awkward, tmp_path):
     feed = spark.read.parquet(f"{awkward}/return_feed.parquet")
-    for half in (0, 1):
-        part = feed.where(F.col("message_id") % 2 == half).repartition(2)
-        part.write.mode("append").parquet(f"{tmp_path}/in/return_feed.parquet")
-        series = jobs.stream_market_series(spark, f"{tmp_path}/in", f"{tmp_path}/out", batches=2)
+    feed.repartition(5).write.parquet(f"{tmp_path}/in/return_feed.parquet")
+    series = jobs.stream_market_series(spark, f"{tmp_path}/in", str(tmp_path), files=2)
     assert_same_rows(series, run_sql(awkward, jobs_sql.STREAM_MARKET_SERIES))
-    # The first run takes its two files one by one; the second takes its two, half of all four, at once.
-    assert len(list((tmp_path / "out/checkpoint/commits").glob("[0-9]*"))) == 3
-    journal = spark.read.parquet(f"{tmp_path}/out/journal.parquet")
-    assert journal.count() == feed.dropna(subset=["timestamp", "id"]).count()
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 3
 
 
-def test_an_archived_feed_is_cut_and_read_only_once(spark, awkward, tmp_path):
-    for _ in range(2):
-        series = jobs.stream_market_series(spark, awkward, str(tmp_path), batches=2)
-        assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]*"))) == 2
+def test_a_single_file_is_cut_and_read_only_once_and_another_feed_is_refused(spark, awkward, tmp_path):
+    for spelling in (awkward, f"file://{awkward}/"):
+        series = jobs.stream_market_series(spark, spelling, str(tmp_path))
+        assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 3
     assert_same_rows(series, run_sql(awkward, jobs_sql.STREAM_MARKET_SERIES))
+    with pytest.raises(ValueError, match="follows another return_feed"):
+        jobs.stream_market_series(spark, str(write_source(tmp_path / "other", awkward_tables())), str(tmp_path))
 
 
 def test_monitored_scores_add_up_across_restarts(returns, catch_up, tmp_path):
