@@ -13,6 +13,9 @@ FORECAST = "y_hat"
 MODEL = "model"
 FOLD = "fold"
 
+# What the five stages of a forecaster predict.
+COMPONENTS = ("market", "dispersion", "rel_alpha", "beta", "rel_vol")
+
 # A segment is a population with models of its own: all rows together, or the rows of one regime.
 SEGMENT = "segment"
 POOLED = "all"

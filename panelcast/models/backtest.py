@@ -21,6 +21,8 @@ BASELINE_FORECAST = 0.01
 class ConstantModel(Transformer):
     """Forecasts the same return for every row: the baseline that a model has to beat."""
 
+    inputs = ()
+
     def __init__(self, value: float = BASELINE_FORECAST):
         super().__init__()
         self.value = value

@@ -8,6 +8,7 @@ The segments are rows of one table, so every step is one Spark job for all four.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.ml import Estimator, Model
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import (
     BLENDED_MODEL_FACTORS,
+    COMPONENTS,
     ENTITY,
     FORECAST,
     KEYS,
@@ -27,7 +29,8 @@ from panelcast.columns import (
     TARGET,
 )
 from panelcast.functions.regimes import regime_by_value
-from panelcast.functions.returns import alpha_forecast, relative_alpha
+from panelcast.functions.returns import alpha_forecast, relative_alpha, relative_deviation
+from panelcast.functions.text import quoted
 from panelcast.models.bundle import Bundle
 from panelcast.models.elastic_net import Fits, fit_blend, tune_elastic_nets
 from panelcast.models.linear import LinearModels
@@ -36,13 +39,14 @@ from panelcast.models.search import ElasticNet
 from panelcast.operators.cross_section import period_means
 from panelcast.operators.decomposition import Decomposition, market_series, with_market
 from panelcast.operators.entity_series import BETA_HORIZON
-from panelcast.operators.folds import N_FOLDS, fold_name, with_dealt_folds
+from panelcast.operators.folds import N_FOLDS, dealt_folds, fold_name, with_dealt_folds
 from panelcast.operators.lookup import Lookup
 from panelcast.operators.panel import as_model_input, select_factors, with_pooled_segment
 from panelcast.operators.quantile_map import QuantileMap
 from panelcast.sources import model_store
 from panelcast.workspace import temporary_tables
 
+_SEGMENT_PERIOD = (SEGMENT, PERIOD)
 _CHAIN = ("market", "dispersion", "beta", "volatility", "alpha")
 BUNDLE = Bundle(
     "blended",
@@ -60,34 +64,37 @@ class SegmentScores:
 
     def __init__(self, train: DataFrame, factors: Sequence[str] = BLENDED_MODEL_FACTORS, regime: str = REGIME):
         self._factors, self._regime = list(factors), regime_by_value(regime)
-        self._rows = as_model_input(select_factors(train, [*factors, regime]), [*factors, regime, TARGET])
-        self.quantile_map = QuantileMap.fit(with_pooled_segment(self._rows, self._regime), factors, by_segment=True)
+        rows = as_model_input(select_factors(train, [*factors, regime]), [*factors, regime, TARGET])
+        self.quantile_map = QuantileMap.fit(with_pooled_segment(rows, self._regime), factors, by_segment=True)
+        self._columns, self._located = rows.columns, self.quantile_map.locate(rows)
 
     def design_matrix(self, by_entity: bool = False) -> DataFrame:
         """The rows, with a missing score as the neutral 0. Returns are never filled.
 
         ``by_entity`` partitions them for a ``Decomposition``, before they are repeated per segment.
         """
-        return self._scores(self._rows.repartition(ENTITY) if by_entity else self._rows).fillna(0.0, self._factors)
+        located = self._located.repartition(ENTITY) if by_entity else self._located
+        return self._scores(located).fillna(0.0, self._factors)
 
     @cached_property
     def means(self) -> Lookup:
         """Each segment's period means of the scores, before filling, and of the return."""
-        return Lookup.of(period_means(self._scores(self._rows), [*self._factors, TARGET], [SEGMENT]))
+        return Lookup.of(period_means(self._scores(self._located), [*self._factors, TARGET], [SEGMENT]))
 
     def market_series(self) -> DataFrame:
         """``means`` as rows to learn from."""
         return market_series(self.means.frame, self._factors, [SEGMENT, "n_rows"])
 
-    def _scores(self, rows: DataFrame) -> DataFrame:
-        return self.quantile_map.normal_scores(with_pooled_segment(rows, self._regime), by_segment=True)
+    def _scores(self, located: DataFrame) -> DataFrame:
+        scores = self.quantile_map.read(with_pooled_segment(located, self._regime), by_segment=True)
+        return scores.selectExpr(*map(quoted, self._columns), SEGMENT)
 
 
 class BlendedForecaster(Estimator):
     """Trains a ``BlendedModel`` on a labelled panel.
 
     The blend is fitted on forecasts that use each period's realised dispersion. With
-    ``realised_dispersion=False`` they use its cross-fitted forecast, as scoring has to.
+    ``realised_dispersion=False`` they use its forecast, as scoring has to.
     """
 
     def __init__(
@@ -106,34 +113,57 @@ class BlendedForecaster(Estimator):
     def _fit(self, dataset: DataFrame) -> "BlendedModel":
         with temporary_tables():
             scores = SegmentScores(dataset, self.factors, self.regime)
-            fits = self._tune(scores)
-        return BlendedModel(scores.quantile_map, self.regime, fits.models, fits)
+            fits, n_blend_rows = self._tune(scores)
+        return BlendedModel(scores.quantile_map, self.regime, fits.models, fits, n_blend_rows)
 
-    def _tune(self, scores: SegmentScores) -> Fits:
+    def _tune(self, scores: SegmentScores) -> tuple[Fits, int]:
+        """All models, and the number of rows that the blend could learn from."""
         design = with_market(scores.design_matrix(by_entity=True), [SEGMENT], scores.means)
-        parts = Decomposition(design, [SEGMENT], self.horizon)
-        periods = parts.dispersions.attach(scores.market_series(), [SEGMENT, PERIOD])
+        parts = Decomposition(design, [SEGMENT], self.horizon, n_beta=F.count("beta"), n_alpha=F.count("alpha"))
+        folds = self._folds(parts.periods.frame)
+        periods = folds.attach(parts.with_dispersion(scores.market_series()), _SEGMENT_PERIOD)
 
         market, dispersion = self._problems(periods, market="market", dispersion="dispersion")
-        beta, volatility = self._problems(parts.rows, beta="beta", volatility="rel_dev")
+        beta, volatility = self._problems(folds.attach(parts.rows, _SEGMENT_PERIOD), beta="beta", volatility="rel_dev")
         fits = tune_elastic_nets(market, dispersion, beta, volatility, net=self.net)
+        alpha, alpha_fits = self._tune_alpha(volatility, fits)
 
-        label = relative_alpha(F.col("alpha"), F.col("rel_vol"), F.col("dispersion"))
-        (alpha,) = self._problems(fits.predict(volatility, "rel_vol").withColumn("rel_alpha", label), alpha="rel_alpha")
-        fits += tune_elastic_nets(alpha, net=self.net)
-
-        rows = fits.cross_fit(alpha, "rel_alpha")
+        rows = alpha_fits.cross_fit(alpha, "rel_alpha")
         if not self.realised_dispersion:
-            expected = Lookup.of(fits.cross_fit(dispersion, "dispersion").select(SEGMENT, PERIOD, "dispersion"))
-            rows = expected.attach(rows.drop("dispersion"), [SEGMENT, PERIOD])
-        fits += fit_blend(_side_by_side(rows), BLEND_INPUTS, n_folds=self.n_folds)
+            expected = Lookup.of(fits.predict(dispersion, "dispersion").select(*_SEGMENT_PERIOD, "dispersion"))
+            rows = expected.attach(rows.drop("dispersion"), _SEGMENT_PERIOD)
+        complete = _side_by_side(rows).dropna()
+        blend = fit_blend(complete, BLEND_INPUTS, n_folds=self.n_folds)
+        n_blend_rows = blend.pooled_figure("blend", "n_rows") or complete.count()
 
         # The regime is constant within its own segment, so it is a feature of the pooled models only.
         used = F.map_filter("coef", lambda term, _: (term != self.regime) | (F.col(SEGMENT) == POOLED))
-        return Fits(fits.table.withColumn("coef", used))
-
-    def _problems(self, rows: DataFrame, **labels_by_stage: str) -> list[Problem]:
-        folded = with_dealt_folds(rows, list(labels_by_stage.values()), [SEGMENT], self.n_folds)
+        return Fits(fits.table.union(alpha_fits.table).union(blend.table).withColumn("coef", used)), n_blend_rows
+
+    def _folds(self, periods: DataFrame) -> Lookup:
+        """The folds of the four labels whose counts follow from the period figures, without reading a row."""
+        has_rel_dev = relative_deviation(F.lit(1.0), F.col("dispersion")).isNotNull()
+        counts = {
+            "market": F.lit(1),
+            "dispersion": F.col("dispersion").isNotNull(),
+            "beta": F.col("n_beta"),
+            "rel_dev": F.when(has_rel_dev, F.col("n_alpha")).otherwise(0),
+        }
+        counted = periods.select(*_SEGMENT_PERIOD, *(n.cast("bigint").alias(label) for label, n in counts.items()))
+        return dealt_folds(counted, list(counts), [SEGMENT], self.n_folds)
+
+    def _tune_alpha(self, volatility: Problem, earlier: Fits) -> tuple[Problem, Fits]:
+        """Alpha labels the same rows as volatility and so has its folds, unless some forecast volatility is 0."""
+        label = relative_alpha(F.col("alpha"), F.col("rel_vol"), F.col("dispersion"))
+        rows = earlier.predict(volatility, "rel_vol").withColumn("rel_alpha", label)
+        alpha = replace(volatility, stage="alpha", rows=rows, label="rel_alpha")
+        fits = tune_elastic_nets(alpha, net=self.net)
+        if fits.row_counts("alpha") == earlier.row_counts("volatility"):
+            return alpha, fits
+        (alpha,) = self._problems(with_dealt_folds(rows, ["rel_alpha"], [SEGMENT], self.n_folds), alpha="rel_alpha")
+        return alpha, tune_elastic_nets(alpha, net=self.net)
+
+    def _problems(self, folded: DataFrame, **labels_by_stage: str) -> list[Problem]:
         return [
             Problem(stage, folded, self.factors, label, fold_name(label), by_segment=True)
             for stage, label in labels_by_stage.items()
@@ -161,9 +191,17 @@ class BlendedModel(Model):
     blend rests on the pooled one. Missing factors never make a forecast null.
     """
 
-    def __init__(self, quantile_map: QuantileMap, regime: str, models: LinearModels, fits: Fits | None = None):
+    def __init__(
+        self,
+        quantile_map: QuantileMap,
+        regime: str,
+        models: LinearModels,
+        fits: Fits | None = None,
+        n_blend_rows: int | None = None,
+    ):
         super().__init__()
-        self.quantile_map, self.regime, self.models, self.fits = quantile_map, regime, models, fits
+        self.quantile_map, self.regime, self.models = quantile_map, regime, models
+        self.fits, self.n_blend_rows = fits, n_blend_rows
         self.factors = quantile_map.factors
         self.inputs = list(dict.fromkeys([*self.factors, regime]))
 
@@ -178,14 +216,32 @@ class BlendedModel(Model):
         tables = BUNDLE.tables(self.fits, self.quantile_map, [self.regime])
         return model_store.publish(self.quantile_map.bins.sparkSession, store, tables)
 
+    def components(self, rows: DataFrame) -> DataFrame:
+        """Each row once per ``segment`` that it is in, with that segment's five stage forecasts for its factors."""
+        scores = self._segment_scores(self._locate(rows))
+        periods = self._period_forecasts(scores, "market", "dispersion")
+        design = scores.fillna(0.0, self.factors)
+        for stage, output in (("alpha", "rel_alpha"), ("beta", "beta"), ("volatility", "rel_vol")):
+            design = self.models.predict(design, stage, self.factors, output, by_segment=True)
+        kept = [name for name in rows.columns if name not in self.inputs]
+        return periods.attach(design, _SEGMENT_PERIOD).select(SEGMENT, *kept, *COMPONENTS)
+
+    def _locate(self, rows: DataFrame) -> DataFrame:
+        located = self.quantile_map.locate(as_model_input(rows, self.inputs))
+        return located.withColumn("_regime", regime_by_value(self.regime))
+
+    def _segment_scores(self, located: DataFrame) -> DataFrame:
+        return self.quantile_map.read(with_pooled_segment(located, F.col("_regime")), by_segment=True)
+
+    def _period_forecasts(self, scores: DataFrame, *stages: str) -> Lookup:
+        periods = market_series(period_means(scores, self.factors, [SEGMENT]), self.factors, [SEGMENT])
+        for stage in stages:
+            periods = self.models.predict(periods, stage, self.factors, stage, by_segment=True)
+        return Lookup.of(periods.select(*_SEGMENT_PERIOD, *stages))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        rows = self.quantile_map.locate(as_model_input(dataset, self.inputs))
-        rows = rows.withColumn("_regime", regime_by_value(self.regime))
-        scores = self.quantile_map.read(with_pooled_segment(rows, F.col("_regime")), by_segment=True)
-        means = period_means(scores, self.factors, [SEGMENT])
-        periods = market_series(means, self.factors, [SEGMENT])
-        periods = self.models.predict(periods, "dispersion", self.factors, "dispersion", by_segment=True)
-        dispersions = Lookup.of(periods.select(SEGMENT, PERIOD, "dispersion"))
+        rows = self._locate(dataset)
+        dispersions = self._period_forecasts(self._segment_scores(rows), "dispersion")
 
         # Both chains run on the same row, one after the other, so scoring needs no shuffle.
         rows = self._chain(rows.withColumn(SEGMENT, F.lit(POOLED)), dispersions, "pooled", by_segment=False)
@@ -199,4 +255,4 @@ class BlendedModel(Model):
         rows = self.quantile_map.read(located, by_segment=by_segment).fillna(0.0, self.factors)
         rows = self.models.predict(rows, "volatility", self.factors, "rel_vol", by_segment)
         rows = self.models.predict(rows, "alpha", self.factors, "rel_alpha", by_segment)
-        return dispersions.attach(rows, [SEGMENT, PERIOD]).withColumn(output, _chain_forecast()).drop("dispersion")
+        return dispersions.attach(rows, _SEGMENT_PERIOD).withColumn(output, _chain_forecast()).drop("dispersion")

@@ -21,7 +21,7 @@ from panelcast.models.moments import Problem, merge_partials, partial_moments
 from panelcast.models.search import ElasticNet, Folds
 from panelcast.operators.folds import N_FOLDS, fold_name, with_dealt_folds
 from panelcast.operators.lookup import fetch_parameters
-from panelcast.workspace import materialize
+from panelcast.workspace import materialize, temporary_tables
 
 # Moments are so small that adaptive execution would give all models to one task, so the number is fixed.
 SOLVER_TASKS = 32
@@ -81,9 +81,10 @@ def fit_blend(rows: DataFrame, forecasts: Sequence[str], label: str = TARGET, n_
 
     The weights need not add up to 1, so the blend also shrinks forecasts that are too bold.
     """
-    complete = materialize(rows.dropna(subset=[label, *forecasts]), "blend-inputs")
-    problem = Problem("blend", with_dealt_folds(complete, [label], n_folds=n_folds), forecasts, label, fold_name(label))
-    return tune_elastic_nets(problem, net=ElasticNet(intercept=False, positive=True))
+    with temporary_tables():
+        complete = materialize(rows.dropna(subset=[label, *forecasts]), "blend-inputs")
+        problem = Problem("blend", with_dealt_folds(complete, [label], (), n_folds), forecasts, label, fold_name(label))
+        return tune_elastic_nets(problem, net=ElasticNet(intercept=False, positive=True))
 
 
 class Fits:
@@ -108,6 +109,14 @@ class Fits:
             raise ValueError("predicting needs one penalty per model, but several were fitted")
         return LinearModels(models)
 
+    def row_counts(self, stage: str) -> dict[str, int]:
+        """The labelled rows of each segment that has a model for the stage."""
+        return {fit[SEGMENT]: fit["n_rows"] for fit in self._full_fits_of(stage)}
+
+    def pooled_figure(self, stage: str, field: str) -> float | None:
+        """A field of the stage's pooled model, such as its ``penalty``, or ``None`` without that model."""
+        return next((fit[field] for fit in self._full_fits_of(stage) if fit[SEGMENT] == POOLED), None)
+
     def predict(self, problem: Problem, output: str, rows: DataFrame | None = None) -> DataFrame:
         """Add the prediction of the fit on all labelled rows, to the problem's own rows or to ``rows``."""
         rows = problem.rows if rows is None else rows
@@ -125,7 +134,7 @@ class Fits:
 
     def with_penalties(self, problem: Problem, rows: DataFrame) -> DataFrame:
         """Add the ``l1_ratio`` and ``penalty`` of each row's model, null without one."""
-        chosen = [fit for fit in self._rows if fit["stage"] == problem.stage and fit["fold"] == ALL_FOLDS]
+        chosen = self._full_fits_of(problem.stage)
         segment = F.col(SEGMENT) if problem.by_segment else F.lit(POOLED)
 
         def own(field: str) -> Column:
@@ -167,5 +176,8 @@ class Fits:
             *scores("cv", F.col("cv")),
         )
 
+    def _full_fits_of(self, stage: str) -> list[dict]:
+        return [fit for fit in self._rows if fit["stage"] == stage and fit["fold"] == ALL_FOLDS]
+
     def _full_fits(self) -> DataFrame:
         return self.table.where(F.col("fold") == ALL_FOLDS)

@@ -77,8 +77,10 @@ class LinearModels:
         return rows.withColumn("_model", F.expr(f"CASE {which} END")).withColumn(output, F.expr(total)).drop("_model")
 
 
-def nonzero_coefficients(terms: DataFrame, model_keys: Sequence[str] = ("bundle", SEGMENT, "stage")) -> DataFrame:
-    """Each model's non-zero coefficients, numbered from the smallest in size, beside its intercept."""
+def nonzero_coefficients(
+    terms: DataFrame, model_keys: Sequence[str] = ("bundle", SEGMENT, "stage"), keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each model's non-zero coefficients, numbered from the smallest in size, beside its intercept and ``keep``."""
     model = Window.partitionBy(*model_keys)
     is_intercept = F.col("term") == INTERCEPT
     intercept = F.coalesce(F.max(F.when(is_intercept, F.col("coef"))).over(model), F.lit(0.0))
@@ -86,5 +88,5 @@ def nonzero_coefficients(terms: DataFrame, model_keys: Sequence[str] = ("bundle"
     return (
         terms.withColumn(INTERCEPT, intercept)
         .where(~is_intercept & (F.col("coef") != 0))
-        .select(*model_keys, "term", "coef", ordinal.alias("ordinal"), INTERCEPT)
+        .select(*model_keys, "term", "coef", ordinal.alias("ordinal"), INTERCEPT, *keep)
     )

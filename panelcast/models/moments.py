@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.columns import FOLD, POOLED, SEGMENT
 from panelcast.functions.text import quoted, string_literal
@@ -22,6 +23,9 @@ from panelcast.functions.text import quoted, string_literal
 # Tasks carry this module's code with them, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The moments of a table of many files are added up as a tree, so that no task merges those of all others.
+FILES_PER_MERGER = 500
+
 PARTIAL_SCHEMA = (
     "stage string, segment string, fold bigint, features array<string>, "
     "n bigint, mean array<double>, scatter array<double>"
@@ -92,22 +96,34 @@ def _batch_moments(batch: pa.RecordBatch, stages: Sequence[str]) -> Iterator[tup
 
 
 def _scan(problems: Sequence[Problem]) -> DataFrame:
-    """Partial moments of problems that share their rows and features, one row per task, model and fold."""
+    """Partial moments of problems that share their rows and features, in several rows per model and fold."""
     first = problems[0]
     stages, features = [problem.stage for problem in problems], list(first.features)
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = add_by_key(part for batch in batches for part in _batch_moments(batch, stages))
-        for (stage, segment, fold), total in totals.items():
-            model = {"stage": stage, "segment": segment, "fold": fold, "features": features}
-            numbers = {"n": total.n, "mean": total.mean, "scatter": total.scatter.ravel()}
-            yield pa.RecordBatch.from_pylist([model | numbers])
+        return (_partial_row(*key, features, total) for key, total in totals.items())
 
     segment = quoted(SEGMENT) if first.by_segment else string_literal(POOLED)
     inputs = [quoted(name) if name else "0" for problem in problems for name in (problem.label, problem.fold)]
     inputs += map(quoted, features)
     columns = first.rows.selectExpr(f"{segment} AS segment", *(f"double({c}) AS _{i}" for i, c in enumerate(inputs)))
-    return columns.where("segment IS NOT NULL").mapInArrow(reduce_partition, PARTIAL_SCHEMA)
+    partials = columns.where("segment IS NOT NULL").mapInArrow(reduce_partition, PARTIAL_SCHEMA)
+    n_mergers = len(first.rows.inputFiles()) // FILES_PER_MERGER
+    if n_mergers < 2:
+        return partials
+    salted = partials.withColumn("merger", F.pmod(F.xxhash64("mean"), F.lit(n_mergers)))
+    return salted.groupBy("stage", "segment", "merger").applyInArrow(_merge_some, PARTIAL_SCHEMA)
+
+
+def _partial_row(stage: str, segment: str, fold: int, features: list[str], total: Moments) -> pa.RecordBatch:
+    model = {"stage": stage, "segment": segment, "fold": fold, "features": features}
+    return pa.RecordBatch.from_pylist([model | {"n": total.n, "mean": total.mean, "scatter": total.scatter.ravel()}])
+
+
+def _merge_some(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    features, folds = merge_partials(batches)
+    return (_partial_row(key[0].as_py(), key[1].as_py(), fold, features, total) for fold, total in folds.items())
 
 
 def partial_moments(problems: Sequence[Problem]) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import (
+    COMPONENTS,
     FORECAST,
     PERIOD,
     POOLED,
@@ -62,8 +63,6 @@ BUNDLE = Bundle(
     REGIME_PAIR,
 )
 
-COMPONENTS = ("market", "dispersion", "rel_alpha", "beta", "rel_vol")
-
 
 @dataclass(frozen=True)
 class Normalizer:
@@ -134,7 +133,7 @@ class RegimeTraining:
 
     @cached_property
     def dispersion(self) -> Problem:
-        periods = self._decomposition.dispersions.attach(self.market.rows, [PERIOD])
+        periods = self._decomposition.with_dispersion(self.market.rows)
         return Problem("dispersion", periods, self._factors, "dispersion")
 
     @cached_property
@@ -148,7 +147,7 @@ class RegimeTraining:
     def alpha(self, volatility_fits: Fits) -> Problem:
         """The only stage whose label depends on another stage's predictions."""
         label = relative_alpha(F.col("alpha"), F.col("rel_vol"), F.col("dispersion"))
-        folded = with_time_blocks(self._regime_rows, n_folds=self._settings.n_folds, output="pooled_fold")
+        folded = with_time_blocks(self._regime_rows, (), self._settings.n_folds, "pooled_fold", self._stats.frame)
         rows = volatility_fits.cross_fit(self.volatility, "rel_vol", folded).withColumn("rel_alpha", label)
         return Problem("alpha", rows, self._factors, "rel_alpha", "pooled_fold")
 
@@ -176,11 +175,14 @@ class RegimeTraining:
 
     @cached_property
     def _decomposition(self) -> Decomposition:
-        return Decomposition(with_market(self._standardized(), means=self._stats), horizon=self._settings.horizon)
+        present = (F.when(F.bool_or(F.col(SEGMENT) == segment), segment) for segment in REGIME_VALUES)
+        rows = with_market(self._standardized(), means=self._stats)
+        return Decomposition(rows, horizon=self._settings.horizon, segments=F.array_compact(F.array(*present)))
 
     @cached_property
     def _regime_rows(self) -> DataFrame:
-        folded = with_time_blocks(self._decomposition.rows, [SEGMENT], self._settings.n_folds)
+        periods = self._decomposition.periods.frame.select(PERIOD, F.explode("segments").alias(SEGMENT))
+        folded = with_time_blocks(self._decomposition.rows, [SEGMENT], self._settings.n_folds, periods=periods)
         return with_quadratic_terms(folded, self._factors)
 
     @cached_property

@@ -55,14 +55,21 @@ def dispersion_by_period(residuals: DataFrame, by: Sequence[str] = ()) -> DataFr
 class Decomposition:
     """The decomposition of rows that have ``market``.
 
-    ``rows`` gains ``beta``, ``alpha``, ``dispersion`` and ``rel_dev``; ``dispersions`` has one row
-    per period. The rows are shuffled by entity unless they already were. A caller that repeats rows
-    per segment halves the shuffle by repartitioning before it does.
+    ``rows`` gains ``beta``, ``alpha``, ``dispersion`` and ``rel_dev``. ``periods`` has each period's
+    ``dispersion`` and any further ``figures`` of its residuals, which cost no pass of their own.
+
+    The rows are shuffled by entity unless they already were. A caller that repeats rows per segment
+    halves the shuffle by repartitioning before it does.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str] = (), horizon: int = BETA_HORIZON):
-        keys = [*by, PERIOD]
+    def __init__(self, rows: DataFrame, by: Sequence[str] = (), horizon: int = BETA_HORIZON, **figures: Column):
+        self._keys = [*by, PERIOD]
         residuals = materialize(with_residuals(rows, by, horizon), "residuals")
-        self.dispersions = Lookup.of(residuals.groupBy(*keys).agg(_dispersion()))
+        further = (figure.alias(name) for name, figure in figures.items())
+        self.periods = Lookup.of(residuals.groupBy(*self._keys).agg(_dispersion(), *further))
         rel_dev = relative_deviation(F.col("alpha"), F.col("dispersion"))
-        self.rows = self.dispersions.attach(residuals, keys).withColumn("rel_dev", rel_dev)
+        self.rows = self.with_dispersion(residuals).withColumn("rel_dev", rel_dev)
+
+    def with_dispersion(self, rows: DataFrame) -> DataFrame:
+        """Add the ``dispersion`` of each row's period."""
+        return self.periods.attach(rows, self._keys, narrow=lambda periods: periods.select(*self._keys, "dispersion"))

@@ -14,13 +14,20 @@ from panelcast.operators.lookup import Lookup
 N_FOLDS = 5
 
 
-def with_time_blocks(rows: DataFrame, by: Sequence[str] = (), n_folds: int = N_FOLDS, output: str = FOLD) -> DataFrame:
+def with_time_blocks(
+    rows: DataFrame,
+    by: Sequence[str] = (),
+    n_folds: int = N_FOLDS,
+    output: str = FOLD,
+    periods: DataFrame | None = None,
+) -> DataFrame:
     """Add a fold column: contiguous blocks of equal width from each group's first period to its last.
 
-    Blocks go by the period's value, so gaps count and a block may be short or empty.
+    Blocks go by the period's value, so gaps count and a block may be short or empty. ``periods`` passes in a
+    smaller table with the same groups and periods, if the caller has one.
     """
     width = F.expr(f"(max({PERIOD}) - min({PERIOD})) div {n_folds} + 1 AS _width")
-    spans = Lookup.of(rows.groupBy(*by).agg(F.min(PERIOD).alias("_first"), width))
+    spans = Lookup.of((rows if periods is None else periods).groupBy(*by).agg(F.min(PERIOD).alias("_first"), width))
     block = F.expr(f"int(({PERIOD} - _first) div _width)")
     return spans.attach(rows, by).withColumn(output, block).drop("_first", "_width")
 
@@ -37,7 +44,14 @@ def deal_periods(rows: DataFrame, labels: Sequence[str], by: Sequence[str] = (),
     ``fold_name`` its fold, null without any. The largest period goes first, always to the lightest
     fold. That is sequential by nature, but it sees only one count per period.
     """
-    counts = rows.groupBy(*by, PERIOD).agg(*(F.count(label).alias(label) for label in labels))
+    return _deal(_count_labels(rows, labels, by), labels, by, n_folds)
+
+
+def _count_labels(rows: DataFrame, labels: Sequence[str], by: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*by, PERIOD).agg(*(F.count(label).alias(label) for label in labels))
+
+
+def _deal(counts: DataFrame, labels: Sequence[str], by: Sequence[str], n_folds: int) -> DataFrame:
     fold_columns = {label: fold_name(label) for label in labels}
 
     def deal(periods: pd.DataFrame) -> pd.DataFrame:
@@ -55,8 +69,13 @@ def deal_periods(rows: DataFrame, labels: Sequence[str], by: Sequence[str] = (),
     return counts.groupBy(*by).applyInPandas(deal, schema)
 
 
+def dealt_folds(counts: DataFrame, labels: Sequence[str], by: Sequence[str] = (), n_folds: int = N_FOLDS) -> Lookup:
+    """The folds of ``deal_periods``, from a table that has each period's count under each label's name."""
+    return Lookup.of(_deal(counts, labels, by, n_folds).drop(*labels))
+
+
 def with_dealt_folds(
     rows: DataFrame, labels: Sequence[str], by: Sequence[str] = (), n_folds: int = N_FOLDS
 ) -> DataFrame:
     """Put the folds of ``deal_periods`` on the rows."""
-    return Lookup.of(deal_periods(rows, labels, by, n_folds).drop(*labels)).attach(rows, [*by, PERIOD])
+    return dealt_folds(_count_labels(rows, labels, by), labels, by, n_folds).attach(rows, [*by, PERIOD])

@@ -6,7 +6,6 @@ The same lookup then serves new rows.
 """
 
 import copy
-import json
 import math
 from collections.abc import Sequence
 
@@ -92,8 +91,8 @@ class QuantileMap:
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add the result of each factor's binary search, for any number of calls to ``read``."""
         slots = [_slot_name(factor) for factor in self.factors]
-        search = Bucketizer(inputCols=self.factors, outputCols=slots, handleInvalid="keep")
-        _set_splits(search, [self._edges(factor) for factor in self.factors])
+        edges = [self._edges(factor).tolist() for factor in self.factors]
+        search = Bucketizer(inputCols=self.factors, outputCols=slots, splitsArray=edges, handleInvalid="keep")
         return search.transform(rows)
 
     def read(self, located: DataFrame, field: str = "z", by_segment: bool = False, suffix: str = "") -> DataFrame:
@@ -145,12 +144,5 @@ class QuantileMap:
         return F.expr(f"get({per_slot}, _map * {len(slot_starts) + 1} + int({quoted(_slot_name(factor))}))")
 
 
-def _set_splits(bucketizer: Bucketizer, edges: Sequence[np.ndarray]) -> None:
-    """Pass the edges as JSON, the form that ML models are saved in. The setter makes a JVM call per number."""
-    as_json = json.dumps([["-Inf", *inner[1:-1].tolist(), "Inf"] for inner in edges])
-    java_bucketizer = bucketizer._java_obj
-    java_bucketizer.setSplitsArray(java_bucketizer.splitsArray().jsonDecode(as_json))
-
-
 def _slot_name(factor: str) -> str:
     return f"_slot_{factor}"
