@@ -3,17 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import BLENDED_MODEL_FACTORS, FOLD, KEYS, PERIOD, REGIME, SEGMENT, TARGET
+from panelcast.columns import BLENDED_MODEL_FACTORS, FOLD, FORECAST, KEYS, PERIOD, REGIME, SEGMENT, TARGET
 from panelcast.functions.regimes import regime_by_sign
 from panelcast.models.blended import BLEND_INPUTS
 from panelcast.models.elastic_net import Fits, cv_surface, fit_blend, fit_elastic_net, tune_elastic_nets
+from panelcast.models.linear import nonzero_coefficients
 from panelcast.models.moments import Problem
 from panelcast.operators.folds import deal_periods, fold_name, with_time_blocks
+from panelcast.operators.lookup import Lookup
+from panelcast.operators.panel import as_model_input, factor_names, select_factors
 from panelcast.operators.quantile_map import QuantileMap
+from panelcast.operators.scoring import score
 from panelcast.operators.split import time_split
 from panelcast.operators.submissions import align_forecasts
-from panelcast.sources.sinks import write_table
-from panelcast.sources.tables import read_panel, read_submissions
+from panelcast.operators.wide import for_each_factor
+from panelcast.sources.sinks import write_table, write_tables
+from panelcast.sources.tables import read_panel, read_submissions, read_whole_panel
 from panelcast.workspace import output_folder
 
 DEFAULT_PENALTY = 0.0005
@@ -96,3 +101,40 @@ def forecast_blend_fit(spark: SparkSession, source: str, output: str | None = No
     aligned = align_forecasts(read_panel(spark, source), read_submissions(spark, source), BLEND_INPUTS)
     terms = save_terms(fit_blend(aligned.select(PERIOD, TARGET, *BLEND_INPUTS), BLEND_INPUTS), output)
     return terms.where(F.col("term").isin(*BLEND_INPUTS)).drop("stage", SEGMENT).withColumnRenamed("coef", "weight")
+
+
+def factor_selection(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Tune one elastic net over every factor that the panel stores, and test its choice on the held-out rows.
+
+    It stores ``quantile_maps``, ``model_terms`` and ``selected_factors``, which lists the non-zero coefficients
+    from the smallest in size.
+    """
+    train, holdout = time_split(read_whole_panel(spark, source))
+    factors = factor_names(train)
+    quantile_map = QuantileMap.fit(train, factors)
+
+    def scores(rows: DataFrame, used: list[str]) -> DataFrame:
+        narrow = as_model_input(select_factors(rows, used), ())
+        return quantile_map.only(used).normal_scores(narrow).fillna(0.0, used) if used else narrow
+
+    folds = Lookup.of(deal_periods(train, [TARGET]).toDF(PERIOD, "n_rows", FOLD))
+    fits = tune_elastic_nets(Problem("returns", folds.attach(scores(train, factors), [PERIOD]), factors, TARGET))
+    selected = [factor for factor in factors if fits.models.coefficient("returns", factor)]
+    held_out = score(fits.models.predict(scores(holdout, selected), "returns", selected, FORECAST)).first()
+
+    output = output_folder(spark, output)
+    terms = save_terms(fits, output)
+    ranked = nonzero_coefficients(terms, ["stage"]).selectExpr("ordinal", "term AS factor", "coef").coalesce(1)
+    write_tables({"quantile_maps": quantile_map.bins, "selected_factors": ranked.orderBy("ordinal")}, output)
+
+    present = quantile_map.bins.groupBy("factor").agg(F.sum("n_values").alias("n_present"))
+    figures = {name: fits.pooled_figure("returns", name) for name in ("intercept", "l1_ratio", "penalty", "cv_mse")}
+    figures["holdout_r_score"] = held_out.r_score
+    return (
+        for_each_factor(folds.frame.agg(F.sum("n_rows").alias("n_rows")), factors)
+        .join(present, "factor", "left")
+        .join(terms.selectExpr("term AS factor", "coef"), "factor", "left")
+        .select("factor", "n_present", "coef", (F.col("coef") != 0).alias("selected"), "n_rows")
+        .fillna({"n_present": 0, "selected": False, "n_rows": 0})
+        .withColumns({name: F.lit(figure).cast("double") for name, figure in figures.items()})
+    )

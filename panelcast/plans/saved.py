@@ -33,6 +33,12 @@ def regime_saved_components(spark: SparkSession, source: str, forecaster: str |
     return model.components(read_panel(spark, source, model.inputs).drop(TARGET))
 
 
+def blended_saved_components(spark: SparkSession, source: str, forecaster: str | None = None) -> DataFrame:
+    """Each row's five stage forecasts by the saved blended forecaster, pooled and in the row's own regime."""
+    model = BlendedModel.load(spark, forecaster or source)
+    return model.components(read_panel(spark, source, model.inputs).drop(TARGET))
+
+
 def regime_saved_forecast(
     spark: SparkSession, source: str, output: str | None = None, forecaster: str | None = None
 ) -> DataFrame:

@@ -57,11 +57,15 @@ BLENDED_FORECASTS = f"""
     inputs AS (
         SELECT *, coalesce(avg(z) OVER (PARTITION BY segment, timestamp, factor), 0) AS m, coalesce(z, 0) AS x
         FROM scores),
-    chains AS (
+    components AS (
         SELECT segment, timestamp, id,
-            {_model("blended", "c.segment", "dispersion", "m")} * {_model("blended", "c.segment", "volatility", "x")}
-            * {_model("blended", "c.segment", "alpha", "x")} AS forecast
+            {_model("blended", "c.segment", "market", "m")} AS market,
+            {_model("blended", "c.segment", "dispersion", "m")} AS dispersion,
+            {_model("blended", "c.segment", "alpha", "x")} AS rel_alpha,
+            {_model("blended", "c.segment", "beta", "x")} AS beta,
+            {_model("blended", "c.segment", "volatility", "x")} AS rel_vol
         FROM inputs c GROUP BY segment, timestamp, id),
+    chains AS (SELECT *, dispersion * rel_vol * rel_alpha AS forecast FROM components),
     forecasts AS (
         SELECT *, pooled * {_coef("blended", "'all'", "blend", "'pooled'")}
             + coalesce(grouped, 0) * {_coef("blended", "'all'", "blend", "'grouped'")} AS y_hat
@@ -74,6 +78,8 @@ REGIME_SAVED_COMPONENTS = f"WITH {PANEL}, {REGIME_FORECASTS} SELECT * FROM compo
 
 REGIME_SAVED_FORECAST = f"WITH {PANEL}, {REGIME_FORECASTS} SELECT * FROM forecasts"
 
+BLENDED_SAVED_COMPONENTS = f"WITH {PANEL}, {BLENDED_FORECASTS} SELECT * FROM components"
+
 BLENDED_SAVED_FORECAST = f"WITH {PANEL}, {BLENDED_FORECASTS} SELECT * FROM forecasts"
 
 _FORMULAS = {

@@ -1,13 +1,13 @@
 """Jobs that train whole forecasters, and score them on the held-out periods.
 
 Under ``output`` they keep the model store ``forecaster``, the table ``forecasts`` stored by period,
-and the tables ``period_scores`` and ``overall_scores``.
+and the tables ``period_scores`` and ``overall_scores``. A rerun replaces all three tables whole.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +15,14 @@ from panelcast.columns import FORECAST, KEYS, MODEL, PERIOD, SEGMENT, TARGET
 from panelcast.concurrency import run_together
 from panelcast.functions.regimes import regime_by_value
 from panelcast.models.backtest import ConstantModel, Scorecard
-from panelcast.models.blended import BLEND_INPUTS, BlendedForecaster
+from panelcast.models.blended import BLEND_INPUTS, BlendedForecaster, BlendedModel
+from panelcast.models.linear import nonzero_coefficients
 from panelcast.models.regime import RegimeForecaster
 from panelcast.operators.panel import select_factors, validate_keys
 from panelcast.operators.split import time_split
-from panelcast.sources.sinks import write_by_period, write_tables
-from panelcast.sources.tables import read_panel, table_path
-from panelcast.workspace import materialize, output_folder
+from panelcast.sources.sinks import write_all_periods, write_tables
+from panelcast.sources.tables import read_panel
+from panelcast.workspace import output_folder, temporary_tables
 
 
 def _halves(spark: SparkSession, source: str, factors: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -34,14 +35,29 @@ def _train_and_save(forecaster: Estimator, train: DataFrame, output: str) -> Mod
     return model
 
 
-def _store_and_score(forecasts: DataFrame, name: str, output: str) -> DataFrame:
-    rows = materialize(forecasts, "forecasts")
-    run_together(
-        rows.sparkSession,
-        lambda: write_by_period(rows, table_path(output, "forecasts")),
-        lambda: write_tables(Scorecard.from_forecasts(rows.withColumn(MODEL, F.lit(name))).tables(), output),
-    )
-    return rows
+def _store_and_score(forecast: Callable[[], DataFrame], name: str, output: str) -> DataFrame:
+    """Write the forecasts once, in place of all earlier ones, and score and return what was written."""
+    with temporary_tables():
+        stored = write_all_periods(forecast(), output, "forecasts")
+        write_tables(Scorecard.from_forecasts(stored.withColumn(MODEL, F.lit(name))).tables(), output)
+    return stored
+
+
+def _train_both(spark: SparkSession, source: str) -> tuple[dict[str, Model], DataFrame]:
+    """Both forecasters by name, trained side by side on the same rows, and the held-out rows."""
+    forecasters = {"regime": RegimeForecaster(), "blended": BlendedForecaster()}
+    train, holdout = _halves(spark, source, sorted({name for f in forecasters.values() for name in f.factors}))
+    return dict(zip(forecasters, run_together(spark, *(partial(f.fit, train) for f in forecasters.values())))), holdout
+
+
+def _store_scores(models: Mapping[str, Transformer], holdout: DataFrame, output: str) -> dict[str, DataFrame]:
+    with temporary_tables():
+        forecasts = (
+            model.transform(select_factors(holdout, model.inputs)).select(F.lit(name), PERIOD, TARGET, FORECAST)
+            for name, model in models.items()
+        )
+        named = reduce(DataFrame.union, forecasts).toDF(MODEL, PERIOD, TARGET, FORECAST)
+        return write_tables(Scorecard.from_forecasts(named).tables(), output)
 
 
 def regime_forecaster_train(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -62,19 +78,38 @@ def regime_forecaster_holdout(spark: SparkSession, source: str, output: str | No
     """Train and publish the regime forecaster, then forecast, store and score every held-out row."""
     output, forecaster = output_folder(spark, output), RegimeForecaster()
     train, holdout = _halves(spark, source, forecaster.factors)
-    forecasts = _train_and_save(forecaster, train, output).transform(holdout)
-    scored = F.col(FORECAST).isNotNull().alias("scored")
-    return _store_and_score(forecasts.select(*KEYS, TARGET, scored, FORECAST), "regime", output)
+    model = _train_and_save(forecaster, train, output)
+    shown = (*KEYS, TARGET, F.col(FORECAST).isNotNull().alias("scored"), FORECAST)
+    return _store_and_score(lambda: model.transform(holdout).select(*shown), "regime", output)
 
 
-def blended_forecaster_holdout(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Train and publish the blended forecaster, then forecast, store and score every held-out row."""
-    output, forecaster = output_folder(spark, output), BlendedForecaster()
+def _blended_holdout(
+    forecaster: BlendedForecaster, spark: SparkSession, source: str, output: str | None
+) -> tuple[BlendedModel, DataFrame]:
+    output = output_folder(spark, output)
     train, holdout = _halves(spark, source, forecaster.factors)
     model = _train_and_save(forecaster, train, output)
-    forecasts = model.transform(holdout.withColumn("regime", regime_by_value(forecaster.regime)))
-    shown = forecasts.select(*KEYS, F.col("regime").alias(SEGMENT), TARGET, *BLEND_INPUTS, FORECAST)
-    return _store_and_score(shown, "blended", output)
+    segmented = holdout.withColumn("regime", regime_by_value(forecaster.regime))
+    shown = (*KEYS, F.col("regime").alias(SEGMENT), TARGET, *BLEND_INPUTS, FORECAST)
+    return model, _store_and_score(lambda: model.transform(segmented).select(*shown), "blended", output)
+
+
+def blended_forecaster_holdout(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Train and publish the blended forecaster, then forecast, store and score every held-out row."""
+    _, forecasts = _blended_holdout(BlendedForecaster(), spark, source, output)
+    return forecasts
+
+
+def blended_expected_dispersion_holdout(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Like ``blended_forecaster_holdout``, but fit the blend on forecast dispersion, as scoring has to use it.
+
+    Every row also shows the blend: its number of rows, its two weights and its chosen penalties.
+    """
+    model, forecasts = _blended_holdout(BlendedForecaster(realised_dispersion=False), spark, source, output)
+    figures = {f"w_{name}": model.models.coefficient("blend", name) for name in BLEND_INPUTS}
+    figures |= {name: model.fits.pooled_figure("blend", name) for name in ("l1_ratio", "penalty")}
+    counted = forecasts.withColumn("n_blend_rows", F.lit(model.n_blend_rows).cast("bigint"))
+    return counted.withColumns({name: F.lit(figure).cast("double") for name, figure in figures.items()})
 
 
 def constant_baseline_holdout(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -94,20 +129,34 @@ def constant_baseline_holdout(spark: SparkSession, source: str, output: str | No
 
 def forecaster_comparison(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Train both forecasters on the same rows, and store how they and the baseline score on the rest."""
-    forecasters = {"regime": RegimeForecaster(), "blended": BlendedForecaster()}
-    train, holdout = _halves(spark, source, sorted({name for f in forecasters.values() for name in f.factors}))
-
-    def forecast(forecaster: Estimator) -> DataFrame:
-        return forecaster.fit(train).transform(select_factors(holdout, forecaster.factors))
-
-    forecasts = dict(zip(forecasters, run_together(spark, *(partial(forecast, f) for f in forecasters.values()))))
-    forecasts["constant"] = ConstantModel().transform(holdout)
-    named = (rows.select(F.lit(name).alias(MODEL), PERIOD, TARGET, FORECAST) for name, rows in forecasts.items())
-    scorecard = Scorecard.from_forecasts(reduce(DataFrame.union, named))
-    overall = write_tables(scorecard.tables(), output_folder(spark, output))["overall_scores"]
-    everyone = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(forecasts))).alias(MODEL))
+    trained, holdout = _train_both(spark, source)
+    models = trained | {"constant": ConstantModel()}
+    overall = _store_scores(models, holdout, output_folder(spark, output))["overall_scores"]
+    everyone = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(models))).alias(MODEL))
     return (
         everyone.join(overall, MODEL, "left")
         .fillna(0, ["n_rows", "n_periods"])
         .select(F.col(MODEL).alias("forecaster"), "n_rows", "n_periods", "r_score", "correlation")
     )
+
+
+def trained_period_rewards(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Train both forecasters, and store and list each one's score in every held-out period beside its overall one."""
+    stored = _store_scores(*_train_both(spark, source), output_folder(spark, output))
+    overall = stored["overall_scores"].select(MODEL, F.col("r_score").alias("overall_r_score"))
+    return stored["period_scores"].join(overall, MODEL).select(
+        F.col(MODEL).alias("forecaster"),
+        PERIOD,
+        F.col("n_seen").alias("n_rows"),
+        F.col("n_rows").alias("n_scored"),
+        "n_forecast",
+        "r_score",
+        "overall_r_score",
+    )
+
+
+def trained_coefficient_report(spark: SparkSession, source: str) -> DataFrame:
+    """Train both forecasters, and list the non-zero coefficients of all their models, smallest in size first."""
+    models, _ = _train_both(spark, source)
+    terms = (model.fits.terms().withColumn("bundle", F.lit(name)) for name, model in models.items())
+    return nonzero_coefficients(reduce(DataFrame.union, terms), keep=("n_rows", "l1_ratio", "penalty"))

@@ -243,8 +243,10 @@ class Regime:
 
 
 class Blended:
+    """``expected_blend`` is the blend of forecasts that use the forecast dispersion, not the realised one."""
+
     def __init__(self, train: pd.DataFrame):
-        self.nets, self.raw, forecasts = {}, {}, {}
+        self.nets, self.raw, realised, expected = {}, {}, {}, {}
         for segment, rows in self._segments(train):
             factors = [name for name in BLENDED_MODEL_FACTORS if segment == "all" or name != "technical_22"]
             self.raw[segment] = rows[factors]
@@ -258,10 +260,15 @@ class Blended:
             volatility = self.nets["volatility", segment].predict(x)
             label = parts.alpha / _divisor(volatility) / _divisor(parts.dispersion)
             alpha = self.nets["alpha", segment] = Net(x, label, dealt_folds(rows.timestamp, label))
-            forecasts[segment] = parts.dispersion * volatility * alpha.cross_fitted
+            realised[segment] = parts.dispersion * volatility * alpha.cross_fitted
+            dispersion = rows.timestamp.map(self.nets["dispersion", segment].predict(means))
+            expected[segment] = dispersion * volatility * alpha.cross_fitted
+        self.nets["blend", "all"], self.expected_blend = self._blend(train, realised), self._blend(train, expected)
+
+    def _blend(self, train: pd.DataFrame, forecasts: dict[str, pd.Series]) -> Net:
         both = self._side_by_side(forecasts).dropna()
         y = train.y[both.index]
-        self.nets["blend", "all"] = Net(both, y, dealt_folds(train.timestamp[both.index], y), blend=True)
+        return Net(both, y, dealt_folds(train.timestamp[both.index], y), blend=True)
 
     @staticmethod
     def _segments(rows: pd.DataFrame):

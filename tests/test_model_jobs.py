@@ -2,10 +2,13 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from panelcast.columns import BLENDED_MODEL_FACTORS, REGIME_VALUES
+from panelcast.models import moments
 from panelcast.models.blended import BlendedModel
+from panelcast.models.elastic_net import Fits
 from panelcast.models.regime import RegimeModel
 from panelcast.operators.split import time_split
 from panelcast.plans import evaluation_sql, regression, stages, training
@@ -13,8 +16,9 @@ from panelcast.plans.shared_sql import PANEL
 from panelcast.sources.model_store import current_version
 from panelcast.sources.tables import read_panel
 from tests import brute_force
+from tests.awkward_tables import write_source
 from tests.brute_force import KEYS, Net, halves, pearson, r_score
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, read_output, run_sql
 
 DEFAULT_TABLES = ["awkward"]
 
@@ -43,6 +47,35 @@ def test_elastic_net_tune(spark, source):
     assert_close(regression.elastic_net_tune(spark, source), returns_net(source).terms())
 
 
+def test_moments_that_are_merged_as_a_tree_give_the_same_model(spark, source, tmp_path, monkeypatch):
+    monkeypatch.setattr(moments, "FILES_PER_MERGER", 2)
+    read_panel(spark, source, BLENDED_MODEL_FACTORS).repartition(6).write.parquet(f"{tmp_path}/factor_panel.parquet")
+    assert_close(regression.elastic_net_tune(spark, str(tmp_path)), returns_net(source).terms())
+
+
+@pytest.mark.parametrize("n_periods", [None, 3], ids=["all periods", "too few for a model"])
+def test_factor_selection(spark, source, tmp_path, n_periods):
+    rows = pd.concat(halves(source))
+    rows = rows[rows.timestamp.isin(rows.timestamp.unique()[:n_periods])]
+    own = rows[[*KEYS, *BLENDED_MODEL_FACTORS[6:12], "y"]].assign(empty=np.nan, hint=(20 * rows.y).round())
+    source = str(write_source(tmp_path / "in", {"factor_panel": pa.Table.from_pandas(own, preserve_index=False)}))
+
+    (train, holdout), factors = halves(source), own.columns.drop([*KEYS, "y"])
+    x = brute_force.normal_scores(train[factors]).fillna(0)
+    net = Net(x, train.y, brute_force.dealt_folds(train.timestamp, train.y))
+    scored = holdout.dropna(subset="y")
+    forecast = net.predict(brute_force.scores_of_new_rows(train[factors], scored[factors]).fillna(0))
+    expected = pd.DataFrame({"factor": factors, "n_present": train[factors].count().values, "coef": net.coef}).assign(
+        selected=np.abs(net.coef) > 0,
+        n_rows=train.y.count(),
+        **{name: getattr(net, name, np.nan) for name in ("intercept", "l1_ratio", "penalty", "cv_mse")},
+        holdout_r_score=r_score(scored.y, forecast) if net.exists else np.nan,
+    )
+    assert_close(regression.factor_selection(spark, source, str(tmp_path)), expected)
+    ranked = expected[expected.selected].sort_values("coef", key=np.abs)
+    assert pd.read_parquet(tmp_path / "selected_factors.parquet").factor.tolist() == ranked.factor.tolist()
+
+
 def test_regime_elastic_nets(spark, source):
     terms = {segment: returns_net(source, segment=segment).terms() for segment in REGIME_VALUES}
     assert_close(regression.regime_elastic_nets(spark, source), pd.concat(terms, names=["segment"]).reset_index(0))
@@ -127,10 +160,26 @@ def test_blended_forecaster_train(spark, source):
     assert_close(training.blended_forecaster_train(spark, source), brute_force.report(brute_force.blended(source).nets))
 
 
+def test_the_folds_of_alpha_can_be_dealt_from_its_own_rows(spark, source, monkeypatch):
+    monkeypatch.setattr(Fits, "row_counts", lambda fits, stage: {stage: 0})
+    assert_close(training.blended_forecaster_train(spark, source), brute_force.report(brute_force.blended(source).nets))
+
+
+def period_scores(rows: pd.DataFrame) -> pd.DataFrame:
+    def of_period(period: int, own: pd.DataFrame) -> dict:
+        scored = own.dropna(subset="y")
+        counts = {"timestamp": period, "n_seen": len(own), "n_rows": len(scored), "n_forecast": scored.y_hat.count()}
+        return counts | {"r_score": r_score(scored.y, scored.y_hat.fillna(0))}
+
+    return pd.DataFrame(of_period(*group) for group in rows.groupby("timestamp"))
+
+
 def assert_holdout_outputs(spark, source, output, model_class, expected):
-    """The stored forecasts and score are right, and the saved forecaster gives the same forecasts again."""
-    assert_close(spark.read.parquet(f"{output}/forecasts.parquet").select(*expected.columns), expected)
+    """The stored forecasts and scores are right, and the saved forecaster gives the same forecasts again."""
+    assert_close(read_output(spark, output, "forecasts").select(*expected.columns), expected)
 
+    by_period = period_scores(expected)
+    assert_close(spark.read.parquet(f"{output}/period_scores.parquet").select(*by_period.columns), by_period)
     scored = expected.dropna(subset="y")
     overall = spark.read.parquet(f"{output}/overall_scores.parquet").select("n_rows", "r_score")
     assert_close(overall, pd.DataFrame([{"n_rows": len(scored), "r_score": r_score(scored.y, scored.y_hat.fillna(0))}]))
@@ -148,11 +197,26 @@ def test_regime_forecaster_holdout(spark, source, tmp_path):
     assert_holdout_outputs(spark, source, tmp_path, RegimeModel, expected)
 
 
-def test_blended_forecaster_holdout(spark, source, tmp_path):
+def blended_forecasts(source) -> pd.DataFrame:
     _, holdout = halves(source)
     segment = holdout.technical_22.map({value: name for name, value in REGIME_VALUES.items()})
-    expected = holdout[KEYS].assign(segment=segment, y=holdout.y).join(brute_force.blended(source).forecast(holdout))
+    return holdout[KEYS].assign(segment=segment, y=holdout.y).join(brute_force.blended(source).forecast(holdout))
+
+
+def test_blended_expected_dispersion_holdout(spark, source, tmp_path):
+    rows, blend = blended_forecasts(source), brute_force.blended(source).expected_blend
+    w_pooled, w_grouped = blend.coef
+    rows["y_hat"] = w_pooled * rows.pooled + w_grouped * rows.grouped.fillna(0)
+    expected = rows.assign(n_blend_rows=blend.labelled.sum(), w_pooled=w_pooled, w_grouped=w_grouped)
+    expected = expected.assign(l1_ratio=blend.l1_ratio, penalty=blend.penalty)
+    assert_close(training.blended_expected_dispersion_holdout(spark, source, str(tmp_path)), expected)
+    assert_holdout_outputs(spark, source, tmp_path, BlendedModel, rows)
+
+
+def test_blended_forecaster_holdout(spark, source, tmp_path, new_tables):
+    expected = blended_forecasts(source)
     assert_close(training.blended_forecaster_holdout(spark, source, str(tmp_path)), expected)
+    assert new_tables() == []
     assert_holdout_outputs(spark, source, tmp_path, BlendedModel, expected)
 
 
@@ -170,3 +234,27 @@ def test_forecaster_comparison(spark, source):
         for name in ("regime", "blended", "constant")
     )
     assert_close(training.forecaster_comparison(spark, source), expected)
+
+
+def test_trained_period_rewards(spark, source):
+    _, holdout = halves(source)
+    forecasts = {"regime": brute_force.regime(source).forecast(holdout), "blended": blended_forecasts(source).y_hat}
+    scored, expected = holdout.y.dropna(), {}
+    for name, y_hat in forecasts.items():
+        overall = r_score(scored, y_hat[scored.index].fillna(0))
+        expected[name] = period_scores(holdout.assign(y_hat=y_hat)).assign(overall_r_score=overall)
+    expected = pd.concat(expected, names=["forecaster"]).reset_index(0)
+    expected = expected.rename(columns={"n_seen": "n_rows", "n_rows": "n_scored"})
+    assert_close(training.trained_period_rewards(spark, source), expected)
+
+
+def test_trained_coefficient_report(spark, source):
+    expected = [
+        {"bundle": bundle, "segment": segment, "stage": stage, "term": term, "coef": coef, "ordinal": ordinal}
+        | {"intercept": net.intercept, "n_rows": net.labelled.sum(), "l1_ratio": net.l1_ratio, "penalty": net.penalty}
+        for bundle, model in (("regime", brute_force.regime(source)), ("blended", brute_force.blended(source)))
+        for (stage, segment), net in model.nets.items()
+        for ranked in [sorted((abs(coef), term, coef) for term, coef in zip(net.x, net.coef) if abs(coef) > 0)]
+        for ordinal, (_, term, coef) in enumerate(ranked, 1)
+    ]
+    assert_close(training.trained_coefficient_report(spark, source), pd.DataFrame(expected))
