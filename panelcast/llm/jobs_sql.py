@@ -2,12 +2,12 @@
 
 BOILERPLATE_FREE_TEXTS = """
 WITH lines AS (
-    SELECT doc_id, source, line, number, trim(line, ' ' || chr(9) || chr(13)) AS trimmed
+    SELECT doc_id, source, md5(text) AS page, line, number, trim(line, ' ' || chr(9) || chr(13)) AS trimmed
     FROM documents, unnest(string_split(text, chr(10))) WITH ORDINALITY AS split(line, number)
 ), totals AS (
-    SELECT source, count(text) AS n_pages FROM documents GROUP BY source
+    SELECT source, count(DISTINCT text) AS n_pages FROM documents GROUP BY source
 ), judged AS (
-    SELECT lines.*, count(DISTINCT doc_id) OVER (PARTITION BY lines.source, trimmed) AS n_with_line,
+    SELECT lines.*, count(DISTINCT page) OVER (PARTITION BY lines.source, trimmed) AS n_with_line,
            trimmed <> '' AND n_with_line >= 5 AND n_with_line / n_pages > 0.02 AS dropped
     FROM lines JOIN totals ON lines.source IS NOT DISTINCT FROM totals.source
 ), rebuilt AS (

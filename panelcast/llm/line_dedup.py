@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.expressions import sorted_contains
-from panelcast.llm.tables import spare_name, stored
+from panelcast.llm.tables import result_of, spare_name, stored
 from panelcast.operators.lookup import Lookup
-from panelcast.workspace import keep_only
 
 BOILERPLATE_RATIO = 0.02
 MIN_PAGES = 5
@@ -28,14 +27,14 @@ def remove_boilerplate(
     pages, pass the host as ``try_parse_url(url, 'HOST')``.
 
     Every row is kept, with an empty text if it had nothing but boilerplate. Blank lines stay. A null text stays
-    null, has no lines and is not counted as a page. A repeated row is one more page, and a line that a page
-    repeats counts once. Pages with a null host form one host.
+    null, has no lines and is not counted as a page. Copies of a page count once, so that a mirrored article is
+    not taken for boilerplate, and so does a line that a page repeats. Pages with a null host form one host.
     """
     site, known, lines, kept = (spare_name(documents, name) for name in ("site", "boilerplate", "lines", "kept"))
     # As a struct, a null host equals itself in a join.
     own_site = F.struct((F.col(host) if isinstance(host, str) else host).alias("host"))
     pages = documents.select(own_site.alias("site"), "text").dropna(subset="text")
-    by_site = keep_only(lambda: _boilerplate_by_site(pages, ratio, min_pages), "boilerplate").toDF(site, known)
+    by_site = result_of(lambda: _boilerplate_by_site(pages, ratio, min_pages), "boilerplate").toDF(site, known)
     n_hashes = by_site.agg(F.sum(F.size(known))).first()[0] or 0
     lookup = Lookup.of(by_site) if n_hashes <= BROADCAST_LINES else Lookup(by_site)
 
@@ -61,7 +60,8 @@ def _boilerplate_by_site(pages: DataFrame, ratio: float, min_pages: int) -> Data
     # The blank line is never boilerplate. Counting it once on every page gives the page total in the same pass.
     blank = _line_hash(F.lit(""))
     on_page = F.array_union(F.transform(F.split("text", "\n"), _line_hash), F.array(blank))
-    counts = pages.select("site", F.explode(on_page).alias("line")).groupBy("site", "line").count()
+    distinct = pages.select("site", F.xxhash64("text").alias("page"), on_page.alias("lines")).distinct()
+    counts = distinct.select("site", F.explode("lines").alias("line")).groupBy("site", "line").count()
     counts = stored(counts.where(F.col("count") >= min_pages), "line-counts")
     totals = counts.where(F.col("line") == blank).select("site", F.col("count").alias("n_pages"))
     lines = counts.where(F.col("line") != blank).join(totals, "site")

@@ -39,8 +39,10 @@ def test_odd_rows(spark):
         (2, None, None),
         (3, None, ""),
         (4, "alone", "again\nagain\nagain"),
-        (5, "mirror", long),
-        (5, "mirror", long),
+        (5, "mirror", "an article"),
+        (5, "mirror", "an article"),
+        (6, "template", f"{long}\nown"),
+        (7, "template", long),
     ]
     cleaned = remove_boilerplate(with_clashing_columns(pages(spark, rows)), ratio=0.6, min_pages=2).collect()
     assert [(row.doc_id, row.text, row.n_lines, row.n_dropped_lines) for row in cleaned] == [
@@ -49,8 +51,10 @@ def test_odd_rows(spark):
         (2, None, 0, 0),
         (3, "", 1, 0),
         (4, "again\nagain\nagain", 3, 0),
-        (5, "", 100_000, 100_000),
-        (5, "", 100_000, 100_000),
+        (5, "an article", 1, 0),
+        (5, "an article", 1, 0),
+        (6, "own", 100_001, 100_000),
+        (7, "", 100_000, 100_000),
     ]
     assert_clashing_columns_kept(cleaned)
 
