@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.positional_index import build_index, indexed_documents, search
-from panelcast.llm.tables import document_key, spare_name, stored
-from panelcast.workspace import keep_only
+from panelcast.llm.tables import document_key, result_of, spare_name, stored
 
 WINDOW_WORDS = 10
 
@@ -38,7 +37,7 @@ def contamination_report(
             item_ids.alias("item_ids"),
         )
 
-    return keep_only(report, "contamination")
+    return result_of(report, "contamination")
 
 
 def _summarize(matches: DataFrame) -> DataFrame:
@@ -59,4 +58,4 @@ def drop_contaminated(
         return search(stored(build_index(documents), "index"), benchmark, width, slop).select("document").distinct()
 
     key = spare_name(documents, "document")
-    return documents.join(keep_only(contaminated, "contaminated").toDF(key), document_key() == F.col(key), "left_anti")
+    return documents.join(result_of(contaminated, "contaminated").toDF(key), document_key() == F.col(key), "left_anti")

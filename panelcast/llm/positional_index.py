@@ -15,6 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +36,14 @@ def build_index(documents: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> Dat
     """The index as a table, to be stored and then searched any number of times.
 
     Each ``segment`` has a row per ``term``, with the ``gaps`` between its positions, and a row per ``document``,
-    with the position of its ``first`` word and its ``n_words``.
+    with the position of its ``first`` word and its ``n_words``. A segment is named after its documents, so the
+    index of further documents can simply be appended.
     """
     keyed = documents.select(document_key().alias("document"), "text")
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segment, batch in enumerate(text_batches(batches, segment_bytes), TaskContext.get().partitionId() << 32):
+        for number, batch in enumerate(text_batches(batches, segment_bytes), TaskContext.get().partitionId() << 32):
+            segment = xxhash.xxh3_64_intdigest(repr(batch["document"].to_pylist()).encode(), seed=number) >> 1
             words = Words(batch["text"], NOT_ALPHANUMERIC)
             directory = {"document": batch["document"], "first": words.offsets[:-1], "n_words": np.diff(words.offsets)}
             rows = pa.concat_tables([_postings(words), pa.table(directory)], promote_options="default")

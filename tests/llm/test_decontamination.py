@@ -39,7 +39,9 @@ def test_search_matches_brute_force_over_many_segments_and_blocks(spark, tmp_pat
         {n: " ".join(dice.choices("aaabbcd", k=dice.randrange(longest))) for n in range(count)}
         for count, longest in ((60, 30), (12, 7))
     )
-    build_index(documents(spark, texts), segment_bytes=200).write.parquet(str(tmp_path / "index"))
+    for half in ("doc_id < 30", "doc_id >= 30"):
+        index = build_index(documents(spark, texts).where(half), segment_bytes=200)
+        index.coalesce(1).write.mode("append").parquet(str(tmp_path / "index"))
     found = search(spark.read.parquet(str(tmp_path / "index")), benchmark(spark, items), 4, slop, block_bytes=100)
     expected = [
         (doc_id, item_id, start, end, end - start - len(phrase))
