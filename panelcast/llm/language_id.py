@@ -123,7 +123,7 @@ class LanguageIdentifier:
         results = {
             "lang_pred": F.coalesce(F.get(self._languages(), best), F.lit(UNDETERMINED)),
             "cross_entropy": lowest,
-            "score": F.coalesce(1 / (rivals * (1 + odds_against)), F.lit(0.0)),
+            "score": F.coalesce(F.try_divide(F.lit(1), rivals * (1 + odds_against)), F.lit(0.0)),
             "rejected": (n_symbols == 0) | (odds_against > 1),
         }
         return measured.withColumns(results).drop(name)
