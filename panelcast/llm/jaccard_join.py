@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.arrays import distinct_in_rows, filter_rows, from_lists, slices_within, text_batches, to_lists
 from panelcast.llm.components import least_in_component
 from panelcast.llm.partenum import SIGNATURE_SCHEMA, PartEnum
-from panelcast.llm.tables import document_key, spare_name, stored, type_of
+from panelcast.llm.tables import document_key, fetch, spare_name, stored, type_of
 from panelcast.llm.verification import (
     candidate_groups,
     exact_threshold,
@@ -110,8 +110,8 @@ class _Join:
         named = self.classes.select(F.col("first").alias("document"), "item", "size")
         sampled = self._sketches.select("document", "shingles").join(named, "document")
         unsettled = stored(_may_have_partner(named, sampled, self.threshold).drop("size"), "unsettled")
-        whole = _shingle_sets(texts.join(unsettled, "document").select("item", "text").dropDuplicates(["item"]), width)
-        whole = stored(whole, "shingles")
+        wanted = fetch(texts, unsettled, "document").select("item", "text").dropDuplicates(["item"])
+        whole = stored(_shingle_sets(wanted, width), "shingles")
         self.sets = stored(_may_have_partner(whole, whole, self.threshold), "sets")
         self.groups = candidate_groups(_rarest_signatures(self.sets, PartEnum(self.threshold)))
 
