@@ -2,6 +2,9 @@
 
 import json
 import os
+import re
+import string
+from codecs import charmap_decode
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -17,9 +20,8 @@ from panelcast.llm.tables import type_of
 
 ID_TYPE = np.dtype("<u4")
 
-BATCH_BYTES = 2 << 20
-REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 1000
+BATCH_BYTES = 3 << 20
+REMEMBERED_WORDS = 1_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -54,25 +56,38 @@ def tokenize(documents: DataFrame, vocabulary: str, end_id: int, max_run: int) -
     return documents.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(encode, schema)
 
 
-def _byte_set(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
+def _byte_class(members: bytes) -> bytes:
+    return bytes(code in members for code in range(256))
 
 
 # Every byte that can be the last one of a white space character, which U+180E was in older Unicode versions.
 _SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace() or code == 0x180E]
-_MAY_END_SPACE = _byte_set(bytes(space.encode()[-1] for space in _SPACES))
-_ASCII_LETTER = _byte_set(bytes(code for code in range(128) if chr(code).isalpha()))
+_MAY_END_SPACE = _byte_class(bytes(space.encode()[-1] for space in _SPACES))
+_LETTER = _byte_class(string.ascii_letters.encode())
+
+# Special tokens look like this, and must stay whole; so these marks do not count as punctuation.
+_SPECIAL_TOKEN = re.compile(r"<[\w|/]+>")
+_PUNCTUATION = _byte_class(string.punctuation.encode().translate(None, b"_|/>"))
+
+# A byte-level vocabulary writes each visible Latin-1 byte as itself, and the others as the characters from U+0100.
+_INVISIBLE = [code for code in range(256) if chr(code).isspace() or not chr(code).isprintable()]
+_BYTE_SYMBOLS = "".join(chr(0x100 + _INVISIBLE.index(code) if code in _INVISIBLE else code) for code in range(256))
 
 
 def _word_borders(text: bytes) -> np.ndarray:
-    """Places where byte-level pre-tokenization always splits, whatever lies further left or right.
+    """A mask of the places where byte-level pre-tokenization always splits, whatever lies further left or right.
 
-    They are the start of a run of white space, and a full stop or comma after a letter.
+    They lie before a run of white space, before punctuation after a letter, and before a letter after a lone line
+    break.
     """
     data = np.frombuffer(text, np.uint8)
-    spaces = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
-    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    return np.concatenate([spaces[~_MAY_END_SPACE[data[spaces]]], stops[_ASCII_LETTER[data[stops]]]]) + 1
+    classes = (_MAY_END_SPACE, _LETTER, _PUNCTUATION)
+    may_end_space, letter, punctuation = (np.frombuffer(text.translate(members), bool) for members in classes)
+    line_break = data == ord("\n")
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[1:-1] = (~may_end_space[:-1] & (line_break | (data == ord(" ")))[1:]) | (letter[:-1] & punctuation[1:])
+    is_border[1:-1] |= is_border[:-2] & line_break[:-1] & letter[1:]
+    return is_border
 
 
 class Encoder:
@@ -83,61 +98,64 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._token_bytes = _token_lengths(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        self._model, self._by_word = self._tokenizer.model, _is_plain_byte_level(json.loads(definition))
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's."""
-        if self._token_bytes is None:
-            return self._ask(texts.fill_null("").to_pylist())
+        if not self._by_word:
+            return _ragged([self._encode_text(text) for text in _strings(texts)])
         data, bounds = from_binaries(texts)
-        is_border = np.zeros(len(data) + 1, bool)
-        is_border[bounds] = is_border[_word_borders(data)] = True
+        is_border = _word_borders(data)
+        is_border[bounds] = True
         borders = np.flatnonzero(is_border)
-        words = to_binaries(np.frombuffer(data, np.uint8), borders).dictionary_encode()
-        ids, offsets = self._encode_words(words.dictionary.view(pa.string()).to_numpy(zero_copy_only=False).tolist())
-        codes = words.indices.to_numpy()
-        counts = np.diff(offsets)[codes]
-        return ids[ranges(offsets[codes], counts)], offsets_of(counts)[np.searchsorted(borders, bounds)]
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        if new := [word for word in words if word not in self._known]:
-            calls = [new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL)]
-            ids, _ = self._ask(calls, is_pretokenized=True)
-            offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), from_binaries(pa.array(new))[1])
-            self._known.update(zip(new, to_binaries(ids, offsets).to_numpy(zero_copy_only=False)))
-        data, offsets = from_binaries(pa.array([self._known[word] for word in words], pa.binary()))
-        return np.frombuffer(data, ID_TYPE), offsets // ID_TYPE.itemsize
-
-    def _ask(self, inputs: list, is_pretokenized: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(inputs, is_pretokenized, add_special_tokens=False)
-        rows = [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(rows), ID_TYPE), offsets_of(np.fromiter(map(len, rows), np.int64))
-
-
-def _token_lengths(definition: dict) -> np.ndarray | None:
-    """The bytes that each id stands for, or None unless the tokenizer is plain byte-level BPE."""
-    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
-    plain = (
-        (model.get("type"), splitter.get("type"), definition["normalizer"]) == ("BPE", "ByteLevel", None)
+        codes = self._look_up(to_binaries(np.frombuffer(data, np.uint8), borders))
+        counts = np.diff(self._offsets)[codes]
+        return self._ids[ranges(self._offsets[codes], counts)], offsets_of(counts)[np.searchsorted(borders, bounds)]
+
+    def _forget(self) -> None:
+        self._words, self._ids, self._offsets = pa.array([], pa.binary()), np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The place of each word among the remembered ones, to which any new words are added first."""
+        if len(self._words) > REMEMBERED_WORDS:
+            self._forget()
+        n_known = len(self._words)
+        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words = encoded.dictionary
+        ids, offsets = _ragged([self._encode_word(word) for word in _strings(self._words[n_known:])])
+        self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, len(self._ids) + offsets[1:])
+        return encoded.indices[n_known:].to_numpy()
+
+    def _encode_word(self, word: str) -> list[int]:
+        """Letters after at most one space are never split further, so they can go straight to the BPE model."""
+        if word.removeprefix(" ").isalpha():
+            return [token.id for token in self._model.tokenize(charmap_decode(word.encode(), None, _BYTE_SYMBOLS)[0])]
+        return self._encode_text(word)
+
+    def _encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _strings(column: pa.Array) -> np.ndarray:
+    return column.cast(pa.string()).fill_null("").to_numpy(zero_copy_only=False)
+
+
+def _ragged(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(rows), ID_TYPE), offsets_of(np.fromiter(map(len, rows), np.int64))
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    return (
+        definition["normalizer"] is None
+        and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and sum(len(token) == 1 for token in model["vocab"]) >= 256
+        and not definition["model"].get("dropout")
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and not any(len(_word_borders(b"x" + token["content"].encode())) for token in added)
+        and all(_SPECIAL_TOKEN.fullmatch(token["content"]) for token in added)
     )
-    if not plain:
-        return None
-    lengths = {number: len(token) for token, number in model["vocab"].items()}
-    lengths |= {token["id"]: len(token["content"].encode()) for token in added}
-    table = np.zeros(max(lengths) + 1, np.int64)
-    table[list(lengths)] = list(lengths.values())
-    return table
