@@ -6,6 +6,7 @@ tags are accepted, and the time is linear in the length of the page.
 
 import re
 from collections import Counter
+from collections.abc import Hashable, Iterable
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -21,7 +22,9 @@ _PARAGRAPHS = _HEADINGS | _names("p pre blockquote")
 _COMPOUNDS = _names("ul ol dl li table thead tbody tfoot tr blockquote figure hgroup header")
 _FURNITURE = _names("nav header footer aside form menu dialog")
 _CONTAINERS = _names("html body main article section div center address details summary fieldset legend")
-_BLOCKS = _PARAGRAPHS | _COMPOUNDS | _FURNITURE | _CONTAINERS | _names("dd dt td th caption figcaption")
+_ITEMS = _names("li dd dt td th caption figcaption")
+_BLOCKS = _PARAGRAPHS | _COMPOUNDS | _FURNITURE | _CONTAINERS | _ITEMS
+_KINDS = dict.fromkeys(_ITEMS, 1) | dict.fromkeys(_PARAGRAPHS, 2) | dict.fromkeys(_HEADINGS, 3) | {"h1": 4}
 _CLOSED_BY_SIBLING = _names("li dd dt td th tr")
 _CODE = _names("script style")
 _NOT_PROSE = _CODE | _names("title noscript template iframe svg object video audio canvas textarea select button")
@@ -39,6 +42,9 @@ _FURNITURE_WORDS = _HEADER_WORDS | _names(
     comment comments reply replies respond responses discussion"""
 )
 
+# How many times the words of a container count if it holds the title or the text right after it.
+_TITLE_WEIGHT = 4
+
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
     re.DOTALL,
@@ -51,14 +57,15 @@ _END_TAGS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?", re.IGNORECASE) for t
 class Block(NamedTuple):
     """A run of text between two block borders, with references decoded and white space collapsed.
 
-    ``kind`` is 3 in a top heading, 2 in another heading, 1 in a paragraph and otherwise 0.
+    ``kind`` is 4 in a top heading, 3 in another heading, 2 in a paragraph or in whatever the page uses for its
+    paragraphs, 1 in a list item, cell or caption, and otherwise 0.
 
     ``marked`` tells what the markup says: -2 inside a menu, advert, comment or other *furniture*, 2 inside the
     page's article element, 1 inside what is otherwise marked as its content, -1 outside those, and 0 if the page
     has neither.
 
     ``central`` is 2 inside the element whose own blocks have the most words outside links, 1 inside its parent if
-    that adds the title, and 0 elsewhere and in furniture.
+    that adds the title, and 0 elsewhere, in furniture, and before both the title and the first paragraph.
     """
 
     text: str
@@ -80,6 +87,10 @@ class _Element:
     in_article: bool = False
     furniture: bool = False
 
+    @property
+    def style(self) -> tuple[str, frozenset[str]]:
+        return self.tag, self.labels
+
 
 def split_blocks(html: str | None) -> list[Block]:
     """The blocks of a page in order. Scripts, styles, comments and form controls have none."""
@@ -97,16 +108,20 @@ def split_blocks(html: str | None) -> list[Block]:
     marked = _subtree(elements, scope if marking else elements[0])
     densest = _densest(elements, [run for run in plain if run[0] in marked])
     inner, outer = _subtree(elements, densest), _subtree(elements, _with_title(densest))
+    prose_style = _heaviest((element.style, words) for element, words in plain if element in inner)
+    is_central = [element in outer and not element.furniture for element, *_ in runs]
+    can_start = [element.tag == "h1" or (element in inner and element.style == prose_style) for element, *_ in runs]
+    start = next((number for number in range(len(runs)) if is_central[number] and can_start[number]), 0)
     return [
         Block(
             text,
             words,
             link_density,
-            kind=(element.tag == "h1") + (element.tag in _HEADINGS) + (element.tag in _PARAGRAPHS),
+            kind=_KINDS.get(element.tag, 2 * (element.style == prose_style)),
             marked=-2 if element.furniture else marking if element in marked else -1,
-            central=0 if element.furniture else (element in inner) + (element in outer),
+            central=1 + (element in inner) if is_central[number] and number >= start else 0,
         )
-        for element, text, words, link_density in runs
+        for number, (element, text, words, link_density) in enumerate(runs)
     ]
 
 
@@ -228,12 +243,20 @@ def _densest(elements: list[_Element], runs: list[tuple[_Element, float]]) -> _E
     for element in elements[1:]:
         is_part = (element.n_parts == 1 and element.tag != "section") or element.tag in _COMPOUNDS
         container[element] = container[element.parent] if is_part else element
-    totals = Counter({elements[0]: 0})
-    for element, words in runs:
-        totals[container[element]] += words
-    best = max(totals, key=totals.get)
-    n_alike = sum((other.parent, other.tag, other.labels) == (best.parent, best.tag, best.labels) for other in totals)
-    return best.parent if n_alike > 1 and (best.labels or best.tag == "section") else best
+    held = [(container[element], words) for element, words in runs]
+    titled = {holder for n, (element, _) in enumerate(runs) if element.tag == "h1" for holder, _ in held[n : n + 2]}
+    best = _heaviest((holder, words * (_TITLE_WEIGHT if holder in titled else 1)) for holder, words in held)
+    if best is None:
+        return elements[0]
+    alike = {holder for holder, _ in held if (holder.parent, holder.style) == (best.parent, best.style)}
+    return best.parent if len(alike) > 1 and (best.labels or best.tag == "section") else best
+
+
+def _heaviest(weighted: Iterable[tuple[Hashable, float]]) -> Hashable | None:
+    totals = Counter()
+    for key, weight in weighted:
+        totals[key] += weight
+    return max(totals, key=totals.get, default=None)
 
 
 def _with_title(element: _Element) -> _Element:

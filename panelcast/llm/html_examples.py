@@ -12,7 +12,7 @@ STYLES = ("semantic", "classed", "bare")
 _PARAGRAPH_WORDS = ((1, 4), (3, 20), (20, 90), (20, 90), (20, 400))
 
 
-def example_pages(count: int = 450, seed: int = 0) -> list[tuple[str, str]]:
+def example_pages(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's html and its main text."""
     dice = random.Random(seed)
     return [_Page(dice, STYLES[number % len(STYLES)]).build() for number in range(count)]
@@ -21,23 +21,32 @@ def example_pages(count: int = 450, seed: int = 0) -> list[tuple[str, str]]:
 class _Page:
     def __init__(self, dice: random.Random, style: str):
         self._dice, self._style, self._main = dice, style, []
+        self._paragraph_tag = "div" if dice.random() < 0.15 else "p"
 
     def build(self) -> tuple[str, str]:
+        body = self._dice.choices([self._furnished, self._article, self._paragraph], [17, 1, 2])[0]()
+        return f"<html><body>{body}</body></html>", "\n\n".join(self._main)
+
+    def _furnished(self) -> str:
         before = self._some(self._notice, self._header, self._menu, self._advert)
         content = self._article() + self._some(self._related, self._comments)
         if self._dice.random() < 0.5:
             content = self._box("main", "content", content)
-        after = self._some(self._sidebar, self._form, self._advert, self._footer)
-        return f"<html><body>{before}{content}{after}</body></html>", "\n\n".join(self._main)
+        return before + content + self._some(self._sidebar, self._form, self._advert, self._footer)
 
     def _article(self) -> str:
         title = f"<h1>{self._kept(1, 14)}</h1>" if self._dice.random() < 0.9 else ""
+        if self._dice.random() < 0.2:
+            title += self._box("div", "lead", self._kept(15, 60))
+        if self._dice.random() < 0.1:
+            return title + self._body()
         if self._dice.random() < 0.6:
             body = self._body()
         else:
             title = self._box("header", "entry-header", title)
             body = self._some(self._paragraph) + self._box("div", "text", self._body())
             body += self._some(lambda: self._box("section", "more", self._body()))
+            body = self._box("div", "columns", body) if self._style != "bare" and self._dice.random() < 0.5 else body
         return self._box(self._dice.choice(["article", "article", "main"]), "post", title + body)
 
     def _body(self) -> str:
@@ -49,10 +58,9 @@ class _Page:
 
     def _paragraph(self) -> str:
         words = self._kept(*self._dice.choice(_PARAGRAPH_WORDS)).split()
-        if self._dice.random() < 0.3:
+        if self._dice.random() < 0.3 and (self._paragraph_tag == "p" or len(words) > 6):
             words[-3:] = [self._link(" ".join(words[-3:]))]
-        tag = "div" if not words[0].startswith("<") and self._dice.random() < 0.25 else "p"
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+        return f"<{self._paragraph_tag}>{' '.join(words)}</{self._paragraph_tag}>"
 
     def _subheading(self) -> str:
         return f"<h2>{self._kept(1, 8)}</h2>{self._paragraph()}"
