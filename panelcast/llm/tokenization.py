@@ -5,7 +5,7 @@ import os
 import re
 import string
 from codecs import charmap_decode
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -15,13 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from panelcast.llm.arrays import from_binaries, offsets_of, ranges, rows_of, text_batches, to_binaries
+from panelcast.llm.arrays import from_binaries, mix, offsets_of, ranges, rows_of, text_batches, to_binaries
 from panelcast.llm.tables import type_of
 
 ID_TYPE = np.dtype("<u4")
 
-BATCH_BYTES = 3 << 20
-REMEMBERED_WORDS = 1_000_000
+BATCH_BYTES = 1 << 20
+
+# What an encoder remembers: a table of 64 MB, and at most 32 MB of ids.
+SLOT_BITS = 21
+REMEMBERED_IDS = 8 << 20
+
+_KEY_BYTES = 15
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64).view(np.int64)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -38,10 +44,13 @@ def tokenize(documents: DataFrame, vocabulary: str, end_id: int, max_run: int) -
     A row has ``doc_id``, ``doc_tokens``, ``start`` and ``ids``, as little-endian unsigned 32-bit integers. The
     file ``vocabulary`` is read here and sent to the executors. No special tokens are added.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": Path(vocabulary).read_text(encoding="utf-8")})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
+        # A worker keeps its copy of a broadcast from task to task, and with it the words that it has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in text_batches(batches, BATCH_BYTES):
             ids, offsets = encoder.encode(batch["text"])
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
@@ -56,18 +65,21 @@ def tokenize(documents: DataFrame, vocabulary: str, end_id: int, max_run: int) -
     return documents.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(encode, schema)
 
 
-def _byte_class(members: bytes) -> bytes:
-    return bytes(code in members for code in range(256))
+def _endings(characters: Iterable[str]) -> np.ndarray:
+    """A table that tells by two neighbouring bytes whether one of the characters may end there."""
+    table = np.zeros((256, 256), bool)
+    for encoded in map(str.encode, characters):
+        table[encoded[-2] if len(encoded) > 1 else slice(None), encoded[-1]] = True
+    return table
 
 
-# Every byte that can be the last one of a white space character, which U+180E was in older Unicode versions.
-_SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace() or code == 0x180E]
-_MAY_END_SPACE = _byte_class(bytes(space.encode()[-1] for space in _SPACES))
-_LETTER = _byte_class(string.ascii_letters.encode())
+# U+180E was white space in older Unicode versions. Only letters of up to two bytes can be told for sure.
+_MAY_END_SPACE = _endings(chr(code) for code in range(0x3001) if chr(code).isspace() or code == 0x180E)
+_ENDS_LETTER = _endings(filter(str.isalpha, map(chr, range(0x800))))
 
 # Special tokens look like this, and must stay whole; so these marks do not count as punctuation.
 _SPECIAL_TOKEN = re.compile(r"<[\w|/]+>")
-_PUNCTUATION = _byte_class(string.punctuation.encode().translate(None, b"_|/>"))
+_PUNCTUATION = bytes(chr(code) in string.punctuation and chr(code) not in "_|/>" for code in range(256))
 
 # A byte-level vocabulary writes each visible Latin-1 byte as itself, and the others as the characters from U+0100.
 _INVISIBLE = [code for code in range(256) if chr(code).isspace() or not chr(code).isprintable()]
@@ -80,18 +92,28 @@ def _word_borders(text: bytes) -> np.ndarray:
     They lie before a run of white space, before punctuation after a letter, and before a letter after a lone line
     break.
     """
-    data = np.frombuffer(text, np.uint8)
-    classes = (_MAY_END_SPACE, _LETTER, _PUNCTUATION)
-    may_end_space, letter, punctuation = (np.frombuffer(text.translate(members), bool) for members in classes)
-    line_break = data == ord("\n")
-    is_border = np.zeros(len(data) + 1, bool)
-    is_border[1:-1] = (~may_end_space[:-1] & (line_break | (data == ord(" ")))[1:]) | (letter[:-1] & punctuation[1:])
-    is_border[1:-1] |= is_border[:-2] & line_break[:-1] & letter[1:]
+    padded = np.frombuffer(b"  " + text + b" ", np.uint8)
+    before_last, last, first = padded[:-2], padded[1:-1], padded[2:]
+    is_border = np.zeros(len(text) + 1, bool)
+    at = np.flatnonzero((first == ord(" ")) | (first == ord("\n")))
+    is_border[at] = ~_MAY_END_SPACE[before_last[at], last[at]]
+    at = np.flatnonzero(np.frombuffer(text.translate(_PUNCTUATION), bool))
+    is_border[at] = _ENDS_LETTER[before_last[at], last[at]]
+    at = np.flatnonzero(last == ord("\n"))
+    is_border[at] |= is_border[at - 1] & _ENDS_LETTER[last[at], first[at]]
     return is_border
 
 
+def _word_keys(data: bytes, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two integers that hold a word's first 15 bytes and its length, and so identify it unless it is longer."""
+    starts, lengths = borders[:-1], np.minimum(np.diff(borders), _KEY_BYTES + 1)
+    at_every_byte = np.ndarray(len(data) + 8, "<i8", data + bytes(16), strides=(1,))
+    head = at_every_byte[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
+    return head, at_every_byte[starts + 8] & _FIRST_BYTES[np.clip(lengths - 8, 0, 7)] | lengths << 56
+
+
 class Encoder:
-    """Gives the ids that the tokenizer gives for whole texts, but asks it only once about each distinct word.
+    """Gives the ids that the tokenizer gives for whole texts, but remembers its answers word by word.
 
     That is possible for plain byte-level BPE, where no token crosses a word border. Any other tokenizer is
     given the whole texts.
@@ -112,23 +134,28 @@ class Encoder:
         is_border = _word_borders(data)
         is_border[bounds] = True
         borders = np.flatnonzero(is_border)
-        codes = self._look_up(to_binaries(np.frombuffer(data, np.uint8), borders))
-        counts = np.diff(self._offsets)[codes]
-        return self._ids[ranges(self._offsets[codes], counts)], offsets_of(counts)[np.searchsorted(borders, bounds)]
+        starts, counts = self._look_up(data, borders)
+        return self._ids[ranges(starts, counts)], offsets_of(counts)[np.searchsorted(borders, bounds)]
 
     def _forget(self) -> None:
-        self._words, self._ids, self._offsets = pa.array([], pa.binary()), np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+        """A slot of the table holds the last word that hashed to it, and where that word's ids lie in ``_ids``."""
+        self._table, self._ids = np.zeros((1 << SLOT_BITS, 4), np.int64), np.empty(0, ID_TYPE)
 
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        """The place of each word among the remembered ones, to which any new words are added first."""
-        if len(self._words) > REMEMBERED_WORDS:
+    def _look_up(self, data: bytes, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the number of each word's remembered ids. Words that are not remembered are tokenized."""
+        if len(self._ids) > REMEMBERED_IDS:
             self._forget()
-        n_known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = encoded.dictionary
-        ids, offsets = _ragged([self._encode_word(word) for word in _strings(self._words[n_known:])])
-        self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, len(self._ids) + offsets[1:])
-        return encoded.indices[n_known:].to_numpy()
+        head, tail = _word_keys(data, borders)
+        slots = (mix(mix(head).view(np.int64) + tail) >> 64 - SLOT_BITS).view(np.int64)
+        entries = self._table.take(slots, axis=0)
+        missed = np.flatnonzero((entries[:, 0] != head) | (entries[:, 1] != tail) | (np.diff(borders) > _KEY_BYTES))
+
+        new = to_binaries(np.frombuffer(data, np.uint8), borders).take(missed).dictionary_encode()
+        ids, offsets = _ragged([self._encode_word(word) for word in _strings(new.dictionary)])
+        places = np.column_stack([len(self._ids) + offsets[:-1], np.diff(offsets)])[new.indices.to_numpy()]
+        self._table[slots[missed]] = entries[missed] = np.column_stack([head[missed], tail[missed], places])
+        self._ids = np.append(self._ids, ids)
+        return entries[:, 2], entries[:, 3]
 
     def _encode_word(self, word: str) -> list[int]:
         """Letters after at most one space are never split further, so they can go straight to the BPE model."""
