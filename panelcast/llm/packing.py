@@ -7,8 +7,8 @@
 4. Sequences are dealt into training steps with equal numbers of tokens. Those of a step are neighbours in tier
    and attention cost, so no worker waits long for another.
 
-Documents are hashed into pools of bounded size, and each pool is packed by one task. The result depends on the
-documents only, not on their order or partitioning.
+Documents are hashed into pools of bounded size, and each pool is packed by one task. With distinct ids, the result
+depends on the documents only, not on their order or partitioning.
 """
 
 from bisect import bisect_left, bisect_right, insort
@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import from_binaries, offsets_of, to_binaries
-from panelcast.llm.tables import type_of
+from panelcast.llm.tables import stored, type_of
 from panelcast.llm.tokenization import ID_TYPE, tokenize
+from panelcast.operators.lookup import Lookup
 
 POOL_BYTES = 4 << 20
 
@@ -62,15 +63,26 @@ def pack_documents(
 
     A null or empty text is just ``end_id``. A repeated row is packed as often as it occurs.
     """
-    weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _BYTES_PER_DOCUMENT
-    n_pools = (documents.agg(F.sum(weight)).first()[0] or 0) // pool_bytes + 1
     runs = tokenize(documents, vocabulary, end_id, _WINDOWS_PER_RUN * layout.tiers[-1])
-    pools = runs.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_pools))).groupBy("pool")
+    pools = _with_pools(runs, documents, pool_bytes).groupBy("pool")
     piece = f"doc_id {type_of(documents, 'doc_id')}, doc_tokens bigint, start bigint, length bigint, offset bigint"
     schema = f"sequence_id bigint, step_id bigint, tier bigint, ids binary, pieces array<struct<{piece}>>"
     return pools.applyInArrow(lambda key, pool: _pack_pool(key[0].as_py(), pool, layout), schema)
 
 
+def _with_pools(runs: DataFrame, documents: DataFrame, pool_bytes: int) -> DataFrame:
+    """Hash runs into pools. Rows that repeat an id often enough to fill a pool are also told apart by partition."""
+    key = F.xxhash64("doc_id")
+    weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _BYTES_PER_DOCUMENT
+    sizes = F.count("*").alias("n"), F.sum(weight).alias("bytes")
+    by_id = stored(documents.groupBy(key.alias("key")).agg(*sizes), "document-sizes")
+    n_pools = (by_id.agg(F.sum("bytes")).first()[0] or 0) // pool_bytes + 1
+    repeated = Lookup.of(by_id.where((F.col("n") > 1) & (F.col("bytes") > pool_bytes)))
+    marked = repeated.attach(runs.withColumns({"key": key, "origin": F.spark_partition_id()}), ["key"])
+    pool = F.pmod(F.xxhash64("key", "start", "ids", F.when(F.col("n") > 1, F.col("origin"))), F.lit(n_pools))
+    return marked.select(*runs.columns, pool.alias("pool"))
+
+
 def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row per piece, with its own ``ids``: ``start`` is its place in the document, ``offset`` in the sequence."""
     pieces = sequences.select("sequence_id", "step_id", "tier", "ids", F.inline("pieces"))
