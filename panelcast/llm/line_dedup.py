@@ -14,8 +14,8 @@ from panelcast.operators.lookup import Lookup
 BOILERPLATE_RATIO = 0.02
 MIN_PAGES = 5
 
-# The hashes of more boilerplate lines than this, over all hosts, are joined by a salted shuffle.
-BROADCAST_LINES = 2_000_000
+# A larger table of hosts and the hashes of their boilerplate is joined by a salted shuffle.
+BROADCAST_BYTES = 32 << 20
 
 
 def remove_boilerplate(
@@ -35,14 +35,15 @@ def remove_boilerplate(
     own_site = F.struct((F.col(host) if isinstance(host, str) else host).alias("host"))
     pages = documents.select(own_site.alias("site"), "text").dropna(subset="text")
     by_site = result_of(lambda: _boilerplate_by_site(pages, ratio, min_pages), "boilerplate").toDF(site, known)
-    n_hashes = by_site.agg(F.sum(F.size(known))).first()[0] or 0
-    lookup = Lookup.of(by_site) if n_hashes <= BROADCAST_LINES else Lookup(by_site)
+    sited = documents.withColumn(site, own_site)
+    row_bytes = 8 * F.size(known).cast("bigint") + F.octet_length(F.col(site).cast("string")) + 64
+    if (by_site.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
+        joined = sited.join(F.broadcast(by_site), site, "left")
+    else:
+        joined = Lookup(by_site).attach(sited, [site])
 
-    filtered = (
-        lookup.attach(documents.withColumn(site, own_site), [site])
-        .withColumn(lines, F.split("text", "\n"))
-        .withColumn(kept, F.filter(lines, lambda line: ~sorted_contains(F.col(known), _line_hash(line))))
-    )
+    content = F.filter(lines, lambda line: ~sorted_contains(F.col(known), _line_hash(line)))
+    filtered = joined.withColumn(lines, F.split("text", "\n")).withColumn(kept, content)
     n_lines, n_kept = (F.coalesce(F.array_size(name), F.lit(0)).cast("bigint") for name in (lines, kept))
     results = {"text": F.array_join(kept, "\n"), "n_lines": n_lines, "n_dropped_lines": n_lines - n_kept}
     return filtered.withColumns(results).drop(site, known, lines, kept)

@@ -19,7 +19,7 @@ def test_the_job_matches_its_sql(spark, source):
 
 
 def test_a_shuffle_gives_the_same_as_a_broadcast(spark, source, no_broadcast, monkeypatch):
-    monkeypatch.setattr(line_dedup, "BROADCAST_LINES", 0)
+    monkeypatch.setattr(line_dedup, "BROADCAST_BYTES", 0)
     assert_same_rows(jobs.boilerplate_free_texts(spark, source), run_sql(source, jobs_sql.BOILERPLATE_FREE_TEXTS))
 
 
