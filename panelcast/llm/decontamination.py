@@ -24,7 +24,7 @@ def contamination_report(
 
     def report() -> DataFrame:
         index = stored(build_index(documents), "index")
-        matches = stored(search(index, benchmark, width, slop), "matches")
+        matches = stored(search(index, benchmark, width, slop).distinct(), "matches")
         per_document = indexed_documents(index).join(_summarize(matches), "document", "left")
         n_hit, item_ids = F.coalesce("n_hit", F.lit(0)), F.coalesce("item_ids", F.array())
         return per_document.select(

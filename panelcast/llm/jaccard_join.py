@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.arrays import distinct_in_rows, filter_rows, from_lists, slices_within, text_batches, to_lists
 from panelcast.llm.components import least_in_component
 from panelcast.llm.partenum import SIGNATURE_SCHEMA, PartEnum
-from panelcast.llm.tables import document_key, fetch, spare_name, stored, type_of
+from panelcast.llm.tables import document_key, fetch, result_of, spare_name, stored, type_of
 from panelcast.llm.verification import (
     candidate_groups,
     exact_threshold,
@@ -31,7 +31,6 @@ from panelcast.llm.verification import (
     spanning_links,
 )
 from panelcast.llm.words import Words
-from panelcast.workspace import keep_only
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -55,7 +54,7 @@ def similarity_components(documents: DataFrame, threshold: float = THRESHOLD, wi
             F.col("first.doc_id").alias("class_id"),
         )
 
-    return keep_only(components, "similarity-components")
+    return result_of(components, "similarity-components")
 
 
 def similar_classes(documents: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -76,7 +75,7 @@ def similar_classes(documents: DataFrame, threshold: float = THRESHOLD, width: i
             (F.col("n_shared") / F.col("n_union")).alias("jaccard"),
         )
 
-    return keep_only(pairs, "similar-classes")
+    return result_of(pairs, "similar-classes")
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -91,7 +90,7 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, wid
 
     key = spare_name(documents, "document")
     distinct = documents.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(keep_only(losers, "near-duplicates").toDF(key), key, "left_anti").drop(key)
+    return distinct.join(result_of(losers, "near-duplicates").toDF(key), key, "left_anti").drop(key)
 
 
 class _Join:
