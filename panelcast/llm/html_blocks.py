@@ -50,6 +50,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _LABEL = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# A class such as "has-sidebar" or "category-social" does not say what the element itself is.
+_QUALIFIER = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S+")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _END_TAGS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?", re.IGNORECASE) for tag in _NOT_PROSE}
 
@@ -171,7 +173,7 @@ class _Scanner:
             ends_heading = innermost in _HEADINGS and tag in _PARAGRAPHS
             if innermost == "p" or ends_heading or (innermost == tag and tag in _CLOSED_BY_SIBLING):
                 self._end(innermost)
-            labels = _LABEL_WORD.findall(" ".join(_LABEL.findall(attributes))) if attributes else ()
+            labels = _LABEL_WORD.findall(_QUALIFIER.sub("", " ".join(_LABEL.findall(attributes)))) if attributes else ()
             element = _Element(tag, frozenset(map(str.lower, labels)), self._open[-1])
             element.parent.n_parts += 1
             self.elements.append(element)
@@ -216,7 +218,7 @@ def _add_up_words(elements: list[_Element], runs: list[tuple[_Element, float]])
 
 
 def _mark_furniture(elements: list[_Element]) -> None:
-    """Marks do not count on an article's own header, or on a wrapper such as ``<div class="with-sidebar">``."""
+    """Marks do not count on an article's own header, or on a wrapper such as ``<div class="sidebar-left">``."""
     page = elements[0]
     for element in elements[1:]:
         element.in_article = element.parent.in_article or element.tag in ("article", "main")
@@ -227,8 +229,8 @@ def _mark_furniture(elements: list[_Element]) -> None:
                 marks -= _HEADER_WORDS
             is_large = element.tag in ("article", "main") or 2 * element.words > page.words
             wraps_title = element.holds_title and is_large and not marks & _HEADER_WORDS
-            is_wrapper = wraps_title or element.tag in ("html", "body")
-            element.furniture |= bool(marks) and not is_wrapper
+            wraps_page = element.tag in ("html", "body") or (element.tag == "form" and element.words == page.words)
+            element.furniture |= bool(marks) and not (wraps_title or wraps_page)
 
 
 def _marking(element: _Element) -> int:

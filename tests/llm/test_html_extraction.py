@@ -31,6 +31,7 @@ LAYOUTS = {
     "one form": f"<form><div class=menu>{LINKS}</div><div>{TITLE}{BODY}</div><div class=footer>{ASIDE}</div></form>",
     "nothing else": TITLE + BODY,
     "split": f"<article>{TITLE}<div><div class=a><p>{MAIN[1]}<p>{MAIN[2]}</div><div><p>{MAIN[3]}<p>{MAIN[4]}</article>",
+    "no top heading": f"<form><div class='post tag-ads'><h2>{MAIN[0]}</h2>{BODY}</div><aside>{ASIDE}</aside></form>",
     "flat": f"<div>Welcome to this site</div>{LINKS}{TITLE}{BODY}{LINKS}<div>All rights reserved</div>",
     "long thread": f"<div>{TITLE}{BODY}</div><div><div>{REMARK}</div><div>{REMARK}</div></div>",
     "title apart": f"<div>{LINKS}</div><div>{TITLE}<div>{BODY}</div></div><div>{ASIDE}</div>",
