@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import GOLDEN, filter_rows, offsets_of, text_batches
 from panelcast.llm.tables import stored
+from panelcast.operators.lookup import Lookup
 
 CHARACTERS_AT_ONCE = 3 << 20
 
@@ -127,7 +128,7 @@ def _weights(counts: DataFrame, order: int) -> DataFrame:
     )
     # A context has at most one row for each letter of the alphabet.
     same_context = Window.partitionBy("lang", F.left("gram", F.col("length") - 1))
-    return grams.join(per_level, ["lang", "length"]).select(
+    return Lookup.of(per_level).attach(grams, ["lang", "length"]).select(
         "lang",
         "gram",
         ((F.col("count") - F.col("discount")) / F.sum("count").over(same_context)).alias("weight"),
