@@ -49,7 +49,7 @@ class MainTextExtractor:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, max_depth: int = 7, min_gain: float = 0.0003
+        cls, labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, max_depth: int = 7, min_gain: float = 0.0002
     ) -> "MainTextExtractor":
         """Learn from pages with ``html`` and the ``text`` that should come out of it.
 
