@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on whichever file system a path names."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,21 @@ class Location:
         """Create an empty file at the path, or at the path followed by ``suffix``."""
         self._file_system.createNewFile(self._path.suffix(suffix))
 
+    def read_text(self, suffix: str) -> str:
+        """The contents of the small file at the path followed by ``suffix``."""
+        with closing(self._file_system.open(self._path.suffix(suffix))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, suffix: str, text: str) -> None:
+        """Write the small file at the path followed by ``suffix``."""
+        with closing(self._file_system.create(self._path.suffix(suffix))) as stream:
+            stream.write(text.encode())
+
+    def rename(self, suffix: str, new_suffix: str) -> None:
+        """Rename the file at the path followed by ``suffix``."""
+        if not self._file_system.rename(self._path.suffix(suffix), self._path.suffix(new_suffix)):
+            raise OSError(f"cannot rename {self.uri()}{suffix}")
+
     def names(self, pattern: str) -> list[str]:
         """The names of the files that match the path followed by a glob ``pattern``."""
         return [status.getPath().getName() for status in self._file_system.globStatus(self._path.suffix(pattern)) or ()]

@@ -3,11 +3,13 @@
 The table is divided into *cells*, one for each period and bucket. A batch reads and rewrites only the cells that it
 touches, and only their winners: repeats and superseded messages are gone after the batch that brought them.
 
-A cell has two folders that take turns. Its winners are merged from one into the other, and an empty marker file
-with a higher number then makes that one current. So a stop at any point leaves every cell whole. Merging a batch a
-second time changes nothing, and neither do arrival order or batch boundaries.
+A cell has two folders that take turns: its winners are merged from one *side* into the other. Two small files, which
+take turns too, list each cell's current side, and the name of an empty marker file says which list is current.
+Renaming the marker commits a batch, so a stop at any point leaves the table whole. Merging a batch a second time
+changes nothing, and neither do arrival order or batch boundaries.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -69,25 +71,28 @@ class Winners:
         if not periods:
             return
 
-        def read(generations: dict[str, int]) -> DataFrame:
-            folders = [path + _folder(name, generation) for name, generation in generations.items() if generation]
+        def read(sides: dict[str, int]) -> DataFrame:
+            folders = [f"{path}{name}/{_SIDE}={sides[name]}" for name in periods if name in sides]
             return read_folders(spark, path, messages.schema, folders)
 
-        before = {name: _generation(table, name) for name in periods}
-        after = {name: generation + 1 for name, generation in before.items()}
-        odd = ", ".join(string_literal(name) for name, generation in after.items() if generation % 2) or "''"
+        generation, before = _current_sides(table)
+        after = before | {name: 1 - before.get(name, 1) for name in periods}
+        on_side_one = ", ".join(string_literal(name) for name in periods if after[name]) or "''"
         with temporary_tables():
             winners = self.choose(read(before).union(messages).drop(BUCKET)).withColumn(BUCKET, self.bucket())
-            write_by_period(winners.withColumn(_SIDE, F.expr(f"int({cell} IN ({odd}))")), path, (BUCKET, _SIDE))
-            for name, generation in after.items():
-                table.touch(f"{_folder(name, generation)}/{_MARKER}{generation}")
+            write_by_period(winners.withColumn(_SIDE, F.expr(f"int({cell} IN ({on_side_one}))")), path, (BUCKET, _SIDE))
+            _commit(table, generation + 1, after)
             refresh(Change(messages, sorted(set(periods.values())), read(after)))
 
 
-def _folder(cell: str, generation: int) -> str:
-    return f"{cell}/{_SIDE}={generation % 2}"
+def _current_sides(table: Location) -> tuple[int, dict[str, int]]:
+    """How many batches have been committed, and the side of each cell after them."""
+    generation = max((int(name.removeprefix(_MARKER)) for name in table.names(f"/{_MARKER}*")), default=0)
+    return generation, json.loads(table.read_text(f"/_sides-{generation % 2}")) if generation else {}
 
 
-def _generation(table: Location, cell: str) -> int:
-    """How many merges into a cell have been completed."""
-    return max((int(name.removeprefix(_MARKER)) for name in table.names(f"{cell}/*/{_MARKER}*")), default=0)
+def _commit(table: Location, generation: int, sides: dict[str, int]) -> None:
+    table.write_text(f"/_sides-{generation % 2}", json.dumps(sides))
+    if generation == 1:
+        table.touch(f"/{_MARKER}0")
+    table.rename(f"/{_MARKER}{generation - 1}", f"/{_MARKER}{generation}")

@@ -66,7 +66,7 @@ def test_the_highest_message_wins_whenever_it_arrives(returns, catch_up, tmp_pat
     assert series() == [(1, 3, 3, 4.0), (2, 1, 0, 0.0)]
 
 
-@pytest.mark.parametrize("step", [(Location, "touch"), (live, "write_by_period")], ids=["merging", "refreshing"])
+@pytest.mark.parametrize("step", [(Location, "rename"), (live, "write_by_period")], ids=["merging", "refreshing"])
 def test_a_batch_that_failed_halfway_is_applied_once(returns, catch_up, tmp_path, monkeypatch, step):
     def fail(*_):
         raise OSError("storage is down")
