@@ -3,6 +3,9 @@
 Every stage takes the documents that the one before kept and, except for the last, returns them with the same
 columns. ``sf_dir`` is the source folder, which also holds the benchmark. A stage treats nulls, repeated rows and
 other odd input as its operator in ``panelcast.llm`` describes.
+
+The first and the last stage return rows that Python has yet to compute. So that small executors can do that, they
+leave ``tables.STEP_SETTINGS`` applied to the session, wherever it has no value of its own.
 """
 
 from functools import partial
@@ -16,12 +19,13 @@ from panelcast.llm.jobs import VOCABULARY
 from panelcast.llm.language_id import LanguageIdentifier, drop_rejected
 from panelcast.llm.line_dedup import remove_boilerplate
 from panelcast.llm.packing import pack_documents, pieces_of
-from panelcast.llm.tables import read_table, result_of
+from panelcast.llm.tables import apply_step_settings, read_table, result_of
 from panelcast.llm.tokenization import tokenizer_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those without a letter or in none of them."""
+    apply_step_settings(spark)
     return drop_rejected(docs, LanguageIdentifier.fit(docs))
 
 
@@ -44,6 +48,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack into sequences of at most 1024 tokens. A row is a piece of a document, with its ids and its place."""
+    apply_step_settings(spark)
     return pieces_of(pack_documents(docs, tokenizer_path(VOCABULARY)))
 
 
@@ -57,8 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the source's ``documents``. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = result_of(partial(stage, spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the source's ``documents``.
+
+    Each result is written to the shared folder and read back, and only the last one stays there.
+    """
+    *cleaning, (last_name, last_stage) = STAGES
+
+    def all_stages() -> DataFrame:
+        docs = read_table(spark, sf_dir, "documents")
+        for name, stage in cleaning:
+            docs = result_of(partial(stage, spark, docs, sf_dir), name)
+        return last_stage(spark, docs, sf_dir)
+
+    return result_of(all_stages, last_name)

@@ -25,7 +25,7 @@ from panelcast.llm.arrays import GOLDEN, filter_rows, offsets_of, text_batches
 from panelcast.llm.tables import stored
 from panelcast.operators.lookup import Lookup
 
-CHARACTERS_AT_ONCE = 3 << 20
+CHARACTERS_AT_ONCE = 1_200_000
 
 # About the number of letters in Unicode: the uniform distribution below the shortest context is over these.
 ALPHABET_SIZE = 1 << 17

@@ -24,7 +24,7 @@ from panelcast.llm.arrays import from_binaries, offsets_of, ranges, rows_of, sli
 from panelcast.llm.tables import document_key, type_of
 from panelcast.llm.words import NOT_ALPHANUMERIC, Words, windows
 
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 QUERY_BLOCK_BYTES = 2 << 20
 CANDIDATES_AT_ONCE = 1 << 20
 

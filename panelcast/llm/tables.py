@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from panelcast.sources.tables import table_path
 from panelcast.workspace import keep_only, materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# These hold while an intermediate table is written, unless the session sets them. They never affect a result.
+STEP_SETTINGS = {
+    # Spark would keep a step's shuffle files until some later garbage collection, so a chain of steps
+    # over a corpus would hold the shuffles of all of them on local disk at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over outside the heap, by the JVM and by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+}
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -53,28 +60,30 @@ def fetch(texts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, freeing the shuffle files that produced them.
-
-    Spark would otherwise keep those files until some later garbage collection, and a chain of steps over a
-    corpus would hold the shuffles of all its steps on local disk at once.
-    """
-    with _freeing_shuffles(rows.sparkSession):
+    """Write ``rows`` to the shared folder and read them back."""
+    with _step_settings(rows.sparkSession):
         return materialize(rows, purpose)
 
 
 def result_of(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
     """Like ``stored``, and also remove the intermediate tables that ``build`` made."""
-    with _freeing_shuffles(SparkSession.active()):
+    with _step_settings(SparkSession.active()):
         return keep_only(build, purpose)
 
 
+def apply_step_settings(spark: SparkSession) -> list[str]:
+    """Apply those of the ``STEP_SETTINGS`` that the session leaves unset, and return their names."""
+    unset = [key for key in STEP_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STEP_SETTINGS[key])
+    return unset
+
+
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    unset = apply_step_settings(spark)
     try:
         yield
     finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP)
+        for key in unset:
+            spark.conf.unset(key)

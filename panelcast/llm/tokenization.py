@@ -22,9 +22,9 @@ ID_TYPE = np.dtype("<u4")
 
 BATCH_BYTES = 1 << 20
 
-# What an encoder remembers: a table of 64 MB, and at most 32 MB of ids.
-SLOT_BITS = 21
-REMEMBERED_IDS = 8 << 20
+# What an encoder remembers: a table of 32 MB, and at most 16 MB of ids.
+SLOT_BITS = 20
+REMEMBERED_IDS = 4 << 20
 
 _KEY_BYTES = 15
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64).view(np.int64)
