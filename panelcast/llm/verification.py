@@ -1,7 +1,8 @@
 """Exact Jaccard comparison of the sets that share a bucket, without a row for each candidate pair.
 
-Each bucket names its best connected member as leader, and the buckets of one leader form a *group*. Sets that meet
-in many buckets thus meet in few groups. A group is cut into blocks of bounded size, and a task compares all the
+Each bucket names its best connected member, that member names the best connected of all its own buckets as *leader*,
+and the buckets of one leader form a *group*. Sets that meet in many buckets thus meet in about one group, while a
+chain of buckets does not merge into one. A group is cut into blocks of bounded size, and a task compares all the
 sets of one or two blocks, a *tile*, by a matrix product. So a bucket with a third of the corpus is spread over as
 many tasks as it needs, and no candidate is dropped.
 
@@ -44,9 +45,11 @@ def candidate_groups(entries: DataFrame) -> DataFrame:
     """
     reach = F.sum("n_in_bucket").over(Window.partitionBy("item"))
     entries = stored(entries.select("bucket", "item", "size", reach.alias("reach")), "entries")
-    leaders = entries.groupBy("bucket").agg(F.max(F.struct("reach", "item"))["item"].alias("leader"))
-    members = entries.join(stored(leaders, "leaders"), "bucket").select("leader", "item", "size").distinct()
-    members = stored(members, "members")
+    leaders = stored(entries.groupBy("bucket").agg(F.max(F.struct("reach", "item")).alias("best")), "leaders")
+    led = stored(entries.join(leaders, "bucket").select("best", "item", "size").distinct(), "led")
+    superiors = led.groupBy(F.col("item").alias("deputy")).agg(F.max("best")["item"].alias("leader"))
+    members = led.join(stored(superiors, "superiors"), F.col("best.item") == F.col("deputy"))
+    members = stored(members.select("leader", "item", "size").distinct(), "members")
     groups = members.groupBy("leader").agg(F.count("*").alias("n_members"), _n_blocks().alias("n_blocks"))
     groups = stored(groups.where(F.col("n_members") > 1).drop("n_members"), "groups")
     return stored(members.join(groups, "leader"), "grouped")
