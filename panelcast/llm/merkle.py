@@ -56,15 +56,16 @@ def _parent_hash(level: str, children: Column) -> Column:
 def changed_paragraphs(tree: Column, other: Column) -> Column:
     """The paragraphs of ``tree`` that ``other`` lacks, in order.
 
-    Only branches that differ are opened: none under equal roots, and otherwise the sections that the two trees
-    do not share. Call it both ways round to see what an edit removed and what it added.
+    Only its branches that differ are opened: none under equal roots, and otherwise the sections that ``other``
+    lacks. Call it both ways round to see what an edit removed and what it added.
     """
+    suspects = _paragraphs(_without(tree["sections"], other["sections"]))
+    changed = _without(suspects, _paragraphs(other["sections"]))
+    return F.when(tree["root"] == other["root"], F.array()).otherwise(changed)
 
-    def differing(own: Column, theirs: Column) -> Column:
-        return F.flatten(_without(own["sections"], theirs["sections"])["paragraphs"])
 
-    changed = _without(differing(tree, other), differing(other, tree))
-    return F.when(tree["root"] == other["root"], F.array()).otherwise(changed)
+def _paragraphs(sections: Column) -> Column:
+    return F.flatten(sections["paragraphs"])
 
 
 def _without(nodes: Column, others: Column) -> Column:
@@ -75,7 +76,7 @@ def _without(nodes: Column, others: Column) -> Column:
 def likeness(tree: Column, other: Column) -> Column:
     """The share of both texts' characters that lie outside changed paragraphs, from 0 to 1."""
     changed = _characters(changed_paragraphs(tree, other)) + _characters(changed_paragraphs(other, tree))
-    total = sum(_characters(F.flatten(side["sections"]["paragraphs"])) for side in (tree, other))
+    total = sum(_characters(_paragraphs(side["sections"])) for side in (tree, other))
     return 1 - changed / total
 
 
