@@ -89,8 +89,10 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, wid
         return components.where(F.col("document") != F.col("component")).select("document").distinct()
 
     key = spare_name(documents, "document")
-    distinct = documents.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(result_of(losers, "near-duplicates").toDF(key), key, "left_anti").drop(key)
+    dropped = result_of(losers, "near-duplicates").toDF(key)
+    # With exactly the stored key's type, nullable fields included, both steps share one shuffle of the texts.
+    distinct = documents.withColumn(key, document_key().cast(type_of(dropped, key))).dropDuplicates([key])
+    return distinct.join(dropped, key, "left_anti").drop(key)
 
 
 class _Join:
