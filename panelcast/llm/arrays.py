@@ -87,8 +87,9 @@ def text_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for rows in slices_within(sizes, max_bytes):
             yield batch[rows]
-    # A worker outlives its task, and Arrow would keep what it has freed from the rest of the executor.
+    # A worker outlives its task, and its allocators would keep what it has freed from the rest of the executor.
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def from_binaries(column: pa.Array) -> tuple[bytes, np.ndarray]:
