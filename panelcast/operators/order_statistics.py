@@ -59,7 +59,8 @@ def _first_cells(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _finer_cells(rows: DataFrame, histogram: Lookup, keys: Sequence[str], fan_out: int) -> DataFrame:
-    inside = histogram.attach(rows, [*keys, "parent", "cell"], "inner", lambda cells: cells.where("band IS NULL"))
+    on = [*keys, "parent", "cell"]
+    inside = histogram.attach(rows, on, "inner", lambda cells: cells.where("band IS NULL").drop(CARRIED))
     return inside.selectExpr(
         *map(quoted, keys),
         VALUE,

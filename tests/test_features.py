@@ -134,6 +134,9 @@ def test_winsorizing_large_periods_reads_the_rows_at_most_seven_times(spark, con
             n_read.add(len(batch))
             yield batch
 
-    rows = spark.range(3000).selectExpr("id % 3 AS timestamp", "id", "tan(id) AS x")
-    winsorize_and_center(rows.mapInArrow(counted, rows.schema), "x").collect()
+    # Values this close together make the median take a second pass.
+    rows = spark.range(3000).selectExpr("id % 3 AS timestamp", "id", "100 + tan(id) AS x")
+    as_large = winsorize_and_center(rows.mapInArrow(counted, rows.schema), "x").toPandas()
     assert n_read.value <= 7 * 3000
+    configure(MAX_WINDOW_ROWS_SETTING, 10_000)
+    assert_same_rows(as_large, winsorize_and_center(rows, "x"))
