@@ -1,6 +1,6 @@
 """The corpus jobs: each applies one operator, with its usual parameters, to a whole table of a source folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import sharding
@@ -12,9 +12,13 @@ from panelcast.llm.language_id import LanguageIdentifier
 from panelcast.llm.line_dedup import remove_boilerplate
 from panelcast.llm.merkle import with_fingerprints
 from panelcast.llm.packing import pack_documents, pieces_of
+from panelcast.llm.pii import PiiDetector
+from panelcast.llm.pii_candidates import KINDS
+from panelcast.llm.spelling import spelling_variants, words_of
 from panelcast.llm.substring_dedup import remove_repeats
 from panelcast.llm.tables import read_table, stored
 from panelcast.llm.tokenization import tokenizer_path
+from panelcast.llm.whitening import Whitener
 from panelcast.sources.tables import table_path
 from panelcast.workspace import output_folder
 
@@ -103,3 +107,44 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
     """Repair the roles of every conversation at the least cost, and render it in the ChatML format."""
     return format_conversations(read_table(spark, source, "conversations"))
+
+
+def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
+    """List the personal data of each document as kind:start:end, without repeating any of it.
+
+    The counts by kind and ``base_sha256`` cover the strict spans, which do not depend on the classifier. ``spans``
+    and ``n_spans`` also cover those that it adds.
+    """
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    found = PiiDetector.from_examples(spark).find(read_table(spark, source, "documents"))
+    strict = F.filter("pii_spans", lambda span: span.strict)
+    return found.select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+        F.size("pii_spans").cast("bigint").alias("n_spans"),
+    )
+
+
+def redacted_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Replace the personal data in each document by a marker of its kind."""
+    redacted = PiiDetector.from_examples(spark).redact(read_table(spark, source, "documents"))
+    return redacted.select("doc_id", "text", "pii_spans")
+
+
+def whitened_embeddings(spark: SparkSession, source: str, components: int | None = None) -> DataFrame:
+    """Give each embedding its coordinates along the leading principal components, scaled to unit variance."""
+    embeddings = read_table(spark, source, "embeddings")
+    return Whitener.fit(embeddings, components).transform(embeddings).select("vec_id", "whitened")
+
+
+def spelling_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Link each word of the documents to a much commoner word that is one edit away."""
+    return spelling_variants(words_of(read_table(spark, source, "documents")))

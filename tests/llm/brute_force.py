@@ -94,3 +94,25 @@ def words_after_substring_dedup(texts: dict, min_words: int = 51) -> dict:
         if first[0] < doc_id:
             removed[doc_id].update(range(start, end))
     return {doc_id: [w for n, w in enumerate(own) if n not in removed[doc_id]] for doc_id, own in words.items()}
+
+
+def spelling_variants(counts: dict[str, int], ratio: float = 5) -> dict[str, tuple]:
+    """For each word: its form, root, count, number of near words and the count of its form, by trying every edit."""
+    alphabet = set("".join(counts))
+
+    def near(word: str) -> set[str]:
+        cuts = [(word[:place], word[place:]) for place in range(len(word) + 1)]
+        edits = {head + new + tail[old:] for head, tail in cuts for new in ("", *alphabet) for old in (0, 1)}
+        return {edit for edit in edits if edit in counts and edit != word}
+
+    neighbours = {word: near(word) for word in counts}
+    best = {word: min(own, key=lambda other: (-counts[other], other)) for word, own in neighbours.items() if own}
+    forms = {word: form for word, form in best.items() if counts[form] >= ratio * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return {
+        word: (forms.get(word), root(word), n, len(neighbours[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    }
