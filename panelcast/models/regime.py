@@ -45,7 +45,7 @@ from panelcast.models.moments import Problem
 from panelcast.models.search import ElasticNet
 from panelcast.operators.cross_section import period_stats, standardize_by_period, winsorize_and_center
 from panelcast.operators.decomposition import Decomposition, market_series, with_market
-from panelcast.operators.entity_series import BETA_HORIZON
+from panelcast.operators.entity_series import BETA_HORIZON, with_forward_beta
 from panelcast.operators.folds import N_FOLDS, with_time_blocks
 from panelcast.operators.impute import GroupImputer
 from panelcast.operators.lookup import Lookup
@@ -140,6 +140,13 @@ class RegimeTraining:
     def beta(self) -> Problem:
         return Problem("beta", self._regime_rows, self._quadratic_features(), "beta", by_segment=True)
 
+    def beta_by_entity(self) -> Problem:
+        """The problem ``beta`` on rows that are still partitioned by entity, for further windows along histories."""
+        rows = with_market(self._standardized(), means=self._stats)
+        rows = with_time_blocks(rows, [SEGMENT], self._settings.n_folds, periods=self._scores.select(PERIOD, SEGMENT))
+        labelled = with_quadratic_terms(with_forward_beta(rows, horizon=self._settings.horizon), self._factors)
+        return Problem("beta", labelled, self._quadratic_features(), "beta", by_segment=True)
+
     @cached_property
     def volatility(self) -> Problem:
         return Problem("volatility", self._regime_rows, self._quadratic_features(), "rel_dev", by_segment=True)
@@ -198,12 +205,14 @@ class RegimeModel(Model):
     """A trained regime forecaster. ``transform`` adds ``raw_forecast`` and ``y_hat`` and drops the factors.
 
     It must be given whole periods, since a forecast depends on the other rows of its period. It never
-    depends on a return or on another period.
+    depends on a return or on another period. A period's forecasts average ``market_return``.
     """
 
-    def __init__(self, normalizer: Normalizer, models: LinearModels, fits: Fits | None = None):
+    def __init__(
+        self, normalizer: Normalizer, models: LinearModels, fits: Fits | None = None, market_return: float = 0.0
+    ):
         super().__init__()
-        self.normalizer, self.models, self.fits = normalizer, models, fits
+        self.normalizer, self.models, self.fits, self.market_return = normalizer, models, fits, market_return
         self.factors = normalizer.quantile_map.factors
         self.inputs = list(dict.fromkeys([*self.factors, *normalizer.regimes]))
 
@@ -214,6 +223,10 @@ class RegimeModel(Model):
         fills = read_declared(spark, table_path(folder, "saved_fills"), schemas.fills_schema(regimes))
         return cls(Normalizer(GroupImputer(fills, regimes, quantile_map.factors), quantile_map, regimes), models)
 
+    def with_market_return(self, market_return: float) -> "RegimeModel":
+        """The same forecaster, assuming this constant market return. It is a choice for scoring and is not saved."""
+        return RegimeModel(self.normalizer, self.models, self.fits, market_return)
+
     def save(self, store: str) -> str:
         """Publish this newly trained forecaster in a model store, and return the folder to load it from."""
         tables = BUNDLE.tables(self.fits, self.normalizer.quantile_map, self.normalizer.regimes)
@@ -247,4 +260,5 @@ class RegimeModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         alpha = alpha_forecast(F.col("dispersion"), F.col("rel_vol"), F.col("rel_alpha"))
         raw = materialize(self.components(dataset).withColumn("raw_forecast", alpha).drop(*COMPONENTS), "raw-forecasts")
-        return winsorize_and_center(raw, "raw_forecast").drop("clipped").withColumnRenamed("centered", FORECAST)
+        forecasts = winsorize_and_center(raw, "raw_forecast", offset=self.market_return)
+        return forecasts.drop("clipped").withColumnRenamed("centered", FORECAST)

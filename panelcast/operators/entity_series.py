@@ -19,6 +19,11 @@ def _history(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by, ENTITY).orderBy(PERIOD)
 
 
+def row_in_history(by: Sequence[str] = ()) -> Column:
+    """A row's place in its entity's history, from 1."""
+    return F.row_number().over(_history(by))
+
+
 def with_running_sums(rows: DataFrame, terms: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
     """Add the running sum of each term. A null term gives null on its own row and is skipped after."""
     so_far = _history(by).rowsBetween(Window.unboundedPreceding, 0)
@@ -35,12 +40,17 @@ def with_shifted(
     )
 
 
+def with_frame_end(rows: DataFrame, horizon: int = BETA_HORIZON) -> DataFrame:
+    """Add ``frame_end``: the period in which a row's beta frame fills, or null if it has not."""
+    return rows.withColumn("frame_end", F.lead(PERIOD, horizon - 1).over(_history(())))
+
+
 def _forward_frame(by: Sequence[str], horizon: int, skip_first: bool) -> tuple[WindowSpec, Column]:
     """The frame of a row's beta, and whether it is usable: full length, with every return present."""
     frame = _history(by).rowsBetween(0, horizon - 1)
     usable = F.count(F.col("market") * F.col(TARGET)).over(frame) == horizon
     if skip_first:
-        usable &= F.row_number().over(_history(by)) > 1
+        usable &= row_in_history(by) > 1
     return frame, usable
 
 

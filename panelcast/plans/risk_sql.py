@@ -2,7 +2,8 @@
 
 from panelcast.plans.shared_sql import PANEL, K, segmented
 
-_PARTS = f"""{PANEL},
+# Common table expressions that take apart the returns of ``panel``.
+RETURN_PARTS = f"""
     markets AS (
         SELECT segment, timestamp, id, y, coalesce(avg(y) OVER (PARTITION BY segment, timestamp), 0) AS market
         FROM ({segmented("panel")})),
@@ -21,6 +22,7 @@ _PARTS = f"""{PANEL},
             if(dispersion >= 1e-12, {K} * abs(alpha) / dispersion, NULL) AS rel_dev
         FROM betas),
     pooled AS (SELECT * FROM parts WHERE segment = 'all')"""
+_PARTS = f"{PANEL}, {RETURN_PARTS}"
 
 ENTITY_RUNNING_SUMS = f"""
     WITH {_PARTS}

@@ -35,6 +35,10 @@ class Location:
         """Create an empty file at the path, or at the path followed by ``suffix``."""
         self._file_system.createNewFile(self._path.suffix(suffix))
 
+    def set_time(self, suffix: str, milliseconds: int) -> None:
+        """Set when the file at the path followed by ``suffix`` was last changed, if its file system lets one."""
+        self._file_system.setTimes(self._path.suffix(suffix), milliseconds, -1)
+
     def read_text(self, suffix: str) -> str:
         """The contents of the small file at the path followed by ``suffix``."""
         with closing(self._file_system.open(self._path.suffix(suffix))) as stream:

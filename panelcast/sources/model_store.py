@@ -1,53 +1,51 @@
 """A store of trained forecasters in which a half-saved one is never seen.
 
 A forecaster is several tables, and no file system replaces several at once. So each training run
-writes a new folder under ``versions``, and only then adds one row to ``releases``. Readers go by
-``releases``, and earlier versions stay in place for whoever is still using them. Small live
-tables that change as a whole are published in the same way.
+writes a new folder under ``versions``, and only then points the store's manifest at it. Earlier
+versions stay in place for whoever is still using them. Small live tables that change as a whole
+are published in the same way, but reuse a fixed number of folders in turn.
 """
 
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from panelcast.sources.files import Location
+from panelcast.sources.manifest import Manifest
 from panelcast.sources.sinks import read_folders, write_tables
 from panelcast.sources.tables import table_path
 
+# How many versions of a live table are kept. A reader has that many batches, less one, to finish.
+LIVE_VERSIONS = 16
 
-def _latest_release(spark: SparkSession, store: str) -> Row | None:
-    path = table_path(store, "releases")
-    if not Location(spark, path).exists():
-        return None
-    releases = spark.read.schema("release bigint, version string").parquet(path)
-    return releases.orderBy(F.desc("release"), "version").first()
 
+def publish(spark: SparkSession, store: str, tables: Mapping[str, DataFrame], keep: int | None = None) -> str:
+    """Save small tables as the store's current version, and return their folder.
 
-def publish(spark: SparkSession, store: str, tables: Mapping[str, DataFrame]) -> str:
-    """Save small tables as the store's current version, and return their folder."""
-    version = uuid.uuid4().hex
+    With ``keep``, they take the place of the version that was published so many times ago.
+    """
+    if keep is not None and keep < 2:
+        raise ValueError("at least two versions must be kept, so that the current one is never written over")
+    manifest = Manifest(spark, store)
+    release = manifest.read().get("release", 0) + 1
+    version = f"turn-{release % keep}" if keep else uuid.uuid4().hex
     folder = f"{store}/versions/{version}"
     write_tables({name: table.coalesce(1) for name, table in tables.items()}, folder)
-    previous = _latest_release(spark, store)
-    number = previous.release + 1 if previous else 1
-    release = spark.range(number, number + 1, numPartitions=1).toDF("release").withColumn("version", F.lit(version))
-    release.write.mode("append").parquet(table_path(store, "releases"))
+    manifest.commit({"release": release, "version": version})
     return folder
 
 
 def current_version(spark: SparkSession, store: str) -> str:
     """The folder of the version that was last saved completely."""
-    latest = _latest_release(spark, store)
-    if latest is None:
+    if (version := Manifest(spark, store).read().get("version")) is None:
         raise FileNotFoundError(f"nothing has been published in {store}")
-    return f"{store}/versions/{latest.version}"
+    return f"{store}/versions/{version}"
 
 
 def read_published(spark: SparkSession, store: str, name: str, schema: StructType) -> DataFrame:
     """The table ``name`` of the current version; it is empty if nothing has been published yet."""
-    latest = _latest_release(spark, store)
-    path = table_path(f"{store}/versions/{latest.version}", name) if latest else store
-    return read_folders(spark, path, schema, [path] if latest else [])
+    if not Manifest(spark, store).read():
+        return read_folders(spark, store, schema, [])
+    path = table_path(current_version(spark, store), name)
+    return read_folders(spark, path, schema, [path])

@@ -23,6 +23,16 @@ def _fields(data_type: DataType, *names: str) -> list[StructField]:
     return [StructField(name, data_type) for name in names]
 
 
+def _key_type(stored: StructType, entity: str = ENTITY) -> DataType:
+    key = stored[entity].dataType if entity in stored.names else LongType()
+    return LongType() if isinstance(key, IntegralType) else key
+
+
+def keyed_like(schema: StructType, stored: StructType) -> StructType:
+    """The schema with the type of entity key that a ``stored`` table has. Whole numbers are always bigint."""
+    return StructType([StructField(ENTITY, _key_type(stored)) if field.name == ENTITY else field for field in schema])
+
+
 def panel_schema(stored: StructType, numbers: Sequence[str], period: str = PERIOD, entity: str = ENTITY) -> StructType:
     """The history: a whole-numbered period, an entity key of any type, and ``numbers``, the factors and the return.
 
@@ -30,15 +40,15 @@ def panel_schema(stored: StructType, numbers: Sequence[str], period: str = PERIO
     anything else, as JSON stores NaN, are declared doubles.
     """
     numeric = {field.name: field.dataType for field in stored if isinstance(field.dataType, NumericType)}
-    key = stored[entity].dataType if entity in stored.names else LongType()
-    keys = _fields(LongType(), period) + _fields(LongType() if isinstance(key, IntegralType) else key, entity)
+    keys = _fields(LongType(), period) + _fields(_key_type(stored, entity), entity)
     return StructType(keys + [StructField(name, numeric.get(name, DoubleType())) for name in numbers])
 
 
-def feed_schema(values: Sequence[str]) -> StructType:
+def feed_schema(values: Sequence[str], key_type: DataType = LongType()) -> StructType:
     """A feed of messages, each carrying ``values`` (factors or the return) for one entity and period."""
     return StructType(
-        _fields(LongType(), "message_id", PERIOD, ENTITY)
+        _fields(LongType(), "message_id", PERIOD)
+        + _fields(key_type, ENTITY)
         + _fields(TimestampType(), "sent_at")
         + _fields(DoubleType(), *values)
     )

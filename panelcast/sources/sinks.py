@@ -1,4 +1,4 @@
-"""Writers. Each is idempotent, so a job that was stopped can simply be run again."""
+"""Writers. All that replace rows are idempotent, so a job that was stopped can simply be run again."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
@@ -32,7 +32,17 @@ def write_by_period(rows: DataFrame, path: str, within: Sequence[str] = ()) -> N
 
     A folder that is written again is replaced, and those that ``rows`` lacks stay as they are.
     """
-    _by_folder(rows, [PERIOD, *within], "dynamic").parquet(path)
+    write_folders(rows, path, [PERIOD, *within])
+
+
+def write_folders(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
+    """Store rows in nested folders by ``columns``, replacing those that they fall into and leaving all others."""
+    _by_folder(rows, columns, "dynamic").parquet(path)
+
+
+def append_by_period(rows: DataFrame, path: str) -> None:
+    """Add rows to the folders of their periods. Done again, this adds them again."""
+    rows.hint("rebalance", PERIOD).write.partitionBy(PERIOD).mode("append").parquet(path)
 
 
 def write_all_periods(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -18,9 +18,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the columns of ``schema``, failing on an absent one where Spark would read it as null."""
-    _require(schema.names, spark.read.parquet(path).columns, path)
-    return spark.read.schema(schema).parquet(path)
+    """Read the columns of ``schema``, failing on an absent one where Spark would read it as null.
+
+    An entity key keeps the type that it is stored with, such as text.
+    """
+    stored = spark.read.parquet(path).schema
+    _require(schema.names, stored.names, path)
+    return spark.read.schema(schemas.keyed_like(schema, stored)).parquet(path)
 
 
 def _require(names: Sequence[str], stored: Sequence[str], path: str) -> None:

@@ -1,7 +1,9 @@
 """Live jobs on Structured Streaming.
 
-Forecasts and scores depend on a whole period, a message may correct an earlier one, and no row is
-ever too late. A watermark cannot express that, and state without one would grow for ever. So these
-jobs keep no state on executors: each micro-batch is merged into a stored table of the messages that
-currently count, and what it touched is computed again from there with the batch operators.
+Forecasts and scores depend on a whole period, and a message may correct an earlier one. So these jobs
+keep their state in stored tables and not on executors, and compute what a micro-batch touched with the
+batch operators. They differ in how long they wait:
+
+- In ``live`` and ``beta_labels`` no row is ever too late, and results are revised whenever one comes.
+- In ``settlement`` a period closes at a deadline. Its results are then final, and its state is released.
 """

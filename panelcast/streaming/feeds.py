@@ -2,13 +2,15 @@
 
 import hashlib
 import math
+import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.columns import TARGET
+from panelcast.operators.lookup import pin
 from panelcast.sources import schemas
 from panelcast.sources.files import Location
 from panelcast.sources.tables import null_if_not_finite, read_declared, table_path
@@ -17,15 +19,37 @@ from panelcast.sources.tables import null_if_not_finite, read_declared, table_pa
 BATCH_FILES = 64
 # A feed that is a single file is replayed in at least this many micro-batches.
 REPLAY_BATCHES = 3
+# The column in which a timed backlog promises that every message sent before that time has been read.
+COMPLETE_BEFORE = "complete_before"
 
 _SPLIT_BYTES = 256 << 20
+_STORED_AT = "_metadata.file_modification_time"
 
 
-def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = BATCH_FILES) -> DataFrame:
-    """Follow a folder into which Parquet files of messages are dropped. Missing numbers become null."""
-    # Spark skips files a week older than the newest by default, but no message here is too late.
+def read_feed(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = BATCH_FILES, timed: bool = False
+) -> DataFrame:
+    """Follow a folder into which Parquet files of messages are dropped. Missing numbers become null.
+
+    Only a ``timed`` stream keeps ``sent_at``.
+    """
+    # Spark skips files a week older than the newest by default, but no message here may be lost.
     reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return null_if_not_finite(reader.parquet(path)).drop("sent_at")
+    messages = null_if_not_finite(reader.parquet(path))
+    return messages if timed else messages.drop("sent_at")
+
+
+def _with_completeness(stream: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``COMPLETE_BEFORE``: a message's own time, or that of an earlier one in a file that may be unread.
+
+    A stream takes files in the order in which they were stored, which need not be the order of their messages.
+    """
+    file, stored_at = F.col("_metadata.file_path"), F.col(_STORED_AT).alias("stored_at")
+    files = stored.groupBy(stored_at).agg(F.min("sent_at").alias("first"), (F.min(file) < F.max(file)).alias("tied"))
+    stored_later = Window.orderBy(F.desc("stored_at")).rowsBetween(Window.unboundedPreceding, -1)
+    unread = F.least(F.min("first").over(stored_later), F.when(F.col("tied"), F.col("first"))).alias("unread")
+    bounded = stream.select("*", stored_at).join(pin(files.select("stored_at", unread)), "stored_at", "left")
+    return bounded.withColumn(COMPLETE_BEFORE, F.least("sent_at", "unread")).drop("stored_at", "unread")
 
 
 class Backlog:
@@ -37,10 +61,15 @@ class Backlog:
 
     A checkpoint remembers files by name, so it is only good for the feeds that it started with. They are
     recorded beside it, and any others are refused.
+
+    The streams of a ``timed`` backlog also have ``sent_at`` and ``COMPLETE_BEFORE``.
     """
 
-    def __init__(self, spark: SparkSession, source: str, output: str, files_per_batch: int = BATCH_FILES):
+    def __init__(
+        self, spark: SparkSession, source: str, output: str, files_per_batch: int = BATCH_FILES, timed: bool = False
+    ):
         self._spark, self._source, self._output, self._files_per_batch = spark, source, output, files_per_batch
+        self._timed = timed
 
     def features(self, factors: Sequence[str]) -> DataFrame:
         """``feature_feed``: the given factors of rows whose return is not known yet."""
@@ -59,16 +88,25 @@ class Backlog:
         stored, location = read_declared(self._spark, path, schema), Location(self._spark, path)
         self._claim(name, location)
         if not location.is_file():
-            return read_feed(self._spark, path, schema, self._files_per_batch)
+            return self._follow(path, stored.schema, self._files_per_batch)
 
         deliveries, n_splits = table_path(f"{self._output}/deliveries", name), math.ceil(location.size() / _SPLIT_BYTES)
         done = Location(self._spark, f"{deliveries}/_cut-{location.version()}")
         if not done.exists():
             # The stored position breaks ties, so even a flood of identical messages is spread out.
             arrival = ("sent_at", F.monotonically_increasing_id())
+            folder = Location(self._spark, deliveries)
+            earlier = set(folder.names("/part-*"))
             stored.repartitionByRange(REPLAY_BATCHES * n_splits, *arrival).write.mode("append").parquet(deliveries)
+            # The files were written side by side, but should be taken in order.
+            for moment, file in enumerate(sorted(set(folder.names("/part-*")) - earlier), int(1000 * time.time())):
+                folder.set_time(f"/{file}", moment)
             done.touch()
-        return read_feed(self._spark, deliveries, schema, min(n_splits, self._files_per_batch))
+        return self._follow(deliveries, stored.schema, min(n_splits, self._files_per_batch))
+
+    def _follow(self, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
+        stream = read_feed(self._spark, folder, schema, files_per_batch, self._timed)
+        return _with_completeness(stream, self._spark.read.schema(schema).parquet(folder)) if self._timed else stream
 
     def _claim(self, name: str, feed: Location) -> None:
         record = f"{name}-{'file' if feed.is_file() else 'folder'}-{hashlib.sha256(feed.uri().encode()).hexdigest()}"

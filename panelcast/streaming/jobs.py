@@ -4,12 +4,14 @@ Run again with the same ``output``, a job resumes from its checkpoint. A micro-b
 ``files`` files of a feed. ``forecaster`` is the folder of the saved tables.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from panelcast.columns import KEYS, REGIME, REGIME_MODEL_FACTORS
+from panelcast.columns import ENTITY, KEYS, REGIME, REGIME_MODEL_FACTORS
 from panelcast.models.blended import BlendedModel
 from panelcast.models.regime import RegimeModel
 from panelcast.operators.split import time_split
@@ -17,11 +19,15 @@ from panelcast.sources.model_store import read_published
 from panelcast.sources.sinks import read_stored
 from panelcast.sources.tables import read_panel, read_submissions, table_path
 from panelcast.streaming import live
+from panelcast.streaming.beta_labels import BetaLabels
 from panelcast.streaming.feeds import BATCH_FILES, Backlog
 from panelcast.streaming.ledger import Ledger
+from panelcast.streaming.settlement import OPEN_HOURS, Settlement
 from panelcast.workspace import output_folder
 
-_KEYS = "timestamp bigint, id bigint"
+
+def _keys(feed: DataFrame) -> str:
+    return feed.select(*KEYS).schema.toDDL()
 
 
 class _Run:
@@ -44,8 +50,9 @@ def stream_regime_forecast(
 ) -> DataFrame:
     """Forecast arriving feature rows with the saved regime forecaster."""
     run, model = _Run(spark, source, output, files), RegimeModel.load(spark, forecaster or source)
-    writer = live.keep_forecasts(run.feeds.features(model.inputs), model, run.output)
-    return run.finish(writer, "forecasts", f"{_KEYS}, message_id bigint, y_hat double")
+    features = run.feeds.features(model.inputs)
+    columns = f"{_keys(features)}, message_id bigint, y_hat double"
+    return run.finish(live.keep_forecasts(features, model, run.output), "forecasts", columns)
 
 
 def stream_blended_forecast(
@@ -53,8 +60,9 @@ def stream_blended_forecast(
 ) -> DataFrame:
     """Forecast arriving feature rows with the saved blended forecaster."""
     run, model = _Run(spark, source, output, files), BlendedModel.load(spark, forecaster or source)
-    writer = live.keep_forecasts(run.feeds.features(model.inputs), model, run.output)
-    return run.finish(writer, "forecasts", f"{_KEYS}, message_id bigint, pooled double, grouped double, y_hat double")
+    features = run.feeds.features(model.inputs)
+    columns = f"{_keys(features)}, message_id bigint, pooled double, grouped double, y_hat double"
+    return run.finish(live.keep_forecasts(features, model, run.output), "forecasts", columns)
 
 
 def stream_forecast_rewards(
@@ -71,9 +79,10 @@ def stream_labelled_rows(
 ) -> DataFrame:
     """Pair arriving feature rows with their later returns, as new rows to train on."""
     run, factors = _Run(spark, source, output, files), REGIME_MODEL_FACTORS
-    writer = live.keep_labelled_rows(run.feeds.features(factors), run.feeds.returns(), factors, run.output)
+    features = run.feeds.features(factors)
+    writer = live.keep_labelled_rows(features, run.feeds.returns(), factors, run.output)
     values = ", ".join(f"{name} double" for name in (*factors, "y"))
-    columns = f"{_KEYS}, feature_message_id bigint, return_message_id bigint, {values}"
+    columns = f"{_keys(features)}, feature_message_id bigint, return_message_id bigint, {values}"
     return run.finish(writer, "labelled_rows", columns)
 
 
@@ -118,10 +127,46 @@ def stream_overall_score(
     return run.finish(writer, "overall_scores", columns, published=True)
 
 
+def stream_settlement_monitor(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    forecaster: str | None = None,
+    files: int = BATCH_FILES,
+    open_hours: float = OPEN_HOURS,
+    market_return: float = 0.0,
+    more_to_come: bool = False,
+) -> DataFrame:
+    """Settle each period once, ``open_hours`` after its first message, and list its final scores and late messages.
+
+    Forecasts are the saved regime forecaster's plus ``market_return``. Periods that are open when the feeds run out
+    are closed too, unless there is ``more_to_come`` in a later run.
+    """
+    output = output_folder(spark, output)
+    model = RegimeModel.load(spark, forecaster or source).with_market_return(market_return)
+    feeds = Backlog(spark, source, output, files, timed=True)
+    settlement = Settlement(feeds.features(model.inputs), feeds.returns(), output, model, timedelta(hours=open_hours))
+    settlement.writer().trigger(availableNow=True).start().awaitTermination()
+    if not more_to_come:
+        settlement.close_all()
+    return settlement.report()
+
+
+def stream_beta_labels(
+    spark: SparkSession, source: str, output: str | None = None, files: int = BATCH_FILES
+) -> DataFrame:
+    """Start the forward beta labels from the panel, then extend and correct them as returns arrive."""
+    output = output_folder(spark, output)
+    labels = BetaLabels(spark, output)
+    labels.start(read_panel(spark, source))
+    labels.follow(Backlog(spark, source, output, files).returns()).trigger(availableNow=True).start().awaitTermination()
+    return labels.read()
+
+
 def forecast_ledger_upsert(spark: SparkSession, source: str, output: str | None = None, loads: int = 2) -> DataFrame:
     """Merge all submissions into the stored ledger, divided by a hash into ``loads`` loads, and read it back."""
-    ledger = Ledger(spark, output_folder(spark, output))
     submissions = read_submissions(spark, source)
+    ledger = Ledger(spark, output_folder(spark, output), submissions.schema[ENTITY].dataType)
     for load in range(loads):
         ledger.merge(submissions.where(F.pmod(F.xxhash64(*KEYS, "revision"), F.lit(loads)) == load))
     return ledger.read()

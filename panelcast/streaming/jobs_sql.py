@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from panelcast.columns import ALL_FACTORS, REGIME_MODEL_FACTORS
 from panelcast.plans.evaluation_sql import COUNTED, SCORED
+from panelcast.plans.risk_sql import RETURN_PARTS
 from panelcast.plans.saved_sql import BLENDED_FORECASTS, REGIME_FORECASTS
 from panelcast.plans.shared_sql import cleaned, label, pearson, r_score
 
@@ -60,4 +61,37 @@ STREAM_OVERALL_SCORE = f"""
         {pearson("y", "f")} AS correlation
     FROM submitted GROUP BY model"""
 
+STREAM_SETTLEMENT_MONITOR = f"""
+    WITH messages AS (
+        SELECT * FROM (
+            SELECT 'features' AS feed, message_id, sent_at, timestamp, id FROM feature_feed
+            UNION SELECT 'returns', message_id, sent_at, timestamp, id FROM return_feed)
+        WHERE timestamp IS NOT NULL AND id IS NOT NULL),
+    closes AS (SELECT timestamp, min(sent_at) + INTERVAL 72 HOURS AS closes_at FROM messages GROUP BY timestamp),
+    late AS (
+        SELECT timestamp, count(*) FILTER (sent_at > closes_at AND feed = 'features') AS n_late_features,
+            count(*) FILTER (sent_at > closes_at AND feed = 'returns') AS n_late_returns
+        FROM messages JOIN closes USING (timestamp) GROUP BY timestamp),
+    timely_features AS (SELECT * FROM feature_feed JOIN closes USING (timestamp) WHERE sent_at <= closes_at),
+    timely_returns AS (SELECT * FROM return_feed JOIN closes USING (timestamp) WHERE sent_at <= closes_at),
+    panel AS ({_winners("timely_features", REGIME_MODEL_FACTORS)}), {REGIME_FORECASTS},
+    scored AS (
+        SELECT timestamp, y, y_hat, coalesce(y_hat, 0) AS f
+        FROM ({_winners("timely_returns", ["y"])}) LEFT JOIN forecasts USING (timestamp, id) WHERE y IS NOT NULL)
+    SELECT timestamp, count(y) AS n_rows, count(y_hat) AS n_forecast, n_late_features, n_late_returns,
+        {r_score("f")} AS r_score, {pearson("y", "f")} AS correlation,
+        (SELECT {r_score("f")} FROM scored) AS overall_r_score,
+        (SELECT {pearson("y", "f")} FROM scored) AS overall_correlation
+    FROM late LEFT JOIN scored USING (timestamp) GROUP BY timestamp, n_late_features, n_late_returns"""
+
+STREAM_BETA_LABELS = f"""
+    WITH panel AS (
+        SELECT timestamp, id, message_id, if(message_id IS NULL, stored.y, returned.y) AS y, NULL AS technical_22
+        FROM (SELECT timestamp, id, {cleaned(["y"])} FROM factor_panel) stored
+        FULL JOIN ({_winners("return_feed", ["y"])}) returned USING (timestamp, id)),
+    {RETURN_PARTS}
+    SELECT timestamp, id, message_id, panel.y, market,
+        lead(timestamp, 19) OVER (PARTITION BY id ORDER BY timestamp) AS frame_end, beta, ols_beta
+    FROM pooled JOIN panel USING (timestamp, id)"""
+
 FORECAST_LEDGER_UPSERT = f"WITH {COUNTED} SELECT * FROM counted"

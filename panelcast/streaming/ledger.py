@@ -1,8 +1,9 @@
 """A stored ledger of the forecasts that currently count."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, LongType, StructType
 
+from panelcast.columns import ENTITY
 from panelcast.operators.submissions import current_forecasts
 from panelcast.sources import schemas
 from panelcast.sources.sinks import read_stored, write_by_period
@@ -19,7 +20,8 @@ class Ledger:
     and not from themselves, so a load that stopped halfway through replacing them has lost nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, key_type: DataType = LongType()):
+        self._schema = schemas.keyed_like(_SCHEMA, StructType().add(ENTITY, key_type))
         self._spark, self._winners, self._path = spark, Winners(folder, current_forecasts), table_path(folder, "ledger")
 
     def merge(self, load: DataFrame) -> None:
@@ -31,4 +33,4 @@ class Ledger:
 
     def read(self) -> DataFrame:
         """The whole ledger. A filter on the period reads only the matching folders."""
-        return read_stored(self._spark, self._path, _SCHEMA)
+        return read_stored(self._spark, self._path, self._schema)

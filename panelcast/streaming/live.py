@@ -9,11 +9,12 @@ reader never finds them half written; see ``model_store.current_version``.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelcast.columns import KEYS, MODEL, PERIOD, TARGET
+from panelcast.functions.periods import in_periods
 from panelcast.models.blended import BlendedModel
 from panelcast.models.regime import RegimeModel
 from panelcast.operators.lookup import pin
@@ -35,11 +36,6 @@ def published(output: str) -> str:
     return f"{output}/published"
 
 
-def _in_periods(periods: Sequence[int]) -> Column:
-    """A filter for at least one period, which prunes the folders and row groups of all others."""
-    return F.expr(f"{PERIOD} IN ({', '.join(map(str, periods))})")
-
-
 def _periods_of(rows: DataFrame) -> list[int]:
     return sorted(row[PERIOD] for row in rows.select(PERIOD).distinct().collect())
 
@@ -69,9 +65,10 @@ def keep_forecast_rewards(
         pairs = change.winners.drop(BUCKET)
         # Returns do not change a forecast, so only periods with new features are forecast again.
         if outdated := _periods_of(change.batch.dropna(subset="feature_message_id")):
-            described = pairs.where(_in_periods(outdated)).dropna(subset="feature_message_id")
+            described = pairs.where(in_periods(outdated)).dropna(subset="feature_message_id")
             write_by_period(model.transform(described.drop("return_message_id", TARGET)), forecasts_path)
-        forecasts = read_stored(pairs.sparkSession, forecasts_path, schemas.FORECASTS, change.periods)
+        schema = schemas.keyed_like(schemas.FORECASTS, pairs.schema)
+        forecasts = read_stored(pairs.sparkSession, forecasts_path, schema, change.periods)
         scored = pairs.select(*KEYS, TARGET).dropna().join(forecasts, list(KEYS), "left")
         rewards = with_scores(pin(summarize(scored, [PERIOD], null_as_zero=True)))
         shown = rewards.select(PERIOD, "n_rows", "n_forecast", "r_score", "correlation")
@@ -126,7 +123,7 @@ def keep_regime_curves(features: DataFrame, returns: DataFrame, regime: str, out
         write_by_period(totals, totals_path, [BUCKET])
         history = read_stored(totals.sparkSession, totals_path, totals.schema)
         curves = with_cumulative_return(regime_returns(history, {regime: [regime]}))
-        model_store.publish(curves.sparkSession, published(output), {"regime_curves": curves.drop("split_by")})
+        _publish(curves.drop("split_by"), "regime_curves", output)
 
     winners = Winners(output, partial(current_pairs, factors=[regime]), BUCKETS)
     return winners.follow(merge_feeds(features, returns), refresh)
@@ -144,7 +141,7 @@ def keep_submission_scores(
     scores_path = table_path(output, "period_scores")
 
     def refresh(change: Change) -> None:
-        returns = truth.where(_in_periods(change.periods))
+        returns = truth.where(in_periods(change.periods))
         scores = with_scores(summarize_hand_ins(change.winners, returns)).withColumn(BUCKET, winners.bucket())
         write_by_period(scores, scores_path, [BUCKET])
         if overall:
@@ -154,23 +151,9 @@ def keep_submission_scores(
     return winners.follow(submissions, refresh)
 
 
-def monitor_scores(outcomes: DataFrame, name: str, output: str) -> DataStreamWriter:
-    """``period_scores`` and ``overall_scores`` of one forecaster, from a stream of returns beside forecasts.
-
-    This is for streams that never repeat or correct a row. It needs no table of winners: the state is
-    one summary per period, and a batch costs only its own rows.
-    """
-    scores_path = table_path(output, "period_scores")
-
-    def publish(changed: DataFrame, _: int) -> None:
-        write_by_period(changed, scores_path)
-        _publish_overall_scores(read_stored(changed.sparkSession, scores_path, changed.schema), output)
-
-    scores = with_scores(summarize(outcomes.dropna(subset=[PERIOD, TARGET]), [PERIOD], null_as_zero=True))
-    writer = scores.withColumn(MODEL, F.lit(name)).writeStream.outputMode("update").foreachBatch(publish)
-    return writer.option("checkpointLocation", f"{output}/checkpoint")
+def _publish_overall_scores(period_scores: DataFrame, output: str) -> None:
+    _publish(with_scores(pool(period_scores, [MODEL], n_periods=F.count("*"))), "overall_scores", output)
 
 
-def _publish_overall_scores(period_scores: DataFrame, output: str) -> None:
-    scores = with_scores(pool(period_scores, [MODEL], n_periods=F.count("*")))
-    model_store.publish(scores.sparkSession, published(output), {"overall_scores": scores})
+def _publish(rows: DataFrame, name: str, output: str) -> None:
+    model_store.publish(rows.sparkSession, published(output), {name: rows}, model_store.LIVE_VERSIONS)

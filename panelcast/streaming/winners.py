@@ -3,13 +3,11 @@
 The table is divided into *cells*, one for each period and bucket. A batch reads and rewrites only the cells that it
 touches, and only their winners: repeats and superseded messages are gone after the batch that brought them.
 
-A cell has two folders that take turns: its winners are merged from one *side* into the other. Two small files, which
-take turns too, list each cell's current side, and the name of an empty marker file says which list is current.
-Renaming the marker commits a batch, so a stop at any point leaves the table whole. Merging a batch a second time
-changes nothing, and neither do arrival order or batch boundaries.
+A cell has two folders that take turns: its winners are merged from one *side* into the other. A manifest lists each
+cell's current side, and replacing it commits a batch, so a stop at any point leaves the table whole. Merging a batch
+a second time changes nothing, and neither do arrival order or batch boundaries.
 """
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from panelcast.columns import ENTITY, KEYS, PERIOD
 from panelcast.functions.text import string_literal
-from panelcast.sources.files import Location
+from panelcast.sources.manifest import Manifest
 from panelcast.sources.sinks import read_folders, write_by_period
 from panelcast.sources.tables import table_path
 from panelcast.workspace import temporary_tables
@@ -27,7 +25,6 @@ from panelcast.workspace import temporary_tables
 BUCKET = "bucket"
 
 _SIDE = "side"
-_MARKER = "_generation-"
 
 
 @dataclass(frozen=True)
@@ -64,7 +61,7 @@ class Winners:
     def merge(self, batch: DataFrame, refresh: Callable[[Change], None]) -> None:
         """Merge a batch into the table, then ``refresh`` what depends on it. Messages that lack a key are ignored."""
         spark, path = batch.sparkSession, table_path(self.output, "winners")
-        table = Location(spark, path)
+        manifest = Manifest(spark, path, "sides")
         messages = batch.dropna(subset=KEYS).withColumn(BUCKET, self.bucket())
         cell = f"concat('/{PERIOD}=', {PERIOD}, '/{BUCKET}=', {BUCKET})"
         periods = dict(messages.select(PERIOD, BUCKET).distinct().selectExpr(cell, PERIOD).collect())
@@ -75,24 +72,11 @@ class Winners:
             folders = [f"{path}{name}/{_SIDE}={sides[name]}" for name in periods if name in sides]
             return read_folders(spark, path, messages.schema, folders)
 
-        generation, before = _current_sides(table)
+        before = manifest.read()
         after = before | {name: 1 - before.get(name, 1) for name in periods}
         on_side_one = ", ".join(string_literal(name) for name in periods if after[name]) or "''"
         with temporary_tables():
             winners = self.choose(read(before).union(messages).drop(BUCKET)).withColumn(BUCKET, self.bucket())
             write_by_period(winners.withColumn(_SIDE, F.expr(f"int({cell} IN ({on_side_one}))")), path, (BUCKET, _SIDE))
-            _commit(table, generation + 1, after)
+            manifest.commit(after)
             refresh(Change(messages, sorted(set(periods.values())), read(after)))
-
-
-def _current_sides(table: Location) -> tuple[int, dict[str, int]]:
-    """How many batches have been committed, and the side of each cell after them."""
-    generation = max((int(name.removeprefix(_MARKER)) for name in table.names(f"/{_MARKER}*")), default=0)
-    return generation, json.loads(table.read_text(f"/_sides-{generation % 2}")) if generation else {}
-
-
-def _commit(table: Location, generation: int, sides: dict[str, int]) -> None:
-    table.write_text(f"/_sides-{generation % 2}", json.dumps(sides))
-    if generation == 1:
-        table.touch(f"/{_MARKER}0")
-    table.rename(f"/{_MARKER}{generation - 1}", f"/{_MARKER}{generation}")

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The type of a result column follows from its name.
 COLUMN_TYPES = {
-    "bigint": r"n(_\w+)?|(\w+_)?timestamp|(\w+_)?id",
-    "int": r"(\w+_)?bucket|band|fold|grid_step|ordinal|revision",
+    "bigint": r"n(_\w+)?|(\w+_)?timestamp|(\w+_)?id|frame_end|longest_gap",
+    "int": r"(\w+_)?bucket|band|fold|grid_step|ordinal|revision|load_number",
     "boolean": r"is_\w+|rejected|scored|selected",
     "string": r"assigned_by|bundle|(\w+_)?name|factor|forecaster|(\w+_)?regime|model|segment|source|split(_by)?"
-    r"|stage|term|text|variant",
+    r"|population|stage|term|text|variant",
     "double": r".*",
 }
 

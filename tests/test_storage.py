@@ -39,6 +39,15 @@ def test_a_failed_save_leaves_the_earlier_forecaster_in_use(spark, tmp_path):
     assert current_version(spark, store) == second != first
 
 
+def test_a_live_store_does_not_grow(spark, tmp_path):
+    n_files = []
+    for number in range(8):
+        publish(spark, str(tmp_path), {"scores": spark.range(number, number + 1)}, keep=3)
+        n_files.append(len(list(tmp_path.rglob("*"))))
+    assert len(set(n_files[2:])) == 1
+    assert column(spark.read.parquet(f"{current_version(spark, str(tmp_path))}/scores.parquet"), "id") == [7]
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1)])
 def test_the_ledger_ignores_the_order_and_repetition_of_loads(spark, tmp_path, order):
     loads = [

@@ -6,7 +6,6 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 from pytest import approx
 
 from panelcast.models.regime import RegimeModel
@@ -16,7 +15,7 @@ from panelcast.sources.schemas import feed_schema
 from panelcast.streaming import jobs, jobs_sql, live
 from panelcast.streaming.feeds import read_feed
 from tests.awkward_tables import awkward_tables, write_source
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_sql, to_pandas
 
 
 class Feed:
@@ -177,10 +176,10 @@ def test_a_single_file_is_cut_and_read_only_once_and_another_feed_is_refused(spa
         jobs.stream_market_series(spark, str(write_source(tmp_path / "other", awkward_tables())), str(tmp_path))
 
 
-def test_monitored_scores_add_up_across_restarts(returns, catch_up, tmp_path):
-    writer = live.monitor_scores(returns.stream.withColumn("y_hat", F.col("id") * 1.0), "by id", str(tmp_path))
-    returns.send((1, 7, 1, 1.0), (2, 7, 2, 2.0))
-    assert catch_up(writer, "period_scores", "timestamp", "n_rows", "r_score") == [(7, 2, 1)]
-    returns.send((3, 7, 4, 3.0), (4, 8, 6, 6.0), (5, 9, 1, None))
-    assert catch_up(writer, "period_scores", "timestamp", "r_score") == [(7, pytest.approx(0.5**0.5)), (8, 1)]
-    assert catch_up(writer, "overall_scores", "n_periods", "r_score") == [(2, pytest.approx((13 / 14) ** 0.5))]
+def test_feeds_and_submissions_may_have_text_ids(spark, tmp_path):
+    tables = awkward_tables()
+    for name in ("feature_feed", "return_feed", "submissions"):
+        tables[name] = tables[name].drop_columns("id").append_column("id", tables[name]["id"].cast("string"))
+    source = write_source(tmp_path, tables)
+    for job in (jobs.stream_forecast_rewards, jobs.stream_labelled_rows, jobs.forecast_ledger_upsert):
+        assert_same_rows(to_pandas(job(spark, str(source))), run_sql(source, getattr(jobs_sql, job.__name__.upper())))
