@@ -27,14 +27,14 @@ from panelcast.workspace import materialize, temporary_tables
 SOLVER_TASKS = 32
 
 _SUMS = "struct<sse: double, y_ss: double, f_ss: double, `cross`: double>"
-_FIT_COLUMNS = (
+FIT_COLUMNS = (
     "fold int, l1_ratio double, penalty double, cv_mse double, n_rows bigint, "
     f"intercept double, coef map<string, double>, train {_SUMS}, cv {_SUMS}"
 )
 _SURFACE_COLUMNS = "l1_ratio double, grid_step int, penalty double, cv_mse double"
 
 
-def _for_each_model(
+def for_each_model(
     problems: Sequence[Problem], work: Callable[[list[str], Folds], Iterable[dict]], columns: str
 ) -> DataFrame:
     """Run ``work`` on the feature names and fold moments of every stage and segment with labelled rows."""
@@ -58,7 +58,7 @@ def fit_elastic_net(
         for penalty in penalties:
             yield from net.refits(features, folds, {"l1_ratio": l1_ratio, "penalty": penalty})
 
-    return Fits(_for_each_model([problem], work, _FIT_COLUMNS))
+    return Fits(for_each_model([problem], work, FIT_COLUMNS))
 
 
 def tune_elastic_nets(*problems: Problem, net: ElasticNet = ElasticNet()) -> "Fits":
@@ -68,12 +68,12 @@ def tune_elastic_nets(*problems: Problem, net: ElasticNet = ElasticNet()) -> "Fi
         best = min(net.surface(folds), key=lambda point: point["cv_mse"], default=None)
         return net.refits(features, folds, best) if best else ()
 
-    return Fits(_for_each_model(problems, work, _FIT_COLUMNS))
+    return Fits(for_each_model(problems, work, FIT_COLUMNS))
 
 
 def cv_surface(*problems: Problem, net: ElasticNet = ElasticNet()) -> DataFrame:
     """The cross-validated error ``cv_mse`` of each stage and segment at every grid point."""
-    return _for_each_model(problems, lambda features, folds: net.surface(folds), _SURFACE_COLUMNS)
+    return for_each_model(problems, lambda features, folds: net.surface(folds), _SURFACE_COLUMNS)
 
 
 def fit_blend(rows: DataFrame, forecasts: Sequence[str], label: str = TARGET, n_folds: int = N_FOLDS) -> "Fits":

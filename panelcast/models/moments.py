@@ -105,9 +105,11 @@ def _scan(problems: Sequence[Problem]) -> DataFrame:
         return (_partial_row(*key, features, total) for key, total in totals.items())
 
     segment = quoted(SEGMENT) if first.by_segment else string_literal(POOLED)
-    inputs = [quoted(name) if name else "0" for problem in problems for name in (problem.label, problem.fold)]
-    inputs += map(quoted, features)
-    columns = first.rows.selectExpr(f"{segment} AS segment", *(f"double({c}) AS _{i}" for i, c in enumerate(inputs)))
+    inputs = []
+    for problem in problems:
+        inputs += [f"double({quoted(problem.label)})", f"bigint({quoted(problem.fold) if problem.fold else 0})"]
+    inputs += (f"double({quoted(name)})" for name in features)
+    columns = first.rows.selectExpr(f"{segment} AS segment", *(f"{c} AS _{i}" for i, c in enumerate(inputs)))
     partials = columns.where("segment IS NOT NULL").mapInArrow(reduce_partition, PARTIAL_SCHEMA)
     n_mergers = len(first.rows.inputFiles()) // FILES_PER_MERGER
     if n_mergers < 2:
@@ -138,6 +140,11 @@ def partial_moments(problems: Sequence[Problem]) -> DataFrame:
     return reduce(DataFrame.union, map(_scan, scans.values()))
 
 
+def total_moments(problems: Sequence[Problem]) -> DataFrame:
+    """Like ``partial_moments``, with one row per model and fold. Many folds are added up by many tasks."""
+    return partial_moments(problems).groupBy("stage", "segment", "fold").applyInArrow(_merge_some, PARTIAL_SCHEMA)
+
+
 def merge_partials(batches: Iterable[pa.RecordBatch]) -> tuple[list[str], dict[int, Moments]]:
     """One model's feature names and its moments by fold, from its rows of ``partial_moments``."""
     features = []

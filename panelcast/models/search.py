@@ -46,6 +46,12 @@ def _sums_of_squares(predicted: Moments) -> dict[str, float]:
     return {"sse": sse, "y_ss": y_ss, "f_ss": max(f_ss, 0.0), "cross": cross}
 
 
+def mean_squared_error(rows: Moments, fit: dict) -> float:
+    """The error on some rows of a model that ``ElasticNet.refits`` gave."""
+    weights = np.array([coef for _, coef in fit["coef"]])
+    return _sums_of_squares(_predicted(rows, fit["intercept"], weights))["sse"] / rows.n
+
+
 @dataclass(frozen=True)
 class ElasticNet:
     """The constraints of a model and the grid that it is tuned on.
@@ -60,34 +66,39 @@ class ElasticNet:
     intercept: bool = True
     positive: bool = False
 
-    def surface(self, folds: Folds) -> Iterator[dict]:
-        """Every grid point with ``cv_mse``, the unweighted mean of the folds' errors; none for a single fold."""
-        if len(folds) < 2:
+    def surface(self, folds: Folds, others: Folds | None = None) -> Iterator[dict]:
+        """Every grid point with ``cv_mse``, the unweighted mean of the folds' errors; none for a single fold.
+
+        ``others`` names the folds to test and the rows to fit for each. By default, all are tested against the rest.
+        """
+        others = _all_but_each(folds) if others is None else others
+        if len(others) < 2:
             return
         ratios = np.array(self.l1_ratios)
         _, pull = normal_equations(_total(folds.values()), self.intercept)
         tops = np.maximum(np.abs(pull).max() / ratios, LEAST_TOP_PENALTY)
         penalties = np.outer(tops, np.logspace(0, -self.decades, self.n_penalties))
-        paths = solve_paths(list(_all_but_each(folds).values()), ratios, penalties, self.intercept, self.positive)
+        paths = solve_paths(list(others.values()), ratios, penalties, self.intercept, self.positive)
 
         errors = []
-        for held_out, intercepts, weights in zip(folds.values(), *paths):
+        for held_out, intercepts, weights in zip(map(folds.get, others), *paths):
             residual = np.concatenate([-weights, np.ones((*penalties.shape, 1))], axis=-1)
             variance = ((residual @ held_out.scatter) * residual).sum(axis=-1) / held_out.n
             errors.append(np.maximum(variance, 0.0) + (residual @ held_out.mean - intercepts) ** 2)
         for (ratio, step), error in np.ndenumerate(np.mean(errors, axis=0)):
             yield {"l1_ratio": ratios[ratio], "grid_step": step, "penalty": penalties[ratio, step], "cv_mse": error}
 
-    def refits(self, features: list[str], folds: Folds, point: dict) -> Iterator[dict]:
+    def refits(self, features: list[str], folds: Folds, point: dict, others: Folds | None = None) -> Iterator[dict]:
         """The model at one ``l1_ratio`` and ``penalty``: on all folds, with its accuracy, and without each."""
-        samples = {ALL_FOLDS: _total(folds.values())} | _all_but_each(folds)
+        others = _all_but_each(folds) if others is None else others
+        samples = {ALL_FOLDS: _total(folds.values())} | others
         grid = np.array([point["l1_ratio"]]), np.array([[point["penalty"]]])
         intercepts, weights = solve_paths(list(samples.values()), *grid, self.intercept, self.positive)
         models = dict(zip(samples, zip(intercepts[:, 0, 0], weights[:, 0, 0])))
 
         accuracy = {"train": _sums_of_squares(_predicted(samples[ALL_FOLDS], *models[ALL_FOLDS]))}
-        if len(folds) > 1:
-            accuracy["cv"] = _sums_of_squares(_total(_predicted(rows, *models[fold]) for fold, rows in folds.items()))
+        if others:
+            accuracy["cv"] = _sums_of_squares(_total(_predicted(folds[fold], *models[fold]) for fold in others))
         for fold, (intercept, coef) in models.items():
             model = {"fold": fold, "n_rows": samples[fold].n, "intercept": intercept, "coef": list(zip(features, coef))}
             yield point | model | (accuracy if fold == ALL_FOLDS else {})

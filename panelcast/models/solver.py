@@ -15,6 +15,7 @@ ENTRY_TOLERANCE = 1e-11
 # The least ridge, as a share of a feature's variance, which keeps collinear features solvable.
 RIDGE_FLOOR = 1e-13
 MAX_STEPS_PER_FEATURE = 100
+MAX_SWEEPS = 5000
 
 
 def _minimize(hessian: np.ndarray, pull: np.ndarray, l1: np.ndarray, start: np.ndarray, positive: bool) -> np.ndarray:
@@ -82,3 +83,39 @@ def solve_paths(
 
     intercepts = np.array([sample.mean[-1] - w @ sample.mean[:-1] for sample, w in zip(samples, weights)])
     return (intercepts if intercept else np.zeros_like(intercepts)), weights
+
+
+def violations(slack: np.ndarray, weights: np.ndarray, l1: np.ndarray | float) -> np.ndarray:
+    """How far each weight is from optimal, where ``slack`` is the pull that remains on it beside the L1 penalty."""
+    return np.where(weights == 0, np.abs(slack) - l1, np.abs(slack - l1 * np.sign(weights)))
+
+
+def minimize_wide(hessian: np.ndarray, pull: np.ndarray, l1: float, start: np.ndarray, tolerance: float) -> np.ndarray:
+    """Minimise ``w'Hw/2 - pull'w + l1*|w|`` for one problem with too many features to admit them one at a time.
+
+    A sweep of coordinate descent settles most signs. The linear system for those signs then shows the way to the
+    exact solution, which is followed as far as it pays, with weights that would change sign held at zero.
+    """
+    weights, curvatures = start.copy(), hessian.diagonal()
+    for _ in range(MAX_SWEEPS):
+        slack = pull - hessian @ weights
+        if violations(slack, weights, l1).max(initial=0) <= tolerance:
+            return weights
+        for feature, curvature in enumerate(curvatures):
+            goal = slack[feature] + curvature * weights[feature]
+            weight = (max(goal - l1, 0.0) + min(goal + l1, 0.0)) / curvature
+            if weight != weights[feature]:
+                slack -= (weight - weights[feature]) * hessian[feature]
+                weights[feature] = weight
+
+        active = np.flatnonzero(weights)
+        system, signs = hessian[np.ix_(active, active)], np.sign(weights[active])
+        descent = slack[active] - l1 * signs
+        direction = np.linalg.solve(system, descent)
+        shrinking = direction * signs < 0
+        lengths = np.append(0.5 ** np.arange(10), (-weights[active][shrinking] / direction[shrinking]).min(initial=1))
+        trials = weights[active] + np.outer(lengths, direction)
+        trials[trials * signs <= 0] = 0.0
+        moves = trials - weights[active]
+        weights[active] = trials[((moves @ system / 2 - descent) * moves).sum(axis=1).argmin()]
+    raise ArithmeticError("the elastic net did not converge")

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from panelcast.models.blended import SegmentScores
+from panelcast.models.purging import with_touched_folds
+from panelcast.models.regime import RegimeForecaster, RegimeTraining
 from panelcast.operators.decomposition import with_market, with_residuals
 from panelcast.operators.lookup import MAX_ROWS_SETTING, Lookup
 from panelcast.plans import evaluation, evaluation_sql, features, features_sql, risk, risk_sql, saved, saved_sql
@@ -43,6 +45,12 @@ def test_betas_shuffle_once_by_entity(spark, awkward, plan_of):
     assert shuffles(plan_of(risk.forward_beta(spark, awkward))) == ["id"]
 
 
+def test_purging_reuses_the_shuffle_of_the_betas(spark, awkward, plan_of):
+    forecaster = RegimeForecaster(["technical_7"], ["technical_22"])
+    problem = RegimeTraining(read_panel(spark, awkward, ["technical_7", "technical_22"]), forecaster).beta_by_entity()
+    assert shuffles(plan_of(with_touched_folds(problem))) == ["id"]
+
+
 def test_rows_are_shuffled_before_they_are_repeated_per_segment(spark, awkward, plan_of):
     scores = SegmentScores(read_panel(spark, awkward, ["technical_7", "technical_22"]), ["technical_7"])
     design = with_market(scores.design_matrix(by_entity=True), ["segment"], scores.means)
