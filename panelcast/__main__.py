@@ -8,12 +8,27 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from panelcast.plans import evaluation, features, panel, regimes, regression, risk, saved, stages, training
+from panelcast.plans import (
+    evaluation,
+    features,
+    loading,
+    panel,
+    regimes,
+    regression,
+    research,
+    risk,
+    saved,
+    stages,
+    training,
+)
 from panelcast.session import start_session
 from panelcast.sources.sinks import write_table
 from panelcast.streaming import jobs as live_jobs
 
-JOB_MODULES = (panel, features, risk, regimes, regression, stages, training, saved, evaluation, live_jobs)
+JOB_MODULES = (
+    *(panel, loading, features, risk, regimes),
+    *(regression, stages, training, research, saved, evaluation, live_jobs),
+)
 
 
 def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
@@ -40,7 +55,8 @@ def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
             if option.name not in ("spark", "source", "output"):
                 value_type = (typing.get_args(option.annotation) or [option.annotation])[0]
                 flag = "--" + option.name.replace("_", "-")
-                command.add_argument(flag, type=value_type, default=option.default, help="default: %(default)s")
+                kind = {"action": argparse.BooleanOptionalAction} if value_type is bool else {"type": value_type}
+                command.add_argument(flag, **kind, default=option.default, help="default: %(default)s")
     return parser
 
 

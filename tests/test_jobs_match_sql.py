@@ -7,6 +7,8 @@ from panelcast.plans import (
     evaluation_sql,
     features,
     features_sql,
+    loading,
+    loading_sql,
     panel,
     panel_sql,
     regimes,
@@ -27,6 +29,7 @@ DEFAULT_TABLES = ["awkward", "sf0.001"]
 
 STATEMENTS_BY_MODULE = {
     panel: panel_sql,
+    loading: loading_sql,
     features: features_sql,
     risk: risk_sql,
     regimes: regimes_sql,
