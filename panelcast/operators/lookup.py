@@ -88,9 +88,11 @@ class Lookup:
             return rows.withColumns({f.name: F.lit(only[f.name]).cast(f.dataType) for f in table.schema})
         if self.local is not None:
             return rows.join(F.broadcast(table), list(keys), how)
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        salt = "_salt"
+        while salt in (name.lower() for name in (*rows.columns, *table.columns)):
+            salt += "_"
+        copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        return rows.withColumn(salt, F.spark_partition_id() % SALTS).join(copies, [*keys, salt], how).drop(salt)
 
     def extend(self, rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> "Lookup":
         """One more pass over ``rows``, adding aggregates that may use the figures found so far."""
