@@ -77,7 +77,7 @@ class Repairer:
     """Repairs at the given costs. A role that is None is unknown, and is relabelled to whatever fits best."""
 
     def __init__(self, costs: Costs):
-        self.closing_costs = {state: costs.insert * len(closing(state)) for state in STATES}
+        self._closing_costs = {state: costs.insert * len(closing(state)) for state in STATES}
         self._steps, self._stages = {}, {}
         for given in (None, *STATES[1:]):
             self._stages[given] = {}
@@ -91,10 +91,7 @@ class Repairer:
                         cost, self._steps[state, role] = min(ways)
                         self._stages[given][state, role] = cost + costs.relabel * (role != given)
 
-    def repair(
-        self, roles: Sequence[str | None], first: str = START, last: str | None = None
-    ) -> tuple[float, list[Step]]:
-        """The cost and the steps from state ``first`` to state ``last``, or by default to a legal end."""
-        final_costs = {last: 0} if last else self.closing_costs
-        cost, path = cheapest_path([self._stages[role] for role in roles], first, final_costs)
-        return cost, [self._steps[move] for move in zip([first, *path], path)]
+    def repair(self, roles: Sequence[str | None]) -> tuple[float, list[Step]]:
+        """The least cost of making the roles a legal conversation, and the step for each."""
+        cost, path = cheapest_path([self._stages[role] for role in roles], START, self._closing_costs)
+        return cost, [self._steps[move] for move in zip([START, *path], path)]
