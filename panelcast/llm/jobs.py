@@ -33,7 +33,7 @@ def shard_assignments(spark: SparkSession, source: str, output: str | None = Non
     """
     records = sharding.as_records(read_table(spark, source, "documents"))
     checksum = F.crc32(F.coalesce("text", F.lit("")))
-    records = stored(records.select("doc_id", "size", "group", checksum.alias("text_crc32")), "records")
+    records = stored(records.select("doc_id", "size", "group_key", checksum.alias("text_crc32")), "records")
     maps = table_path(output_folder(spark, output), "slot_maps")
     previous = sharding.load_slot_map(spark, maps)
     slot_map = sharding.rebalance(records, previous, shards) if previous else sharding.plan_slots(records, shards)
@@ -75,7 +75,8 @@ def repeat_free_texts(spark: SparkSession, source: str) -> DataFrame:
     """Cut from each document the paragraphs and passages of over 50 words that an earlier document has."""
     cleaned = remove_repeats(read_table(spark, source, "documents"))
     has_repeats = (F.col("n_removed_words") > 0).alias("has_repeats")
-    return cleaned.select("doc_id", has_repeats, "n_removed_words", "removed_spans", "text")
+    counts = ("n_removed_words", "n_paragraph_words", "n_passage_words")
+    return cleaned.select("doc_id", has_repeats, *counts, "removed_spans", "text")
 
 
 def benchmark_contamination(spark: SparkSession, source: str, slop: int = 0) -> DataFrame:

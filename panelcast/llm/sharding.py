@@ -4,9 +4,10 @@ A record hashes to one of thousands of slots, and a small versioned map says whi
 is planned from the bytes per slot. Rebalancing edits it, so only the records of the slots that it moves change
 their shard.
 
-The functions take *records* with ``doc_id``, ``size`` and ``group``; see ``as_records``. Records of one group
-share a slot. A null id or group is a value like any other, a null size counts as 0, and a repeated row is a
-record of its own. Other columns are kept.
+The functions take *records* with ``doc_id``, ``size`` and ``group_key``; see ``as_records``. Records of one
+group share a slot, unless the group alone is larger than a shard. A null id or key is a value like any other, a null
+size counts as 0, and a repeated row is a record of its own. Other columns are kept. Among slots or shards of equal
+size, the one with the lowest number is taken first.
 """
 
 from dataclasses import dataclass, replace
@@ -23,27 +24,32 @@ from panelcast.sources.sinks import read_stored
 VIRTUAL_SLOTS = 4096
 RECORD_OVERHEAD = 16
 
-_STORED_MAP = "version bigint, n_shards bigint, virtual_slot bigint, shard bigint, spread boolean"
+_STORED_MAP = "version bigint, n_shards bigint, virtual_slot bigint, shard bigint, spread boolean, split array<bigint>"
 
 
 @dataclass(frozen=True)
 class SlotMap:
     """One version of the map: the shard of each virtual slot.
 
-    ``spread`` names the slots that once outgrew a whole shard, as a large group does. Their records hash by
-    their own id over all slots.
+    ``spread`` names the slots that once outgrew a whole shard. Their groups are hashed again, each as a whole, over
+    all slots. ``split`` has the hashes of the groups that did so on their own, whose records go by their ids.
     """
 
     version: int
     n_shards: int
     shards: tuple[int, ...]
     spread: frozenset[int] = frozenset()
+    split: frozenset[int] = frozenset()
 
     def virtual_slot(self) -> Column:
         """A record's slot."""
-        home = F.pmod(F.xxhash64("group"), F.lit(len(self.shards)))
-        own = F.pmod(F.xxhash64("group", "doc_id"), F.lit(len(self.shards)))
-        return F.when(home.isin(sorted(self.spread)), own).otherwise(home).cast("int")
+        group, n_slots = F.xxhash64("group_key"), F.lit(len(self.shards))
+        hashed = (
+            F.when(group.isin(sorted(self.split)), F.xxhash64(group, "doc_id"))
+            .when(F.pmod(group, n_slots).isin(sorted(self.spread)), F.xxhash64(group))
+            .otherwise(group)
+        )
+        return F.pmod(hashed, n_slots).cast("int")
 
     def shard(self) -> Column:
         """A record's shard."""
@@ -51,10 +57,10 @@ class SlotMap:
 
 
 def as_records(documents: DataFrame) -> DataFrame:
-    """Add ``size``, the text's UTF-8 bytes plus a fixed overhead, and ``group``, which is equal for equal texts."""
+    """Add ``size``, the text's UTF-8 bytes plus a fixed overhead, and ``group_key``, equal for equal texts."""
     text = F.coalesce("text", F.lit(""))
     size = F.octet_length(text).cast("bigint") + RECORD_OVERHEAD
-    return documents.withColumns({"size": size, "group": F.xxhash64(text)})
+    return documents.withColumns({"size": size, "group_key": F.xxhash64(text)})
 
 
 def plan_slots(records: DataFrame, n_shards: int, n_slots: int = VIRTUAL_SLOTS) -> SlotMap:
@@ -72,8 +78,11 @@ def rebalance(records: DataFrame, previous: SlotMap, n_shards: int, tolerance: f
         raise ValueError(f"the number of shards must be between 1 and {len(previous.shards)}")
     edited = replace(previous, n_shards=n_shards)
     sizes = _slot_bytes(records, edited)
-    if oversized := set(np.flatnonzero(sizes * n_shards > sizes.sum()).tolist()) - edited.spread:
-        edited = replace(edited, spread=edited.spread | oversized)
+    if oversized := np.flatnonzero(sizes * n_shards > sizes.sum()).tolist():
+        groups = records.where(edited.virtual_slot().isin(oversized)).groupBy(F.xxhash64("group_key"))
+        # Fewer groups than there are shards can each be larger than one.
+        giants = groups.agg(F.sum("size").alias("size")).where(F.col("size") > int(sizes.sum()) // n_shards).collect()
+        edited = replace(edited, spread=edited.spread.union(oversized), split=edited.split.union(dict(giants)))
         sizes = _slot_bytes(records, edited)
     shards = np.array(previous.shards)
     _place_orphans(shards, sizes, n_shards)
@@ -121,10 +130,10 @@ def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
     A shard is numbered in stripes, by a hash of the id, so neither a shard nor a group meets in one task.
     """
     n_stripes = len(slot_map.shards) // slot_map.n_shards
-    cell = (slot_map.shard() * n_stripes + F.pmod(F.xxhash64("doc_id", "group"), F.lit(n_stripes))).cast("int")
+    cell = (slot_map.shard() * n_stripes + F.pmod(F.xxhash64("doc_id", "group_key"), F.lit(n_stripes))).cast("int")
     counts = _totals(records, cell, F.lit(1), slot_map.n_shards * n_stripes).reshape(-1, n_stripes)
     before = F.expr(array_literal((counts.cumsum(axis=1) - counts).ravel().tolist(), "bigint"))
-    in_stripe = F.row_number().over(Window.partitionBy(cell).orderBy("doc_id", "group")) - 1
+    in_stripe = F.row_number().over(Window.partitionBy(cell).orderBy("doc_id", "group_key")) - 1
     position = F.get(before, cell) + in_stripe
     return records.withColumns(
         {"virtual_slot": slot_map.virtual_slot(), "shard": slot_map.shard(), "position": position}
@@ -141,13 +150,16 @@ def save_slot_map(spark: SparkSession, slot_map: SlotMap, path: str) -> None:
     """Add a version to the table of maps at ``path``. It is one file, so it appears whole or not at all."""
     saved = load_slot_map(spark, path, slot_map.version)
     if saved is None:
-        slots = range(len(slot_map.shards))
+        slots, split = range(len(slot_map.shards)), [[] for _ in slot_map.shards]
+        for group in sorted(slot_map.split):
+            split[group % len(slots)].append(group)
         rows = {
             "version": [slot_map.version] * len(slots),
             "n_shards": [slot_map.n_shards] * len(slots),
             "virtual_slot": slots,
             "shard": slot_map.shards,
             "spread": [slot in slot_map.spread for slot in slots],
+            "split": pa.array(split, pa.list_(pa.int64())),
         }
         spark.createDataFrame(pa.table(rows)).coalesce(1).write.mode("append").parquet(path)
     elif saved != slot_map:
@@ -163,4 +175,5 @@ def load_slot_map(spark: SparkSession, path: str, version: int | None = None) ->
     if not rows:
         return None
     spread = frozenset(row.virtual_slot for row in rows if row.spread)
-    return SlotMap(version, rows[0].n_shards, tuple(row.shard for row in rows), spread)
+    split = frozenset(group for row in rows for group in row.split or ())
+    return SlotMap(version, rows[0].n_shards, tuple(row.shard for row in rows), spread, split)

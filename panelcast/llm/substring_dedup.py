@@ -18,7 +18,8 @@ MIN_WORDS = 51
 _BATCH_BYTES = 1 << 20
 _SPACES = WHITE_SPACE.decode()
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-_CUT = pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("spans", pa.list_(_SPAN))])
+_CUT = pa.struct({"text": pa.string(), "counts": pa.list_(pa.int64()), "spans": pa.list_(_SPAN)})
+_COUNTS = ("n_removed_words", "n_paragraph_words", "n_passage_words")
 
 
 def remove_repeats(
@@ -29,7 +30,8 @@ def remove_repeats(
     A paragraph of at least ``min_words`` goes if a chain of paragraphs with a Jaccard similarity of ``threshold``,
     on shingles of ``width`` words, links it to a document with a smaller id. A pair exactly at the threshold is
     found with probability ``recall``, and a closer one more surely. Any run of ``min_words`` words that such a
-    document has verbatim goes too, wherever it stands.
+    document has verbatim goes too, wherever it stands. ``n_paragraph_words`` and ``n_passage_words`` count the words
+    that each of these two rules finds; many are found by both.
 
     Every row is kept, and a text without repeats, or a null one, is not changed at all. What a document repeats
     only within itself stays. Rows that share an id do not count against each other. A row without an id is neither
@@ -44,46 +46,50 @@ def remove_repeats(
     for name, hashes in zip(names, repeats):
         marked = marked.join(hashes.toDF("doc_id", name), "doc_id", "left")
 
-    @F.arrow_udf("text string, n_words bigint, spans array<struct<start bigint, end bigint>>")
+    @F.arrow_udf("text string, counts array<bigint>, spans array<struct<start bigint, end bigint>>")
     def cut(text: pa.Array, paragraphs: pa.Array, windows: pa.Array) -> pa.Array:
         whole = pa.record_batch({"text": text, "paragraphs": paragraphs, "windows": windows})
         return pa.array([row for batch in text_batches([whole], _BATCH_BYTES) for row in _cut(batch, min_words)], _CUT)
 
     result, has_repeats = spare_name(documents, "cut"), F.coalesce(*names).isNotNull()
     columns = {
-        "text": F.when(F.col(result)["n_words"] > 0, F.col(result)["text"]).otherwise(F.col("text")),
-        "n_removed_words": F.col(result)["n_words"],
+        "text": F.when(F.size(F.col(result)["spans"]) > 0, F.col(result)["text"]).otherwise(F.col("text")),
+        **{name: F.col(result)["counts"][place] for place, name in enumerate(_COUNTS)},
         "removed_spans": F.col(result)["spans"],
     }
     marked = marked.withColumn(result, cut(F.when(has_repeats, F.make_valid_utf8("text")), *names))
     return marked.withColumns(columns).drop(result, *names)
 
 
-def _cut(batch: pa.RecordBatch, min_words: int) -> Iterator[tuple[str, int, list[tuple[int, int]]]]:
-    """For each text: what is left of it, the number of words removed, and their spans."""
+def _cut(batch: pa.RecordBatch, min_words: int) -> Iterator[tuple[str, list[int], list[tuple[int, int]]]]:
+    """For each text: what is left of it, the ``_COUNTS`` of its removed words, and their spans."""
     words = Words(batch["text"])
-    removed = _removed_words(words, batch, min_words)
+    routes = _repeated_words(words, batch, min_words)
+    removed = routes[0] | routes[1]
     for first, stop, begin, end in zip(words.offsets, words.offsets[1:], words.text_bounds, words.text_bounds[1:]):
         if first == stop:
-            yield "", 0, []
+            yield "", [0] * len(_COUNTS), []
             continue
         changes = first + np.flatnonzero(np.diff(removed[first:stop], prepend=False, append=False))
         borders = [begin, *np.column_stack([words.starts[changes[::2]], words.ends[changes[1::2] - 1]]).ravel(), end]
         parts = [words.data[left:right].decode() for left, right in zip(borders, borders[1:])]
         places = np.cumsum([len(part) for part in parts]).tolist()
-        yield _rejoin(parts[::2]), int(removed[first:stop].sum()), list(zip(places[::2], places[1::2]))
+        counts = [int(marks[first:stop].sum()) for marks in (removed, *routes)]
+        yield _rejoin(parts[::2]), counts, list(zip(places[::2], places[1::2]))
 
 
-def _removed_words(words: Words, batch: pa.RecordBatch, min_words: int) -> np.ndarray:
+def _repeated_words(words: Words, batch: pa.RecordBatch, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which words lie in repeated paragraphs, and which in repeated passages."""
+
+    def covered(firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        opened, closed = (np.bincount(places, minlength=len(words.starts) + 1) for places in (firsts, stops))
+        return np.cumsum(opened - closed) > 0
+
     first, stop, offsets = long_paragraphs(words, min_words)
     chosen = in_own_row(words.hash_runs(first, stop), offsets, batch["paragraphs"])
     starts, offsets = full_windows(words, min_words)
     starts = starts[in_own_row(words.hash_runs(starts, starts + min_words), offsets, batch["windows"])]
-    opened, closed = (
-        np.bincount(np.concatenate(places), minlength=len(words.starts) + 1)
-        for places in ((first[chosen], starts), (stop[chosen], starts + min_words))
-    )
-    return np.cumsum(opened - closed) > 0
+    return covered(first[chosen], stop[chosen]), covered(starts, starts + min_words)
 
 
 def _rejoin(parts: list[str]) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING_NAMES = (
     *("document", "item", "site", "lines", "kept", "count", "cut", "windows", "measures", "pool", "a.b`c"),
-    *("masked", "key", "vector", "part", "n", "root", "length"),
+    *("masked", "key", "vector", "part", "n", "root", "length", "group", "copy", "_salt"),
 )
 
 

@@ -2,6 +2,7 @@ import zlib
 from dataclasses import replace
 
 import pytest
+import xxhash
 
 from panelcast.llm import jobs, sharding
 from tests.llm.corpora import assert_clashing_columns_kept, by_id, documents, sample_texts, with_clashing_columns
@@ -36,6 +37,25 @@ def test_a_group_larger_than_a_shard_is_spread(spark):
     assert_even_and_gapless(sharding.assign_shards(rows, slot_map).toPandas(), 8)
 
 
+def test_small_groups_stay_whole_beside_a_hot_one(spark):
+    rows = records(spark, {n: "one text, copied" if n < 3000 else f"text number {n // 3}" for n in range(9000)})
+    slot_map = sharding.plan_slots(rows, 8, n_slots=256)
+    placed = sharding.assign_shards(rows, slot_map).toPandas()
+    assert placed.groupby("text").shard.nunique().loc[lambda n: n > 1].to_dict() == {"one text, copied": 8}
+    assert sharding.rebalance(rows, slot_map, 8) is slot_map
+
+
+def test_the_job_follows_its_stored_map_by_plain_hashing(spark, source, tmp_path):
+    def hashed(data: bytes) -> bytes:
+        return xxhash.xxh64_digest(data, seed=42)[::-1]
+
+    placed = by_id(jobs.shard_assignments(spark, source, str(tmp_path), shards=10), "virtual_slot", "shard")
+    shards = sharding.load_slot_map(spark, f"{tmp_path}/slot_maps.parquet").shards
+    keys = {doc_id: hashed(hashed((text or "").encode())) for doc_id, text in sample_texts(source).items()}
+    slots = {doc_id: int.from_bytes(key, "little") % len(shards) for doc_id, key in keys.items()}
+    assert placed == {doc_id: (slot, shards[slot]) for doc_id, slot in slots.items()}
+
+
 def test_rebalancing_moves_only_what_it_must(spark):
     rows = records(spark, {n: f"{n} " * (n % 9 + 1) for n in range(5000)})
     first = sharding.plan_slots(rows, 8)
@@ -52,7 +72,7 @@ def test_rebalancing_moves_only_what_it_must(spark):
 
 
 def test_every_version_of_a_map_can_be_read_back(spark, tmp_path):
-    path, first = str(tmp_path / "maps"), sharding.SlotMap(1, 2, (0, 1, 1, 0), frozenset({2}))
+    path, first = str(tmp_path / "maps"), sharding.SlotMap(1, 2, (0, 1, 1, 0), frozenset({2}), frozenset({-7}))
     second = replace(first, version=2, n_shards=3, shards=(0, 1, 2, 0))
     assert sharding.load_slot_map(spark, path) is None
     for slot_map in (first, second, second):

@@ -63,6 +63,8 @@ def test_planted_repeats_and_odd_rows(spark):
     rows = remove_repeats(with_clashing_columns(documents(spark, [case[:2] for case in cases]))).collect()
     expected = [(doc_id, text if cleaned is None else cleaned) for doc_id, text, cleaned in cases]
     assert sorted(((row.doc_id, row.text) for row in rows), key=repr) == sorted(expected, key=repr)
+    routes = {row.doc_id: (row.n_removed_words, row.n_paragraph_words, row.n_passage_words) for row in rows}
+    assert [routes[doc_id] for doc_id in (1, 2, 4, 8)] == [(0, 0, 0), (90, 90, 0), (51, 0, 51), (90, 90, 90)]
     assert_clashing_columns_kept(rows)
 
 
