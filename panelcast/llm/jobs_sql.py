@@ -8,7 +8,7 @@ WITH lines AS (
     SELECT source, count(DISTINCT text) AS n_pages FROM documents GROUP BY source
 ), judged AS (
     SELECT lines.*, count(DISTINCT page) OVER (PARTITION BY lines.source, trimmed) AS n_with_line,
-           trimmed <> '' AND n_with_line >= 5 AND n_with_line / n_pages > 0.02 AS dropped
+           trimmed <> '' AND n_with_line > 1 AND n_with_line / n_pages > 0.05 AS dropped
     FROM lines JOIN totals ON lines.source IS NOT DISTINCT FROM totals.source
 ), rebuilt AS (
     SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT dropped), '') AS text,

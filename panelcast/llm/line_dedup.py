@@ -11,20 +11,19 @@ from panelcast.llm.expressions import sorted_contains
 from panelcast.llm.tables import result_of, spare_name, stored
 from panelcast.operators.lookup import Lookup
 
-BOILERPLATE_RATIO = 0.02
-MIN_PAGES = 5
+BOILERPLATE_RATIO = 0.05
 
 # A larger table of hosts and the hashes of their boilerplate is joined by a salted shuffle.
 BROADCAST_BYTES = 32 << 20
 
 
 def remove_boilerplate(
-    documents: DataFrame, host: Column | str = "source", ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
+    documents: DataFrame, host: Column | str = "source", ratio: float = BOILERPLATE_RATIO
 ) -> DataFrame:
     """Drop boilerplate lines from ``text``, and add ``n_lines``, counted beforehand, and ``n_dropped_lines``.
 
-    A line must be on at least ``min_pages`` pages, because on a small host any line exceeds the ratio. For web
-    pages, pass the host as ``try_parse_url(url, 'HOST')``.
+    A line that only one page has is not repeated, so it stays whatever its share. For web pages, pass the host
+    as ``try_parse_url(url, 'HOST')``.
 
     Every row is kept, with an empty text if it had nothing but boilerplate. Blank lines stay. A null text stays
     null, has no lines and is not counted as a page. Copies of a page count once, so that a mirrored article is
@@ -34,7 +33,7 @@ def remove_boilerplate(
     # As a struct, a null host equals itself in a join.
     own_site = F.struct((F.col(host) if isinstance(host, str) else host).alias("host"))
     pages = documents.select(own_site.alias("site"), "text").dropna(subset="text")
-    by_site = result_of(lambda: _boilerplate_by_site(pages, ratio, min_pages), "boilerplate").toDF(site, known)
+    by_site = result_of(lambda: _boilerplate_by_site(pages, ratio), "boilerplate").toDF(site, known)
     sited = documents.withColumn(site, own_site)
     row_bytes = 8 * F.size(known).cast("bigint") + F.octet_length(F.col(site).cast("string")) + 64
     if (by_site.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
@@ -53,7 +52,7 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line, F.lit(" \t\r")))
 
 
-def _boilerplate_by_site(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate_by_site(pages: DataFrame, ratio: float) -> DataFrame:
     """Each site's boilerplate as one sorted array of hashes.
 
     However many pages a site has, at most its mean number of lines per page divided by ``ratio`` can qualify.
@@ -63,7 +62,7 @@ def _boilerplate_by_site(pages: DataFrame, ratio: float, min_pages: int) -> Data
     on_page = F.array_union(F.transform(F.split("text", "\n"), _line_hash), F.array(blank))
     distinct = pages.select("site", F.xxhash64("text").alias("page"), on_page.alias("lines")).distinct()
     counts = distinct.select("site", F.explode("lines").alias("line")).groupBy("site", "line").count()
-    counts = stored(counts.where(F.col("count") >= min_pages), "line-counts")
+    counts = stored(counts.where(F.col("count") > 1), "line-counts")
     totals = counts.where(F.col("line") == blank).select("site", F.col("count").alias("n_pages"))
     lines = counts.where(F.col("line") != blank).join(totals, "site")
     frequent = stored(lines.where(F.col("count") / F.col("n_pages") > ratio), "frequent-lines")

@@ -1,9 +1,12 @@
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm import jobs, jobs_sql, line_dedup
 from panelcast.llm.line_dedup import remove_boilerplate
 from tests.compare import assert_same_rows, run_sql
-from tests.llm.corpora import assert_clashing_columns_kept, by_id, with_clashing_columns
+from tests.llm.corpora import assert_clashing_columns_kept, by_id, sample_rows, with_clashing_columns
 
 DEFAULT_TABLES = ["sf0.01"]
 
@@ -18,6 +21,31 @@ def test_the_job_matches_its_sql(spark, source):
     assert cleaned.where("n_dropped_lines > 0").count() > 0
 
 
+def test_the_job_equals_counting_in_plain_python(spark, source):
+    rows = sample_rows(source, "documents")
+    distinct = {(row["source"], row["text"]) for row in rows if row["text"] is not None}
+    n_pages = Counter(host for host, _ in distinct)
+    counts = Counter((host, line) for host, text in distinct for line in {own.strip() for own in text.split("\n")})
+    frequent = {(host, line) for (host, line), n in counts.items() if line and n > 1 and n / n_pages[host] > 0.05}
+
+    def cleaned(host: str, text: str) -> str:
+        return "\n".join(line for line in text.split("\n") if (host, line.strip()) not in frequent)
+
+    expected = {row["doc_id"]: row["text"] and cleaned(row["source"], row["text"]) for row in rows}
+    assert by_id(jobs.boilerplate_free_texts(spark, source), "text") == expected
+
+
+def test_the_ratio_decides_on_small_and_large_hosts_alike(spark):
+    shares = {"on four in a hundred": 4, "on six in a hundred": 6}
+    rows = [
+        (size + n, str(size), "\n".join([f"story {n}", *(line for line in shares if 100 * n < shares[line] * size)]))
+        for size in (50, 1000)
+        for n in range(size)
+    ]
+    cleaned = by_id(remove_boilerplate(pages(spark, rows)), "text")
+    assert cleaned[50] == cleaned[1000] == "story 0\non four in a hundred"
+
+
 def test_a_shuffle_gives_the_same_as_a_broadcast(spark, source, no_broadcast, monkeypatch):
     monkeypatch.setattr(line_dedup, "BROADCAST_BYTES", 0)
     assert_same_rows(jobs.boilerplate_free_texts(spark, source), run_sql(source, jobs_sql.BOILERPLATE_FREE_TEXTS))
@@ -27,11 +55,13 @@ def test_a_line_is_judged_against_its_own_host(spark):
     small = [(n, f"https://small.example/{n}", f"Menu\nstory {n}") for n in range(3)]
     large = [(n, f"https://large.example/{n}", "Menu\n" * (n < 15) + f"story {n}") for n in range(10, 20)]
     host = F.try_parse_url("source", F.lit("HOST"))
-    cleaned = by_id(remove_boilerplate(pages(spark, small + large), host, ratio=0.5, min_pages=2), "text")
+    cleaned = by_id(remove_boilerplate(pages(spark, small + large), host, ratio=0.5), "text")
     assert cleaned == {n: f"story {n}" for n, _, _ in small} | {n: text for n, _, text in large}
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_bytes", [line_dedup.BROADCAST_BYTES, 0])
+def test_odd_rows(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(line_dedup, "BROADCAST_BYTES", broadcast_bytes)
     long = "\n".join(f"line {n}" for n in range(100_000))
     rows = [
         (1, None, " Menu\r\n\nfirst\nMenu"),
@@ -44,7 +74,8 @@ def test_odd_rows(spark):
         (6, "template", f"{long}\nown"),
         (7, "template", long),
     ]
-    cleaned = remove_boilerplate(with_clashing_columns(pages(spark, rows)), ratio=0.6, min_pages=2).collect()
+    cleaned = remove_boilerplate(with_clashing_columns(pages(spark, rows)), ratio=0.6).collect()
+    cleaned.sort(key=lambda row: [doc_id for doc_id, *_ in rows].index(row.doc_id))
     assert [(row.doc_id, row.text, row.n_lines, row.n_dropped_lines) for row in cleaned] == [
         (1, "\nfirst", 4, 2),
         (None, "", 1, 1),
