@@ -7,12 +7,12 @@
 4. Sequences are dealt into training steps with equal numbers of tokens. Those of a step are neighbours in tier
    and attention cost, so no worker waits long for another.
 
-Documents are hashed into pools of bounded size, and each pool is packed by one task. With distinct ids, the result
-depends on the documents only, not on their order or partitioning.
+Documents are hashed into pools of bounded size, and each pool is packed by one task. The result depends on the
+documents only, not on their order or partitioning.
 """
 
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -32,6 +32,8 @@ POOL_BYTES = 4 << 20
 _WINDOWS_PER_RUN = 64
 # What a document costs a pool besides its text, which bounds a pool of very short documents.
 _BYTES_PER_DOCUMENT = 64
+_POOLS_PER_TASK = 4
+_COPIES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -63,24 +65,37 @@ def pack_documents(
 
     A null or empty text is just ``end_id``. A repeated row is packed as often as it occurs.
     """
-    runs = tokenize(documents, vocabulary, end_id, _WINDOWS_PER_RUN * layout.tiers[-1])
-    pools = _with_pools(runs, documents, pool_bytes).groupBy("pool")
+    run_tokens = _WINDOWS_PER_RUN * layout.tiers[-1]
+    runs = _pooled_runs(documents, lambda rows: tokenize(rows, vocabulary, end_id, run_tokens), pool_bytes)
+    pools = runs.groupBy("pool")
     piece = f"doc_id {type_of(documents, 'doc_id')}, doc_tokens bigint, start bigint, length bigint, offset bigint"
     schema = f"sequence_id bigint, step_id bigint, tier bigint, ids binary, pieces array<struct<{piece}>>"
     return pools.applyInArrow(lambda key, pool: _pack_pool(key[0].as_py(), pool, layout), schema)
 
 
-def _with_pools(runs: DataFrame, documents: DataFrame, pool_bytes: int) -> DataFrame:
-    """Hash runs into pools. Rows that repeat an id often enough to fill a pool are also told apart by partition."""
-    key = F.xxhash64("doc_id")
+def _pooled_runs(documents: DataFrame, runs_of: Callable[[DataFrame], DataFrame], pool_bytes: int) -> DataFrame:
+    """Hash runs into pools. Where one id has rows enough to fill a pool, equal runs are numbered to tell them apart."""
+    texts = documents.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
     weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _BYTES_PER_DOCUMENT
-    sizes = F.count("*").alias("n"), F.sum(weight).alias("bytes")
-    by_id = stored(documents.groupBy(key.alias("key")).agg(*sizes), "document-sizes")
+    by_id = stored(texts.groupBy("key").agg(F.count("*").alias("n"), F.sum(weight).alias("bytes")), "document-sizes")
     n_pools = (by_id.agg(F.sum("bytes")).first()[0] or 0) // pool_bytes + 1
+    n_tasks = max(n_pools // _POOLS_PER_TASK, min(n_pools, 4 * documents.sparkSession.sparkContext.defaultParallelism))
+
     repeated = Lookup.of(by_id.where((F.col("n") > 1) & (F.col("bytes") > pool_bytes)))
-    marked = repeated.attach(runs.withColumns({"key": key, "origin": F.spark_partition_id()}), ["key"])
-    pool = F.pmod(F.xxhash64("key", "start", "ids", F.when(F.col("n") > 1, F.col("origin"))), F.lit(n_pools))
-    return marked.select(*runs.columns, pool.alias("pool"))
+    runs = runs_of(repeated.attach(texts, ["key"], "left_anti")).withColumn("copy", F.lit(0).cast("bigint"))
+    if repeated.count("key"):
+        runs = runs.union(_numbered_copies(runs_of(repeated.attach(texts, ["key"], "left_semi")), n_tasks))
+    pool = F.pmod(F.xxhash64("doc_id", "start", "ids", "copy"), F.lit(n_pools))
+    return runs.withColumn("pool", pool).drop("copy").repartition(n_tasks, "pool")
+
+
+def _numbered_copies(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """Add ``copy``, which numbers equal rows from 0. They are counted, and then made again by many tasks."""
+    last = F.col("count") - 1
+    shares = rows.groupBy(*rows.columns).count()
+    shares = shares.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE))))
+    copy = F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_AT_ONCE - 1, last))).alias("copy")
+    return shares.repartition(n_tasks, "ids", "first").select(*rows.columns, copy)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
