@@ -2,27 +2,29 @@
 
 Each bucket names its best connected member, that member names the best connected of all its own buckets as *leader*,
 and the buckets of one leader form a *group*. Sets that meet in many buckets thus meet in about one group, while a
-chain of buckets does not merge into one. A group is cut into blocks of bounded size, and a task compares all the
-sets of one or two blocks, a *tile*, by a matrix product. So a bucket with a third of the corpus is spread over as
-many tasks as it needs, and no candidate is dropped.
+chain of buckets does not merge into one. A group is compared in ``tiles``, so a bucket with a third of the corpus is
+spread over as many tasks as it needs, and no candidate is dropped.
 
 ``sets`` always means a table of ``item`` and its distinct ``shingles``.
 """
 
-from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import reduce
+from itertools import count
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import from_lists, offsets_of, rows_of, run_heads
+from panelcast.llm import tiles
+from panelcast.llm.components import connected_components
 from panelcast.llm.tables import stored
+from panelcast.llm.tiles import first_connected, similar
 
-BLOCK_SETS = 512
-BLOCK_SHINGLES = 500_000
-_MATRIX_COLUMNS = 4096
+# A group's pivots amount to one part in this many of a block.
+_PIVOT_PARTS = 8
+# The label of a group's members that are in no large cluster.
+_LOOSE = -(2**63)
 
 
 def exact_threshold(threshold: float) -> Fraction:
@@ -50,114 +52,115 @@ def candidate_groups(entries: DataFrame) -> DataFrame:
     superiors = led.groupBy(F.col("item").alias("deputy")).agg(F.max("best")["item"].alias("leader"))
     members = led.join(stored(superiors, "superiors"), F.col("best.item") == F.col("deputy"))
     members = stored(members.select("leader", "item", "size").distinct(), "members")
-    groups = members.groupBy("leader").agg(F.count("*").alias("n_members"), _n_blocks().alias("n_blocks"))
+    groups = members.groupBy("leader").agg(F.count("*").alias("n_members"), tiles.count_blocks().alias("n_blocks"))
     groups = stored(groups.where(F.col("n_members") > 1).drop("n_members"), "groups")
     return stored(members.join(groups, "leader"), "grouped")
 
 
-def _n_blocks() -> Column:
-    return F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.least(F.sum("size") / BLOCK_SHINGLES, F.count("*"))))
+def spanning_links(groups: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links (``left``, ``right``) that connect exactly the items that chains of similar candidates connect.
 
+    A group of one block is compared whole. A larger one is first sorted into *clusters* of members that are known to
+    be connected, and so need no comparison with each other. Between clusters, only those members are compared that a
+    bound does not rule out. Both steps take time in proportion to the group, so several large families of near copies
+    cost no more than one, however close they are to each other.
+    """
+    found = _connect_to_pivots(groups, sets, threshold)
+    large = groups.where(F.col("n_blocks") > 1)
+    if not large.isEmpty() and not (divided := _divided_groups(large, found)).isEmpty():
+        found = found.union(_connect(_border_tiles(divided, sets, threshold), sets, threshold))
+    return found.select(F.col("root").alias("left"), F.col("item").alias("right"))
 
-def _own_block(n_blocks: str) -> Column:
-    return F.pmod(F.xxhash64("item"), F.col(n_blocks))
 
+def _connect(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each item of each tile, the ``root`` of its component there, which is a pivot if that has any."""
 
-def _every_block(n_blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(n_blocks) - 1))
+    def roots(leader: int, items: np.ndarray, n_pivots: int, overlaps: np.ndarray) -> list[np.ndarray]:
+        root = first_connected(similar(overlaps, threshold))
+        return [np.full(len(items), leader), items, items[root], np.arange(len(items)) < n_pivots, root < n_pivots]
 
+    schema = "leader bigint, item bigint, root bigint, is_pivot boolean, has_pivot boolean"
+    return stored(tiles.compare(members, sets, roots, schema), "compared")
 
-def spanning_links(groups: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links (``left``, ``right``) that connect exactly the items that chains of similar candidates connect.
 
-    Every block is first compared together with its leader. Members that this connects to the leader need no
-    comparison with each other, so a group of near copies costs time in proportion to its size. Only the other
-    members, the strays, are then compared with all blocks.
+def _connect_to_pivots(groups: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Compare each block together with a few *pivots* drawn from its whole group.
+
+    The members that this connects to no pivot get pivots of their own, for as long as that thins them out.
+    """
+    found = []
+    for draw in count():
+        is_drawn = F.pmod(F.xxhash64("item", F.lit(draw)), _PIVOT_PARTS * F.col("n_blocks")) == 0
+        members = groups.withColumn("is_pivot", is_drawn & (F.col("n_blocks") > 1))
+        blocks = F.when(F.col("is_pivot"), tiles.all_blocks("n_blocks")).otherwise(F.array(tiles.own_block("n_blocks")))
+        members = members.withColumn("row", F.explode(blocks)).withColumn("column", F.col("row"))
+        found.append(_connect(members, sets, threshold))
+
+        strays = groups.where("n_blocks > 1").join(found[-1].where("NOT has_pivot"), ["leader", "item"], "left_semi")
+        left = strays.groupBy("leader", F.col("n_blocks").alias("before")).agg(tiles.count_blocks().alias("n_blocks"))
+        thinned = left.where(F.col("n_blocks").between(2, F.col("before") * (1 - 1 / _PIVOT_PARTS))).drop("before")
+        groups = stored(strays.drop("n_blocks").join(thinned, "leader"), "strays")
+        if groups.isEmpty():
+            return reduce(DataFrame.union, found)
+
+
+def _divided_groups(large: DataFrame, found: DataFrame) -> DataFrame:
+    """The members of the groups that are more than one cluster, each with its ``cluster``."""
+    merged = connected_components(found.where("is_pivot").select("root", "item").toDF("left", "right"))
+    named = found.where("has_pivot").join(merged.toDF("root", "component"), "root", "left")
+    labels = named.groupBy("leader", "item").agg(F.min(F.coalesce("component", "root")).alias("cluster"))
+    sizable = labels.groupBy("leader", "cluster").count().where(F.col("count") > tiles.BLOCK_SETS / _PIVOT_PARTS)
+    labelled = large.join(labels.join(sizable, ["leader", "cluster"], "left_semi"), ["leader", "item"], "left")
+    cluster = F.coalesce("cluster", F.lit(_LOOSE)).alias("cluster")
+    members = stored(labelled.select("leader", "item", cluster), "clusters")
+    is_divided = (F.min("cluster") < F.max("cluster")) | (F.min("cluster") == _LOOSE)
+    divided = members.groupBy("leader").agg(is_divided.alias("is_divided")).where("is_divided")
+    return stored(members.join(divided, "leader", "left_semi"), "divided")
+
+
+def _border_tiles(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Tiles that hold every similar pair of members of two clusters, or of two loose members.
+
+    Towards another cluster, a set's shingles are *shared* if any member of it has them, and else *private*. A pair's
+    intersection is at most the shared shingles of either, and its union is at least one set and the other's private
+    shingles. So a set must reach the threshold with the fewest private shingles on the other side. And the one of a
+    pair that has fewer private shingles, the *probe*, must reach it with as many as its own.
     """
 
-    def roots(leader: int, items: np.ndarray, overlaps: np.ndarray) -> list[np.ndarray]:
-        root = items[_first_connected(_similar(overlaps, threshold))]
-        return [np.full(len(items), leader), items, root, np.isin(root, root[items == leader])]
+    def reaches_with(n_private: Column) -> Column:
+        return F.col("n_shared") * threshold.denominator >= (F.col("size") + n_private) * threshold.numerator
 
-    schema = "leader bigint, item bigint, root bigint, with_leader boolean"
-    own, with_leader = _own_block("n_blocks"), F.explode(F.array("item", "leader"))
-    blocks = groups.select("leader", own.alias("row"), own.alias("column"), with_leader.alias("item")).distinct()
-    found = stored(_compare_tiles(blocks, sets, roots, schema), "compared")
+    sized = members.join(sets.select("item", "shingles", F.size("shingles").cast("bigint").alias("size")), "item")
+    cells = sized.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    holders = stored(cells.groupBy("leader", "shingle", F.col("cluster").alias("other")).count(), "holders")
+    is_shared = (F.col("cluster") != F.col("other")) | ((F.col("cluster") == _LOOSE) & (F.col("count") > 1))
+    towards = cells.join(holders, ["leader", "shingle"]).where(is_shared).groupBy(*members.columns, "size", "other")
+    shares = stored(towards.agg(F.count("*").alias("n_shared")), "shares")
 
-    large = groups.where(F.col("n_blocks") > 1)
-    if not large.isEmpty():
-        strays = stored(large.join(found.where(~F.col("with_leader")), ["leader", "item"], "left_semi"), "strays")
-        n_rows = stored(strays.groupBy("leader").agg(_n_blocks().alias("n_rows")), "stray-blocks")
-        across = strays.join(n_rows, "leader").select("leader", _own_block("n_rows"), _every_block("n_blocks"), "item")
-        down = large.join(n_rows, "leader").select("leader", _every_block("n_rows"), own, "item")
-        found = found.union(_compare_tiles(across.union(down).toDF(*blocks.columns), sets, roots, schema))
-    return found.select(F.col("root").alias("left"), F.col("item").alias("right"))
+    own_private = F.col("size") - F.col("n_shared")
+    opposite = shares.groupBy("leader", F.col("other").alias("cluster"), F.col("cluster").alias("other"))
+    facing = shares.join(opposite.agg(F.min(own_private).alias("fewest")), ["leader", "cluster", "other"])
+    viable = stored(facing.where(reaches_with(F.col("fewest"))), "viable")
+
+    # From here on, a leader stands for the meeting of one cluster's probes with the viable members of another.
+    probes = viable.where(reaches_with(own_private)).withColumn("leader", F.xxhash64("leader", "cluster", "other"))
+    targets = viable.withColumn("leader", F.xxhash64("leader", "other", "cluster"))
+    n_rows, n_columns = (side.groupBy("leader").agg(tiles.count_blocks()) for side in (probes, targets))
+    shapes = stored(n_rows.join(n_columns, "leader").toDF("leader", "n_rows", "n_columns"), "meetings")
+    across = tiles.own_block("n_rows").alias("row"), F.explode(tiles.all_blocks("n_columns")).alias("column")
+    down = F.explode(tiles.all_blocks("n_rows")).alias("row"), tiles.own_block("n_columns").alias("column")
+    placed = ((probes, across), (targets, down))
+    return DataFrame.union(*(side.join(shapes, "leader").select("leader", "item", *place) for side, place in placed))
 
 
 def similar_candidates(groups: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Every similar pair of candidates once: ``left`` < ``right``, ``n_shared`` and ``n_union``."""
 
-    def pairs(_: int, items: np.ndarray, overlaps: np.ndarray) -> list[np.ndarray]:
-        left, right = np.nonzero(np.triu(_similar(overlaps, threshold), 1))
+    def pairs(_: int, items: np.ndarray, __: int, overlaps: np.ndarray) -> list[np.ndarray]:
+        left, right = np.nonzero(np.triu(similar(overlaps, threshold), 1))
         shared = overlaps[left, right]
         return [items[left], items[right], shared, overlaps[left, left] + overlaps[right, right] - shared]
 
-    met = groups.withColumn("own", _own_block("n_blocks")).withColumn("other", _every_block("n_blocks"))
-    tiles = met.withColumns({"row": F.least("own", "other"), "column": F.greatest("own", "other")})
-    return _compare_tiles(tiles, sets, pairs, "left bigint, right bigint, n_shared bigint, n_union bigint").distinct()
-
-
-def _compare_tiles(
-    tiles: DataFrame, sets: DataFrame, report: Callable[[int, np.ndarray, np.ndarray], list[np.ndarray]], schema: str
-) -> DataFrame:
-    """Call ``report`` for each tile with its leader, its items in ascending order and their intersection sizes."""
-    names = [field.split()[0] for field in schema.split(",")]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members = batch["members"].flatten()
-            items, (shingles, offsets) = members.field("item").to_numpy(), from_lists(members.field("shingles"))
-            bounds = offsets_of(batch["members"].value_lengths().to_numpy()).tolist()
-            reports = [
-                report(leader, items[first:stop], _overlaps(shingles, offsets[first : stop + 1]))
-                for leader, first, stop in zip(batch["leader"].to_pylist(), bounds, bounds[1:])
-            ]
-            yield pa.record_batch([np.concatenate(column) for column in zip(*reports)], names)
-
-    by_tile = tiles.join(sets.select("item", "shingles"), "item").repartition("leader", "row", "column")
-    members = F.sort_array(F.collect_list(F.struct("item", "shingles")))
-    return by_tile.groupBy("leader", "row", "column").agg(members.alias("members")).mapInArrow(compare, schema)
-
-
-def _overlaps(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The intersection sizes of all sets, as the product of their incidence matrix with itself."""
-    sizes, shingles = np.diff(offsets), shingles[offsets[0] : offsets[-1]]
-    order = shingles.argsort()
-    heads = run_heads(shingles[order])
-    shared = ~heads
-    shared[:-1] |= ~heads[1:]
-    rows, columns = rows_of(sizes)[order[shared]], np.cumsum(heads[shared]) - 1
-
-    overlaps = np.zeros((len(sizes), len(sizes)), np.int64)
-    for first in range(0, columns[-1] + 1 if len(columns) else 0, _MATRIX_COLUMNS):
-        cells = slice(*np.searchsorted(columns, (first, first + _MATRIX_COLUMNS)))
-        incidence = np.zeros((len(sizes), columns[cells][-1] - first + 1), np.float32)
-        incidence[rows[cells], columns[cells] - first] = 1
-        overlaps += (incidence @ incidence.T).astype(np.int64)
-    np.fill_diagonal(overlaps, sizes)
-    return overlaps
-
-
-def _similar(overlaps: np.ndarray, threshold: Fraction) -> np.ndarray:
-    sizes = overlaps.diagonal()
-    return overlaps * threshold.denominator >= (sizes[:, None] + sizes - overlaps) * threshold.numerator
-
-
-def _first_connected(linked: np.ndarray) -> np.ndarray:
-    """For each node of an adjacency matrix, the first node of its component."""
-    labels = linked.argmax(axis=1)
-    while True:
-        lower = labels[np.where(linked, labels, len(labels)).min(axis=1)]
-        if (lower == labels).all():
-            return labels
-        labels = lower
+    met = groups.withColumns({"own": tiles.own_block("n_blocks"), "other": F.explode(tiles.all_blocks("n_blocks"))})
+    placed = met.withColumns({"row": F.least("own", "other"), "column": F.greatest("own", "other")})
+    return tiles.compare(placed, sets, pairs, "left bigint, right bigint, n_shared bigint, n_union bigint").distinct()

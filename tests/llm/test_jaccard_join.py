@@ -2,11 +2,12 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelcast.llm import jobs, verification
+from panelcast.llm import jobs, tiles, verification
 from panelcast.llm.components import connected_components
 from panelcast.llm.jaccard_join import drop_near_duplicates, similar_classes, similarity_components
 from panelcast.llm.partenum import PartEnum
@@ -27,7 +28,7 @@ DEFAULT_TABLES = ["sf0.01"]
 @pytest.fixture
 def crowd(monkeypatch) -> dict:
     """Texts around the threshold, with blocks so small that every larger group needs several tiles."""
-    monkeypatch.setattr(verification, "BLOCK_SETS", 8)
+    monkeypatch.setattr(tiles, "BLOCK_SETS", 8)
     copies = [with_words_replaced(prose(1, 150), seed, seed % 4 + 1) for seed in range(60)]
     words = prose(2, 400).split()
     chain = [" ".join(words[start : start + 100]) for start in range(0, 300, 4) if not 140 < start < 160]
@@ -65,6 +66,41 @@ def test_groups_of_many_blocks_lose_no_link(spark, crowd):
     assert groups == brute_force.jaccard_components(crowd)
 
 
+def family(shingles: range, first_item: int, size: int, n_own: int = 2) -> dict[int, set]:
+    """Sets that each swap a few of the same shingles for some of their own."""
+    items, dice = range(first_item, first_item + size), random.Random(first_item)
+    return {n: {*dice.sample(shingles, len(shingles) - n_own), *range(-100 * n - n_own, -100 * n)} for n in items}
+
+
+def connect_one_group(spark, monkeypatch, sets: dict[int, set]) -> tuple[dict, int]:
+    """The component of each of the sets, which all share a bucket, and how many sets went into tiles."""
+    sent, compare = [], tiles.compare
+    table = spark.createDataFrame(pa.table({"item": list(sets), "shingles": [list(own) for own in sets.values()]}))
+    members = table.selectExpr("0L AS leader", "item", "100L AS size", f"{len(sets) // tiles.BLOCK_SETS}L AS n_blocks")
+    with monkeypatch.context() as patch:
+        patch.setattr(tiles, "compare", lambda rows, *rest: sent.append(rows.count()) or compare(rows, *rest))
+        links = verification.spanning_links(members, table, Fraction(4, 5)).collect()
+    return brute_force.components(set(sets), links), sum(sent)
+
+
+def test_related_families_and_a_crowd_below_the_threshold_cost_linear_work(spark, monkeypatch):
+    for size in (2000, 4000):
+        sets = family(range(100), 0, size) | family(range(14, 114), size, size)
+        sets |= family(range(30, 130), 2 * size, size, n_own=14)
+        components, n_sent = connect_one_group(spark, monkeypatch, sets)
+        assert components == {item: item - item % size if item < 2 * size else item for item in sets}
+        assert n_sent < 2 * len(sets)
+
+
+def test_a_single_pair_that_bridges_two_families_is_found(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_SETS", 40)
+    sets = family(range(100), 0, 200, 1) | family(range(25, 125), 200, 200, 1) | family(range(60, 160), 400, 100, 14)
+    sets |= {500: set(range(7, 107)), 501: set(range(18, 118)), 502: sets[450] - {min(sets[450])}}
+    components, _ = connect_one_group(spark, monkeypatch, sets)
+    assert components == brute_force.components(set(sets), brute_force.similar_pairs(sets, 80))
+    assert (components[399], components[502]) == (0, 450)
+
+
 def test_all_similar_pairs_at_another_threshold(spark, crowd):
     sets = {doc_id: set(brute_force.windows(text.split(), 3)) for doc_id, text in crowd.items()}
     expected = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in brute_force.similar_pairs(sets, 60)]
