@@ -98,41 +98,30 @@ def count_ngrams(texts: DataFrame, by: Sequence[str], order: int) -> DataFrame:
     return partial.groupBy(*by, "gram").agg(F.sum("count").alias("count"))
 
 
-def fit_models(counts: DataFrame, order: int, max_ngrams: int) -> dict[str, "CharacterModel"]:
-    """One model for each ``lang`` of ``counts``, which has one row per language and n-gram.
-
-    If the models have more than ``max_ngrams`` entries together, those that are rarest within their language
-    pass their probability to the shorter contexts. That bounds what is fetched and broadcast.
-    """
-    weights = stored(_weights(counts, order), "ngram-weights")
-    histogram = sorted(weights.groupBy("rarity").count().collect())
-    n_fitting = np.searchsorted(np.cumsum([size for _, size in histogram]), max_ngrams, "right")
-    if n_fitting < len(histogram):
-        weights = weights.where(F.col("rarity") < histogram[n_fitting].rarity)
+def fit_models(counts: DataFrame, order: int) -> dict[str, "CharacterModel"]:
+    """One model for each ``lang`` of ``counts``, which has one row per language and n-gram of a bounded sample."""
+    weights = _weights(counts, order)
     table = weights.select("lang", F.lpad("gram", order, "\0").alias("gram"), "weight").toArrow().sort_by("gram")
     languages = sorted(pc.unique(table["lang"]).to_pylist())
     return {lang: CharacterModel.of(table.filter(pc.field("lang") == lang), order) for lang in languages}
 
 
 def _weights(counts: DataFrame, order: int) -> DataFrame:
-    levels = [counts.select("lang", "gram", "count", F.col("count").alias("occurrences"))]
+    levels = [counts.select("lang", "gram", "count")]
     for length in range(order - 1, 0, -1):
         suffixes = levels[-1].groupBy("lang", F.substring("gram", 2, length).alias("gram"))
-        levels.append(suffixes.agg(F.count("*").alias("count"), F.sum("occurrences").alias("occurrences")))
+        levels.append(suffixes.agg(F.count("*").alias("count")))
     grams = stored(reduce(DataFrame.union, levels).withColumn("length", F.length("gram")), "ngrams")
 
     # The usual estimate from the n-grams seen once and twice, with one of each added so that it lies in (0, 1).
     once, twice = (F.count_if(F.col("count") == n) + 1 for n in (1, 2))
-    per_level = grams.groupBy("lang", "length").agg(
-        (once / (once + 2 * twice)).alias("discount"), F.sum("occurrences").alias("n_characters")
-    )
+    per_level = grams.groupBy("lang", "length").agg((once / (once + 2 * twice)).alias("discount"))
     # A context has at most one row for each letter of the alphabet.
     same_context = Window.partitionBy("lang", F.left("gram", F.col("length") - 1))
     return Lookup.of(per_level).attach(grams, ["lang", "length"]).select(
         "lang",
         "gram",
         ((F.col("count") - F.col("discount")) / F.sum("count").over(same_context)).alias("weight"),
-        F.floor(4 * F.log2(F.col("n_characters") / F.col("occurrences"))).alias("rarity"),
     )
 
 

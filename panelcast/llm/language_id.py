@@ -1,15 +1,17 @@
 """Language identification: the language whose character model has the lowest cross-entropy, with rejection.
 
-Rejection is calibrated on a tenth of the labelled texts, scored by models that have not seen them. Each is scored
-as it is and reversed, which stands in for an unknown language with the same letters. A linear discriminant between
-the two gives every language a threshold in bits per character and a probability that a text is really in it.
+A text is rejected if even the best model finds it clearly more surprising than that language's own texts of the same
+length. What is usual for those is measured by cross-validation, so every labelled text takes part and rejection works
+alike for fifty texts and for thousands. No example of an unknown language is needed.
 """
 
-from collections.abc import Iterator, Mapping
-from dataclasses import astuple, dataclass
+import math
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import astuple, dataclass, fields
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.text import array_literal
@@ -22,139 +24,166 @@ from panelcast.llm.kneser_ney import (
     cross_entropies,
     fit_models,
 )
-from panelcast.llm.tables import spare_name, stored
+from panelcast.llm.tables import document_key, spare_name, stored
+from panelcast.operators.lookup import Lookup
 from panelcast.workspace import temporary_tables
 
 UNDETERMINED = "und"
 ORDER = 4
-MAX_NGRAMS = 2_000_000
+MAX_TEXTS_PER_LANGUAGE = 2000
+# The share of held-out texts of the learned languages that the limit is set to let through.
+COVERAGE = 0.995
 
-# A language with fewer calibration texts uses the figures of all languages together.
-MIN_CALIBRATION_TEXTS = 10
+_FOLDS = 3
+# The limit lies this much further out than that quantile, because few texts say little about a long tail.
+_MARGIN = 1.25
+# Beyond about this many characters, texts of a language differ more by their subject than by chance.
+_SETTLED_LENGTH = 1000
+# How quickly the score falls from 1, for a usual text, to 1/2 at the limit.
+_STEEPNESS = 6
 
-_MEASURES = pa.struct([("n_symbols", pa.int64()), ("entropies", pa.list_(pa.float64()))])
 
-
-@dataclass(frozen=True)
-class Calibration:
-    """The log odds that a text is in the language are ``slope * (threshold - cross_entropy)``."""
-
-    threshold: float
-    slope: float
-
-    @classmethod
-    def of(cls, figures: Row) -> "Calibration | None":
-        """From the cross-entropies of held-out texts, if there are enough and reversing makes them worse."""
-        if figures.n_texts < MIN_CALIBRATION_TEXTS or figures.backward <= figures.forward:
-            return None
-        slope = (figures.backward - figures.forward) / max(figures.variance, 0.01)
-        return cls(round((figures.forward + figures.backward) / 2, 6), round(slope, 6))
+def _spread(n_symbols: Column) -> Column:
+    """How far the cross-entropy of a text of this length strays from its language's usual one, up to a factor."""
+    return F.sqrt(F.try_divide(F.lit(1), n_symbols) + 1 / _SETTLED_LENGTH)
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A character model for each language, and the calibration of those that could be calibrated."""
+    """A character model and the ``usual`` cross-entropy for each language, and the ``limit`` on any excess over it."""
 
     order: int
     models: Mapping[str, CharacterModel]
-    calibrations: Mapping[str, Calibration]
+    usual: Mapping[str, float]
+    limit: float
 
     @classmethod
-    def fit(cls, labelled: DataFrame, order: int = ORDER, max_ngrams: int = MAX_NGRAMS) -> "LanguageIdentifier":
-        """Learn from all of ``text`` in every row with a ``lang``. ``max_ngrams`` bounds the models' total size.
-
-        Copies of a text are all in the calibration part or all outside it.
+    def fit(
+        cls,
+        labelled: DataFrame,
+        order: int = ORDER,
+        max_texts: int = MAX_TEXTS_PER_LANGUAGE,
+        coverage: float = COVERAGE,
+    ) -> "LanguageIdentifier":
+        """Learn from the whole ``text`` of at most ``max_texts`` rows of each ``lang``, picked by hash.
+
+        Copies of a text count once, and rows with a null in either column are ignored. The models keep every n-gram
+        of those texts. A language with just one text cannot be validated, so nothing is too far from it.
         """
-        texts = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")).dropna()
-        texts = texts.withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(10)) == 0)
         with temporary_tables():
-            counts = stored(count_ngrams(texts, ["lang", "calibrates"], order), "ngram-counts")
-            trial = cls(order, fit_models(counts.where(~F.col("calibrates")), order, max_ngrams), {})
-            all_counts = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-            models = fit_models(all_counts, order, max_ngrams)
-        found = trial._calibrate(texts.where("calibrates"))
-        calibrations = {lang: found.get(lang) or found.get(None) for lang in models}
-        return cls(order, models, {lang: calibration for lang, calibration in calibrations.items() if calibration})
-
-    def _calibrate(self, unseen: DataFrame) -> dict[str | None, Calibration | None]:
-        """The calibration of each language, and under None that of all together."""
-        if not self.models:
-            return {}
-        known = unseen.where(F.col("lang").isin(*self.models) & _has_letter(F.col("text")))
-        both = known.select("lang", F.posexplode(F.array("text", F.reverse("text"))).alias("reversed", "text"))
-        own_column = F.array_position(self._languages(), F.col("lang")).cast("int") - 1
-        own = F.get(self._measure(unseen.sparkSession, F.col("text"))["entropies"], own_column)
-        forward, backward = (F.when(F.col("reversed") == side, F.col("entropy")) for side in (0, 1))
-        figures = (
-            both.select("lang", "reversed", own.alias("entropy"))
-            .rollup("lang")
-            .agg(
-                F.count(forward).alias("n_texts"),
-                F.avg(forward).alias("forward"),
-                F.avg(backward).alias("backward"),
-                ((F.var_pop(forward) + F.var_pop(backward)) / 2).alias("variance"),
-            )
-        )
-        return {row.lang: Calibration.of(row) for row in figures.collect()}
+            texts = stored(_training_texts(labelled, max_texts), "labelled-texts")
+            counts = count_ngrams(texts, ["lang", "fold"], order)
+            # Each model is named after the fold that it leaves out. One more number leaves out none.
+            counts = counts.withColumn("unseen", F.explode(F.lit(list(range(_FOLDS + 1))))).where("unseen != fold")
+            counts = counts.groupBy(_model_name("unseen").alias("lang"), "gram").agg(F.sum("count").alias("count"))
+            fitted = fit_models(stored(counts, "ngram-counts"), order)
+            trials = {name: model for name, model in fitted.items() if not name.startswith(f"{_FOLDS}:")}
+            models = {name.partition(":")[2]: model for name, model in fitted.items() if name not in trials}
+            return cls(order, models, *_calibrate(texts, trials, order, coverage))
 
     def transform(self, documents: DataFrame) -> DataFrame:
         """Add ``lang_pred``, ``cross_entropy``, ``score`` and ``rejected``, all from the whole text alone.
 
         ``lang_pred`` is the closest language even if the text is rejected as too far from it; ties go to the
-        first in alphabetical order. ``score`` is the probability that the text is in that language and not in
-        another, learned or unknown. A language without calibration rejects nothing.
+        first in alphabetical order. ``score`` is that language's probability among the learned ones, times a factor
+        that falls from 1 for a usual text to 1/2 where rejection starts, and on towards 0.
 
         A text that is null or has no letter is ``und``, scores 0 and is rejected. If no language was learned,
         the other texts are ``und`` too, but are not rejected.
         """
-        name, text = spare_name(documents, "measures"), F.make_valid_utf8("text")
-        measured = documents.withColumn(name, self._measure(documents.sparkSession, F.when(_has_letter(text), text)))
+        name = spare_name(documents, "measures")
+        measured = documents.withColumn(name, _measure(documents.sparkSession, list(self.models.values()), self.order))
         n_symbols = F.col(name)["n_symbols"]
         entropies = F.when(n_symbols > 0, F.col(name)["entropies"])
         lowest = F.array_min(entropies)
         best = F.array_position(entropies, lowest).cast("int") - 1
 
-        def of_best(field: str) -> Column:
-            values = (getattr(self.calibrations.get(lang), field, None) for lang in self.models)
-            return F.get(F.expr(array_literal(values)), best)
-
-        odds_against = F.coalesce(F.exp(of_best("slope") * (lowest - of_best("threshold"))), F.lit(0.0))
+        usual = F.get(F.expr(array_literal(map(self.usual.get, self.models))), best)
+        share_of_limit = (lowest - usual) / _spread(n_symbols) / self.limit
+        odds_against = F.coalesce(F.exp(_STEEPNESS * (share_of_limit - 1)), F.lit(0.0))
         rivals = F.aggregate(entropies, F.lit(0.0), lambda total, bits: total + F.pow(2.0, (lowest - bits) * n_symbols))
         results = {
-            "lang_pred": F.coalesce(F.get(self._languages(), best), F.lit(UNDETERMINED)),
+            "lang_pred": F.coalesce(F.get(F.expr(array_literal(self.models, "string")), best), F.lit(UNDETERMINED)),
             "cross_entropy": lowest,
             "score": F.coalesce(F.try_divide(F.lit(1), rivals * (1 + odds_against)), F.lit(0.0)),
             "rejected": (n_symbols == 0) | (odds_against > 1),
         }
         return measured.withColumns(results).drop(name)
 
-    def _languages(self) -> Column:
-        return F.expr(array_literal(self.models, "string"))
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the identifier as a new table with one row per language."""
+        columns = {"lang": pa.array(list(self.models), pa.string())}
+        for name in (field.name for field in fields(CharacterModel)):
+            columns[name] = pa.array((getattr(model, name).tobytes() for model in self.models.values()), pa.binary())
+        table = pa.table(columns | {"usual": pa.array(map(self.usual.get, self.models), pa.float64())})
+        shared = {"order": F.lit(self.order), "limit": F.lit(self.limit)}
+        spark.createDataFrame(table).withColumns(shared).write.parquet(path)
 
-    def _measure(self, spark: SparkSession, text: Column) -> Column:
-        """A struct of ``n_symbols`` and ``entropies``, one for each language."""
-        order = self.order
-        arrays = spark.sparkContext.broadcast([astuple(model) for model in self.models.values()])
-
-        @F.arrow_udf("n_symbols bigint, entropies array<double>")
-        def measure(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            models = [CharacterModel(*fields) for fields in arrays.value]
-            for column in columns:
-                rows = []
-                for batch in text_batches([pa.record_batch({"text": column})], CHARACTERS_AT_ONCE):
-                    symbols = Symbols(batch["text"].to_pylist(), order)
-                    rows += zip(symbols.lengths.tolist(), cross_entropies(symbols, models).tolist())
-                yield pa.array(rows, _MEASURES)
-
-        # Spark would otherwise score a text again for a filter on the result.
-        return measure.asNondeterministic()(text)
-
-
-def _has_letter(text: Column) -> Column:
-    return text.rlike(r"\p{L}")
-
-
-def drop_rejected(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """The documents that are in a known language, with their columns unchanged."""
-    judged = identifier.transform(documents.select(F.struct("*").alias("document"), "text"))
-    return judged.where(~F.col("rejected")).select("document.*")
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageIdentifier":
+        """Read an identifier that ``save`` stored."""
+        rows = sorted(spark.read.parquet(path).collect())
+        models = {row.lang: CharacterModel(*map(np.frombuffer, row[1:5], (np.uint64, float) * 2)) for row in rows}
+        usual = {row.lang: row.usual for row in rows if row.usual is not None}
+        return cls(rows[0].order, models, usual, rows[0].limit) if rows else cls(ORDER, {}, {}, math.inf)
+
+
+def _training_texts(labelled: DataFrame, max_texts: int) -> DataFrame:
+    """The sample, dealt into folds. A filter on the hash first stops all but about twice the rows that are needed."""
+    rows = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
+    counted = Lookup.of(rows.groupBy("lang").count()).attach(rows.dropna(), ["lang"])
+    lot = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
+    drawn = counted.where(lot * F.col("count") <= 2 * max_texts).select("lang", "text").distinct()
+    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(lot, "text")))
+    picked = ranked.where(F.col("rank") <= max_texts).select("lang", "text", (F.col("rank") % _FOLDS).alias("fold"))
+    return picked.repartition(labelled.sparkSession.sparkContext.defaultParallelism, "text")
+
+
+def _model_name(fold: str) -> Column:
+    return F.concat_ws(":", fold, "lang")
+
+
+def _calibrate(
+    texts: DataFrame, trials: Mapping[str, CharacterModel], order: int, coverage: float
+) -> tuple[dict[str, float], float]:
+    """Each language's median cross-entropy on texts that its model has not seen, and the limit on the excess."""
+    own_model = F.array_position(F.expr(array_literal(trials, "string")), _model_name("fold")).cast("int") - 1
+    measured = texts.withColumn("measures", _measure(texts.sparkSession, list(trials.values()), order))
+    figures = F.get("measures.entropies", own_model).alias("bits"), _spread(F.col("measures.n_symbols")).alias("spread")
+    held_out = measured.select("lang", *figures).dropna().toArrow().to_pandas()
+    if held_out.empty:
+        return {}, math.inf
+    usual = held_out.groupby("lang").bits.median().round(6)
+    excess = (held_out.bits - held_out.lang.map(usual)) / held_out.spread
+    # A single bit more over a whole text is never too much, however alike the labelled texts are.
+    return usual.to_dict(), round(max(_MARGIN * float(excess.quantile(coverage, "higher")), 1.0), 6)
+
+
+def _measure(spark: SparkSession, models: Sequence[CharacterModel], order: int) -> Column:
+    """A struct of the ``n_symbols`` of ``text``, 0 if it has no letter, and its ``entropies``, one for each model."""
+    arrays = spark.sparkContext.broadcast([astuple(model) for model in models])
+
+    @F.arrow_udf("n_symbols bigint, entropies array<double>")
+    def measure(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        shared = [CharacterModel(*parts) for parts in arrays.value]
+        for column in columns:
+            rows = []
+            for batch in text_batches([pa.record_batch({"text": column})], CHARACTERS_AT_ONCE):
+                symbols = Symbols(batch["text"].to_pylist(), order)
+                rows += zip(symbols.lengths.tolist(), cross_entropies(symbols, shared).tolist())
+            yield pa.array(rows, pa.struct([("n_symbols", pa.int64()), ("entropies", pa.list_(pa.float64()))]))
+
+    text = F.make_valid_utf8("text")
+    # Spark would otherwise score a text again for a filter on the result.
+    return measure.asNondeterministic()(F.when(text.rlike(r"\p{L}"), text))
+
+
+def drop_rejected(
+    documents: DataFrame, identifier: LanguageIdentifier, languages: Collection[str] | None = None
+) -> DataFrame:
+    """The documents that are in one of the ``languages``, by default any learned one, with their columns unchanged."""
+    judged = identifier.transform(documents.select(document_key().alias("document"), "text"))
+    is_unwanted = F.col("rejected") if languages is None else F.col("rejected") | ~F.col("lang_pred").isin(*languages)
+    key = spare_name(documents, "document")
+    unwanted = stored(judged.where(is_unwanted).select("document").distinct(), "rejected").toDF(key)
+    return documents.join(unwanted, document_key() == F.col(key), "left_anti")

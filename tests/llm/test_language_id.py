@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -61,26 +62,49 @@ def test_cross_entropy_follows_the_definition_also_across_chunks(spark, monkeypa
     training = ["The cat sat on the mat.", "That hat, that café!", "a"]
     texts = ["the rat sat", "  Café 12 über-cat", "x"]
     counts = kneser_ney.count_ngrams(labelled(spark, [("en", text) for text in training]), ["lang"], 3)
-    models = list(kneser_ney.fit_models(counts, 3, 1000).values())
+    models = list(kneser_ney.fit_models(counts, 3).values())
     monkeypatch.setattr(kneser_ney, "CHARACTERS_AT_ONCE", 7)
     found = kneser_ney.cross_entropies(kneser_ney.Symbols(texts, 3), models)
     assert found[:, 0] == pytest.approx([plain_cross_entropy(training, text, 3) for text in texts])
 
 
-def test_a_pruned_model_is_still_a_distribution(spark):
+def test_a_model_is_a_distribution(spark):
     counts = kneser_ney.count_ngrams(labelled(spark, [("aa", speak("aa", 0, 500))]), ["lang"], 3)
-    model = kneser_ney.fit_models(counts, 3, max_ngrams=40)["aa"]
-    assert 0 < len(model.grams) <= 40
+    model = kneser_ney.fit_models(counts, 3)["aa"]
     grams = np.array([(ord("a"), ord("n"), point) for point in range(1, kneser_ney.ALPHABET_SIZE + 1)], np.uint32)
     assert model.probabilities(grams).sum() == pytest.approx(1)
 
 
-def test_held_out_accuracy(spark, source):
+def test_held_out_accuracy(spark, source, tmp_path):
     predicted = by_id(jobs.language_predictions(spark, source), "held_out", "lang_pred", "score", "rejected")
     rows = [(row["lang"], *predicted[row["doc_id"]]) for row in sample_rows(source, "documents") if row["text"]]
     assert np.mean([lang == guess for lang, held_out, guess, _, _ in rows if held_out and lang]) > 0.98
     assert np.mean([rejected for *_, rejected in rows]) < 0.01
     assert all(0 <= score <= 1 for _, _, score, _ in predicted.values())
+    assert all(row[0] == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, row in predicted.items())
+
+    given = spark.read.parquet(f"{source}/documents.parquet")
+    mislabelled = given.withColumn("lang", F.expr("if(crc32(string(doc_id)) % 3 = 1, 'xx', lang)"))
+    mislabelled.write.parquet(f"{tmp_path}/documents.parquet")
+    again = jobs.language_predictions(spark, str(tmp_path))
+    assert by_id(again, "held_out", "lang_pred", "score", "rejected") == predicted
+
+
+@pytest.mark.parametrize("learned", [("en", "fr"), ("de", "fr"), ("de", "en", "fr")], ids="+".join)
+def test_languages_that_were_left_out_are_rejected(spark, source, learned):
+    given, held_out = spark.read.parquet(f"{source}/documents.parquet"), F.col("doc_id") % 2 == 1
+    is_known = F.col("lang").isin(*learned)
+    judged = LanguageIdentifier.fit(given.where(is_known & ~held_out)).transform(given.where(held_out | ~is_known))
+    rejected = dict(judged.groupBy(is_known).agg(F.avg(F.col("rejected").cast("int"))).collect())
+    assert rejected[False] >= 0.9 and rejected[True] <= 0.01
+
+
+def test_gibberish_is_rejected_after_learning_from_few_texts(spark, source, tmp_path):
+    given = spark.read.parquet(f"{source}/documents.parquet")
+    LanguageIdentifier.fit(given, max_texts=15).save(spark, str(tmp_path / "identifier"))
+    corpus = given.select("doc_id", "text").union(documents(spark, {-1: "qzxj wvkq jjxz " * 20}))
+    rejected = by_id(LanguageIdentifier.load(spark, str(tmp_path / "identifier")).transform(corpus), "rejected")
+    assert rejected[-1] and sum(rejected.values()) < 0.03 * len(rejected)
 
 
 def test_unknown_languages_and_odd_rows(spark, identifier):
@@ -104,6 +128,7 @@ def test_unknown_languages_and_odd_rows(spark, identifier):
 
     scored = corpus.withColumn("score", F.lit("own"))
     assert drop_rejected(scored, identifier).collect() == scored.collect()[:4]
+    assert drop_rejected(scored, identifier, ["aa"]).collect() == scored.collect()[:2]
 
 
 def test_a_tie_goes_to_the_first_language(spark):
