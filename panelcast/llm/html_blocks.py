@@ -1,13 +1,13 @@
-"""Cutting a web page into flat blocks of text, each with a few figures about itself and its place in the page.
+"""Cutting a web page into flat blocks of text, each with the word counts and link densities around it.
 
 This is a tolerant scanner and builds no document tree beyond the nesting of block elements. Unclosed and stray
-tags are accepted, and the time is linear in the length of the page.
+tags are accepted, and the time is linear in the length of the page. Classes and ids are never looked at.
 """
 
 import re
-from collections import Counter
-from collections.abc import Hashable, Iterable
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from html import unescape
 from typing import NamedTuple
 
@@ -28,70 +28,84 @@ _KINDS = dict.fromkeys(_ITEMS, 1) | dict.fromkeys(_PARAGRAPHS, 2) | dict.fromkey
 _CLOSED_BY_SIBLING = _names("li dd dt td th tr")
 _CODE = _names("script style")
 _NOT_PROSE = _CODE | _names("title noscript template iframe svg object video audio canvas textarea select button")
-
-# Words in a class, id or role that mark an element as the article, or as the furniture around it.
-_ARTICLE_WORDS = _names("article main content post entry story")
-_HEADER_WORDS = _names("header head masthead")
-_FURNITURE_WORDS = _HEADER_WORDS | _names(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar
-    footer foot contentinfo copyright legal disclaimer
-    sidebar side aside complementary widget related recommended trending popular tags share sharing social
-    notice alert cookie cookies consent gdpr popup modal dialog
-    ad ads advert adverts advertisement advertising banner promo sponsor sponsored
-    form search login signup subscribe newsletter
-    comment comments reply replies respond responses discussion"""
-)
-
-# How many times the words of a container count if it holds the title or the text right after it.
-_TITLE_WEIGHT = 4
+# The flag that an element sets on every block inside it.
+_FLAGS = dict.fromkeys(_FURNITURE, "aside") | {tag: tag for tag in ("article", "main", "header", "form")}
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
     re.DOTALL,
 )
-_LABEL = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-# A class such as "has-sidebar" or "category-social" does not say what the element itself is.
-_QUALIFIER = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S+")
-_LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _END_TAGS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?", re.IGNORECASE) for tag in _NOT_PROSE}
 
 
 class Block(NamedTuple):
     """A run of text between two block borders, with references decoded and white space collapsed.
 
-    ``kind`` is 4 in a top heading, 3 in another heading, 2 in a paragraph or in whatever the page uses for its
-    paragraphs, 1 in a list item, cell or caption, and otherwise 0.
+    ``kind`` is 4 in a top heading, 3 in another heading, 2 in a paragraph, 1 in a list item, cell or caption, and
+    otherwise 0. The ``in_`` flags tell which elements enclose it; a menu or footer counts as an aside. A flag about
+    an article, a main element or a title is 1 for yes, -1 for no, and 0 if the page has no such thing at all.
 
-    ``marked`` tells what the markup says: -2 inside a menu, advert, comment or other *furniture*, 2 inside the
-    page's article element, 1 inside what is otherwise marked as its content, -1 outside those, and 0 if the page
-    has neither.
+    The other figures describe its wider neighbours. A ``_share`` counts their words outside links against those of
+    the whole page, and a *title* is a top heading:
 
-    ``central`` is 2 inside the element whose own blocks have the most words outside links, 1 inside its parent if
-    that adds the title, and 0 elsewhere, in furniture, and before both the title and the first paragraph.
+    ===========  ==============================================================================
+    ``box``      the blocks that stand side by side with it in one container
+    ``outer``    all blocks in the container around that one
+    ``article``  all blocks in its article element, if it has one
+    ``page``     all blocks, of which ``page_article_share`` takes the largest article element
+    ``lead``     the blocks from the last title before its box, or from the top, up to that box
+    ===========  ==============================================================================
     """
 
     text: str
     words: float
     link_density: float
+    box_words: float
+    box_link_density: float
+    box_share: float
+    outer_share: float
+    article_share: float
+    page_article_share: float
+    lead_share: float
+    lead_link_density: float
     kind: float
-    marked: float
-    central: float
+    in_article: float
+    in_main: float
+    in_aside: float
+    in_header: float
+    in_form: float
+    box_has_title: float
+    article_has_title: float
+    lead_has_title: float
 
 
 @dataclass(eq=False)
 class _Element:
+    """``container`` is the element itself, unless it only wraps a paragraph, a list or the like."""
+
     tag: str
-    labels: frozenset[str]
     parent: "_Element | None"
-    n_parts: int = 0
+    flags: frozenset[str] = frozenset()
+    container: "_Element | None" = None
+    article: "_Element | None" = None
+
+    def child(self, tag: str) -> "_Element":
+        element = _Element(tag, self, self.flags | {_FLAGS[tag]} if tag in _FLAGS else self.flags)
+        element.container = self.container if tag in _PARAGRAPHS or tag in _COMPOUNDS else element
+        element.article = element if tag == "article" else self.article
+        return element
+
+
+@dataclass
+class _Tally:
     words: float = 0
-    holds_title: bool = False
-    in_article: bool = False
-    furniture: bool = False
+    linked: float = 0
+    has_title: bool = False
 
-    @property
-    def style(self) -> tuple[str, frozenset[str]]:
-        return self.tag, self.labels
+    def add(self, other: "_Tally") -> None:
+        self.words += other.words
+        self.linked += other.linked
+        self.has_title |= other.has_title
 
 
 def split_blocks(html: str | None) -> list[Block]:
@@ -99,39 +113,52 @@ def split_blocks(html: str | None) -> list[Block]:
     scanner = _Scanner()
     scanner.scan(html or "")
     elements, runs = scanner.elements, scanner.runs
-    plain = [(element, words * (1 - link_density)) for element, _, words, link_density in runs]
-    _add_up_words(elements, plain)
-    _mark_furniture(elements)
-    plain = [(element, words) for element, words in plain if not element.furniture]
-    _add_up_words(elements, plain)
-
-    scope = max(elements, key=lambda element: (_marking(element), element.holds_title, element.words))
-    marking = _marking(scope)
-    marked = _subtree(elements, scope if marking else elements[0])
-    densest = _densest(elements, [run for run in plain if run[0] in marked])
-    inner, outer = _subtree(elements, densest), _subtree(elements, _with_title(densest))
-    prose_style = _heaviest((element.style, words) for element, words in plain if element in inner)
-    is_central = [element in outer and not element.furniture for element, *_ in runs]
-    can_start = [element.tag == "h1" or (element in inner and element.style == prose_style) for element, *_ in runs]
-    start = next((number for number in range(len(runs)) if is_central[number] and can_start[number]), 0)
-    return [
-        Block(
-            text,
-            words,
-            link_density,
-            kind=_KINDS.get(element.tag, 2 * (element.style == prose_style)),
-            marked=-2 if element.furniture else marking if element in marked else -1,
-            central=1 + (element in inner) if is_central[number] and number >= start else 0,
+    own = [_Tally(words, words * link_density, element.tag == "h1") for element, _, words, link_density in runs]
+    boxes, within = defaultdict(_Tally), defaultdict(_Tally)
+    for (element, *_), tally in zip(runs, own):
+        boxes[element.container].add(tally)
+        within[element].add(tally)
+    for element in elements[:0:-1]:
+        within[element.parent].add(within[element])
+
+    def share(tally: _Tally) -> float:
+        return (tally.words - tally.linked) / max(page.words - page.linked, 1)
+
+    def described(element: _Element, text: str, words: int, link_density: float, lead: _Tally) -> Block:
+        box, article = boxes[element.container], within[element.article]
+        outer = within[element.container.parent] if element.container else page
+        return Block(
+            *(text, words, link_density, box.words, box.linked / box.words),
+            *(share(box), share(outer), share(article), largest_article, share(lead), lead.linked / max(lead.words, 1)),
+            _KINDS.get(element.tag, 0),
+            *(1 if flag in element.flags else -(flag in page_flags) for flag in ("article", "main")),
+            *(int(flag in element.flags) for flag in ("aside", "header", "form")),
+            *(1 if tally.has_title else -page.has_title for tally in (box, article, lead)),
         )
-        for number, (element, text, words, link_density) in enumerate(runs)
-    ]
+
+    page, page_flags = within[elements[0]], {flag for element, *_ in runs for flag in element.flags}
+    largest_article = max((share(within[element]) for element in elements if element.tag == "article"), default=0)
+    leads = _leads([element.container for element, *_ in runs], own)
+    return [described(*run, lead) for run, lead in zip(runs, leads)]
+
+
+def _leads(boxes: list[_Element | None], tallies: list[_Tally]) -> Iterator[_Tally]:
+    since_title, by_box = _Tally(), {}
+    for box, tally in zip(boxes, tallies):
+        if tally.has_title:
+            since_title = _Tally(has_title=True)
+        if tally.has_title or box not in by_box:
+            by_box[box] = replace(since_title)
+        if not tally.has_title:
+            since_title.add(tally)
+        yield by_box[box]
 
 
 class _Scanner:
     """Collects the block ``elements``, parents first, and the ``runs`` of text with their words and link density."""
 
     def __init__(self):
-        self.elements = [_Element("html", frozenset(), None)]
+        self.elements = [_Element("html", None)]
         self.runs: list[tuple[_Element, str, int, float]] = []
         self._open, self._n_open = self.elements.copy(), Counter()
         self._text, self._linked = [], []
@@ -173,9 +200,7 @@ class _Scanner:
             ends_heading = innermost in _HEADINGS and tag in _PARAGRAPHS
             if innermost == "p" or ends_heading or (innermost == tag and tag in _CLOSED_BY_SIBLING):
                 self._end(innermost)
-            labels = _LABEL_WORD.findall(_QUALIFIER.sub("", " ".join(_LABEL.findall(attributes)))) if attributes else ()
-            element = _Element(tag, frozenset(map(str.lower, labels)), self._open[-1])
-            element.parent.n_parts += 1
+            element = self._open[-1].child(tag)
             self.elements.append(element)
             self._open.append(element)
             self._n_open[tag] += 1
@@ -202,74 +227,4 @@ class _Scanner:
         if words := "".join(self._text).split():
             n_linked = min(len(" ".join(self._linked).split()), len(words))
             self.runs.append((self._open[-1], " ".join(words), len(words), n_linked / len(words)))
-            self._open[-1].n_parts += 1
         self._text, self._linked, self._after_break = [], [], False
-
-
-def _add_up_words(elements: list[_Element], runs: list[tuple[_Element, float]]) -> None:
-    for element in elements:
-        element.words, element.holds_title = 0, False
-    for element, words in runs:
-        element.words += words
-        element.holds_title = element.tag == "h1"
-    for element in elements[:0:-1]:
-        element.parent.words += element.words
-        element.parent.holds_title |= element.holds_title
-
-
-def _mark_furniture(elements: list[_Element]) -> None:
-    """Marks do not count on an article's own header, or on a wrapper such as ``<div class="sidebar-left">``."""
-    page = elements[0]
-    for element in elements[1:]:
-        element.in_article = element.parent.in_article or element.tag in ("article", "main")
-        element.furniture = element.parent.furniture
-        if element.labels or element.tag in _FURNITURE:
-            marks = (element.labels & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE)
-            if element.in_article or (element.holds_title and element.labels & (_ARTICLE_WORDS - {"main"})):
-                marks -= _HEADER_WORDS
-            is_large = element.tag in ("article", "main") or 2 * element.words > page.words
-            wraps_title = element.holds_title and is_large and not marks & _HEADER_WORDS
-            wraps_page = element.tag in ("html", "body") or (element.tag == "form" and element.words == page.words)
-            element.furniture |= bool(marks) and not (wraps_title or wraps_page)
-
-
-def _marking(element: _Element) -> int:
-    if not element.words:
-        return 0
-    return 2 if element.tag == "article" else int(element.tag == "main" or bool(element.labels & _ARTICLE_WORDS))
-
-
-def _densest(elements: list[_Element], runs: list[tuple[_Element, float]]) -> _Element:
-    """The container with the most words in blocks of its own, or its parent if it is one of a series."""
-    container = {elements[0]: elements[0]}
-    for element in elements[1:]:
-        is_part = (element.n_parts == 1 and element.tag != "section") or element.tag in _COMPOUNDS
-        container[element] = container[element.parent] if is_part else element
-    held = [(container[element], words) for element, words in runs]
-    titled = {holder for n, (element, _) in enumerate(runs) if element.tag == "h1" for holder, _ in held[n : n + 2]}
-    best = _heaviest((holder, words * (_TITLE_WEIGHT if holder in titled else 1)) for holder, words in held)
-    if best is None:
-        return elements[0]
-    alike = {holder for holder, _ in held if (holder.parent, holder.style) == (best.parent, best.style)}
-    return best.parent if len(alike) > 1 and (best.labels or best.tag == "section") else best
-
-
-def _heaviest(weighted: Iterable[tuple[Hashable, float]]) -> Hashable | None:
-    totals = Counter()
-    for key, weight in weighted:
-        totals[key] += weight
-    return max(totals, key=totals.get, default=None)
-
-
-def _with_title(element: _Element) -> _Element:
-    parent = element.parent
-    adds_title = parent and parent.tag not in ("html", "body") and parent.holds_title and not element.holds_title
-    return parent if adds_title else element
-
-
-def _subtree(elements: list[_Element], top: _Element) -> set[_Element]:
-    inside = {top}
-    for element in elements:
-        if element.parent in inside:
-            inside.add(element)
-    return inside

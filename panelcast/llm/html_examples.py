@@ -1,18 +1,18 @@
 """The small labelled table that the block classifier learns from unless it is given another.
 
 The pages are made up. They put an article among the usual furniture, in three styles of markup: with semantic
-elements, with telling class names, and with bare ``div`` elements. The classifier sees only counts and places,
-never the wording, so the text is filler.
+elements, with ``div`` elements, and with hardly any containers. The classifier sees only counts and tags, never the
+wording, so the text is filler.
 """
 
 import random
 
-STYLES = ("semantic", "classed", "bare")
+STYLES = ("semantic", "divided", "semantic", "divided", "semantic", "flat")
 
 _PARAGRAPH_WORDS = ((1, 4), (3, 20), (20, 90), (20, 90), (20, 400))
 
 
-def example_pages(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
+def example_pages(count: int = 3000, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's html and its main text."""
     dice = random.Random(seed)
     return [_Page(dice, STYLES[number % len(STYLES)]).build() for number in range(count)]
@@ -21,43 +21,69 @@ def example_pages(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
 class _Page:
     def __init__(self, dice: random.Random, style: str):
         self._dice, self._style, self._main = dice, style, []
-        self._paragraph_tag = "div" if dice.random() < 0.15 else "p"
+        self._paragraph_tag = "div" if dice.random() < 0.05 else "p"
+        self._is_brief = style == "semantic" and dice.random() < 0.3
+        self._paragraph_words = _PARAGRAPH_WORDS[: 2 if self._is_brief else None]
 
     def build(self) -> tuple[str, str]:
-        body = self._dice.choices([self._furnished, self._article, self._paragraph], [17, 1, 2])[0]()
+        furnished = self._flat if self._style == "flat" else self._furnished
+        bodies = {furnished: 34, self._article: 2, self._paragraph: 2, self._bare_text: 1, self._menu: 1}
+        body = self._dice.choices(list(bodies), list(bodies.values()))[0]()
+        body = f"<form>{body}</form>" if self._dice.random() < 0.1 else body
         return f"<html><body>{body}</body></html>", "\n\n".join(self._main)
 
+    def _flat(self) -> str:
+        before = self._some(self._slogan, lambda: self._links(1, 2))
+        return before + self._title() + self._body() + self._some(lambda: self._links(1, 4), self._slogan)
+
     def _furnished(self) -> str:
         before = self._some(self._notice, self._header, self._menu, self._advert)
-        content = self._article() + self._some(self._related, self._comments)
+        content = self._article() + self._some(self._dice.choice([self._related, self._teasers]), self._comments)
         if self._dice.random() < 0.5:
-            content = self._box("main", "content", content)
+            content = self._box("main", content)
         return before + content + self._some(self._sidebar, self._form, self._advert, self._footer)
 
     def _article(self) -> str:
-        title = f"<h1>{self._kept(1, 14)}</h1>" if self._dice.random() < 0.9 else ""
-        if self._dice.random() < 0.2:
-            title += self._box("div", "lead", self._kept(15, 60))
-        if self._dice.random() < 0.1:
-            return title + self._body()
-        if self._dice.random() < 0.6:
-            body = self._body()
-        else:
-            title = self._box("header", "entry-header", title)
-            body = self._some(self._paragraph) + self._box("div", "text", self._body())
-            body += self._some(lambda: self._box("section", "more", self._body()))
-            body = self._box("div", "columns", body) if self._style != "bare" and self._dice.random() < 0.5 else body
-        return self._box(self._dice.choice(["article", "article", "main"]), "post", title + body)
+        title, tag = self._title(), self._dice.choice(["article", "article", "article", "main"])
+        shape = self._dice.choices(["plain", "header", "sections", "title apart", "bare"], [10, 4, 3, 3, 1])[0]
+        if shape == "header":
+            body = self._dice.choice([self._body, self._wrapped])()
+            return self._box(tag, self._box("header", title) + body + self._some(self._filing))
+        if shape == "sections" and self._style == "semantic":
+            return self._box(tag, title + self._some(self._paragraph) + self._times(2, 5, self._section))
+        if shape == "title apart":
+            return self._box("div", title + self._box(tag, self._body()))
+        return title + self._body() if shape == "bare" else self._box(tag, title + self._body())
+
+    def _title(self) -> str:
+        tag = self._dice.choices(["h1", "h2", None], [16, 3, 1])[0]
+        return f"<{tag}>{self._kept(1, self._dice.choice([14, 14, 14, 40]))}</{tag}>" if tag else ""
+
+    def _wrapped(self) -> str:
+        if self._style == "semantic" and self._dice.random() < 0.5:
+            return self._box("div", self._times(2, 3, lambda: self._box("div", self._times(2, 4, self._paragraph))))
+        return self._box("div", self._body())
+
+    def _filing(self) -> str:
+        return self._box("footer", self._words(1, 8))
+
+    def _section(self) -> str:
+        opening = self._dice.choice([self._subheading, self._subheading, self._paragraph])()
+        return self._box("section", opening + self._times(0, 2, self._paragraph))
+
+    def _bare_text(self) -> str:
+        return self._kept(*self._dice.choice(_PARAGRAPH_WORDS))
 
     def _body(self) -> str:
         if self._dice.random() < 0.15:
-            return self._times(2, 12, lambda: self._kept(*self._dice.choice(_PARAGRAPH_WORDS)) + "<br><br>")
+            return self._times(2, 12, lambda: self._kept(*self._dice.choice(self._paragraph_words)) + "<br><br>")
         parts = [self._paragraph] * 12 + [self._subheading, self._list, self._quote]
         parts += [self._advert, self._share, self._form]
-        return self._paragraph() + "".join(part() for part in self._dice.choices(parts, k=self._dice.randint(0, 10)))
+        n_parts = self._dice.randint(0, 1 if self._is_brief else 10)
+        return self._paragraph() + "".join(part() for part in self._dice.choices(parts, k=n_parts))
 
     def _paragraph(self) -> str:
-        words = self._kept(*self._dice.choice(_PARAGRAPH_WORDS)).split()
+        words = self._kept(*self._dice.choice(self._paragraph_words)).split()
         if self._dice.random() < 0.3 and (self._paragraph_tag == "p" or len(words) > 6):
             words[-3:] = [self._link(" ".join(words[-3:]))]
         return f"<{self._paragraph_tag}>{' '.join(words)}</{self._paragraph_tag}>"
@@ -71,48 +97,58 @@ class _Page:
     def _quote(self) -> str:
         return f"<blockquote>{self._kept(4, 60)}</blockquote>"
 
+    def _slogan(self) -> str:
+        return f"<div>{self._words(2, 8)}</div>"
+
     def _header(self) -> str:
         tag, name = self._dice.choice(["div", "h1"]), self._dice.choice([self._link, str])(self._words(1, 3))
-        return self._box("header", "masthead", f"<{tag}>{name}</{tag}>{self._text(2, 12)}")
+        return self._box("header", f"<{tag}>{name}</{tag}>{self._some(lambda: self._text(2, 12))}")
 
     def _menu(self) -> str:
-        return self._box("nav", "menu", self._links(1, 2))
+        return self._box("nav", self._links(1, 2))
 
     def _notice(self) -> str:
-        return self._box("div", "cookie-notice", f"<p>{self._words(8, 50)} {self._link(self._words(1, 2))}</p>")
+        return self._box("div", f"<p>{self._words(8, 50)} {self._some(lambda: self._link(self._words(1, 2)))}</p>")
 
     def _advert(self) -> str:
-        return self._box("div", "ad", self._dice.choice([self._link, self._link, str])(self._words(1, 25)))
+        return self._box("div", self._dice.choice([self._link, str, str, "<p>{}</p>".format])(self._words(1, 35)))
 
     def _share(self) -> str:
-        return self._box("div", "share", self._links(1, 8))
+        return self._box("div", self._links(1, 8))
 
     def _related(self) -> str:
-        return self._box("section", "related", f"<h3>{self._words(1, 3)}</h3>{self._links(3, 12)}")
+        return self._box("section", f"<h3>{self._words(1, 3)}</h3>{self._links(3, 12)}")
+
+    def _teasers(self) -> str:
+        def teaser() -> str:
+            heading = self._some(lambda: f"<h3>{self._link(self._words(3, 9))}</h3>")
+            return self._box("article", heading + self._text(8, 30))
+
+        return self._times(1, 3, teaser)
 
     def _sidebar(self) -> str:
-        return self._box("aside", "sidebar", f"<h3>{self._words(1, 3)}</h3>{self._text(5, 90)}{self._links(1, 9)}")
+        heading, links = self._some(lambda: f"<h3>{self._words(1, 3)}</h3>"), self._some(lambda: self._links(1, 9))
+        return self._box("aside", heading + "".join(self._dice.sample([self._text(5, 60), links], 2)))
 
     def _form(self) -> str:
-        return self._box("form", "newsletter", f"{self._text(3, 20)}<label>{self._words(1, 3)}</label><input>")
+        return f"<form>{self._text(3, 20)}<label>{self._words(1, 3)}</label><input></form>"
 
     def _footer(self) -> str:
-        return self._box("footer", "footer", self._some(lambda: self._links(1, 2)) + self._words(2, 30))
+        small_print = self._dice.choice([self._words, self._text])(2, 30)
+        return self._box("footer", self._some(lambda: self._links(1, 2)) + small_print)
 
     def _comments(self) -> str:
+        is_signed = self._dice.random() < 0.6
+
         def comment() -> str:
             author = f"<div>{self._link(self._words(1, 2))} {self._words(1, 4)}</div>"
-            return self._box("article", "comment", author + self._text(2, self._dice.choice([30, 60, 200])))
+            return self._box("article", author * is_signed + self._text(2, self._dice.choice([30, 60, 300])))
 
-        return self._box("section", "comments", f"<h3>{self._words(1, 3)}</h3>{self._times(1, 5, comment)}")
+        return self._box("section", self._some(lambda: f"<h3>{self._words(1, 3)}</h3>") + self._times(1, 5, comment))
 
-    def _box(self, tag: str, name: str, inner: str) -> str:
-        """An element in the page's style. Now and then its class is one that tells nothing."""
-        if self._style == "bare":
-            return f"<div>{inner}</div>"
+    def _box(self, tag: str, inner: str) -> str:
         tag = tag if self._style == "semantic" else "div"
-        name = name if self._dice.random() < 0.9 else name[::-1]
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        return f"<{tag}>{inner}</{tag}>"
 
     def _links(self, fewest: int, most: int) -> str:
         if self._dice.random() < 0.3:

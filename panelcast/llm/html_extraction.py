@@ -1,7 +1,8 @@
 """The main text of web pages: flat text blocks, classified by a decision tree.
 
-The tree sees a block's word count and link density, those of the blocks before and after it, and a few figures
-about its place in the markup. A page's blocks stay together as an array, so extraction needs no shuffle.
+The tree sees the word count and link density of a block, of the blocks before and after it and of its wider
+neighbours, beside a few plain tag flags. No rule picks the article, and no list of class names is consulted. A page's
+blocks stay together as an array, so extraction needs no shuffle.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from panelcast.llm.expressions import let
 from panelcast.llm.html_blocks import Block, split_blocks
 from panelcast.llm.html_examples import example_pages
 
-MAX_TRAINING_PAGES = 2000
+MAX_TRAINING_PAGES = 3000
 BLOCK_SEPARATOR = "\n\n"
 
 _FIGURES = Block._fields[1:]
@@ -34,7 +35,7 @@ def text_blocks(html: Column) -> Column:
 
 def _features(blocks: Column, number: Column) -> dict[str, Column]:
     """What the tree knows about one block. Beyond either end of the page there are no words and no links."""
-    features = {name: F.get(blocks, number)[name] for name in reversed(_FIGURES)}
+    features = {name: F.get(blocks, number)[name] for name in _FIGURES}
     for side, step in (("previous", -1), ("next", 1)):
         for name in ("words", "link_density"):
             features[f"{side}_{name}"] = F.coalesce(F.get(blocks, number + step)[name], F.lit(0.0))
@@ -49,7 +50,7 @@ class MainTextExtractor:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, max_depth: int = 7, min_gain: float = 0.0002
+        cls, labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, max_depth: int = 16, min_gain: float = 0.00003
     ) -> "MainTextExtractor":
         """Learn from pages with ``html`` and the ``text`` that should come out of it.
 

@@ -5,8 +5,9 @@ from html import unescape
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from panelcast.llm import jobs
+from panelcast.llm import html_extraction, jobs
 from panelcast.llm.decision_tree import Split, fit_tree
 from panelcast.llm.html_blocks import split_blocks
 from panelcast.llm.html_examples import example_pages
@@ -35,6 +36,11 @@ LAYOUTS = {
     "flat": f"<div>Welcome to this site</div>{LINKS}{TITLE}{BODY}{LINKS}<div>All rights reserved</div>",
     "long thread": f"<div>{TITLE}{BODY}</div><div><div>{REMARK}</div><div>{REMARK}</div></div>",
     "title apart": f"<div>{LINKS}</div><div>{TITLE}<div>{BODY}</div></div><div>{ASIDE}</div>",
+    "misleading ids": f"<nav>{LINKS}</nav><article>{TITLE}<section id=intro><p>{MAIN[1]}</section><section "
+    f"id=related-work><h2 id=binary-search>{MAIN[2]}</h2><p>{MAIN[3]}</section><section id=discussion><p>{MAIN[4]}",
+    "open for comments": f"<nav>{LINKS}</nav>{TITLE}<article class='post comments-open'>{BODY}</article>",
+    "misleading wrapper": f"<div class=content-sidebar-wrap><article><h2>{MAIN[0]}</h2>{BODY}</article></div>",
+    "teaser": f"<nav>{LINKS}</nav><main>{TITLE}{BODY}</main><article><p>{prose(6, 12)}</p></article>",
 }
 
 
@@ -90,13 +96,26 @@ def test_layouts_that_the_tree_has_not_seen(spark, extractor):
     assert [name for name, text in found.items() if text != "\n\n".join(MAIN)] == []
 
 
-def test_held_out_accuracy(spark, extractor):
-    htmls, texts = zip(*example_pages(seed=1))
+def held_out_accuracy(spark, extractor) -> float:
+    htmls, texts = zip(*example_pages(600, seed=1))
     found, wanted = (
         {(page, word) for page, text in enumerate(side) for word in text.split()}
         for side in (extract(spark, extractor, htmls), texts)
     )
-    assert len(found & wanted) > 0.98 * max(len(found), len(wanted))
+    return len(found & wanted) / max(len(found), len(wanted))
+
+
+def test_held_out_accuracy(spark, extractor):
+    assert held_out_accuracy(spark, extractor) > 0.98
+
+
+def test_tags_alone_do_much_worse_than_with_word_counts_and_link_densities(spark, monkeypatch):
+    def tags_only(*block, features=html_extraction._features) -> dict:
+        named = features(*block).items()
+        return {name: F.lit(0.0) if re.search("words|density|share", name) else value for name, value in named}
+
+    monkeypatch.setattr(html_extraction, "_features", tags_only)
+    assert held_out_accuracy(spark, MainTextExtractor.from_examples(spark)) < 0.9
 
 
 def test_it_learns_from_a_table_of_ones_own(spark):
