@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.positional_index import build_index, indexed_documents, search
+from panelcast.llm.positional_index import Phrases, build_index, indexed_documents, matched_passages
 from panelcast.llm.tables import document_key, result_of, spare_name, stored
 
 WINDOW_WORDS = 10
@@ -23,9 +23,13 @@ def contamination_report(
     """
 
     def report() -> DataFrame:
-        index = stored(build_index(documents), "index")
-        matches = stored(search(index, benchmark, width, slop).distinct(), "matches")
-        per_document = indexed_documents(index).join(_summarize(matches), "document", "left")
+        index, phrases = stored(build_index(documents), "index"), Phrases.of(benchmark, width)
+        hits = stored(_summarize(matched_passages(index, phrases, slop)), "hits")
+        # Items are listed once for each combination of item sets, however many documents have that.
+        combinations = hits.select("item_sets").distinct().withColumn("item_set", F.explode("item_sets"))
+        listed = F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")
+        items = stored(combinations.join(phrases.members, "item_set").groupBy("item_sets").agg(listed), "items")
+        per_document = indexed_documents(index).join(hits.join(items, "item_sets"), "document", "left")
         n_hit, item_ids = F.coalesce("n_hit", F.lit(0)), F.coalesce("item_ids", F.array())
         return per_document.select(
             "document.doc_id",
@@ -40,13 +44,13 @@ def contamination_report(
     return result_of(report, "contamination")
 
 
-def _summarize(matches: DataFrame) -> DataFrame:
-    """Per document, the items matched and the words covered: each match adds what lies past all earlier ones."""
+def _summarize(passages: DataFrame) -> DataFrame:
+    """Per document, its item sets and the words covered: each passage adds what lies past all earlier ones."""
     earlier = Window.partitionBy("document").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     added = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
-    item_ids = F.sort_array(F.collect_set(F.col("item_id").cast("string")))
-    by_document = matches.withColumn("added", added).groupBy("document")
-    return by_document.agg(F.sum("added").alias("n_hit"), item_ids.alias("item_ids"))
+    item_sets = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_sets"))))
+    by_document = passages.withColumn("added", added).groupBy("document")
+    return by_document.agg(F.sum("added").alias("n_hit"), item_sets.alias("item_sets"))
 
 
 def drop_contaminated(
@@ -55,7 +59,8 @@ def drop_contaminated(
     """The documents that ``contamination_report`` finds clean, with all their columns."""
 
     def contaminated() -> DataFrame:
-        return search(stored(build_index(documents), "index"), benchmark, width, slop).select("document").distinct()
+        index = stored(build_index(documents), "index")
+        return matched_passages(index, Phrases.of(benchmark, width), slop).select("document").distinct()
 
     key = spare_name(documents, "document")
     return documents.join(result_of(contaminated, "contaminated").toDF(key), document_key() == F.col(key), "left_anti")

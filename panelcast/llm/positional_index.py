@@ -9,7 +9,7 @@ A term is a run of ASCII letters, digits and non-ASCII characters, with A to Z i
 they are, so matches involve no hashing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,16 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import from_binaries, offsets_of, ranges, rows_of, slices_within, text_batches, to_binaries
-from panelcast.llm.tables import document_key, type_of
+from panelcast.llm.tables import document_key, stored, type_of
 from panelcast.llm.words import NOT_ALPHANUMERIC, Words, windows
 
 SEGMENT_BYTES = 4 << 20
-QUERY_BLOCK_BYTES = 2 << 20
+BLOCK_PHRASES = 1 << 19
 CANDIDATES_AT_ONCE = 1 << 20
 
 _GAP_TYPE = np.dtype("<u4")
 _NO_TERM = -1
 
+# What a task makes of its segment's matches, which name their document by its ``row`` in the segment.
+_Shape = Callable[[pa.Table], pa.Table]
+
 
 def build_index(documents: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """The index as a table, to be stored and then searched any number of times.
@@ -67,60 +70,115 @@ def indexed_documents(index: DataFrame) -> DataFrame:
     return index.where(F.col("n_words").isNotNull()).select("segment", "document", "first", "n_words")
 
 
+@dataclass(frozen=True)
+class Phrases:
+    """The phrases of some items, each once however many items have it.
+
+    ``distinct`` has each phrase's ``terms`` and its ``item_set``, a number for the set of items that have it.
+    ``members`` lists each ``item_id`` of each such set.
+    """
+
+    width: int
+    distinct: DataFrame
+    members: DataFrame
+
+    @classmethod
+    def of(cls, items: DataFrame, width: int) -> "Phrases":
+        """Every ``width`` consecutive words of each ``text``. A shorter text is one phrase, and an empty one none."""
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_batches(batches, SEGMENT_BYTES // width):
+                words = Words(batch["text"], NOT_ALPHANUMERIC)
+                vocabulary, codes = words.encode()
+                starts, ends, offsets = windows(words.offsets[:-1], words.offsets[1:], width)
+                terms = vocabulary.take(codes[ranges(starts, ends - starts)])
+                phrases = pa.ListArray.from_arrays(pa.array(offsets_of(ends - starts), pa.int32()), terms)
+                yield pa.record_batch({"item_id": batch["item_id"].take(rows_of(np.diff(offsets))), "terms": phrases})
+
+        schema = f"item_id {type_of(items, 'item_id')}, terms array<binary>"
+        held = stored(items.select("item_id", "text").mapInArrow(cut, schema).distinct(), "item-phrases")
+        distinct = stored(held.groupBy("terms").agg(F.bit_xor(F.xxhash64("item_id")).alias("item_set")), "phrases")
+        return cls(width, distinct, held.join(distinct, "terms").select("item_set", "item_id").distinct())
+
+
 def search(
-    index: DataFrame, items: DataFrame, width: int, slop: int = 0, block_bytes: int = QUERY_BLOCK_BYTES
+    index: DataFrame, items: DataFrame, width: int, slop: int = 0, block_phrases: int = BLOCK_PHRASES
 ) -> DataFrame:
-    """Find every phrase of ``width`` consecutive words of the ``items``, which have ``item_id`` and ``text``.
+    """List every match of the ``Phrases`` of the ``items``, once for each item that has the phrase.
+
+    A phrase matches where its words stand in order with at most ``slop`` other words among them in all. A match is a
+    row of ``document``, ``item_id``, the ``start`` and ``end`` in the document's words, and ``n_skipped``, which is 0
+    if it is exact.
+    """
+    phrases = Phrases.of(items, width)
+    schema = "item_set bigint, start bigint, end bigint, n_skipped bigint"
+    matches = _search(index, phrases, slop, block_phrases, lambda found: found, schema)
+    return matches.join(phrases.members, "item_set").select("document", "item_id", "start", "end", "n_skipped")
 
-    An item with fewer words is one phrase, and one without words matches nothing. A phrase matches where its
-    words stand in order with at most ``slop`` other words among them in all. A match is a row of ``document``,
-    ``item_id``, the ``start`` and ``end`` in the document's words, and ``n_skipped``, which is 0 if it is exact.
 
-    The items are searched in blocks of about ``block_bytes``, which bounds what is fetched and broadcast.
+def matched_passages(
+    index: DataFrame, phrases: Phrases, slop: int = 0, block_phrases: int = BLOCK_PHRASES
+) -> DataFrame:
+    """The matches of ``search``, merged where they overlap: ``document``, ``start``, ``end`` and ``item_sets``.
+
+    The rows grow with neither the length of a copied passage nor the items that share it. Passages that were found
+    for different blocks of phrases may still overlap.
     """
-    items = items.select("item_id", "text").dropna(subset="text").distinct()
-    n_blocks = (items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // block_bytes + 1
-    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    found = (_search_block(index, items.where(number == block), width, slop) for block in range(n_blocks))
-    return reduce(DataFrame.union, found)
+    return _search(index, phrases, slop, block_phrases, _merged, "start bigint, end bigint, item_sets array<bigint>")
 
 
-def _search_block(index: DataFrame, items: DataFrame, width: int, slop: int) -> DataFrame:
-    spark = index.sparkSession
-    vocabulary, *phrases = _phrases(items.toArrow(), width)
-    n_terms, shared = len(vocabulary), spark.sparkContext.broadcast(phrases)
-    terms = spark.createDataFrame(pa.table({"term": vocabulary, "code": np.arange(n_terms)}))
-    postings = index.join(F.broadcast(terms), "term").select(F.col("segment").alias("in_segment"), "code", "gaps")
+def _merged(matches: pa.Table) -> pa.Table:
+    matches = matches.sort_by([("row", "ascending"), ("start", "ascending")])
+    start, end = (matches["row"].to_numpy() << 32 | matches[name].to_numpy() for name in ("start", "end"))
+    opens = start > np.maximum.accumulate(np.append(-1, end))[:-1]
+    passages = matches.append_column("passage", pa.array(np.cumsum(opens))).group_by(["row", "passage"], False)
+    merged = passages.aggregate([("start", "min"), ("end", "max"), ("item_set", "distinct")]).drop_columns("passage")
+    return merged.rename_columns({"start_min": "start", "end_max": "end", "item_set_distinct": "item_sets"})
+
+
+def _search(index: DataFrame, phrases: Phrases, slop: int, block_phrases: int, shape: _Shape, schema: str) -> DataFrame:
+    """Search one bounded block of phrases after the other, so that only one is ever fetched and broadcast.
+
+    For several blocks, the lists of all their terms are first picked out in one pass over the index.
+    """
+    n_blocks = phrases.distinct.count() // block_phrases + 1
+    if n_blocks > 1:
+        wanted = phrases.distinct.select(F.explode("terms").alias("term")).distinct()
+        is_document = F.col("n_words").isNotNull()
+        index = stored(index.where(is_document).unionByName(index.join(wanted, "term", "left_semi")), "wanted-lists")
+    number = F.pmod(F.xxhash64("terms"), F.lit(n_blocks))
+    blocks = (phrases.distinct.where(number == block).toArrow() for block in range(n_blocks))
+    return reduce(DataFrame.union, (_search_block(index, b, phrases.width, slop, shape, schema) for b in blocks))
+
+
+def _search_block(index: DataFrame, block: pa.Table, width: int, slop: int, shape: _Shape, schema: str) -> DataFrame:
+    spark, terms = index.sparkSession, block["terms"].combine_chunks()
+    encoded, padded = terms.flatten().dictionary_encode(), np.full((len(terms), width), _NO_TERM, np.int32)
+    padded[np.arange(width) < terms.value_lengths().to_numpy()[:, None]] = encoded.indices.to_numpy()
+    n_terms, shared = len(encoded.dictionary), spark.sparkContext.broadcast((block["item_set"].to_numpy(), padded))
+    vocabulary = spark.createDataFrame(pa.table({"term": encoded.dictionary, "code": np.arange(n_terms)}))
+    postings = index.join(F.broadcast(vocabulary), "term").select(F.col("segment").alias("in_segment"), "code", "gaps")
 
     def match(lists: pa.Table, directory: pa.Table) -> pa.Table:
-        item_ids, codes = shared.value
+        item_sets, codes = shared.value
         phrase, start, end = _Segment.of(lists, n_terms).find(codes, slop)
         directory = directory.sort_by([("first", "ascending"), ("n_words", "ascending")])
         firsts = directory["first"].to_numpy()
         row = np.searchsorted(firsts, start, "right") - 1
         matches = {
-            "document": directory["document"].take(row),
-            "item_id": item_ids.take(phrase),
+            "row": row,
+            "item_set": item_sets[phrase],
             "start": start - firsts[row],
             "end": end - firsts[row],
             "n_skipped": end - start - (codes[phrase] != _NO_TERM).sum(axis=1),
         }
-        return pa.table(matches).filter(matches["end"] <= directory["n_words"].to_numpy()[row])
+        found = shape(pa.table(matches).filter(matches["end"] <= directory["n_words"].to_numpy()[row]))
+        return found.append_column("document", directory["document"].take(found["row"])).drop_columns("row")
 
-    keys = f"document {type_of(index, 'document')}, item_id {type_of(items, 'item_id')}"
     segments = postings.groupBy("in_segment").cogroup(indexed_documents(index).groupBy("segment"))
-    return segments.applyInArrow(match, f"{keys}, start bigint, end bigint, n_skipped bigint")
-
-
-def _phrases(items: pa.Table, width: int) -> tuple[pa.Array, pa.Array, np.ndarray]:
-    """The items' terms, and for each distinct phrase of an item, the item's id and a row of term codes."""
-    words = Words(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
-    vocabulary, codes = words.encode()
-    starts, ends, offsets = windows(words.offsets[:-1], words.offsets[1:], width)
-    places = starts[:, None] + np.arange(width)
-    phrases = np.where(places < ends[:, None], codes.take(places, mode="clip"), _NO_TERM)
-    phrases = np.unique(np.column_stack([rows_of(np.diff(offsets)), phrases]).astype(np.int32), axis=0)
-    return vocabulary, items["item_id"].combine_chunks().take(phrases[:, 0]), phrases[:, 1:]
+    found = stored(segments.applyInArrow(match, f"document {type_of(index, 'document')}, {schema}"), "matches")
+    shared.destroy()
+    return found
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,8 @@ import pytest
 
 from panelcast.llm import jobs
 from panelcast.llm.decontamination import contamination_report, drop_contaminated
-from panelcast.llm.positional_index import build_index, search
+from panelcast.llm.positional_index import Phrases, build_index, matched_passages, search
+from panelcast.llm.tables import stored
 from tests.llm import brute_force
 from tests.llm.corpora import (
     assert_clashing_columns_kept,
@@ -42,7 +43,7 @@ def test_search_matches_brute_force_over_many_segments_and_blocks(spark, tmp_pat
     for half in ("doc_id < 30", "doc_id >= 30"):
         index = build_index(documents(spark, texts).where(half), segment_bytes=200)
         index.coalesce(1).write.mode("append").parquet(str(tmp_path / "index"))
-    found = search(spark.read.parquet(str(tmp_path / "index")), benchmark(spark, items), 4, slop, block_bytes=100)
+    found = search(spark.read.parquet(str(tmp_path / "index")), benchmark(spark, items), 4, slop, block_phrases=8)
     expected = [
         (doc_id, item_id, start, end, end - start - len(phrase))
         for doc_id, text in texts.items()
@@ -53,6 +54,15 @@ def test_search_matches_brute_force_over_many_segments_and_blocks(spark, tmp_pat
     assert sorted((row.document.doc_id, *row[1:]) for row in found.collect()) == sorted(expected)
 
 
+def test_an_instruction_that_all_items_share_is_one_passage_per_document(spark):
+    instruction = prose(0, 14)
+    items = {n: f"{instruction} {prose(n, 12)}" for n in range(1, 200)}
+    texts = {n: f"{prose(-n - 500, 5)} {items[n] if n % 50 == 1 else instruction}" for n in range(150)}
+    corpus, against = documents(spark, texts), benchmark(spark, items)
+    assert matched_passages(stored(build_index(corpus), "index"), Phrases.of(against, 10)).count() == len(texts)
+    assert by_id(contamination_report(corpus, against), *REPORTED) == brute_force.contamination(texts, items.items())
+
+
 def test_odd_rows(spark):
     question = prose(1, 14)
     words = question.split()
