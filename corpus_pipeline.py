@@ -1,13 +1,11 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the documents that the one before kept and, except for the last, returns them with the same
-columns. ``sf_dir`` is the source folder, which also holds the benchmark. A stage treats nulls, repeated rows and
-other odd input as its operator in ``panelcast.llm`` describes.
-
-The first and the last stage return rows that Python has yet to compute. So that small executors can do that, they
-leave ``tables.STEP_SETTINGS`` applied to the session, wherever it has no value of its own.
+columns, whatever other columns they have. ``sf_dir`` is the source folder, which also holds the benchmark. Texts of
+any length are processed whole, and an empty table passes through as one.
 """
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,37 +17,52 @@ from panelcast.llm.jobs import VOCABULARY
 from panelcast.llm.language_id import LanguageIdentifier, drop_rejected
 from panelcast.llm.line_dedup import remove_boilerplate
 from panelcast.llm.packing import pack_documents, pieces_of
-from panelcast.llm.tables import apply_step_settings, read_table, result_of
+from panelcast.llm.tables import read_table, result_of
 from panelcast.llm.tokenization import tokenizer_path
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those without a letter or in none of them."""
-    apply_step_settings(spark)
-    return drop_rejected(docs, LanguageIdentifier.fit(docs))
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Learn the languages from the labelled documents, and drop those in none of them, or none of ``languages``.
+
+    A text that is null or has no letter goes. Repeated rows share their fate, and a null label only teaches nothing.
+    """
+    return drop_rejected(docs, LanguageIdentifier.fit(docs), languages)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that a source repeats on many documents, and bring ``n_chars`` up to date."""
+    """Drop the lines that a source repeats on many documents, and bring ``n_chars`` up to date.
+
+    Every row stays, and a null text stays null. Copies count as one document, and null sources as one source.
+    """
     cleaned = remove_boilerplate(docs.select(F.struct("*").alias("document"), "source", "text"))
     updated = F.col("document").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
     return cleaned.select(updated.alias("document")).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Of repeated rows, one stays. A null id counts as the largest. Null and empty texts are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten consecutive words of a benchmark item."""
+    """Drop the documents that repeat ten consecutive words of a benchmark item.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack into sequences of at most 1024 tokens. A row is a piece of a document, with its ids and its place."""
-    apply_step_settings(spark)
-    return pieces_of(pack_documents(docs, tokenizer_path(VOCABULARY)))
+    """Pack into sequences of at most 1024 tokens. A row is a piece of a document, with its ids and its place.
+
+    A null or empty text is one end marker, and a repeated row is packed each time.
+    """
+    return result_of(lambda: pieces_of(pack_documents(docs, tokenizer_path(VOCABULARY))), "pieces")
 
 
 STAGES = [
