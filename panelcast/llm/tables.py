@@ -71,17 +71,11 @@ def result_of(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
         return keep_only(build, purpose)
 
 
-def apply_step_settings(spark: SparkSession) -> list[str]:
-    """Apply those of the ``STEP_SETTINGS`` that the session leaves unset, and return their names."""
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
     unset = [key for key in STEP_SETTINGS if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, STEP_SETTINGS[key])
-    return unset
-
-
-@contextmanager
-def _step_settings(spark: SparkSession) -> Iterator[None]:
-    unset = apply_step_settings(spark)
     try:
         yield
     finally:

@@ -8,6 +8,9 @@ from tests.llm.corpora import by_id, sample_rows, with_clashing_columns
 
 DEFAULT_TABLES = ["sf0.001"]
 
+ODD_ROWS = [(1, None, None, None, None), (2, "", "en", "a", 0), (None, "no id", None, None, None)]
+ODD_ROWS += [(3, "said twice", "en", "a", 10)] * 2 + [(4, "very long " * 200_000, "en", None, None)]
+
 
 def run_stages(spark, docs, source) -> list:
     """The input and the result of every stage."""
@@ -41,9 +44,26 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, source, tmp_path):
 
 @pytest.mark.parametrize("empty", [False, True], ids=["odd rows", "no rows"])
 def test_odd_tables_pass_through_all_stages(spark, source, empty):
-    rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (None, "no id", None, None, None)]
-    rows += [(3, "said twice", "en", "a", 10)] * 2 + [(4, "very long " * 200_000, "en", None, None)]
-    docs = spark.createDataFrame([] if empty else rows, read_table(spark, source, "documents").schema)
+    docs = spark.createDataFrame([] if empty else ODD_ROWS, read_table(spark, source, "documents").schema)
     *_, clean, pieces = run_stages(spark, with_clashing_columns(docs), source)
     assert by_id(clean, "n_chars") == ({} if empty else {None: 5, 3: 10, 4: 2_000_000})
     assert {piece.doc_id for piece in pieces.collect()} == (set() if empty else {None, 3, 4})
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [3, 3, 4, None]),
+        ("line_dedup", [1, 2, 3, 3, 4, None]),
+        ("jaccard_join", [1, 2, 3, 4, None]),
+        ("decontamination", [1, 2, 3, 3, 4, None]),
+        ("packing", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_meets_odd_rows_on_its_own_and_leaves_the_session_alone(spark, source, name, kept):
+    docs = with_clashing_columns(spark.createDataFrame(ODD_ROWS, read_table(spark, source, "documents").schema))
+    settings = spark.conf.getAll
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, source)
+    result = result.where("start = 0") if name == "packing" else result
+    assert sorted((row.doc_id for row in result.collect()), key=repr) == kept
+    assert spark.conf.getAll == settings
