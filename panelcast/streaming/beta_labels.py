@@ -1,16 +1,21 @@
 """Forward beta labels that are extended and corrected as returns arrive.
 
 A row's label depends on its *frame*: itself and its entity's next rows, up to the period ``frame_end``. The stored
-labels are divided into *cells* by that end, so a label whose frame ended before a batch's periods is neither read
-nor written again. One more cell, the *edge*, is each entity's buffer: the rows whose frames have yet to fill, and its
-first row, which tells whether a late row starts the history anew.
-
-The manifest lists the periods that each cell's frames span. A batch reads the cells around its own periods, whether
-those are the newest or lie far back, and rewrites the cells of the frames that hold one of them. A cell has two
-folders that take turns, and committing the manifest switches all of them at once.
+rows are divided into *cells* of a few periods each, which are of three kinds:
+
+==========  ===============================================================  ================
+``open``    rows whose frames have yet to fill: each entity's buffer         by their period
+``first``   entities' first rows, which a late row may give a label          by ``frame_end``
+``filled``  all other rows                                                   by ``frame_end``
+==========  ===============================================================  ================
+
+The manifest lists the periods that each cell's frames span. A batch looks its entities up in the keys of the first two
+kinds, and otherwise reads only the cells around its own periods, whether those are the newest or lie far back. It
+rewrites the cells of the frames that it changes, so neither old labels nor the buffers of entities that have left are
+written again. A cell has two folders that take turns, and committing the manifest switches all of them at once.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,13 +37,13 @@ from panelcast.operators.panel import validate_keys
 from panelcast.sources.manifest import Manifest
 from panelcast.sources.sinks import read_folders, write_folders
 from panelcast.sources.tables import table_path
+from panelcast.streaming.messages import current_messages
 from panelcast.workspace import materialize, temporary_tables
 
-# How many consecutive periods' frame ends share a cell.
 CELL_PERIODS = 8
 COLUMNS = (*KEYS, "message_id", TARGET, "market", "frame_end", "beta", "ols_beta")
 
-_EDGE = "edge"
+_OPEN, _FIRST, _FILLED = "open", "first", "filled"
 
 
 class _Cell(NamedTuple):
@@ -61,11 +66,10 @@ class BetaLabels:
     def start(self, panel: DataFrame, horizon: int = BETA_HORIZON) -> None:
         """Label a panel with frames of ``horizon`` rows, unless the table has been started before."""
         if not self._manifest.read():
-            rows = validate_keys(panel).select(*KEYS, F.lit(None).cast("bigint").alias("message_id"), TARGET)
+            rows = validate_keys(panel).selectExpr(*KEYS, "bigint(null) AS message_id", TARGET, "false AS follows")
             with temporary_tables():
                 labels = materialize(_labelled(with_market(rows), horizon), "labels")
-                state = {"horizon": horizon, "schema": labels.schema.toDDL(), "cells": {}}
-                self._replace(state, labels, is_stale=F.lit(True))
+                self._replace({"horizon": horizon, "schema": labels.schema.toDDL(), "cells": {}}, (), labels)
 
     def follow(self, returns: DataFrame) -> DataStreamWriter:
         """A writer that merges each micro-batch. Started again on the same ``output``, it resumes."""
@@ -75,48 +79,54 @@ class BetaLabels:
     def merge(self, batch: DataFrame) -> None:
         """Apply a batch of return messages. Those that lack a key are ignored."""
         state = self._state()
-        messages = batch.select(*KEYS, "message_id", TARGET).dropna(subset=KEYS).distinct()
-        touched = self._touched_periods(state, messages)
+        messages = current_messages(batch.select(*KEYS, "message_id", TARGET).dropna(subset=KEYS))
+        touched, buffers = self._locate(state, messages)
         if not touched:
             return
         # A return moves the market of its period, and so the label of every entity's frame that holds that period.
-        holds_touched = spans_any(PERIOD, "frame_end", touched)
-        is_stale = holds_touched | F.col("frame_end").isNull()
-        stale_frames = self._read(state, _cells_around(state, touched)).where(holds_touched)
-        ends = [row.frame_end for row in stale_frames.select("frame_end").distinct().collect()]
-
-        # Every row of a frame has a frame of its own that holds the first one's end, so it is in one of these cells.
-        around = self._read(state, _cells_around(state, touched + ends)).withColumn("is_stale", is_stale)
-        history = _winners(around.unionByName(messages.withColumn("is_stale", F.lit(True)), allowMissingColumns=True))
+        holds_touched, spans = spans_any(PERIOD, "frame_end", touched), [(period, period) for period in touched]
+        frames = self._read(state, _cells_of_frames(state, spans)).where(holds_touched).groupBy("cell", "frame_end")
+        frames = frames.agg(F.min(PERIOD).alias("start")).collect()
+        needed = buffers | _cells_of_frames(state, spans + [(frame.start, frame.frame_end) for frame in frames])
+
+        reopened = {name for name in needed if name.startswith(_OPEN)}
+        is_stale = F.col("cell").isin(*reopened) | holds_touched.eqNullSafe(True)
+        history = _winners(self._read(state, needed).withColumn("is_stale", is_stale), messages)
         with temporary_tables():
             history = with_market(history, means=mean_returns(history.where(in_periods(touched))))
             history = history.withColumn("market", F.coalesce("market", "earlier_market"))
-            revised = _labelled(history, state["horizon"], "is_stale").where("is_stale").drop("is_stale")
-            self._replace(state, materialize(revised, "labels"), is_stale)
+            # The other rows that were read only serve as parts of the stale frames; their own may have gaps.
+            revised = materialize(_labelled(history, state["horizon"], "is_stale").where("is_stale"), "labels")
+            changed = reopened | {row.cell for row in (*frames, *revised.select("cell").distinct().collect())}
+            kept = self._read(state, changed).where(~is_stale)
+            self._replace(state, changed, kept.unionByName(revised.drop("is_stale")))
 
     def read(self) -> DataFrame:
         """The labels as of the last finished batch. They stay readable until the batch after the next begins."""
         state = self._state()
         return self._read(state, state["cells"]).select(*COLUMNS)
 
-    def _touched_periods(self, state: dict, messages: DataFrame) -> list[int]:
-        """The periods of the messages, and those of first rows that gain a label because an earlier row has come."""
+    def _locate(self, state: dict, messages: DataFrame) -> tuple[set[int], set[str]]:
+        """The periods that messages touch, and the cells with the first and the open rows of their entities.
+
+        A first row gains a label when an earlier row comes, so its period counts as touched too.
+        """
         earliest = messages.groupBy(ENTITY).agg(F.min(PERIOD).alias("earliest"))
-        first_rows = self._read(state, [_EDGE]).dropna(subset="frame_end")
-        displaced = first_rows.join(earliest, ENTITY).where(F.col("earliest") < F.col(PERIOD))
-        return [row[PERIOD] for row in messages.select(PERIOD).union(displaced.select(PERIOD)).distinct().collect()]
-
-    def _replace(self, state: dict, revised: DataFrame, is_stale: Column) -> None:
-        """Rewrite the cells of the revised rows. A row that leaves a cell is always followed into it by another."""
-        spans = revised.groupBy("cell").agg(F.min(PERIOD), F.max(F.coalesce("frame_end", PERIOD))).collect()
-        written = {}
-        for name, first, last in spans:
-            before = state["cells"].get(name, _Cell(1, first, last))
-            written[name] = _Cell(1 - before.side, min(first, before.first_period), max(last, before.last_period))
-        side = F.col("cell").isin([name for name, cell in written.items() if cell.side]).cast("int")
-        rows = self._read(state, written).where(~is_stale).unionByName(revised)
+        edges = self._read(state, (name for name in state["cells"] if not name.startswith(_FILLED)))
+        is_displaced = F.col("cell").startswith(_FIRST) & (F.col("earliest") < F.col(PERIOD))
+        met = edges.join(earliest, ENTITY).select(F.when(is_displaced, F.col(PERIOD)).alias(PERIOD), "cell")
+        found = met.unionByName(messages.select(PERIOD), allowMissingColumns=True).distinct().collect()
+        return {row[PERIOD] for row in found} - {None}, {row.cell for row in found} - {None}
+
+    def _replace(self, state: dict, names: Collection[str], rows: DataFrame) -> None:
+        """Put rows in the place of some cells' contents."""
+        spans = rows.groupBy("cell").agg(F.min(PERIOD), F.max(F.coalesce("frame_end", PERIOD))).collect()
+        to_side_one = [name for name in names if name in state["cells"] and state["cells"][name].side == 0]
+        side = F.col("cell").isin(to_side_one).cast("int")
         write_folders(rows.withColumn("side", side), self._path, ["cell", "side"])
-        self._manifest.commit(state | {"cells": state["cells"] | written})
+        cells = {name: cell for name, cell in state["cells"].items() if name not in names}
+        cells |= {name: _Cell(int(name in to_side_one), first, last) for name, first, last in spans}
+        self._manifest.commit(state | {"cells": cells})
 
     def _state(self) -> dict:
         if not (state := self._manifest.read()):
@@ -129,17 +139,22 @@ class BetaLabels:
         return read_folders(self._spark, self._path, StructType.fromDDL(state["schema"]), folders)
 
 
-def _cells_around(state: dict, periods: list[int]) -> list[str]:
-    """The edge, and the cells that may have a frame which holds one of the periods."""
-    return [
+def _cells_of_frames(state: dict, spans: list[tuple[int, int]]) -> set[str]:
+    """The cells that may have a row of a frame with one of these starts and ends.
+
+    Such a row lies within the span, and if its own frame has filled, that reaches at least as far.
+    """
+    return {
         name
         for name, cell in state["cells"].items()
-        if name == _EDGE or any(cell.first_period <= period <= cell.last_period for period in periods)
-    ]
+        for start, end in spans
+        if cell.first_period <= end and cell.last_period >= (start if name.startswith(_OPEN) else end)
+    }
 
 
-def _winners(rows: DataFrame) -> DataFrame:
-    """One row for each key of stored rows and messages, already partitioned for the windows along each entity."""
+def _winners(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """One row for each key, already partitioned for the windows along each entity."""
+    rows = stored.unionByName(messages.withColumn("is_stale", F.lit(True)), allowMissingColumns=True)
     return (
         rows.repartition(ENTITY)
         .groupBy(*KEYS)
@@ -148,11 +163,23 @@ def _winners(rows: DataFrame) -> DataFrame:
             F.nvl2(F.max("message_id"), F.max_by(TARGET, "message_id"), F.max(TARGET)).alias(TARGET),
             F.max("market").alias("earlier_market"),
             F.max("is_stale").alias("is_stale"),
+            (F.count_if(F.col("cell").startswith(_FILLED)) > 0).alias("follows"),
         )
     )
 
 
 def _labelled(history: DataFrame, horizon: int, *kept: str) -> DataFrame:
-    rows = with_forward_ols_beta(with_forward_beta(with_frame_end(history, horizon), (), horizon), (), horizon)
-    by_frame_end = F.when(row_in_history() > 1, F.expr(f"string(frame_end - pmod(frame_end, {CELL_PERIODS}))"))
-    return rows.select(*COLUMNS, *kept, F.coalesce(by_frame_end, F.lit(_EDGE)).alias("cell"))
+    """Add the labels and the ``cell``. ``follows`` marks rows that are known to have an earlier one, read or not."""
+
+    def cell(kind: str, period: str) -> Column:
+        return F.concat(F.lit(kind), F.expr(f"string({period} - pmod({period}, {CELL_PERIODS}))"))
+
+    rows = with_frame_end(history, horizon).withColumn("follows", F.col("follows") | (row_in_history() > 1))
+    rows = with_forward_ols_beta(with_forward_beta(rows, (), horizon, False), (), horizon, False)
+    rows = rows.withColumns({name: F.when(F.col("follows"), F.col(name)) for name in ("beta", "ols_beta")})
+    own_cell = (
+        F.when(F.col("frame_end").isNull(), cell(_OPEN, PERIOD))
+        .when(F.col("follows"), cell(_FILLED, "frame_end"))
+        .otherwise(cell(_FIRST, "frame_end"))
+    )
+    return rows.select(*COLUMNS, *kept, own_cell.alias("cell"))

@@ -134,18 +134,21 @@ def stream_settlement_monitor(
     forecaster: str | None = None,
     files: int = BATCH_FILES,
     open_hours: float = OPEN_HOURS,
+    disorder_hours: float = 0.0,
     market_return: float = 0.0,
     more_to_come: bool = False,
 ) -> DataFrame:
     """Settle each period once, ``open_hours`` after its first message, and list its final scores and late messages.
 
     Forecasts are the saved regime forecaster's plus ``market_return``. Periods that are open when the feeds run out
-    are closed too, unless there is ``more_to_come`` in a later run.
+    are closed too, unless there is ``more_to_come`` in a later run. The files of one run may be in any order; those of
+    a later run may hold messages up to ``disorder_hours`` older than the newest before them.
     """
     output = output_folder(spark, output)
     model = RegimeModel.load(spark, forecaster or source).with_market_return(market_return)
     feeds = Backlog(spark, source, output, files, timed=True)
-    settlement = Settlement(feeds.features(model.inputs), feeds.returns(), output, model, timedelta(hours=open_hours))
+    waits = timedelta(hours=open_hours), timedelta(hours=disorder_hours)
+    settlement = Settlement(feeds.features(model.inputs), feeds.returns(), output, model, *waits)
     settlement.writer().trigger(availableNow=True).start().awaitTermination()
     if not more_to_come:
         settlement.close_all()

@@ -155,7 +155,8 @@ class Settlement:
         watermark = min(books.read_up_to.get(feed, -math.inf) for feed in FEEDS) - self._disorder
         due = [period for period, closes_at in books.closes_at.items() if closes_at < watermark]
         if closed:
-            self._set_aside(self._uncounted(messages, closed), closed, books.step)
+            delayed = {period for _, period, first_sent, _ in arrivals if first_sent <= closed.get(period, -math.inf)}
+            self._set_aside(self._uncounted(self._with_close(messages, closed), delayed), closed, books.step)
         self._finish_step(books, due)
 
     def _finish_step(self, books: _Books, due: list[int]) -> None:
@@ -199,14 +200,17 @@ class Settlement:
         fields = zip(figures, StructType.fromDDL(_SUMMARY))
         return self._spark.range(0, 1, 1, 1).select(*(F.lit(x).cast(f.dataType).alias(f.name) for x, f in fields))
 
-    def _uncounted(self, messages: DataFrame, closed: Mapping[int, int]) -> DataFrame:
-        """The messages for closed periods, but for those sent in time that were counted or would have lost."""
-        winners = self.table("aligned", closed).select(*KEYS, *_WINNER_OF.values())
+    def _uncounted(self, messages: DataFrame, delayed: set[int]) -> DataFrame:
+        """The messages for closed periods, but for those sent in time that were counted or would have lost.
+
+        Only the ``delayed`` periods have any that were sent in time, so only their winners are read.
+        """
+        winners = self.table("aligned", delayed).select(*KEYS, *_WINNER_OF.values())
         winner = F.coalesce(*(F.when(F.col("feed") == feed, F.col(name)) for feed, name in _WINNER_OF.items()))
-        timed, is_late = self._with_close(messages, closed), F.col("sent_at") > F.col("closes_at")
-        delayed = timed.where(~is_late).distinct().join(winners, list(KEYS), "left")
-        missed = delayed.where(winner.isNull() | (F.col("message_id") > winner))
-        return timed.where(is_late).unionByName(missed.drop(*_WINNER_OF.values()))
+        is_late = F.col("sent_at") > F.col("closes_at")
+        in_time = messages.where(~is_late).distinct().join(winners, list(KEYS), "left")
+        missed = in_time.where(winner.isNull() | (F.col("message_id") > winner))
+        return messages.where(is_late).unionByName(missed.drop(*_WINNER_OF.values())) if delayed else messages
 
     def _set_aside(self, late: DataFrame, periods: Iterable[int], step: int) -> None:
         known = self.table("late_messages", periods).where(F.col("step") < step).select("feed", "message_id")

@@ -56,13 +56,32 @@ def test_late_rows_anywhere_in_sparse_histories(spark, tmp_path, monkeypatch):
         assert_same_rows(labels.read(), plain_labels(history), KEYS)
 
 
+def test_random_batches_into_random_histories(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(beta_labels, "CELL_PERIODS", 3)
+    rng = np.random.default_rng(1)
+    history = [
+        (int(period), entity, None, rng.normal())
+        for entity in range(40)
+        for period in rng.integers(120) + np.cumsum(rng.integers(1, 5, rng.integers(1, 12)))
+    ]
+    labels = BetaLabels(spark, str(tmp_path))
+    labels.start(as_rows(spark, history), HORIZON)
+    for size in (1, 3, 8, 30):
+        keys = zip(rng.integers(150, size=size).tolist(), rng.integers(45, size=size).tolist())
+        batch = [(*key, len(history) + number, rng.normal()) for number, key in enumerate(keys)]
+        labels.merge(as_rows(spark, batch))
+        history += batch
+        assert_same_rows(labels.read(), plain_labels(history), KEYS)
+
+
 def test_a_batch_touches_only_nearby_cells_and_survives_a_failure(spark, tmp_path, monkeypatch):
     history = [(period, entity, None, np.sin(period * entity + 1)) for period in range(160) for entity in range(3)]
-    labels, cells_read, read_folders = BetaLabels(spark, str(tmp_path)), set(), beta_labels.read_folders
+    history += [(100, entity, None, 0.5) for entity in range(3, 250)]
+    labels, reads, read_folders = BetaLabels(spark, str(tmp_path)), [], beta_labels.read_folders
     labels.start(as_rows(spark, history), HORIZON)
 
     def record(session, path, schema, folders):
-        cells_read.update(folder.split("/")[-2] for folder in folders)
+        reads.append({folder.split("=")[-2].removesuffix("/side") for folder in folders})
         return read_folders(session, path, schema, folders)
 
     def fail(*_):
@@ -73,8 +92,9 @@ def test_a_batch_touches_only_nearby_cells_and_survives_a_failure(spark, tmp_pat
         patch.setattr(beta_labels, "read_folders", record)
         patch.setattr(Manifest, "commit", fail)
         labels.merge(as_rows(spark, batch))
-    assert cells_read == {"cell=edge", "cell=40", "cell=48"}
-    assert {folder.parent.name for folder in tmp_path.glob("*/*/side=1")} == {"cell=edge", "cell=40"}
+    assert reads[0] == {"first0", "open96", "open152"}
+    assert set().union(*reads[1:]) == {"first0", "filled40", "filled48", "open152"}
+    assert {folder.parent.name for folder in tmp_path.glob("*/*/side=1")} == {"cell=filled40", "cell=open152"}
     assert_same_rows(labels.read(), plain_labels(history), KEYS)
 
     for _ in range(2):
