@@ -129,11 +129,12 @@ class LanguageIdentifier:
 
 
 def _training_texts(labelled: DataFrame, max_texts: int) -> DataFrame:
-    """The sample, dealt into folds. A filter on the hash first stops all but about twice the rows that are needed."""
-    rows = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
-    counted = Lookup.of(rows.groupBy("lang").count()).attach(rows.dropna(), ["lang"])
+    """The sample, dealt into folds. A filter on the hash first stops all but about twice the texts that are needed."""
+    rows = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")).dropna()
+    n_texts = Lookup.of(rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("n_texts")))
     lot = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
-    drawn = counted.where(lot * F.col("count") <= 2 * max_texts).select("lang", "text").distinct()
+    is_drawn = lot * F.col("n_texts") <= 2 * max_texts + 50
+    drawn = n_texts.attach(rows, ["lang"]).where(is_drawn).select("lang", "text").distinct()
     ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(lot, "text")))
     picked = ranked.where(F.col("rank") <= max_texts).select("lang", "text", (F.col("rank") % _FOLDS).alias("fold"))
     return picked.repartition(labelled.sparkSession.sparkContext.defaultParallelism, "text")
