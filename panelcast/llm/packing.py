@@ -32,7 +32,9 @@ POOL_BYTES = 4 << 20
 _WINDOWS_PER_RUN = 64
 # What a document costs a pool besides its text, which bounds a pool of very short documents.
 _BYTES_PER_DOCUMENT = 64
+# A task packs this many pools, one after the other, or more if the shuffle would otherwise be too wide.
 _POOLS_PER_TASK = 4
+_MAX_TASKS = 1 << 18
 _COPIES_AT_ONCE = 1024
 
 
@@ -79,14 +81,14 @@ def _pooled_runs(documents: DataFrame, runs_of: Callable[[DataFrame], DataFrame]
     weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _BYTES_PER_DOCUMENT
     by_id = stored(texts.groupBy("key").agg(F.count("*").alias("n"), F.sum(weight).alias("bytes")), "document-sizes")
     n_pools = (by_id.agg(F.sum("bytes")).first()[0] or 0) // pool_bytes + 1
-    n_tasks = max(n_pools // _POOLS_PER_TASK, min(n_pools, 4 * documents.sparkSession.sparkContext.defaultParallelism))
+    n_tasks = min(-(-n_pools // _POOLS_PER_TASK), _MAX_TASKS)
 
     repeated = Lookup.of(by_id.where((F.col("n") > 1) & (F.col("bytes") > pool_bytes)))
     runs = runs_of(repeated.attach(texts, ["key"], "left_anti")).withColumn("copy", F.lit(0).cast("bigint"))
     if repeated.count("key"):
         runs = runs.union(_numbered_copies(runs_of(repeated.attach(texts, ["key"], "left_semi")), n_tasks))
-    pool = F.pmod(F.xxhash64("doc_id", "start", "ids", "copy"), F.lit(n_pools))
-    return runs.withColumn("pool", pool).drop("copy").repartition(n_tasks, "pool")
+    pool = F.pmod(F.xxhash64("doc_id", "start", "ids", "copy"), F.lit(n_pools)).cast("int")
+    return runs.withColumn("pool", pool).drop("copy").repartitionById(n_tasks, "pool")
 
 
 def _numbered_copies(rows: DataFrame, n_tasks: int) -> DataFrame:
