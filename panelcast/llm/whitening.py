@@ -36,8 +36,10 @@ _SPECTRUM = "part bigint, n bigint, mean array<double>, values array<double>, ve
 
 
 def is_finite_vector(vector: Column) -> Column:
-    """Whether an array is there and holds only finite numbers."""
-    return F.coalesce(F.forall(vector, lambda entry: F.abs(entry.cast("double")) < math.inf), F.lit(False))
+    """Whether an array has entries, and all of them are finite numbers."""
+    entries = vector.cast("array<double>")
+    # Spark orders NaN above infinity, and a search in vain gives null if the array holds one.
+    return F.coalesce((F.array_max(entries) < math.inf) & ~F.array_contains(entries, -math.inf), F.lit(False))
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ class Whitener:
         vectors do not vary are left out, so a single vector or an empty table gives no component.
         """
         vectors = rows.select(F.col(column).alias("vector")).where(is_finite_vector(F.col("vector")))
-        lengths = vectors.groupBy(F.size("vector").alias("length")).count().where("length > 0")
+        lengths = vectors.groupBy(F.size("vector").alias("length")).count()
         dimension = lengths.agg(F.max(F.struct("count", "length"))["length"]).first()[0]
         if dimension is None:
             return cls(0, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
@@ -98,7 +100,7 @@ class Whitener:
             whitened = (_matrix(vectors, len(mean)) - mean) @ projection
             return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), whitened.ravel(), mask=vectors.is_null())
 
-        is_usable = is_finite_vector(F.col(column)) & (F.size(column) == len(self.mean)) & (F.size(column) > 0)
+        is_usable = is_finite_vector(F.col(column)) & (F.size(column) == len(self.mean))
         return rows.withColumn(output, whiten(F.when(is_usable, F.col(column))))
 
     def identity_error(self, whitened: DataFrame, column: str = "whitened") -> float:
