@@ -156,7 +156,7 @@ def _calibrate(
         return {}, math.inf
     usual = held_out.groupby("lang").bits.median().round(6)
     excess = (held_out.bits - held_out.lang.map(usual)) / held_out.spread
-    # A single bit more over a whole text is never too much, however alike the labelled texts are.
+    # The floor leaves some room even if the labelled texts are all alike.
     return usual.to_dict(), round(max(_MARGIN * float(excess.quantile(coverage, "higher")), 1.0), 6)
 
 

@@ -38,7 +38,7 @@ _SPECTRUM = "part bigint, n bigint, mean array<double>, values array<double>, ve
 def is_finite_vector(vector: Column) -> Column:
     """Whether an array has entries, and all of them are finite numbers."""
     entries = vector.cast("array<double>")
-    # Spark orders NaN above infinity, and a search in vain gives null if the array holds one.
+    # Spark orders NaN above infinity, and a search that finds nothing is unknown if the array holds a null.
     return F.coalesce((F.array_max(entries) < math.inf) & ~F.array_contains(entries, -math.inf), F.lit(False))
 
 
