@@ -66,6 +66,11 @@ class ElasticNet:
     intercept: bool = True
     positive: bool = False
 
+    def penalties(self, pull: np.ndarray) -> np.ndarray:
+        """The grid by ratio and step, given each feature's mean product with the label."""
+        tops = np.maximum(np.abs(pull).max(initial=0) / np.array(self.l1_ratios), LEAST_TOP_PENALTY)
+        return np.outer(tops, np.logspace(0, -self.decades, self.n_penalties))
+
     def surface(self, folds: Folds, others: Folds | None = None) -> Iterator[dict]:
         """Every grid point with ``cv_mse``, the unweighted mean of the folds' errors; none for a single fold.
 
@@ -76,8 +81,7 @@ class ElasticNet:
             return
         ratios = np.array(self.l1_ratios)
         _, pull = normal_equations(_total(folds.values()), self.intercept)
-        tops = np.maximum(np.abs(pull).max() / ratios, LEAST_TOP_PENALTY)
-        penalties = np.outer(tops, np.logspace(0, -self.decades, self.n_penalties))
+        penalties = self.penalties(pull)
         paths = solve_paths(list(others.values()), ratios, penalties, self.intercept, self.positive)
 
         errors = []

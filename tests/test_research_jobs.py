@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from panelcast.columns import BLENDED_MODEL_FACTORS, REGIME_VALUES
-from panelcast.models import screening
+from panelcast.models import screening, stripes
 from panelcast.models.moments import Problem
 from panelcast.models.purging import PurgedTuning, with_touched_folds
 from panelcast.models.screening import SparseNet
@@ -172,9 +172,27 @@ def test_the_selected_interactions_are_optimal_among_all(spark, source, tmp_path
     assert set(selected.term) == set(coef.index[coef != 0]) and selected.coef.abs().is_monotonic_increasing
 
 
+def test_the_tuned_interactions_are_optimal_at_the_best_point_tried(spark, source, tmp_path):
+    train, holdout = halves(source)
+    scores = frozen_scores(source, train.columns.drop([*KEYS, "y"]))
+    x, unseen = (expanded(z[half.y.notna()]) for z, half in zip(scores, (train, holdout)))
+    found = to_pandas(research.interaction_tuning(spark, source, str(tmp_path))).set_index("term").loc[x.columns]
+    surface = pd.read_parquet(tmp_path / "cv_surface.parquet")
+    best, point = surface.loc[surface.cv_mse.idxmin()], ["l1_ratio", "penalty", "cv_mse"]
+    assert found[point].drop_duplicates().values.tolist() == [best[point].tolist()]
+    assert len(surface) == 3 * (best.grid_step + 6)
+
+    l1, l2, coef = best.penalty * best.l1_ratio, best.penalty * (1 - best.l1_ratio), found.coef[1:]
+    pull = x.T @ (train.y.dropna() - x @ found.coef) / len(x)
+    slack = pull[1:] - l2 * coef
+    assert abs(pull["intercept"]) < 1e-10 and (coef != 0).sum() == best.n_terms
+    assert np.where(coef == 0, slack.abs() - l1, (slack - l1 * np.sign(coef)).abs()).max() < 1e-10
+    assert found.holdout_r_score.values == pytest.approx(r_score(holdout.y.dropna(), unseen @ found.coef))
+
+
 def test_a_term_that_the_screen_misses_is_found_by_the_check(spark, monkeypatch):
     monkeypatch.setattr(screening, "LEAST_GROWTH", 2)
-    monkeypatch.setattr(screening, "_CELLS_PER_STRIPE", 7)
+    monkeypatch.setattr(stripes, "CELLS_PER_STRIPE", 7)
     x = pd.DataFrame(np.random.default_rng(0).normal(size=(3000, 300))).add_prefix("f").sort_index(axis=1)
     y = x.f1 + 100
     # This hides the signal behind f2, which has no pull of its own until f1 is in the model.
