@@ -4,10 +4,11 @@ In each of the four segments the factors are ranked, the returns are decomposed
 are tuned, on that segment's rows alone. A segment's forecast is dispersion times volatility times
 alpha, and a last model weighs a row's pooled forecast against that of its own regime.
 
-The segments are rows of one table, so every step is one Spark job for all four.
+A training row is stored once, with what it needs in both of its segments, and is repeated per segment only while it
+is read. So every step is one Spark job for all four, and the rows are shuffled just once, by entity.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import cached_property
 
@@ -37,14 +38,14 @@ from panelcast.models.linear import LinearModels
 from panelcast.models.moments import Problem
 from panelcast.models.search import ElasticNet
 from panelcast.operators.cross_section import period_means
-from panelcast.operators.decomposition import Decomposition, market_series, with_market
+from panelcast.operators.decomposition import dispersion_by_period, market_series, with_market, with_residuals
 from panelcast.operators.entity_series import BETA_HORIZON
-from panelcast.operators.folds import N_FOLDS, dealt_folds, fold_name, with_dealt_folds
+from panelcast.operators.folds import N_FOLDS, deal_periods, dealt_folds, fold_name
 from panelcast.operators.lookup import Lookup
 from panelcast.operators.panel import as_model_input, select_factors, with_pooled_segment
 from panelcast.operators.quantile_map import QuantileMap
 from panelcast.sources import model_store
-from panelcast.workspace import temporary_tables
+from panelcast.workspace import materialize, temporary_tables
 
 _SEGMENT_PERIOD = (SEGMENT, PERIOD)
 _CHAIN = ("market", "dispersion", "beta", "volatility", "alpha")
@@ -58,6 +59,8 @@ BUNDLE = Bundle(
 # The two forecasts that are blended: that of all rows together and that of the row's own regime.
 BLEND_INPUTS = ("pooled", "grouped")
 
+_RETURN_PARTS = ("market", "beta", "alpha")
+
 
 class SegmentScores:
     """Training rows once per segment, with each factor as its normal score within that segment."""
@@ -68,13 +71,18 @@ class SegmentScores:
         self.quantile_map = QuantileMap.fit(with_pooled_segment(rows, self._regime), factors, by_segment=True)
         self._columns, self._located = rows.columns, self.quantile_map.locate(rows)
 
-    def design_matrix(self, by_entity: bool = False) -> DataFrame:
-        """The rows, with a missing score as the neutral 0. Returns are never filled.
+    def design_matrix(self) -> DataFrame:
+        """The rows, with a missing score as the neutral 0. Returns are never filled."""
+        return self._scores(self._located).fillna(0.0, self._factors)
 
-        ``by_entity`` partitions them for a ``Decomposition``, before they are repeated per segment.
-        """
-        located = self._located.repartition(ENTITY) if by_entity else self._located
-        return self._scores(located).fillna(0.0, self._factors)
+    def residuals(self, horizon: int = BETA_HORIZON) -> DataFrame:
+        """Each row once: its located factors, its ``_regime``, and the parts of its return in both of its segments."""
+        rows = self._located.withColumn("_regime", self._regime).drop(*self._factors).repartition(ENTITY)
+        for side, segment in _sides().items():
+            in_segment = with_market(rows.withColumn(SEGMENT, segment), [SEGMENT], self.means)
+            names = {part: f"_{side}_{part}" for part in _RETURN_PARTS}
+            rows = with_residuals(in_segment, [SEGMENT], horizon).withColumnsRenamed(names)
+        return rows.drop(SEGMENT)
 
     @cached_property
     def means(self) -> Lookup:
@@ -90,6 +98,18 @@ class SegmentScores:
         return scores.selectExpr(*map(quoted, self._columns), SEGMENT)
 
 
+def _sides() -> dict[str, Column]:
+    """The segment behind each of a row's ``BLEND_INPUTS``."""
+    return dict(zip(BLEND_INPUTS, (F.lit(POOLED), F.col("_regime"))))
+
+
+def _with_own_parts(segmented: DataFrame) -> DataFrame:
+    def own(part: str) -> Column:
+        return F.when(F.col(SEGMENT) == POOLED, F.col(f"_pooled_{part}")).otherwise(F.col(f"_grouped_{part}"))
+
+    return segmented.withColumns({part: own(part) for part in _RETURN_PARTS})
+
+
 class BlendedForecaster(Estimator):
     """Trains a ``BlendedModel`` on a labelled panel.
 
@@ -118,23 +138,35 @@ class BlendedForecaster(Estimator):
 
     def _tune(self, scores: SegmentScores) -> tuple[Fits, int]:
         """All models, and the number of rows that the blend could learn from."""
-        design = with_market(scores.design_matrix(by_entity=True), [SEGMENT], scores.means)
-        parts = Decomposition(design, [SEGMENT], self.horizon, n_beta=F.count("beta"), n_alpha=F.count("alpha"))
-        folds = self._folds(parts.periods.frame)
-        periods = folds.attach(parts.with_dispersion(scores.market_series()), _SEGMENT_PERIOD)
+        stored = materialize(scores.residuals(self.horizon), "residuals")
+        stacked = with_pooled_segment(stored, F.col("_regime"))
+        figures = Lookup.of(dispersion_by_period(_with_own_parts(stacked), [SEGMENT]))
+        folds = self._folds(figures.frame)
 
+        def with_figures(rows: DataFrame) -> DataFrame:
+            rows = figures.attach(rows, _SEGMENT_PERIOD, narrow=_dispersions)
+            return folds.attach(rows, _SEGMENT_PERIOD)
+
+        def labelled(segmented: DataFrame) -> DataFrame:
+            design = scores.quantile_map.read(segmented, by_segment=True).fillna(0.0, list(self.factors))
+            rel_dev = relative_deviation(F.col("alpha"), F.col("dispersion"))
+            return with_figures(_with_own_parts(design)).withColumn("rel_dev", rel_dev)
+
+        periods = with_figures(scores.market_series())
         market, dispersion = self._problems(periods, market="market", dispersion="dispersion")
-        beta, volatility = self._problems(folds.attach(parts.rows, _SEGMENT_PERIOD), beta="beta", volatility="rel_dev")
+        beta, volatility = self._problems(labelled(stacked), beta="beta", volatility="rel_dev")
         fits = tune_elastic_nets(market, dispersion, beta, volatility, net=self.net)
-        alpha, alpha_fits = self._tune_alpha(volatility, fits)
-
-        rows = alpha_fits.cross_fit(alpha, "rel_alpha")
-        if not self.realised_dispersion:
-            expected = Lookup.of(fits.predict(dispersion, "dispersion").select(*_SEGMENT_PERIOD, "dispersion"))
-            rows = expected.attach(rows.drop("dispersion"), _SEGMENT_PERIOD)
-        complete = _side_by_side(rows).dropna()
-        blend = fit_blend(complete, BLEND_INPUTS, n_folds=self.n_folds)
-        n_blend_rows = blend.pooled_figure("blend", "n_rows") or complete.count()
+        alpha_fits, cross_fit_alpha = self._tune_alpha(volatility, fits)
+
+        expected = None if self.realised_dispersion else Lookup.of(_dispersions(fits.predict(dispersion, "dispersion")))
+        both = stored
+        for side, segment in _sides().items():
+            rows = cross_fit_alpha(labelled(both.withColumn(SEGMENT, segment)))
+            rows = expected.attach(rows.drop("dispersion"), _SEGMENT_PERIOD) if expected else rows
+            both = rows.select(*map(quoted, both.columns), _chain_forecast().alias(side))
+        blend = fit_blend(both, BLEND_INPUTS, n_folds=self.n_folds)
+        n_complete = f"count({TARGET}, {', '.join(BLEND_INPUTS)})"
+        n_blend_rows = blend.pooled_figure("blend", "n_rows") or both.selectExpr(n_complete).first()[0]
 
         # The regime is constant within its own segment, so it is a feature of the pooled models only.
         used = F.map_filter("coef", lambda term, _: (term != self.regime) | (F.col(SEGMENT) == POOLED))
@@ -146,22 +178,31 @@ class BlendedForecaster(Estimator):
         counts = {
             "market": F.lit(1),
             "dispersion": F.col("dispersion").isNotNull(),
-            "beta": F.col("n_beta"),
+            "beta": F.col("n_alpha"),
             "rel_dev": F.when(has_rel_dev, F.col("n_alpha")).otherwise(0),
         }
         counted = periods.select(*_SEGMENT_PERIOD, *(n.cast("bigint").alias(label) for label, n in counts.items()))
         return dealt_folds(counted, list(counts), [SEGMENT], self.n_folds)
 
-    def _tune_alpha(self, volatility: Problem, earlier: Fits) -> tuple[Problem, Fits]:
-        """Alpha labels the same rows as volatility and so has its folds, unless some forecast volatility is 0."""
-        label = relative_alpha(F.col("alpha"), F.col("rel_vol"), F.col("dispersion"))
-        rows = earlier.predict(volatility, "rel_vol").withColumn("rel_alpha", label)
-        alpha = replace(volatility, stage="alpha", rows=rows, label="rel_alpha")
+    def _tune_alpha(self, volatility: Problem, earlier: Fits) -> tuple[Fits, Callable[[DataFrame], DataFrame]]:
+        """The alpha models, and a function that gives rows like those of ``volatility`` their cross-fitted forecast.
+
+        Alpha labels the same rows as volatility and so has its folds, unless some forecast volatility is 0.
+        """
+
+        def labelled(rows: DataFrame, folds: Lookup | None) -> DataFrame:
+            label = relative_alpha(F.col("alpha"), F.col("rel_vol"), F.col("dispersion"))
+            rows = earlier.predict(volatility, "rel_vol", rows).withColumn("rel_alpha", label)
+            return folds.attach(rows, _SEGMENT_PERIOD) if folds else rows
+
+        own_folds = None
+        alpha = replace(volatility, stage="alpha", rows=labelled(volatility.rows, own_folds), label="rel_alpha")
         fits = tune_elastic_nets(alpha, net=self.net)
-        if fits.row_counts("alpha") == earlier.row_counts("volatility"):
-            return alpha, fits
-        (alpha,) = self._problems(with_dealt_folds(rows, ["rel_alpha"], [SEGMENT], self.n_folds), alpha="rel_alpha")
-        return alpha, tune_elastic_nets(alpha, net=self.net)
+        if fits.row_counts("alpha") != earlier.row_counts("volatility"):
+            own_folds = Lookup.of(deal_periods(alpha.rows, ["rel_alpha"], [SEGMENT], self.n_folds).drop("rel_alpha"))
+            (alpha,) = self._problems(labelled(volatility.rows, own_folds), alpha="rel_alpha")
+            fits = tune_elastic_nets(alpha, net=self.net)
+        return fits, lambda rows: fits.cross_fit(alpha, "rel_alpha", labelled(rows, own_folds))
 
     def _problems(self, folded: DataFrame, **labels_by_stage: str) -> list[Problem]:
         return [
@@ -174,14 +215,8 @@ def _chain_forecast() -> Column:
     return alpha_forecast(F.col("dispersion"), F.col("rel_vol"), F.col("rel_alpha"))
 
 
-def _side_by_side(rows: DataFrame) -> DataFrame:
-    """Bring the forecasts of a row's two segments back onto one row, beside its return."""
-    is_pooled = F.col(SEGMENT) == POOLED
-    forecasts = rows.withColumn("forecast", _chain_forecast()).groupBy(*KEYS, TARGET)
-    return forecasts.agg(
-        F.max(F.when(is_pooled, F.col("forecast"))).alias("pooled"),
-        F.max(F.when(~is_pooled, F.col("forecast"))).alias("grouped"),
-    ).drop(ENTITY)
+def _dispersions(periods: DataFrame) -> DataFrame:
+    return periods.select(*_SEGMENT_PERIOD, "dispersion")
 
 
 class BlendedModel(Model):

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.columns import POOLED, SEGMENT, TARGET
+from panelcast.columns import PERIOD, POOLED, SEGMENT, TARGET
 from panelcast.functions.scores import correlation, r_score
+from panelcast.functions.text import quoted
 from panelcast.models.linear import ALL_FOLDS, INTERCEPT, LinearModels
 from panelcast.models.moments import Problem, merge_partials, partial_moments
 from panelcast.models.search import ElasticNet, Folds
@@ -82,7 +83,9 @@ def fit_blend(rows: DataFrame, forecasts: Sequence[str], label: str = TARGET, n_
     The weights need not add up to 1, so the blend also shrinks forecasts that are too bold.
     """
     with temporary_tables():
-        complete = materialize(rows.dropna(subset=[label, *forecasts]), "blend-inputs")
+        # A filter before storing would have Spark compute every forecast twice.
+        inputs = materialize(rows.select(PERIOD, *map(quoted, (label, *forecasts))), "blend-inputs")
+        complete = inputs.dropna(subset=[label, *forecasts])
         problem = Problem("blend", with_dealt_folds(complete, [label], (), n_folds), forecasts, label, fold_name(label))
         return tune_elastic_nets(problem, net=ElasticNet(intercept=False, positive=True))
 

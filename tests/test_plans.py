@@ -4,10 +4,9 @@ import re
 
 import pytest
 
-from panelcast.models.blended import SegmentScores
+from panelcast.models import blended
 from panelcast.models.purging import with_touched_folds
 from panelcast.models.regime import RegimeForecaster, RegimeTraining
-from panelcast.operators.decomposition import with_market, with_residuals
 from panelcast.operators.lookup import MAX_ROWS_SETTING, Lookup
 from panelcast.plans import evaluation, evaluation_sql, features, features_sql, risk, risk_sql, saved, saved_sql
 from panelcast.sources.tables import read_panel
@@ -51,10 +50,18 @@ def test_purging_reuses_the_shuffle_of_the_betas(spark, awkward, plan_of):
     assert shuffles(plan_of(with_touched_folds(problem))) == ["id"]
 
 
-def test_rows_are_shuffled_before_they_are_repeated_per_segment(spark, awkward, plan_of):
-    scores = SegmentScores(read_panel(spark, awkward, ["technical_7", "technical_22"]), ["technical_7"])
-    design = with_market(scores.design_matrix(by_entity=True), ["segment"], scores.means)
-    assert shuffles(plan_of(with_residuals(design, ["segment"]))) == ["id"]
+def test_blended_training_shuffles_each_row_once(spark, awkward, plan_of, monkeypatch):
+    panel, fit_blend, blend_plans = read_panel(spark, awkward, ["technical_7", "technical_22"]), blended.fit_blend, []
+    residuals = blended.SegmentScores(panel, ["technical_7"]).residuals()
+    assert shuffles(plan_of(residuals)) == ["id"] and residuals.count() == panel.count()
+
+    def fit_and_record(rows, *arguments, **options):
+        blend_plans.append(plan_of(rows))
+        return fit_blend(rows, *arguments, **options)
+
+    monkeypatch.setattr(blended, "fit_blend", fit_and_record)
+    blended.BlendedForecaster(["technical_7"]).fit(panel)
+    assert list(map(shuffles, blend_plans)) == [[]]
 
 
 @pytest.mark.parametrize(("n_groups", "is_broadcast"), [(10, True), (11, False)])
