@@ -148,7 +148,7 @@ def stream_settlement_monitor(
     model = RegimeModel.load(spark, forecaster or source).with_market_return(market_return)
     feeds = Backlog(spark, source, output, files, timed=True)
     waits = timedelta(hours=open_hours), timedelta(hours=disorder_hours)
-    settlement = Settlement(feeds.features(model.inputs), feeds.returns(), output, model, *waits)
+    settlement = Settlement(feeds.whole_features(model.inputs), feeds.returns(), output, model, *waits)
     settlement.writer().trigger(availableNow=True).start().awaitTermination()
     if not more_to_come:
         settlement.close_all()

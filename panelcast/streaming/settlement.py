@@ -7,7 +7,7 @@ winners, forecast, aligned with the returns and scored. Under the output folder
 ==================  ===========================================================================================
 ``aligned``         each key of a closed period with its winning message ids, its return and its forecast
 ``period_scores``   each closed period's scores, the summary behind them and when it closed
-``late_messages``   every message that missed its period's close, once, with the name of its ``feed``
+``late_messages``   every message that missed its period's close, once and whole, with the name of its ``feed``
 ``published``       a store whose ``overall_scores`` pool all closed periods
 ``open_messages``   the working state: the messages of open periods, and no others
 ==================  ===========================================================================================
@@ -33,6 +33,7 @@ from pyspark.sql.types import StructType
 
 from panelcast.columns import ENTITY, FORECAST, KEYS, PERIOD, TARGET
 from panelcast.functions.periods import in_periods
+from panelcast.functions.text import quoted
 from panelcast.operators.lookup import Lookup
 from panelcast.operators.scoring import SUMMARY_FIELDS, pool, summarize, with_scores
 from panelcast.sources import model_store, schemas
@@ -48,6 +49,7 @@ FEATURES, RETURNS = FEEDS = ("feature_feed", "return_feed")
 OPEN_HOURS = 72.0
 
 _WINNER_OF = {FEATURES: "feature_message_id", RETURNS: "return_message_id"}
+_OWN_NAMES = ("feed", "step", "closes_at", *_WINNER_OF.values())
 _SUMMARY = ", ".join(f"`{name}` {'bigint' if name.startswith('n_') else 'double'}" for name in SUMMARY_FIELDS)
 _SCORES = f"{_SUMMARY}, r_score double, correlation double"
 _ALIGNED = "timestamp bigint, id bigint, feature_message_id bigint, return_message_id bigint, y double, y_hat double"
@@ -80,6 +82,8 @@ class Settlement:
     ``disorder`` with which its messages may arrive. Within that, results do not depend on batch boundaries, restarts
     or which feed is ahead. A message that was sent in time but comes after its period was settled is kept with the
     late ones, unless it could not have won. Messages that lack a key are ignored.
+
+    A late message keeps every column of its stream, so that it can be replayed into a job with another model.
     """
 
     def __init__(
@@ -208,7 +212,7 @@ class Settlement:
         winners = self.table("aligned", delayed).select(*KEYS, *_WINNER_OF.values())
         winner = F.coalesce(*(F.when(F.col("feed") == feed, F.col(name)) for feed, name in _WINNER_OF.items()))
         is_late = F.col("sent_at") > F.col("closes_at")
-        in_time = messages.where(~is_late).distinct().join(winners, list(KEYS), "left")
+        in_time = messages.where(~is_late).dropDuplicates(["feed", "message_id"]).join(winners, list(KEYS), "left")
         missed = in_time.where(winner.isNull() | (F.col("message_id") > winner))
         return messages.where(is_late).unionByName(missed.drop(*_WINNER_OF.values())) if delayed else messages
 
@@ -248,4 +252,7 @@ class Settlement:
 def _tagged(stream: DataFrame, feed: str, values: list[str]) -> DataFrame:
     clock = COMPLETE_BEFORE if COMPLETE_BEFORE in stream.columns else "sent_at"
     header = (F.lit(feed).alias("feed"), "message_id", "sent_at", F.col(clock).alias(COMPLETE_BEFORE))
-    return stream.select(*header, PERIOD, ENTITY, *values)
+    others = [name for name in stream.columns if name not in ("message_id", "sent_at", COMPLETE_BEFORE, *KEYS, *values)]
+    if clashes := [name for name in (*values, *others) if name.lower() in _OWN_NAMES]:
+        raise ValueError(f"rename the column(s) {', '.join(clashes)} of {feed}: settling uses these names itself")
+    return stream.select(*header, PERIOD, ENTITY, *map(quoted, (*values, *others)))
