@@ -7,6 +7,8 @@ the layout, and each session declares an external table from that. No shared met
 
 import hashlib
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,16 +26,19 @@ from panelcast.workspace import temporary_tables
 
 BUCKETS = 64
 
+_AUTO_BUCKETED_SCAN = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+
 
 class EntityStore:
     """The table ``entity_history`` under ``folder``: every row and column of the loads, and each row's ``market``.
 
     The first load fixes the columns and ``n_buckets``, which is how many tasks share a scan that avoids the shuffle.
+    Every load adds a file to each bucket, until ``compact`` merges them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n_buckets: int = BUCKETS):
-        self._spark, self._n_buckets = spark, n_buckets
-        self._uri = Location(spark, table_path(folder, "entity_history")).uri()
+        self._spark, self._folder, self._n_buckets = spark, folder, n_buckets
+        self._uri = self._table_uri({})
         self._manifest = Manifest(spark, self._uri)
 
     def add(self, load: DataFrame) -> None:
@@ -50,12 +55,26 @@ class EntityStore:
         rows, periods = unloaded_rows(load, state["periods"])
         if not periods:
             return
+        grown = state | {"n_loads": state["n_loads"] + 1, "periods": state["periods"] | periods}
         with temporary_tables():
-            # This is the hash that buckets use, so each task writes exactly one file.
-            rows = with_market(validate_keys(rows)).repartition(state["n_buckets"], ENTITY)
-            target = f"{self._declare(state)} PARTITION (load_number = {state['n_loads'] + 1})"
-            self._spark.sql(f"INSERT OVERWRITE {target} TABLE {{rows}}", rows=rows.select(*map(quoted, schema.names)))
-        self._manifest.commit(state | {"n_loads": state["n_loads"] + 1, "periods": state["periods"] | periods})
+            self._commit_load(with_market(validate_keys(rows)).select(*map(quoted, schema.names)), grown)
+
+    def compact(self, n_buckets: int | None = None) -> list[str]:
+        """Rewrite all loads as one, so that each bucket is a single sorted file.
+
+        That needs no shuffle, unless ``n_buckets`` changes the number of buckets.
+
+        The rows move to a new table beside the old one, and readers switch to it in one step. This returns the
+        folders that the store no longer reads. They stay for readers that are still running, and can then be removed.
+        """
+        rows, state = self.read(), self._manifest.read()
+        layout = {"n_loads": 1, "n_buckets": n_buckets or state["n_buckets"]}
+        if layout.items() <= state.items():
+            return []
+        with _scans_by_bucket(self._spark):
+            self._commit_load(rows, state | layout | {"n_rewrites": state.get("n_rewrites", 0) + 1})
+        old = self._table_uri(state)
+        return [f"{old}/{name}" for name in Location(self._spark, old).names("/load_number=*")]
 
     def read(self) -> DataFrame:
         """The rows of all finished loads. Spark groups, windows and joins them by entity where they lie."""
@@ -65,13 +84,36 @@ class EntityStore:
         self._spark.catalog.recoverPartitions(table)
         return self._spark.table(table).where(F.col("load_number") <= state["n_loads"]).drop("load_number")
 
+    def _commit_load(self, rows: DataFrame, state: dict) -> None:
+        """Write the last load of ``state``, and only then let readers see it."""
+        target = f"{self._declare(state)} PARTITION (load_number = {state['n_loads']})"
+        # This is the hash that buckets use, so each task writes exactly one file.
+        self._spark.sql(f"INSERT OVERWRITE {target} TABLE {{rows}}", rows=rows.repartition(state["n_buckets"], ENTITY))
+        self._manifest.commit(state)
+
+    def _table_uri(self, state: dict) -> str:
+        suffix = f"_{state['n_rewrites']}" if "n_rewrites" in state else ""
+        return Location(self._spark, table_path(self._folder, f"entity_history{suffix}")).uri()
+
     def _declare(self, state: dict) -> str:
         """The name of the table in this session's catalog. It follows from the layout, so it is never stale."""
-        layout = json.dumps([self._uri, state["columns"], state["n_buckets"]])
+        uri = self._table_uri(state)
+        layout = json.dumps([uri, state["columns"], state["n_buckets"]])
         table = f"panelcast_entities_{hashlib.sha256(layout.encode()).hexdigest()[:24]}"
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({state['columns']}, load_number int) USING parquet "
             f"PARTITIONED BY (load_number) CLUSTERED BY ({ENTITY}) SORTED BY ({ENTITY}, {PERIOD}) "
-            f"INTO {state['n_buckets']} BUCKETS LOCATION {string_literal(self._uri)}"
+            f"INTO {state['n_buckets']} BUCKETS LOCATION {string_literal(uri)}"
         )
         return table
+
+
+@contextmanager
+def _scans_by_bucket(spark: SparkSession) -> Iterator[None]:
+    """Give each bucket to one task. By itself Spark does so for a join or a grouping, but not for a write."""
+    before = spark.conf.get(_AUTO_BUCKETED_SCAN)
+    spark.conf.set(_AUTO_BUCKETED_SCAN, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_AUTO_BUCKETED_SCAN, before)

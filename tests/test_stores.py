@@ -139,3 +139,30 @@ def test_a_faulty_load_is_refused(spark, tmp_path, rows, columns, complaint):
 @pytest.mark.parametrize("job", [loading.incremental_lookup_refresh, loading.entity_history_store])
 def test_an_empty_panel(spark, tmp_path, job):
     assert job(spark, str(write_source(tmp_path, {"factor_panel": awkward_tables()["factor_panel"][:0]}))).count() == 0
+
+
+def test_compaction_leaves_one_file_per_bucket_and_later_loads_still_fit(spark, tmp_path, fails_to_commit, capsys):
+    def files() -> list[str]:
+        return [row[0] for row in store.read().select(F.input_file_name()).distinct().collect()]
+
+    panel = spark.range(400).selectExpr("id div 50 AS timestamp", "id % 50 AS id", "sin(id) AS x", "cos(id) AS y")
+    store, (*early, last) = EntityStore(spark, str(tmp_path), 3), dict(divide_into_loads(panel, 4)).values()
+    for load in early:
+        store.add(load)
+    running, before = store.read(), to_pandas(store.read())
+    fails_to_commit(store.compact, 7)
+    assert len(files()) == 9
+
+    superseded = store.compact()
+    assert (len(superseded), len(files()), store.compact()) == (3, 3, [])
+    assert not any(folder.removeprefix("file:") in file for folder in superseded for file in files())
+    assert_same_rows(store.read(), before)
+    assert_same_rows(running, before)
+
+    store.add(early[0])
+    store.add(last)
+    assert (len(store.compact(n_buckets=5)), len(files())) == (2, 5)
+    reopened = EntityStore(spark, str(tmp_path)).read()
+    assert_same_rows(reopened.drop("market"), to_pandas(panel))
+    with_forward_beta(reopened).explain()
+    assert "Exchange" not in capsys.readouterr().out
