@@ -11,6 +11,8 @@ import numpy as np
 
 _EPSILON = np.finfo(float).eps
 _MAX_ITERATIONS = 200
+# Roots are sought in groups with about this many gaps, which stay in the processor's cache.
+_GAPS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -52,22 +54,27 @@ class Spectrum:
 
 def rank_one_update(values: np.ndarray, vectors: np.ndarray, direction: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The eigenpairs after adding the outer product of ``direction``. Values are ascending and not negative."""
-    values, vectors, z = values.copy(), vectors.copy(), direction @ vectors
+    values, vectors, z = values.copy(), vectors.copy(order="F"), direction @ vectors
     moving = _deflate(values, vectors, z)
     if not len(moving):
         return values, vectors
     scale = max(values[-1], z @ z)
     poles, z = values[moving], z[moving]
-    spacing = (poles - poles[:, None]) / scale
-    gaps = _secular_gaps(spacing, z * z / scale)
+    spacing = poles - poles[:, None]
+    spacing /= scale
+    gaps, size = np.empty_like(spacing), max(_GAPS_AT_ONCE // len(poles), 1)
+    for roots in np.split(np.arange(len(poles)), range(size, len(poles), size)):
+        gaps[roots] = _secular_gaps(spacing, z * z / scale, roots)
+    values[moving] = poles - scale * gaps.diagonal()
 
     # These are the weights for which the computed roots are exact.
     np.fill_diagonal(spacing, 1)
-    rotation = np.copysign(np.sqrt(np.abs((gaps / spacing).prod(axis=0))), z) / gaps
-    vectors[:, moving] = vectors[:, moving] @ (rotation.T / np.linalg.norm(rotation, axis=1))
-    values[moving] = poles - scale * gaps.diagonal()
+    exact = np.copysign(np.sqrt(np.abs(np.divide(gaps, spacing, out=spacing).prod(axis=0))), z)
+    rotation = np.divide(exact, gaps, out=gaps)
+    rotation /= np.sqrt(np.einsum("ij,ij->i", rotation, rotation))[:, None]
+    vectors.T[moving] = rotation @ vectors.T[moving]
     order = values.argsort(kind="stable")
-    return values[order], vectors[:, order]
+    return values[order], vectors.T[order].T
 
 
 def _deflate(values: np.ndarray, vectors: np.ndarray, z: np.ndarray) -> np.ndarray:
@@ -83,33 +90,30 @@ def _deflate(values: np.ndarray, vectors: np.ndarray, z: np.ndarray) -> np.ndarr
     return np.delete(touched, ties)
 
 
-def _secular_gaps(spacing: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Solve ``1 + sum(weights / (poles - root)) = 0`` for all roots at once, giving ``poles - root`` in a row for each.
+def _secular_gaps(spacing: np.ndarray, weights: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """Solve ``1 + sum(weights / (poles - root)) = 0`` for some ``roots``, giving ``poles - root`` in a row for each.
 
     ``spacing[j, i]`` is pole ``i`` less pole ``j``, and root ``j`` lies between pole ``j`` and the next. It is sought
     as an offset from the nearer of the two, so a tiny gap keeps all its digits. Each step solves a model with just
-    those two poles, and falls back on bisection if that leaves the bracket.
+    those two poles, and falls back on bisection if that leaves the bracket. A root that is found costs no more work.
     """
-    widths = np.append(spacing.diagonal(1), 4 * weights.sum())
-    from_above = 1 + (weights / (spacing - widths[:, None] / 2)).sum(axis=1) < 0
-    poles = spacing[np.arange(len(weights)) + from_above]
+    widths = np.append(spacing.diagonal(1), 4 * weights.sum())[roots]
+    sums = _sums_by_side(spacing[roots] - widths[:, None] / 2, weights)
+    from_above = 1 + sums[0] + sums[1] < 0
+    poles = spacing[roots + from_above]
     below, above = np.where(from_above, -widths, 0), np.where(from_above, 0, widths)
     low, high, offset = below, above, (below + above) / 2
-    is_below = np.tri(len(weights), dtype=bool)
 
     for _ in range(_MAX_ITERATIONS):
-        gaps = poles - offset[:, None]
-        terms = weights / gaps
-        value = 1 + terms.sum(axis=1)
-        found = np.abs(value) <= 8 * _EPSILON * (1 + np.abs(terms).sum(axis=1))
+        lower_sum, upper_sum, lower_slope, upper_slope = sums
+        value = 1 + lower_sum + upper_sum
+        found = np.abs(value) <= 8 * _EPSILON * (1 - lower_sum + upper_sum)
         found |= high - low <= 4 * _EPSILON * np.abs(offset)
         if found.all():
-            return gaps
+            return poles - offset[:, None]
         low, high = np.where(value < 0, offset, low), np.where(value < 0, high, offset)
 
-        slopes = terms / gaps
-        lower_term = slopes.sum(axis=1, where=is_below) * (below - offset)
-        upper_term = slopes.sum(axis=1, where=~is_below) * (above - offset)
+        lower_term, upper_term = lower_slope * (below - offset), upper_slope * (above - offset)
         lower_weight, upper_weight = lower_term * (below - offset), upper_term * (above - offset)
         square = value - lower_term - upper_term
         linear = square * (below + above) + lower_weight + upper_weight
@@ -118,4 +122,19 @@ def _secular_gaps(spacing: np.ndarray, weights: np.ndarray) -> np.ndarray:
         with np.errstate(divide="ignore", invalid="ignore"):
             step = np.where(linear > 0, 2 * constant / (linear + root), (linear - root) / (2 * square))
         offset = np.where(found, offset, np.where((low < step) & (step < high), step, (low + high) / 2))
+        gaps = poles[~found]
+        gaps -= offset[~found, None]
+        sums[:, ~found] = _sums_by_side(gaps, weights)
     raise ArithmeticError("the secular equation did not converge")
+
+
+def _sums_by_side(gaps: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each row, ``sum(weights / gaps)`` over its negative and its positive gaps, and then the slope of either.
+
+    This overwrites ``gaps``.
+    """
+    upper = np.reciprocal(gaps, out=gaps)
+    lower = np.minimum(upper, 0)
+    upper -= lower
+    sums = [lower @ weights, upper @ weights]
+    return np.array(sums + [np.square(side, out=side) @ weights for side in (lower, upper)])

@@ -62,6 +62,17 @@ def test_rows_blocks_and_merges_give_the_same_scatter(matrix):
         assert spectrum.n == len(matrix)
 
 
+@pytest.mark.parametrize("decades", [0, 2, 14])
+def test_an_update_is_accurate_in_high_dimensions(decades):
+    rng = np.random.default_rng(decades)
+    values, vectors = np.logspace(-decades, 0, 700), np.linalg.qr(rng.normal(size=(700, 700)))[0]
+    direction = vectors @ (rng.normal(size=700) * np.sqrt(values))
+    expected = vectors * values @ vectors.T + np.outer(direction, direction)
+    values, vectors = rank_one_update(values, vectors, direction)
+    assert np.abs(vectors * values @ vectors.T - expected).max() <= 1e-14 * values[-1]
+    assert np.abs(vectors.T @ vectors - np.eye(700)).max() < 1e-13
+
+
 def test_the_job_equals_a_singular_value_decomposition(spark, source):
     rows = sorted(sample_rows(source, "embeddings"), key=lambda row: row["vec_id"])
     whitened = whitened_matrix(jobs.whitened_embeddings(spark, source, components=8))
