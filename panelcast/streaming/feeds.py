@@ -75,12 +75,6 @@ class Backlog:
         """``feature_feed``: the given factors of rows whose return is not known yet."""
         return self._open("feature_feed", schemas.feed_schema(factors))
 
-    def whole_features(self, factors: Sequence[str]) -> DataFrame:
-        """Like ``features``, followed by every other column that the feed stores."""
-        declared = schemas.feed_schema(factors)
-        stored = self._spark.read.parquet(table_path(self._source, "feature_feed")).schema
-        return self._open("feature_feed", StructType([*declared, *(f for f in stored if f.name not in declared.names)]))
-
     def returns(self) -> DataFrame:
         """``return_feed``: realised returns."""
         return self._open("return_feed", schemas.feed_schema([TARGET]))

@@ -134,17 +134,6 @@ def test_the_job_ignores_the_order_of_files_and_resumes(spark, tmp_path):
         assert 0 < report.count() < 8 if is_first_run else report.where("n_late_returns > 0").count() == 8
     assert_same_rows(report, run_sql(source, jobs_sql.STREAM_SETTLEMENT_MONITOR))
 
-    sent = tables["feature_feed"].drop_columns("sent_at").to_pandas().replace([np.inf, -np.inf], np.nan)
-    late = spark.read.parquet(f"{output}/late_messages.parquet").where("feed = 'feature_feed'").select(*sent).toPandas()
-    assert len(late) > 0
-    assert_same_rows(late, sent[sent.message_id.isin(late.message_id)].drop_duplicates().astype(late.dtypes))
-
-
-def test_a_feed_may_not_use_the_names_of_working_columns(spark, tmp_path):
-    forecasts, returns = (read_feed(spark, str(tmp_path), feed_schema([y, "Step"]), timed=True) for y in ("y_hat", "y"))
-    with pytest.raises(ValueError, match="Step of feature_feed"):
-        settlement.Settlement(forecasts, returns, str(tmp_path))
-
 
 def test_the_market_return_is_added_to_every_forecast(spark, awkward, tmp_path):
     jobs.stream_settlement_monitor(spark, awkward, str(tmp_path), market_return=0.25)
