@@ -1,8 +1,11 @@
 """Reading a corpus, telling its documents apart, and storing intermediate tables."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,10 @@ STEP_SETTINGS = {
     # A batch is held several times over outside the heap, by the JVM and by Python.
     "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
 }
+# The most words that a filter of keys is broadcast with. With their numbers, they take 64 MB.
+MAX_FILTER_WORDS = 1 << 22
+
+_KEYS_PER_WORD = 4
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -47,16 +54,41 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 
 def fetch(texts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The inner join of a corpus with a stored table that names a small share of its documents.
+    """The inner join of a corpus with a stored table that names a small share of its documents."""
+    return likely_rows(texts, wanted, key).join(wanted, key)
+
+
+def likely_rows(texts: DataFrame, wanted: DataFrame, key: str, max_words: int = MAX_FILTER_WORDS) -> DataFrame:
+    """All rows with a wanted key, and about one in 200 of the others, without shuffling any.
 
-    A bit set of the wanted keys stops most other texts before the shuffle. It has a fixed size of 8 MB, so
-    towards a hundred million keys it lets more and more through, until the join does all the work.
+    The filter is a Bloom filter that sets four bits of one word for each key, and is sized from their number. At
+    ``max_words`` it stops growing and lets more through. Where that would be over a sixth, it is not built at all.
     """
-    word, bit = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(1 << 20)), F.pmod(F.xxhash64(key), F.lit(64))
-    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    bit_set = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(flag).alias("bits")))
-    likely = texts.join(bit_set, (word == F.col("word")) & (F.getbit("bits", bit) == 1), "left_semi")
-    return likely.join(wanted, key)
+    n_words = wanted.count() // _KEYS_PER_WORD + 1
+    if n_words > 4 * max_words:
+        return texts
+    hashed = F.xxhash64(key)
+    word = F.shiftrightunsigned(hashed, 24) % min(n_words, max_words)
+    bits = (F.pmod(F.shiftright(hashed, shift), F.lit(64)) for shift in range(0, 24, 6))
+    flags = reduce(lambda mask, bit: mask.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), bit)), bits, F.lit(0))
+    words = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(flags).alias("bits")))
+    return texts.join(words, (word == F.col("word")) & (F.col("bits").bitwiseAND(flags) == flags), "left_semi")
+
+
+def save_arrays(spark: SparkSession, path: str, arrays: Mapping[str, np.ndarray | int]) -> None:
+    """Store the arrays of a fitted model as a new table, with one row for each."""
+    rows = [
+        {"name": name, "type": array.dtype.name, "shape": array.shape, "entries": array.ravel().astype(float)}
+        for name, array in zip(arrays, map(np.asarray, arrays.values()))
+    ]
+    spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1).write.parquet(path)
+
+
+def load_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    """Read the arrays that ``save_arrays`` stored."""
+    table = spark.read.parquet(path).toArrow()
+    rows = zip(table.drop_columns("entries").to_pylist(), table["entries"])
+    return {row["name"]: np.array(entries.values, row["type"]).reshape(row["shape"]) for row, entries in rows}
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
