@@ -5,6 +5,7 @@ the other eigenvalues are the roots of a secular equation. The eigenvectors are
 propose, so they stay orthogonal however close the roots are.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,28 +29,47 @@ class Spectrum:
     def empty(cls, dimension: int) -> "Spectrum":
         return cls(0, np.zeros(dimension), np.zeros(dimension), np.eye(dimension))
 
+    @property
+    def directions(self) -> np.ndarray:
+        """Rows whose outer products add up to the scatter."""
+        return (self.vectors * np.sqrt(self.values)).T
+
     def with_rows(self, rows: np.ndarray) -> "Spectrum":
-        """Add a block of rows.
+        """Add a block of rows."""
+        return self.with_blocks([rows])
+
+    def with_blocks(self, blocks: Iterable[np.ndarray]) -> "Spectrum":
+        """Add a run of one or more blocks of rows, holding one at a time.
 
         The centred rows are rotated among themselves first, which keeps their scatter and leaves no more of them than
-        there are dimensions. So a long block costs no more updates than a short one.
+        there are dimensions. So a long run costs no more updates than a short block.
         """
-        # Measuring from the first row leaves equal rows with a scatter of exactly 0.
-        centred = rows - rows[0]
-        offset = centred.mean(axis=0)
-        centred -= offset
-        return self._joined(len(rows), rows[0] + offset, np.linalg.qr(centred, mode="r"))
+        n, mean, directions = 0, np.zeros_like(self.mean), np.zeros((0, len(self.mean)))
+        for rows in blocks:
+            # Measuring from the first row leaves equal rows with a scatter of exactly 0.
+            centred = rows - rows[0]
+            offset = centred.mean(axis=0)
+            centred -= offset
+            n, mean, between = pool_means(n, mean, len(rows), rows[0] + offset)
+            directions = np.linalg.qr(np.vstack([directions, np.linalg.qr(centred, mode="r"), between]), mode="r")
+        return self._joined(n, mean, directions)
 
     def __add__(self, other: "Spectrum") -> "Spectrum":
         """The spectrum of both sets of rows, by one update for each eigenpair of the other."""
-        return self._joined(other.n, other.mean, (other.vectors * np.sqrt(other.values)).T)
+        return self._joined(other.n, other.mean, other.directions) if self.n else other
 
     def _joined(self, n: int, mean: np.ndarray, directions: np.ndarray) -> "Spectrum":
-        total, gap = self.n + n, mean - self.mean
+        n, mean, between = pool_means(self.n, self.mean, n, mean)
         values, vectors = self.values, self.vectors
-        for direction in (*directions, gap * np.sqrt(self.n * n / total)):
+        for direction in (*directions, between):
             values, vectors = rank_one_update(values, vectors, direction)
-        return Spectrum(total, self.mean + gap * (n / total), values, vectors)
+        return Spectrum(n, mean, values, vectors)
+
+
+def pool_means(n: int, mean: np.ndarray, other_n: int, other_mean: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """The count and mean of two sets of rows, and the direction whose outer product is the scatter between them."""
+    total, gap = n + other_n, other_mean - mean
+    return total, mean + gap * (other_n / total), gap * np.sqrt(n * other_n / total)
 
 
 def rank_one_update(values: np.ndarray, vectors: np.ndarray, direction: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

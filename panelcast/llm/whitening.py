@@ -13,18 +13,21 @@ import operator
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import offsets_of
-from panelcast.llm.spectrum import Spectrum
-from panelcast.llm.tables import stored
+from panelcast.llm.spectrum import Spectrum, pool_means
+from panelcast.llm.tables import load_arrays, save_arrays, stored
 from panelcast.workspace import temporary_tables
 
 BLOCK_BYTES = 32 << 20
+# How many blocks share one sweep of updates, whose cost grows with the fourth power of the dimension.
+RUN_BLOCKS = 32
 # How many spectra one task combines.
 FAN_IN = 8
 # How many eigenvectors beyond the wanted ones are refined with them, in case their values nearly tie.
@@ -50,11 +53,10 @@ class Whitener:
     are some orthonormal basis of their common space.
     """
 
-    n: int
-    mean: np.ndarray
+    spectrum: Spectrum
+    n_components: int | None
     components: np.ndarray
     variances: np.ndarray
-    total_variance: float
 
     @classmethod
     def fit(
@@ -66,28 +68,59 @@ class Whitener:
         vectors have (the longer in a tie). Repeated rows count as often as they occur. Directions in which the
         vectors do not vary are left out, so a single vector or an empty table gives no component.
         """
+        return cls(Spectrum.empty(0), n_components, np.zeros((0, 0)), np.zeros(0)).extend(rows, column, block_bytes)
+
+    def extend(self, rows: DataFrame, column: str = "embedding", block_bytes: int = BLOCK_BYTES) -> "Whitener":
+        """The whitener of the earlier vectors and those of ``rows`` together, without reading the earlier ones.
+
+        Once there are any, only vectors of their length are usable.
+        """
+        earlier = self.spectrum
         vectors = rows.select(F.col(column).alias("vector")).where(is_finite_vector(F.col("vector")))
-        lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-        dimension = lengths.agg(F.max(F.struct("count", "length"))["length"]).first()[0]
-        if dimension is None:
-            return cls(0, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
+        dimension = len(earlier.mean) or _usual_length(vectors)
         vectors = vectors.where(F.size("vector") == dimension)
         with temporary_tables():
-            spectrum = _combine(stored(_partition_spectra(vectors, dimension, block_bytes), "spectra"))
-
-        wanted = dimension if n_components is None else n_components
-        basis, _ = np.linalg.qr(spectrum.vectors[:, ::-1][:, : wanted + GUARD_COMPONENTS])
-        variances, rotation = np.linalg.eigh(projected_covariance(vectors, "vector", spectrum.mean, basis))
-        total = float(spectrum.values.sum() / spectrum.n)
-        kept = np.flatnonzero(variances > NEGLIGIBLE_VARIANCE * total)[::-1][:wanted]
+            new = dimension and _combine(stored(_partition_spectra(vectors, dimension, block_bytes), "spectra"))
+        if not new:
+            return self
+
+        both, wanted = earlier + new, dimension if self.n_components is None else self.n_components
+        basis, _ = np.linalg.qr(both.vectors[:, ::-1][:, : wanted + GUARD_COMPONENTS])
+        covariance = projected_covariance(vectors, "vector", new.mean, basis) * (new.n / both.n)
+        if earlier.n:
+            known = np.vstack([earlier.directions, pool_means(earlier.n, earlier.mean, new.n, new.mean)[2]]) @ basis
+            covariance += known.T @ known / both.n
+        variances, rotation = np.linalg.eigh(covariance)
+        kept = np.flatnonzero(variances > NEGLIGIBLE_VARIANCE * both.values.sum() / both.n)[::-1][:wanted]
         components = basis @ rotation[:, kept]
         components *= np.sign(components[np.abs(components).argmax(axis=0), np.arange(len(kept))])
-        return cls(spectrum.n, spectrum.mean, components, variances[kept], total)
+        return Whitener(both, self.n_components, components, variances[kept])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the whitener as a new table, with the spectrum that it needs to be extended."""
+        limit = np.array([] if self.n_components is None else [self.n_components])
+        own = {"limit": limit, "components": self.components, "variances": self.variances}
+        save_arrays(spark, path, vars(self.spectrum) | own)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitener":
+        """Read a whitener that ``save`` stored."""
+        arrays = load_arrays(spark, path)
+        spectrum = Spectrum(int(arrays["n"]), arrays["mean"], arrays["values"], arrays["vectors"])
+        return cls(spectrum, next(map(int, arrays["limit"]), None), arrays["components"], arrays["variances"])
+
+    @property
+    def n(self) -> int:
+        return self.spectrum.n
+
+    @property
+    def mean(self) -> np.ndarray:
+        return self.spectrum.mean
 
     @property
     def explained(self) -> list[float]:
         """Each component's share of the total variance."""
-        return [variance / self.total_variance for variance in self.variances.tolist()]
+        return (self.variances * self.n / self.spectrum.values.sum()).tolist()
 
     def transform(self, rows: DataFrame, column: str = "embedding", output: str = "whitened") -> DataFrame:
         """Add each vector's coordinates along the components, in standard deviations; null if it is not usable."""
@@ -133,6 +166,11 @@ def projected_covariance(rows: DataFrame, column: str, origin: np.ndarray, basis
     return means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:])
 
 
+def _usual_length(vectors: DataFrame) -> int:
+    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
+    return lengths.agg(F.max(F.struct("count", "length"))["length"]).first()[0] or 0
+
+
 def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(float).reshape(len(vectors) - vectors.null_count, dimension)
 
@@ -153,15 +191,16 @@ def _blocks(batches: Iterable[pa.RecordBatch], dimension: int, n_rows: int) -> I
 def _partition_spectra(vectors: DataFrame, dimension: int, block_bytes: int) -> DataFrame:
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = _blocks(batches, dimension, max(block_bytes // (8 * dimension), 1))
-        spectrum = reduce(Spectrum.with_rows, blocks, Spectrum.empty(dimension))
+        runs = (chain([first], islice(blocks, RUN_BLOCKS - 1)) for first in blocks)
+        spectrum = reduce(Spectrum.with_blocks, runs, Spectrum.empty(dimension))
         if spectrum.n:
             yield _as_row(0, spectrum)
 
     return vectors.mapInArrow(update, _SPECTRUM).withColumn("part", F.spark_partition_id().cast("bigint"))
 
 
-def _combine(spectra: DataFrame) -> Spectrum:
-    """Add up the spectra as a tree, always in the same order."""
+def _combine(spectra: DataFrame) -> Spectrum | None:
+    """Add up the spectra, if there are any, as a tree and always in the same order."""
 
     def add(key: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
         return pa.table(_as_row(key[0].as_py(), reduce(operator.add, _from_rows(members.sort_by("part")))))
@@ -170,7 +209,7 @@ def _combine(spectra: DataFrame) -> Spectrum:
     while last:
         families = spectra.withColumn("parent", F.expr(f"part div {FAN_IN}")).repartition(last // FAN_IN + 1, "parent")
         spectra, last = families.groupBy("parent").applyInArrow(add, _SPECTRUM), last // FAN_IN
-    return next(_from_rows(spectra.toArrow()))
+    return next(_from_rows(spectra.toArrow()), None)
 
 
 def _as_row(part: int, spectrum: Spectrum) -> pa.RecordBatch:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from panelcast.llm import jobs
+from panelcast.llm import jobs, whitening
 from panelcast.llm.spectrum import Spectrum, rank_one_update
 from panelcast.llm.whitening import Whitener
 from tests.llm.corpora import assert_clashing_columns_kept, sample_rows, with_clashing_columns
@@ -56,7 +56,8 @@ def test_rows_blocks_and_merges_give_the_same_scatter(matrix):
     for row in matrix:
         one_by_one = one_by_one.with_rows(row[None])
     scatter = np.atleast_2d(np.cov(matrix.T, ddof=0)) * len(matrix)
-    for spectrum in (one_by_one, empty.with_rows(matrix[:5]) + empty.with_rows(matrix[5:])):
+    in_one_run = empty.with_blocks(np.array_split(matrix, 4))
+    for spectrum in (one_by_one, in_one_run, empty.with_rows(matrix[:5]) + empty.with_rows(matrix[5:])):
         rebuilt = spectrum.vectors * spectrum.values @ spectrum.vectors.T
         assert np.abs(rebuilt - scatter).max() < 1e-10 * scatter.max()
         assert spectrum.n == len(matrix)
@@ -79,8 +80,11 @@ def test_the_job_equals_a_singular_value_decomposition(spark, source):
     np.testing.assert_allclose(whitened, plain_whitening(np.array([row["embedding"] for row in rows]), 8), atol=1e-10)
 
 
-@pytest.mark.parametrize(("n_partitions", "block_bytes"), [(1, 1), (3, 8 * 24 * 7), (20, 1 << 20)])
-def test_partitions_and_blocks_do_not_matter(spark, n_partitions, block_bytes):
+@pytest.mark.parametrize(
+    ("n_partitions", "block_bytes", "run_blocks"), [(1, 1, 1), (1, 1, 32), (3, 8 * 24 * 7, 3), (20, 1 << 20, 32)]
+)
+def test_partitions_and_blocks_do_not_matter(spark, monkeypatch, n_partitions, block_bytes, run_blocks):
+    monkeypatch.setattr(whitening, "RUN_BLOCKS", run_blocks)
     matrix = np.random.default_rng(1).normal(size=(150, 24)) * np.linspace(1, 4, 24) + 1e5
     matrix[::3] = matrix[0]
     rows = embeddings(spark, matrix).repartition(n_partitions)
@@ -103,6 +107,28 @@ def test_unusable_vectors_get_null_and_flat_directions_no_component(spark):
     assert_clashing_columns_kept(whitened)
 
 
+@pytest.mark.parametrize("n_components", [3, None])
+def test_a_saved_whitener_is_extended_as_if_fitted_on_all_vectors(spark, tmp_path, n_components):
+    rng, scales = np.random.default_rng(2), np.linspace(1, 4, 16)
+    # The later vectors lie elsewhere, and vary most where the earlier ones varied least.
+    earlier, later = rng.normal(size=(10, 16)) * scales + 1e5, rng.normal(size=(90, 16)) * scales[::-1] + 1e5 + 3
+    Whitener.fit(embeddings(spark, earlier).coalesce(2), n_components).save(spark, f"{tmp_path}/whitener")
+    loaded = Whitener.load(spark, f"{tmp_path}/whitener")
+    assert loaded.extend(embeddings(spark, [None, [1.0, 2.0]])) is loaded
+
+    extended, matrix = loaded.extend(embeddings(spark, [*later, *[[0.5]] * 100])), np.vstack([earlier, later])
+    whitened = whitened_matrix(extended.transform(embeddings(spark, matrix)))
+    np.testing.assert_allclose(whitened, plain_whitening(matrix, n_components), atol=1e-9)
+    variances = np.linalg.eigvalsh(np.cov(matrix.T))[::-1]
+    assert (extended.n, extended.explained) == (100, pytest.approx(variances[:n_components] / variances.sum()))
+
+
+def test_a_whitener_of_nothing_can_be_saved_and_extended(spark, tmp_path):
+    Whitener.fit(embeddings(spark, [])).save(spark, f"{tmp_path}/whitener")
+    extended = Whitener.load(spark, f"{tmp_path}/whitener").extend(embeddings(spark, [[1.0], [5.0]]))
+    assert extended.variances == pytest.approx([4])
+
+
 def test_tied_components_still_whiten(spark):
     rows = embeddings(spark, CLOUDS["tied"])
     whitener = Whitener.fit(rows)
