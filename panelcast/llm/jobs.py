@@ -12,7 +12,7 @@ from panelcast.llm.language_id import LanguageIdentifier
 from panelcast.llm.line_dedup import remove_boilerplate
 from panelcast.llm.merkle import with_fingerprints
 from panelcast.llm.packing import pack_documents, pieces_of
-from panelcast.llm.pii import PiiDetector
+from panelcast.llm.pii import THRESHOLD, PiiDetector
 from panelcast.llm.pii_candidates import KINDS
 from panelcast.llm.spelling import spelling_variants, words_of
 from panelcast.llm.substring_dedup import remove_repeats
@@ -134,10 +134,12 @@ def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def redacted_texts(spark: SparkSession, source: str) -> DataFrame:
-    """Replace the personal data in each document by a marker of its kind."""
-    redacted = PiiDetector.from_examples(spark).redact(read_table(spark, source, "documents"))
-    return redacted.select("doc_id", "text", "pii_spans")
+def redacted_texts(
+    spark: SparkSession, source: str, detector: str | None = None, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Replace the personal data in each document by a marker of its kind. ``detector`` is the path of a saved one."""
+    model = PiiDetector.load(spark, detector) if detector else PiiDetector.from_examples(spark)
+    return model.redact(read_table(spark, source, "documents"), threshold).select("doc_id", "text", "pii_spans")
 
 
 def whitened_embeddings(spark: SparkSession, source: str, components: int | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Generators propose overlapping spans (see ``pii_candidates``), and boosted trees judge each by its format and its
 context. The trees' scores are calibrated for each kind on texts that they did not learn from. Strict spans always
-stay. Of the others, those above their kind's threshold are taken from the likeliest down, where there is room.
+stay. Of the others, those above a threshold are taken from the likeliest down, where there is room.
 
 A document is handled whole in the task that reads it, so nothing is shuffled.
 """
@@ -23,11 +23,12 @@ from panelcast.llm.arrays import text_batches
 from panelcast.llm.boosting import BoostedTrees, calibrate, probability
 from panelcast.llm.pii_candidates import FEATURES, KINDS, candidates, describe
 from panelcast.llm.pii_examples import example_texts
-from panelcast.llm.tables import spare_name
+from panelcast.llm.tables import load_arrays, save_arrays, spare_name
 
 MAX_TRAINING_SPANS = 100_000
 # Leaving personal data in is taken to be twice as bad as redacting something harmless.
 THRESHOLD = 1 / 3
+THRESHOLDS = tuple(step / 100 for step in range(101))
 LABELLED_SCHEMA = "text string, spans array<struct<kind string, start bigint, end bigint>>"
 
 _SPANS = "array<struct<kind string, start bigint, end bigint, strict boolean, probability double>>"
@@ -116,6 +117,55 @@ class PiiDetector:
         found = found.withColumn(masked, mask(F.when(has_spans, F.make_valid_utf8("text")), "pii_spans"))
         return found.withColumn("text", F.when(has_spans, F.col(masked)).otherwise(F.col("text"))).drop(masked)
 
+    def accuracy(self, labelled: DataFrame) -> DataFrame:
+        """What ``find`` gets right on all rows of ``LABELLED_SCHEMA``, for each kind and each of the ``THRESHOLDS``.
+
+        ``n_true`` counts the labelled spans, ``n_found`` the found ones, and ``n_right`` those with the same kind,
+        start and end in both. ``precision`` and ``recall`` are null without a span to go by, and a kind that is never
+        proposed or labelled has no row. Rows with a null in either column are ignored, and repeated rows count each
+        time. Spans are taken from the likeliest down, so one pass at the threshold 0 holds the result of every other.
+        """
+        found = self.find(labelled.select("text", "spans").dropna(), threshold=0.0)
+        listed = found.selectExpr(
+            "array_distinct(transform(array_compact(spans), s -> (s.kind, bigint(s.start), bigint(s.end)))) AS truth",
+            "transform(pii_spans, s -> (s.kind, bigint(s.start), bigint(s.end))) AS found",
+            "transform(pii_spans, s -> if(s.strict, 1, s.probability)) AS chances",
+        )
+        judged = listed.selectExpr(
+            """inline(concat(
+                transform(found, (s, n) -> (s.kind, array_contains(truth, s) AS is_true, chances[n] AS chance)),
+                transform(array_except(truth, found), s -> (s.kind, true AS is_true, -1d AS chance))))"""
+        )
+        met = F.size(F.filter(F.lit(list(THRESHOLDS)), lambda threshold: threshold <= F.col("chance")))
+        counts = judged.groupBy("kind", "is_true", met.alias("n_met")).count()
+        is_true, is_found = F.col("is_true"), F.col("number") < F.col("n_met")
+        totals = {"n_true": is_true, "n_found": is_found, "n_right": is_true & is_found}
+        return (
+            counts.select("*", F.posexplode(F.lit(list(THRESHOLDS))).alias("number", "threshold"))
+            .groupBy("kind", "threshold")
+            .agg(*(F.sum(F.col("count") * holds.cast("int")).alias(name) for name, holds in totals.items()))
+            .withColumns({"precision": F.try_divide("n_right", "n_found"), "recall": F.try_divide("n_right", "n_true")})
+        )
+
+    def threshold_for(self, labelled: DataFrame, recall: float) -> float:
+        """The highest of the ``THRESHOLDS`` at which that share of each kind's labelled spans is found."""
+        worst = self.accuracy(labelled).groupBy("threshold").agg(F.min("recall").alias("recall"))
+        threshold = worst.where(F.col("recall") >= recall).agg(F.max("threshold")).first()[0]
+        if threshold is None:
+            raise ValueError(f"these labels show no threshold with a recall of {recall} for every kind")
+        return threshold
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the detector as a new table, which holds nothing of the texts that it learnt from."""
+        save_arrays(spark, path, vars(self.trees) | {"calibration": self.calibration})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PiiDetector":
+        """Read a detector that ``save`` stored."""
+        arrays = load_arrays(spark, path)
+        calibration = arrays.pop("calibration")
+        return cls(BoostedTrees(**arrays), calibration)
+
     def spans_of(self, texts: Sequence[str | None], threshold: float = THRESHOLD) -> list[list[Span]]:
         """The spans of each text in a batch. Only a bounded number of candidates is held at a time."""
         accepted = [[] for _ in texts]

@@ -124,8 +124,38 @@ def test_other_labels_teach_another_policy(spark):
     assert [span[:3] for span in spans] == [("phone", 5, 13)]
 
 
+def test_accuracy_equals_finding_at_each_threshold(spark, detector):
+    examples = example_texts(400, seed=2) + [("nobody@home", [("email", 0, 11), ("email", 0, 11), None])] * 2
+    labelled = spark.createDataFrame([*examples, (None, []), ("", []), ("kim@example.org", None)], LABELLED_SCHEMA)
+    rows = {row[:2]: row for row in detector.accuracy(with_clashing_columns(labelled)).collect()}
+    texts, truths = zip(*examples)
+    truth = {(*span, row) for row, spans in enumerate(truths) for span in spans if span}
+    for threshold in (0, 0.02, 0.33, 0.97, 1):
+        found = {(*span[:3], row) for row, spans in enumerate(detector.spans_of(texts, threshold)) for span in spans}
+        for kind in KINDS:
+            counts = tuple(sum(span[0] == kind for span in spans) for spans in (truth, found, truth & found))
+            assert rows[kind, threshold][2:5] == counts
+
+    chosen = detector.threshold_for(labelled, 0.9)
+    worst = [min(rows[kind, threshold].recall for kind in KINDS) for threshold in (chosen, round(chosen + 0.01, 2))]
+    assert worst[0] >= 0.9 > worst[1]
+    with pytest.raises(ValueError, match="no threshold"):
+        detector.threshold_for(labelled, 1.0)
+
+
+def test_a_saved_detector_redacts_alike(spark, detector, tmp_path):
+    detector.save(spark, f"{tmp_path}/detector")
+    texts = [text for text, _ in example_texts(200, seed=3)]
+    assert PiiDetector.load(spark, f"{tmp_path}/detector").spans_of(texts) == detector.spans_of(texts)
+    documents(spark, {1: "Ask (202) 555-0143 or kim@example.org"}).write.parquet(f"{tmp_path}/documents.parquet")
+    for threshold, phone in ((0.3, "[PHONE]"), (1.0, "(202) 555-0143")):
+        redacted = jobs.redacted_texts(spark, str(tmp_path), f"{tmp_path}/detector", threshold)
+        assert by_id(redacted, "text") == {1: f"Ask {phone} or [EMAIL]"}
+
+
 def test_empty_tables(spark, detector):
     assert detector.redact(documents(spark, {})).collect() == []
+    assert detector.accuracy(spark.createDataFrame([], LABELLED_SCHEMA)).collect() == []
     untrained = PiiDetector.fit(spark.createDataFrame([], LABELLED_SCHEMA))
     redacted = untrained.redact(documents(spark, {1: "(202) 555-0143, kim@example.org"}))
     assert by_id(redacted, "text") == {1: "(202) 555-0143, [EMAIL]"}
