@@ -16,13 +16,15 @@ from panelcast.models.blended import BlendedModel
 from panelcast.models.regime import RegimeModel
 from panelcast.operators.split import time_split
 from panelcast.sources.model_store import read_published
+from panelcast.sources.schemas import feed_schema
 from panelcast.sources.sinks import read_stored
-from panelcast.sources.tables import read_panel, read_submissions, table_path
+from panelcast.sources.tables import read_declared, read_panel, read_submissions, table_path
 from panelcast.streaming import live
 from panelcast.streaming.beta_labels import BetaLabels
+from panelcast.streaming.deadlines import deadline_costs
 from panelcast.streaming.feeds import BATCH_FILES, Backlog
 from panelcast.streaming.ledger import Ledger
-from panelcast.streaming.settlement import OPEN_HOURS, Settlement
+from panelcast.streaming.settlement import FEEDS, OPEN_HOURS, Settlement
 from panelcast.workspace import output_folder
 
 
@@ -155,6 +157,11 @@ def stream_settlement_monitor(
     return settlement.report()
 
 
+def settlement_deadline_costs(spark: SparkSession, source: str) -> DataFrame:
+    """Show what deadlines from six hours to a week would have left out of each period, to choose ``open_hours``."""
+    return deadline_costs({name: read_declared(spark, table_path(source, name), feed_schema(())) for name in FEEDS})
+
+
 def stream_beta_labels(
     spark: SparkSession, source: str, output: str | None = None, files: int = BATCH_FILES
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from panelcast.plans.evaluation_sql import COUNTED, SCORED
 from panelcast.plans.risk_sql import RETURN_PARTS
 from panelcast.plans.saved_sql import BLENDED_FORECASTS, REGIME_FORECASTS
 from panelcast.plans.shared_sql import cleaned, label, pearson, r_score
+from panelcast.streaming.deadlines import CANDIDATE_HOURS
 
 
 def _winners(feed: str, values: Iterable[str]) -> str:
@@ -84,6 +85,30 @@ STREAM_SETTLEMENT_MONITOR = f"""
         (SELECT {pearson("y", "f")} FROM scored) AS overall_correlation
     FROM late LEFT JOIN scored USING (timestamp) GROUP BY timestamp, n_late_features, n_late_returns"""
 
+SETTLEMENT_DEADLINE_COSTS = f"""
+    WITH messages AS (
+        SELECT * FROM (
+            SELECT 'feature_feed' AS feed, message_id, sent_at, timestamp, id FROM feature_feed
+            UNION SELECT 'return_feed', message_id, sent_at, timestamp, id FROM return_feed)
+        WHERE timestamp IS NOT NULL AND id IS NOT NULL),
+    periods AS (
+        SELECT *, opens_at + to_hours(hours) AS closes_at FROM (
+            SELECT timestamp, min(sent_at) AS opens_at, unnest({list(CANDIDATE_HOURS)}) AS hours
+            FROM messages GROUP BY timestamp)),
+    held AS (
+        SELECT own.hours, own.timestamp, count(*) AS n_open_periods
+        FROM periods own JOIN periods other
+            ON own.hours = other.hours AND own.closes_at BETWEEN other.opens_at AND other.closes_at
+        GROUP BY ALL),
+    keys AS (
+        SELECT hours, feed, timestamp, id, count(*) AS n_messages, count(*) FILTER (sent_at > closes_at) AS n_late,
+            max(message_id) AS winner, max(message_id) FILTER (sent_at <= closes_at) AS settled_on
+        FROM messages JOIN periods USING (timestamp) GROUP BY ALL)
+    SELECT hours::DOUBLE AS open_hours, feed, timestamp, sum(n_messages)::BIGINT AS n_messages,
+        sum(n_late)::BIGINT AS n_late, count(*) AS n_keys, count(*) FILTER (settled_on IS NULL) AS n_missed_keys,
+        count(*) FILTER (settled_on < winner) AS n_stale_keys, n_open_periods
+    FROM keys JOIN held USING (hours, timestamp) GROUP BY hours, feed, timestamp, n_open_periods"""
+
 STREAM_BETA_LABELS = f"""
     WITH panel AS (
         SELECT timestamp, id, message_id, if(message_id IS NULL, stored.y, returned.y) AS y, NULL AS technical_22

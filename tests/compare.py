@@ -15,7 +15,7 @@ COLUMN_TYPES = {
     "int": r"(\w+_)?bucket|band|fold|grid_step|ordinal|revision|load_number",
     "boolean": r"is_\w+|rejected|scored|selected",
     "string": r"assigned_by|bundle|(\w+_)?name|factor|forecaster|(\w+_)?regime|model|segment|source|split(_by)?"
-    r"|population|stage|term|text|variant",
+    r"|feed|population|stage|term|text|variant",
     "double": r".*",
 }
 
