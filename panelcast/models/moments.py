@@ -25,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The moments of a table of many files are added up as a tree, so that no task merges those of all others.
 FILES_PER_MERGER = 500
+# A column is constant if centring leaves less than this share of its sum of squares.
+_ROUNDING = 1e-13
 
 PARTIAL_SCHEMA = (
     "stage string, segment string, fold bigint, features array<string>, "
@@ -64,6 +66,16 @@ class Moments:
         centered -= offset
         return cls(len(matrix), matrix[0] + offset, centered.T @ centered)
 
+    @classmethod
+    def from_sums(cls, sums: np.ndarray, origin: np.ndarray) -> "Moments | None":
+        """From the sums of products of the columns less ``origin`` and of a last column of ones; none without rows."""
+        n, totals, products = round(sums[-1, -1]), sums[-1, :-1], sums[:-1, :-1]
+        if not n:
+            return None
+        scatter = products - np.outer(totals, totals) / n
+        varies = scatter.diagonal() > _ROUNDING * products.diagonal()
+        return cls(n, origin + totals / n, scatter * np.outer(varies, varies))
+
     def __add__(self, other: "Moments") -> "Moments":
         """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
         n = self.n + other.n

@@ -52,6 +52,20 @@ def mean_squared_error(rows: Moments, fit: dict) -> float:
     return _sums_of_squares(_predicted(rows, fit["intercept"], weights))["sse"] / rows.n
 
 
+def forecast_summary(rows: Moments | None, coef: np.ndarray | None) -> dict:
+    """The summary, as in ``operators.scoring``, of a model's forecasts for some labelled rows, if there are any.
+
+    ``coef`` has the intercept first. Without it, every forecast is taken to be 0.
+    """
+    n = rows.n if rows else 0
+    counts = {"n_seen": n, "n_rows": n, "n_forecast": 0 if coef is None else n, "weight": float(n)}
+    if not rows:
+        return counts
+    coef = np.zeros_like(rows.mean) if coef is None else coef
+    predicted = _predicted(rows, coef[0], coef[1:])
+    return counts | dict(zip(("f_mean", "y_mean"), predicted.mean)) | _sums_of_squares(predicted)
+
+
 @dataclass(frozen=True)
 class ElasticNet:
     """The constraints of a model and the grid that it is tuned on.

@@ -1,32 +1,134 @@
-"""A walk-forward test: a model that is refitted before every period on all rows of earlier periods.
+"""Walk-forward tests: a model that is refitted as periods pass, and only ever on rows of earlier periods.
 
-Moments can be added, so those of an expanding window are the running total of each period's own. One scan therefore
-serves the tuning and every refit, however many periods there are. The features must be frozen: a row's values may
-not depend on when the model is fitted.
+One scan reduces each period to its moments. As sums of products these can be added, so the sums of any refit are a
+window total along the calendar, taken for each cell of the matrix on its own. That scan therefore serves the tuning
+and every refit and score of any number of schedules, and no task holds the matrices of all periods. The features must
+be frozen: a row's values may not depend on when the model is fitted.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.columns import FORECAST, PERIOD, TARGET
+from panelcast.columns import FORECAST, MODEL, PERIOD, TARGET
 from panelcast.functions.text import array_literal, quoted
 from panelcast.models.linear import INTERCEPT
-from panelcast.models.moments import Problem, merge_partials, total_moments
-from panelcast.models.search import ElasticNet, Folds
+from panelcast.models.moments import Moments, Problem, merge_partials, total_moments
+from panelcast.models.search import ElasticNet, forecast_summary
 from panelcast.models.solver import solve_paths
 from panelcast.operators.lookup import Lookup
+from panelcast.operators.scoring import SUMMARY_SCHEMA
+from panelcast.workspace import materialize
 
 STATIC_FORECAST = f"static_{FORECAST}"
 
-_REFITS = "timestamp bigint, n_fit bigint, l1_ratio double, penalty double, coef array<double>"
+_REFIT = ("n_fit", "l1_ratio", "penalty", "coef")
+_REFITS = "model string, timestamp bigint, n_fit bigint, l1_ratio double, penalty double, coef array<double>"
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """When a model is refitted, and on which rows. All three figures count periods that have rows, labelled or not.
+
+    The first later period gets a fit, and then one in ``every``; with ``None``, no other does. A fit passes over the
+    ``delay`` periods just before it, whose labels would not be known yet. It takes the ``window`` periods before
+    those, or with ``None`` all of them.
+    """
+
+    window: int | None = None
+    every: int | None = 1
+    delay: int = 0
+
+    def __post_init__(self):
+        if self.delay < 0 or any(count is not None and count < 1 for count in (self.window, self.every)):
+            raise ValueError(f"the window and the interval must be positive, and the delay not negative: {self}")
+
+
+def refit_on_schedules(
+    train: DataFrame,
+    later: DataFrame,
+    features: Sequence[str],
+    schedules: Mapping[str, Schedule],
+    label: str = TARGET,
+    net: ElasticNet = ElasticNet(),
+) -> DataFrame:
+    """Tune once on the folds of ``train``, and refit at that point on each schedule as the periods of ``later`` pass.
+
+    There is one row for each schedule, named in ``model``, and each later period. It has the fit that is then in use
+    (``n_fit``, the tuned point, and ``coef`` with the intercept first) and the summary of its forecasts for the period,
+    which ``operators.scoring`` can pool and score. With fewer than two labelled folds, or no label in the window,
+    ``coef`` is null and the forecasts count as 0.
+    """
+    problems = [
+        Problem("folds", train, features, label),
+        Problem("train", train, features, label, fold=PERIOD),
+        Problem("later", later, features, label, fold=PERIOD),
+    ]
+    moments = materialize(total_moments(problems), "period-moments")
+    _, folds = merge_partials(filter(len, moments.where("stage = 'folds'").toArrow().to_batches()))
+    point = min(net.surface(folds), key=lambda tried: tried["cv_mse"], default={})
+    origin = next((part.mean for part in folds.values()), np.zeros(len(features) + 1))
+
+    names, schema = list(schedules), StructType.fromDDL(f"{_REFITS}, {SUMMARY_SCHEMA}")
+    width, arrow_schema = len(origin), to_arrow_schema(schema)
+
+    def refits_of(period: dict) -> Iterator[dict]:
+        own = period["n"] and Moments(period["n"], np.array(period["mean"]), np.reshape(period["scatter"], (width, -1)))
+        for name, sums in zip(names, np.transpose(period["totals"])):
+            window, coef = Moments.from_sums(sums.reshape(width + 1, -1), origin), None
+            if point and window:
+                grid = np.array([point["l1_ratio"]]), np.array([[point["penalty"]]])
+                coef = np.append(*solve_paths([window], *grid, net.intercept, net.positive))
+            refit = {MODEL: name, PERIOD: period[PERIOD], "n_fit": window.n if window else 0, "coef": coef}
+            yield refit | point | forecast_summary(own, coef)
+
+    def refit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        periods = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+        return (pa.RecordBatch.from_pylist(list(refits_of(period)), arrow_schema) for period in periods)
+
+    by_period, keys = moments.withColumnRenamed("fold", PERIOD), ["stage", PERIOD]
+    calendar = train.select(F.lit("train").alias("stage"), PERIOD).union(later.select(F.lit("later"), PERIOD))
+    totals = _window_totals(calendar.distinct().join(by_period, keys, "left"), origin, list(schedules.values()))
+    with_own = totals.join(by_period, keys, "left").select(PERIOD, "totals", "n", "mean", "scatter")
+    return with_own.mapInArrow(refit, schema)
+
+
+def _window_totals(periods: DataFrame, origin: np.ndarray, schedules: Sequence[Schedule]) -> DataFrame:
+    """For each later period, the ``totals`` by cell and schedule that ``Moments.from_sums`` takes."""
+    width = len(origin)
+    gaps = f"concat(zip_with(mean, {array_literal(origin.tolist())}, (own, origin) -> own - origin), array(1d))"
+    cells = periods.withColumn("gaps", F.expr(f"coalesce({gaps}, array_repeat(0d, {width + 1}))"))
+    cells = cells.select("*", F.posexplode("gaps").alias("i", "gap_i"))
+    cells = cells.select("*", F.posexplode("gaps").alias("j", "gap_j"))
+    product = f"n * gap_i * gap_j + if(greatest(i, j) < {width}, get(scatter, i * {width} + j), 0)"
+    cells = cells.selectExpr("stage", "stage = 'later' AS is_later", PERIOD, "i", "j", f"{product} AS product")
+
+    history = Window.partitionBy("i", "j").orderBy("is_later", PERIOD)
+    to_date = history.rowsBetween(Window.unboundedPreceding, 0)
+
+    def in_use(schedule: Schedule) -> Column:
+        first = -schedule.delay - schedule.window if schedule.window else Window.unboundedPreceding
+        total = F.coalesce(F.sum("product").over(history.rowsBetween(first, -schedule.delay - 1)), F.lit(0.0))
+        is_refit = (F.col("step") % schedule.every if schedule.every else F.col("step")) == 0
+        return F.last(F.when(is_refit, total), ignorenulls=True).over(to_date)
+
+    cells = cells.withColumn("step", F.count_if("is_later").over(to_date) - 1)
+    cells = cells.withColumn("totals", F.array(*map(in_use, schedules))).where("is_later")
+    matrix = F.sort_array(F.collect_list(F.struct("i", "j", "totals")))["totals"]
+    return cells.groupBy("stage", PERIOD).agg(matrix.alias("totals"))
+
+
+def refit_terms(refits: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row for each refit and term, the intercept and zeros included."""
+    names = F.expr(array_literal([INTERCEPT, *features], "string"))
+    terms = F.explode(F.map_from_arrays(names, "coef")).alias("term", "coef")
+    return refits.select(*by, PERIOD, terms, "n_fit", "l1_ratio", "penalty")
 
 
 @dataclass(frozen=True)
@@ -44,36 +146,14 @@ class WalkForward:
         features: Sequence[str],
         label: str = TARGET,
         net: ElasticNet = ElasticNet(),
+        schedule: Schedule = Schedule(),
     ) -> "WalkForward":
-        """Tune once on the folds of ``train``, and refit at that point before each period of ``later``.
+        """Tune once on the folds of ``train``, and refit at that point, by default before each period of ``later``.
 
         With fewer than two labelled folds there is no model, and only ``n_fit`` is known.
         """
-        schema = StructType.fromDDL(_REFITS)
-        arrow_schema = to_arrow_schema(schema)
-
-        def refit_all(folds: Folds, by_period: Folds, periods: list[int]) -> Iterator[dict]:
-            point = min(net.surface(folds), key=lambda tried: tried["cv_mse"], default={})
-            window, arrived = None, list(folds.values())
-            for period in sorted(periods):
-                for moments in arrived:
-                    window = window + moments if window else moments
-                refit = {PERIOD: period, "n_fit": window.n if window else 0} | point
-                if point:
-                    grid = np.array([point["l1_ratio"]]), np.array([[point["penalty"]]])
-                    refit["coef"] = np.append(*solve_paths([window], *grid, net.intercept, net.positive))
-                yield refit
-                arrived = [by_period[period]] if period in by_period else []
-
-        def walk(moments: pa.Table, periods: pa.Table) -> pa.Table:
-            stages = (moments.filter(pc.field("stage") == stage).to_batches() for stage in ("train", "later"))
-            folds, by_period = (merge_partials(filter(len, batches))[1] for batches in stages)
-            return pa.Table.from_pylist(list(refit_all(folds, by_period, periods[PERIOD].to_pylist())), arrow_schema)
-
-        # The running total is sequential by nature, but it sees only one small matrix per period.
-        problems = [Problem("train", train, features, label), Problem("later", later, features, label, fold=PERIOD)]
-        calendar = later.select(PERIOD).distinct().groupBy()
-        return cls(features, Lookup.of(total_moments(problems).groupBy().cogroup(calendar).applyInArrow(walk, schema)))
+        refits = refit_on_schedules(train, later, features, {"walk_forward": schedule}, label, net)
+        return cls(features, Lookup.of(refits.select(PERIOD, *_REFIT)))
 
     def predict(self, later: DataFrame) -> DataFrame:
         """Add the forecast of the row's own period's refit, and as ``STATIC_FORECAST`` that of the first one.
@@ -92,6 +172,4 @@ class WalkForward:
 
     def terms(self) -> DataFrame:
         """One row for each refitted period and term, the intercept and zeros included."""
-        names = F.expr(array_literal([INTERCEPT, *self.features], "string"))
-        terms = F.explode(F.map_from_arrays(names, "coef")).alias("term", "coef")
-        return self.refits.frame.select(PERIOD, terms, "n_fit", "l1_ratio", "penalty")
+        return refit_terms(self.refits.frame, self.features)

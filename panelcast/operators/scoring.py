@@ -28,6 +28,7 @@ from panelcast.functions.text import quoted, string_literal
 from panelcast.operators.lookup import Lookup
 
 SUMMARY_FIELDS = ("n_seen", "n_rows", "n_forecast", "weight", "y_mean", "f_mean", "y_ss", "f_ss", "cross", "sse")
+SUMMARY_SCHEMA = ", ".join(f"`{name}` {'bigint' if name.startswith('n_') else 'double'}" for name in SUMMARY_FIELDS)
 
 
 def _named(expressions: dict[str, str]) -> list[Column]:

@@ -34,7 +34,7 @@ from pyspark.sql.types import StructType
 from panelcast.columns import ENTITY, FORECAST, KEYS, PERIOD, TARGET
 from panelcast.functions.periods import in_periods
 from panelcast.operators.lookup import Lookup
-from panelcast.operators.scoring import SUMMARY_FIELDS, pool, summarize, with_scores
+from panelcast.operators.scoring import SUMMARY_FIELDS, SUMMARY_SCHEMA, pool, summarize, with_scores
 from panelcast.sources import model_store, schemas
 from panelcast.sources.manifest import Manifest
 from panelcast.sources.sinks import append_by_period, read_stored, write_by_period, write_empty_periods
@@ -48,8 +48,7 @@ FEATURES, RETURNS = FEEDS = ("feature_feed", "return_feed")
 OPEN_HOURS = 72.0
 
 _WINNER_OF = {FEATURES: "feature_message_id", RETURNS: "return_message_id"}
-_SUMMARY = ", ".join(f"`{name}` {'bigint' if name.startswith('n_') else 'double'}" for name in SUMMARY_FIELDS)
-_SCORES = f"{_SUMMARY}, r_score double, correlation double"
+_SCORES = f"{SUMMARY_SCHEMA}, r_score double, correlation double"
 _ALIGNED = "timestamp bigint, id bigint, feature_message_id bigint, return_message_id bigint, y double, y_hat double"
 
 
@@ -197,7 +196,7 @@ class Settlement:
         return pooled
 
     def _summary_row(self, figures: list) -> DataFrame:
-        fields = zip(figures, StructType.fromDDL(_SUMMARY))
+        fields = zip(figures, StructType.fromDDL(SUMMARY_SCHEMA))
         return self._spark.range(0, 1, 1, 1).select(*(F.lit(x).cast(f.dataType).alias(f.name) for x, f in fields))
 
     def _uncounted(self, messages: DataFrame, delayed: set[int]) -> DataFrame:
