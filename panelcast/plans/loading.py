@@ -20,10 +20,18 @@ BUCKET_BYTES = 1 << 30
 
 
 def incremental_lookup_refresh(
-    spark: SparkSession, source: str, output: str | None = None, loads: int = 5, first_load: int = 1
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    loads: int = 5,
+    first_load: int = 1,
+    window: int | None = None,
 ) -> DataFrame:
-    """Keep all factors' cut points and imputation medians current, and list them as they stood after each load."""
-    store = LookupStore(spark, output_folder(spark, output))
+    """Keep all factors' cut points and imputation medians current, and list them as they stood after each load.
+
+    They cover all loads so far, or with a ``window`` only that many latest ones.
+    """
+    store = LookupStore(spark, output_folder(spark, output), window=window)
     for number, load in divide_into_loads(read_whole_panel(spark, source, REGIME_PAIR), loads):
         store.apply(load, first_load - 1 + number)
     return store.estimates()

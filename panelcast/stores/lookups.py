@@ -30,10 +30,17 @@ class LookupStore:
 
     ``sketches-0`` and ``sketches-1`` take turns holding them, ``estimates`` records what they gave after each load,
     and the store ``published`` has the current ``saved_bins`` and ``saved_fills`` for scoring.
+
+    With a ``window``, the lookups follow drifting factors by covering only that many latest loads. Nothing can be taken
+    out of a sketch, so each of those loads then keeps sketches of its own, in the place of the one that it displaces.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, regimes: Sequence[str] = REGIME_PAIR):
-        self._spark, self._folder, self._regimes = spark, folder, list(regimes)
+    def __init__(
+        self, spark: SparkSession, folder: str, regimes: Sequence[str] = REGIME_PAIR, window: int | None = None
+    ):
+        if window is not None and window < 1:
+            raise ValueError("a window must hold at least one load")
+        self._spark, self._folder, self._regimes, self._window = spark, folder, list(regimes), window
         self._manifest = Manifest(spark, f"{folder}/loads")
 
     def apply(self, load: DataFrame, number: int | None = None) -> None:
@@ -42,9 +49,12 @@ class LookupStore:
         Periods that were loaded before are passed over, and a load without any other leaves no trace. A load may
         have factors that earlier ones lacked.
         """
-        state = {"regimes": self._regimes, "numbers": [], "periods": {}} | self._manifest.read()
+        empty = {"regimes": self._regimes, "window": self._window, "numbers": [], "periods": {}}
+        state = self._manifest.read() or empty
         if state["regimes"] != self._regimes:
             raise ValueError(f"{self._folder} holds medians by {', '.join(state['regimes'])}")
+        if state.get("window") != self._window:
+            raise ValueError(f"{self._folder} was started with the window {state.get('window')}")
         rows, periods = unloaded_rows(load, state["periods"])
         if not periods:
             return
@@ -52,16 +62,11 @@ class LookupStore:
         if (number := next_number if number is None else number) < next_number:
             raise ValueError(f"the load has new periods, so its number must be at least {next_number}")
 
-        parts = self._sketch(rows)
-        if earlier:
-            stored = table_path(self._folder, f"sketches-{len(earlier) % 2}")
-            parts = parts.unionByName(self._spark.read.schema(parts.schema).parquet(stored))
-        merged = sketches.merge_sketches(parts, self._regimes)
-        self._publish(write_table(merged, self._folder, f"sketches-{(len(earlier) + 1) % 2}"), number)
+        self._publish(self._merge(self._sketch(rows), len(earlier) + 1), number)
         self._manifest.commit(state | {"numbers": [*earlier, number], "periods": state["periods"] | periods})
 
     def estimates(self) -> DataFrame:
-        """What was published after each load, from all rows up to it.
+        """What was published after each load, from all rows up to it that lie in the window.
 
         The population 'all' has each factor's cut points, in the buckets 1 to 99. Each combination of regimes has
         the medians of the other factors, in bucket 0.
@@ -86,6 +91,18 @@ class LookupStore:
         by_regime = sketches.sketch_factors(rows.dropna(subset=self._regimes), others, self._regimes, MEDIAN_RANK_ERROR)
         return by_regime.unionByName(sketches.sketch_factors(rows, factors, (), CUT_RANK_ERROR), True)
 
+    def _merge(self, parts: DataFrame, turn: int) -> DataFrame:
+        """Store the sketches of all rows that now count. No table that a repeat of this load would read is changed."""
+        n_tables = self._window or 2
+        name, *older = (f"sketches-{(turn - back) % n_tables}" for back in range(min(turn, n_tables)))
+        if self._window:
+            parts = write_table(sketches.merge_sketches(parts, self._regimes), self._folder, name)
+        if older:
+            paths = (table_path(self._folder, table) for table in older)
+            parts = parts.unionByName(self._spark.read.schema(parts.schema).parquet(*paths))
+        merged = sketches.merge_sketches(parts, self._regimes)
+        return write_table(merged, self._folder, "window_sketches" if self._window else name)
+
     def _publish(self, merged: DataFrame, number: int) -> None:
         is_pooled = F.col(self._regimes[0]).isNull()
         cuts = sketches.cut_points(merged.where(is_pooled))

@@ -86,6 +86,25 @@ def test_sketches_stay_small_and_accurate_and_loads_apply_once(spark, tmp_path,
         store.apply(third.where("id % 2 = 0"))
 
 
+def test_a_window_forgets_old_loads_also_across_a_failed_one(spark, tmp_path, fails_to_commit):
+    keys = ("id div 20000 AS timestamp", "id", "id % 2 / 2 AS technical_22", "0D AS technical_34", "0D AS y")
+    panel = spark.range(80_000).selectExpr(*keys, "sin(id) + id / 1e4 AS drifting", "if(id < 9, 1D, null) AS retired")
+    store = LookupStore(spark, str(tmp_path), window=2)
+    for number, load in divide_into_loads(panel, 4):
+        if number == 3:
+            fails_to_commit(store.apply, load)
+        store.apply(load)
+
+    estimates, rows = to_pandas(store.estimates()), to_pandas(panel)
+    for number in range(1, 5):
+        in_window = rows[rows.timestamp.between(number - 2, number - 1)]
+        assert_within_rank_errors(estimates[estimates.load_number == number], in_window)
+    assert set(estimates.load_number[estimates.factor == "retired"]) == {1, 2}
+    assert len(list(tmp_path.glob("sketches-*"))) == 2
+    with pytest.raises(ValueError, match="started with the window 2"):
+        LookupStore(spark, str(tmp_path)).apply(panel)
+
+
 def test_the_published_lookups_score_rows_like_exact_ranks(spark, awkward, tmp_path):
     factors = ["technical_30", "fundamental_2", *REGIME_PAIR]
     panel, store = read_panel(spark, awkward, factors), LookupStore(spark, str(tmp_path))
