@@ -9,15 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.columns import REGIME_PAIR
 from panelcast.operators.entity_profile import entity_profile
 from panelcast.operators.panel import factor_names
-from panelcast.sources.files import Location
-from panelcast.sources.tables import read_whole_panel, table_path
-from panelcast.stores.entities import EntityStore
+from panelcast.sources.tables import read_whole_panel
+from panelcast.stores.entities import EntityStore, buckets_for
 from panelcast.stores.loads import divide_into_loads
 from panelcast.stores.lookups import LookupStore
 from panelcast.workspace import output_folder
 
-BUCKET_BYTES = 1 << 30
-
 
 def incremental_lookup_refresh(
     spark: SparkSession,
@@ -42,11 +39,10 @@ def entity_history_store(
 ) -> DataFrame:
     """Store the panel by entity, and report each entity's coverage, total return and mean betas from the store.
 
-    A new store gets one bucket for each core or for each GB of the panel, whichever is more, unless told otherwise.
+    Unless told otherwise, a new store gets enough buckets for a task to sort any one of them in memory.
     """
-    panel, size = read_whole_panel(spark, source), Location(spark, table_path(source, "factor_panel")).size()
-    buckets = buckets or max(spark.sparkContext.defaultParallelism, min(size // BUCKET_BYTES, 100_000))
-    store = EntityStore(spark, output_folder(spark, output), buckets)
+    panel = read_whole_panel(spark, source)
+    store = EntityStore(spark, output_folder(spark, output), buckets or buckets_for(panel))
     # An empty panel has no load, but still fixes the store's columns.
     for load in [load for _, load in divide_into_loads(panel, loads)] or [panel]:
         store.add(load)

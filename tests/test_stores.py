@@ -185,3 +185,13 @@ def test_compaction_leaves_one_file_per_bucket_and_later_loads_still_fit(spark,
     assert_same_rows(reopened.drop("market"), to_pandas(panel))
     with_forward_beta(reopened).explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_buckets_follow_the_size_of_the_rows_however_well_they_compress(spark, tmp_path, monkeypatch):
+    n_buckets = spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr("panelcast.stores.entities.BUCKET_BYTES", 1000 * 4 * 8)
+    panel = spark.range(1000 * n_buckets).selectExpr("id % 2 AS timestamp", "id div 2 AS id", "0D AS x", "0D AS y")
+    panel.write.parquet(str(tmp_path / "factor_panel.parquet"))
+    profile = loading.entity_history_store(spark, str(tmp_path), str(tmp_path / "store"))
+    assert profile.groupBy("n_rows").count().collect() == [(2, 500 * n_buckets)]
+    assert len(list(tmp_path.glob("store/**/part-*.parquet"))) == 2 * n_buckets
