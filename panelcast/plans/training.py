@@ -51,11 +51,11 @@ def _train_both(spark: SparkSession, source: str) -> tuple[dict[str, Model], Dat
 
 
 def _store_scores(models: Mapping[str, Transformer], holdout: DataFrame, output: str) -> dict[str, DataFrame]:
+    def forecast(name: str, model: Transformer) -> DataFrame:
+        return model.transform(select_factors(holdout, model.inputs)).select(F.lit(name), PERIOD, TARGET, FORECAST)
+
     with temporary_tables():
-        forecasts = (
-            model.transform(select_factors(holdout, model.inputs)).select(F.lit(name), PERIOD, TARGET, FORECAST)
-            for name, model in models.items()
-        )
+        forecasts = run_together(holdout.sparkSession, *(partial(forecast, *named) for named in models.items()))
         named = reduce(DataFrame.union, forecasts).toDF(MODEL, PERIOD, TARGET, FORECAST)
         return write_tables(Scorecard.from_forecasts(named).tables(), output)
 
