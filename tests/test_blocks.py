@@ -9,14 +9,17 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 
+from panelcast.models import blended
 from panelcast.models.regime import RegimeForecaster, RegimeTraining
 from panelcast.models.search import ElasticNet
+from panelcast.operators.blocks import Blocks
 from panelcast.operators.computed import as_rows, select_blocks
 from panelcast.operators.decomposition import mean_returns, residual_blocks, with_market, with_residuals
 from tests.compare import assert_same_rows, to_pandas
 
 SETTINGS = {"horizon": 3, "n_folds": 2, "net": ElasticNet(l1_ratios=[0.5], n_penalties=5)}
 REGIME = RegimeForecaster(["a", "b"], ["sector"], **SETTINGS)
+BLENDED = blended.BlendedForecaster(["a", "b"], "sector", realised_dispersion=False, **SETTINGS)
 N_ROWS = 240
 
 
@@ -78,3 +81,19 @@ def test_regime_scoring_reads_its_rows_once(panel, counted, new_tables):
     assert REGIME.fit(panel).transform(rows).count() == N_ROWS
     assert n_reads() == 1
     assert new_tables() == ["raw-forecasts"]
+
+
+def test_blended_training_learns_from_blocks_what_it_learns_from_joined_rows(panel, monkeypatch, request):
+    tune, in_blocks = blended.tune_elastic_nets, set()
+
+    def tune_and_record(*problems, **options):
+        in_blocks.update(problem.stage for problem in problems if isinstance(problem.rows, Blocks))
+        return tune(*problems, **options)
+
+    monkeypatch.setattr(blended, "tune_elastic_nets", tune_and_record)
+    model = BLENDED.fit(panel)
+    assert in_blocks == {"beta", "volatility", "alpha"}
+    request.getfixturevalue("no_broadcast")
+    joined = BLENDED.fit(panel)
+    assert model.n_blend_rows == joined.n_blend_rows > 0
+    assert_same_rows(model.fits.terms(), joined.fits.terms())
