@@ -7,6 +7,7 @@ import pytest
 
 from panelcast.operators import order_statistics, percentile_bands
 from panelcast.operators.impute import group_medians
+from panelcast.operators.panel import with_pooled_segment
 from panelcast.operators.quantile_map import quantile_bins
 from tests.compare import assert_same_rows
 from tests.test_order_statistics import expected_buckets, hard_distributions
@@ -51,3 +52,22 @@ def test_clustered_values_are_ranked_in_one_scan(spark, monkeypatch):
     bins = quantile_bins(rows, ["x"]).toPandas().sort_values("bucket")
     assert list(bins.n_values) == list(np.bincount((99 * (np.arange(1, 99_001) / 99_000)).astype(int)))
     assert n_read.value == 99_000
+
+
+def test_pooled_bins_beside_the_segments_equal_those_of_repeated_rows(values):
+    rows = values.withColumnRenamed("name", "segment")
+    expected = quantile_bins(with_pooled_segment(rows, rows.segment), ["value"], by_segment=True)
+    assert_same_rows(quantile_bins(rows, ["value"], by_segment=True, and_pooled=True), expected, atol=0, rtol=0)
+
+
+def test_the_factors_of_a_forecaster_are_ranked_in_one_scan(spark):
+    n_read, factors = spark.sparkContext.accumulator(0), [f"x{number}" for number in range(17)]
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, 200, 1, 2).selectExpr(*(f"double(id) AS {factor}" for factor in factors))
+    assert quantile_bins(rows.mapInArrow(counted, rows.schema), factors).count() == 17 * 100
+    assert n_read.value == 200
