@@ -2,6 +2,7 @@
 
 import datetime
 import decimal
+import re
 
 import numpy as np
 import pandas as pd
@@ -97,3 +98,15 @@ def test_blended_training_learns_from_blocks_what_it_learns_from_joined_rows(pan
     joined = BLENDED.fit(panel)
     assert model.n_blend_rows == joined.n_blend_rows > 0
     assert_same_rows(model.fits.terms(), joined.fits.terms())
+
+
+def test_blended_scoring_takes_its_period_means_in_one_step_without_repeating_rows(panel, monkeypatch, capsys):
+    model, market_series = BLENDED.fit(panel), blended.market_series
+
+    def explain_and_rename(means, *arguments):
+        means.explain()
+        return market_series(means, *arguments)
+
+    monkeypatch.setattr(blended, "market_series", explain_and_rename)
+    assert model.transform(panel).count() == N_ROWS
+    assert re.findall("MapInArrow|ArrowEvalPython|Generate", capsys.readouterr().out) == ["MapInArrow"]
