@@ -75,6 +75,7 @@ from panelcast.operators.panel import (
     with_quadratic_terms,
 )
 from panelcast.operators.quantile_map import QuantileMap
+from panelcast.operators.wide import compiled_apart
 from panelcast.sources import model_store, schemas
 from panelcast.sources.tables import read_declared, table_path
 from panelcast.workspace import keep_only, temporary_tables
@@ -104,7 +105,7 @@ class Normalizer:
     def normal_scores(self, rows: DataFrame) -> DataFrame:
         """Impute and rank-normalise the factors, and add the ``segment`` of the first regime column."""
         segmented = rows.withColumn(SEGMENT, regime_by_sign(self.regimes[0]))
-        return self.quantile_map.normal_scores(self.imputer.fill(segmented))
+        return self.quantile_map.normal_scores(compiled_apart(self.imputer.fill(segmented)))
 
     def slots(self, rows: DataFrame) -> tuple[DataFrame, Computed]:
         """The rows with their ``segment``, and where their imputed factors fall in the quantile map."""
@@ -294,11 +295,12 @@ class RegimeModel(Model):
         """Replace the factors by the five stage forecasts. Those of a row need all its factors."""
         inputs = as_model_input(rows, self.inputs)
         stats = Lookup.of(period_stats(*self._scores(inputs)))
-        design = standardize_by_period(self.normalizer.normal_scores(inputs), self.factors, stats=stats)
+        scores = compiled_apart(self.normalizer.normal_scores(inputs))
+        design = with_quadratic_terms(standardize_by_period(scores, self.factors, stats=stats), self.factors)
         quadratic = [*self.factors, *quadratic_names(self.factors)]
-        design = self.models.predict(with_quadratic_terms(design, self.factors), "alpha", self.factors, "rel_alpha")
-        design = self.models.predict(design, "beta", quadratic, "beta", by_segment=True)
-        design = self.models.predict(design, "volatility", quadratic, "rel_vol", by_segment=True)
+        design = self.models.predict(compiled_apart(design), "beta", quadratic, "beta", by_segment=True)
+        design = self.models.predict(compiled_apart(design), "volatility", quadratic, "rel_vol", by_segment=True)
+        design = self.models.predict(compiled_apart(design), "alpha", self.factors, "rel_alpha")
         return self._with_period_forecasts(design, stats).select(*self._kept(rows), *COMPONENTS)
 
     def variants(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:

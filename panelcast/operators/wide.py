@@ -17,6 +17,18 @@ from panelcast.functions.text import array_literal, array_of, quoted
 
 BLOCK_COLUMNS = 12
 
+# No table has more partitions than this.
+_MAX_PARTITIONS = 2**31 - 1
+
+
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """The same rows in as many partitions, with the steps so far compiled apart from those that follow.
+
+    Spark fuses consecutive steps into one method, which the JVM only interprets if it exceeds 8000 bytes. Two steps
+    over a forecaster's factors can be that long. A coalesce ends the method, and this one has nothing to merge.
+    """
+    return rows.coalesce(_MAX_PARTITIONS)
+
 
 def column_blocks(columns: Sequence[str]) -> dict[int, Sequence[str]]:
     """The columns in nearly equal blocks of at most ``BLOCK_COLUMNS``, by the position of each block's first."""
