forecast_variants: predict with constant coefficients in one step

Symptom: Scoring rows with a saved regime forecaster took much more CPU than its three linear sums need.
Evidence: Each row looked up 70 coefficients in arrays and checked every term for null. That code needed three separately compiled steps, and the row was copied between them.
Fix: Each regime's model is written out with constants, and a row is checked for missing factors once. Beta, volatility and alpha now share one step, with the same sums in the same order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1365 -> 512 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 102 -> 21 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 7460 -> 1434 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 4.50 GB, longest task 141 -> 22 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 1509 -> 449 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 106 -> 19 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -72,6 +72,10 @@ class LinearModels:
             source = f"CASE {which} ELSE {len(models)} END"
             number = Derived([source], lambda batch: batch[source]).computed("model")
             return rows.withColumn(output, _computed_prediction(list(models.values()), number, inputs).column())
+        if by_segment and not fold:
+            # Constants save a lookup for each row and term. With folds there are too many models to write out.
+            branches = (f"WHEN {condition} THEN {_formula(model, inputs)}" for condition, model in models.items())
+            return rows.withColumn(output, F.expr(f"CASE {' '.join(branches)} END"))
 
         def coefficient(term: str) -> str:
             values = [model.get(term, 0.0) for model in models.values()]
@@ -110,6 +114,12 @@ class LinearModels:
         }
 
 
+def _formula(model: Mapping[str, float], inputs: Sequence[str]) -> str:
+    """One model's prediction as SQL. Its coefficients are cast from text, which also serves NaN and the infinities."""
+    intercept, *weights = (f"double('{model.get(term, 0.0)}')" for term in (INTERCEPT, *inputs))
+    return " + ".join([intercept, *(f"{weight} * {quoted(name)}" for weight, name in zip(weights, inputs))])
+
+
 def _computed_prediction(models: Sequence[Mapping[str, float]], number: Computed, inputs: Computed) -> Derived:
     """The prediction of the model that ``number`` picks for each row. The number after the last picks none."""
     by_term = [[*(model.get(term, 0.0) for model in models), 0.0] for term in (INTERCEPT, *inputs)]

@@ -40,6 +40,7 @@ from panelcast.columns import (
 )
 from panelcast.functions.regimes import regime_by_sign
 from panelcast.functions.returns import alpha_forecast, recombinations, relative_alpha
+from panelcast.functions.text import quoted
 from panelcast.models.bundle import Bundle
 from panelcast.models.elastic_net import Fits, tune_elastic_nets
 from panelcast.models.linear import INTERCEPT, LinearModels
@@ -296,12 +297,8 @@ class RegimeModel(Model):
         inputs = as_model_input(rows, self.inputs)
         stats = Lookup.of(period_stats(*self._scores(inputs)))
         scores = compiled_apart(self.normalizer.normal_scores(inputs))
-        design = with_quadratic_terms(standardize_by_period(scores, self.factors, stats=stats), self.factors)
-        quadratic = [*self.factors, *quadratic_names(self.factors)]
-        design = self.models.predict(compiled_apart(design), "beta", quadratic, "beta", by_segment=True)
-        design = self.models.predict(compiled_apart(design), "volatility", quadratic, "rel_vol", by_segment=True)
-        design = self.models.predict(compiled_apart(design), "alpha", self.factors, "rel_alpha")
-        return self._with_period_forecasts(design, stats).select(*self._kept(rows), *COMPONENTS)
+        predicted = self._with_row_forecasts(standardize_by_period(scores, self.factors, stats=stats))
+        return self._with_period_forecasts(predicted, stats).select(*self._kept(rows), *COMPONENTS)
 
     def variants(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """Replace the factors by six recombinations of the components; also returns their names."""
@@ -334,6 +331,22 @@ class RegimeModel(Model):
     def _kept(self, rows: DataFrame) -> list[str]:
         return [name for name in rows.columns if name not in self.inputs]
 
+    def _with_row_forecasts(self, rows: DataFrame) -> DataFrame:
+        """Add the stage forecasts that a row's standardised factors give. They are null if it lacks one.
+
+        A row is checked once and its sums run on zeros in place of nulls. Without a null check in every term, the
+        three stages are short enough to be compiled together.
+        """
+        is_complete = F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in self.factors))
+        or_zero = {name: F.expr(f"coalesce({quoted(name)}, 0D)") for name in self.factors}
+        design = with_quadratic_terms(rows.withColumn("_is_complete", is_complete).withColumns(or_zero), self.factors)
+        quadratic = [*self.factors, *quadratic_names(self.factors)]
+        design = self.models.predict(compiled_apart(design), "beta", quadratic, "beta", by_segment=True)
+        design = self.models.predict(design, "volatility", quadratic, "rel_vol", by_segment=True)
+        design = self.models.predict(design, "alpha", self.factors, "rel_alpha")
+        forecasts = {name: F.when(F.col("_is_complete"), F.col(name)) for name in ("beta", "rel_vol", "rel_alpha")}
+        return compiled_apart(design).withColumns(forecasts)
+
     def _with_period_forecasts(self, rows: DataFrame, stats: Lookup) -> DataFrame:
         def period_forecasts(table: DataFrame) -> DataFrame:
             periods = self.models.predict(market_series(table, self.factors), "market", self.factors, "market")
