submission_validation: drop copies in the shuffle of the join

Symptom: Validating hand-ins shuffled 56 MB for 0.08 GB of input, of which the submissions are 8 MB.
Evidence: Every current forecast was shuffled twice: 22 MB by model, period, entity and revision to drop copies, then 25 MB by period and entity to meet the template.
Fix: current_forecasts partitions by period and entity and drops copies in a window, so the join reuses its shuffle and its sort. Heavily repeated hand-ins are still merged where they are read, so one row's copies cannot swamp a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 304 -> 285 s, shuffle 0.70 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.16 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 1057 -> 713 s, shuffle 4.13 -> 1.98 GB, spill 0.58 -> 0.00 GB, read 0.77 -> 0.97 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 910 -> 571 MB; with hot keys, at 1 GB of input CPU 290 -> 289 s, shuffle 0.70 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.16 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -6,7 +6,7 @@ model and period counts, and it replaces the lower ones whole.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.columns import ENTITY, FORECAST, KEYS, MODEL, PERIOD, TARGET
@@ -16,21 +16,40 @@ from panelcast.workspace import keep_only, materialize
 
 HAND_IN = (MODEL, PERIOD, "revision")
 
+# All copies of a row meet in one task. A model's rows of a period are merged beforehand, at the cost of a scan, if they
+# exceed this multiple of the distinct ones by more than a harmless number.
+MAX_MEAN_COPIES = 1.5
+HARMLESS_COPIES = 10_000
 
-def _latest_revisions(submissions: DataFrame) -> DataFrame:
-    latest = Lookup.of(submissions.groupBy(MODEL, PERIOD).agg(F.max("revision").alias("revision")))
-    return latest.attach(submissions, HAND_IN, "left_semi")
+
+def _latest_revisions(submissions: DataFrame, *aggregates: Column) -> Lookup:
+    return Lookup.of(submissions.groupBy(MODEL, PERIOD).agg(F.max("revision").alias("revision"), *aggregates))
 
 
 def current_forecasts(submissions: DataFrame) -> DataFrame:
-    """The rows that count: one per model, period and entity of the highest revision."""
-    copies = _latest_revisions(submissions).groupBy(MODEL, PERIOD, ENTITY, "revision")
-    return copies.agg(F.max(FORECAST).alias(FORECAST))
+    """The rows that count: one per model, period and entity of the highest revision.
+
+    Where copies disagree, the greatest forecast counts. The rows come partitioned and sorted by period and entity, so
+    a join with a panel neither shuffles nor sorts them again.
+    """
+    # The estimate only picks a route, and both routes give the same rows.
+    n_distinct = F.approx_count_distinct(F.xxhash64("revision", ENTITY), rsd=0.1)
+    is_repeated = F.count("*") > MAX_MEAN_COPIES * n_distinct + HARMLESS_COPIES
+    latest = _latest_revisions(submissions, F.when(is_repeated, True).alias("_repeated"))
+    rows = latest.attach(submissions.select(*HAND_IN, FORECAST, ENTITY), HAND_IN, "inner")
+    if latest.count("_repeated"):
+        merged = rows.where("_repeated").groupBy(*HAND_IN, ENTITY, "_repeated").agg(F.max(FORECAST).alias(FORECAST))
+        rows = rows.where("_repeated IS NULL").unionByName(merged)
+    # A window shares its sort with the join, where an aggregation would hold a hash table beside it.
+    copies = Window.partitionBy(*KEYS, MODEL).orderBy(F.desc_nulls_last(FORECAST))
+    numbered = rows.repartition(*KEYS).withColumn("_copy", F.row_number().over(copies))
+    return numbered.where("_copy = 1").select(MODEL, *KEYS, "revision", FORECAST)
 
 
 def align_forecasts(truth: DataFrame, submissions: DataFrame, models: Sequence[str]) -> DataFrame:
     """Give each row of ``truth`` one column per model with its current forecast, or null."""
-    latest = _latest_revisions(submissions.where(F.col(MODEL).isin(*models)))
+    chosen = submissions.where(F.col(MODEL).isin(*models))
+    latest = _latest_revisions(chosen).attach(chosen, HAND_IN, "left_semi")
     columns = (F.max(F.when(F.col(MODEL) == name, F.col(FORECAST))).alias(name) for name in models)
     return truth.join(latest.groupBy(*KEYS).agg(*columns), list(KEYS), "left")
 
