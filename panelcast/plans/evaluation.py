regime_scores: filter and narrow the panel before the join

Symptom: Scoring forecasts by regime shuffled 62 MB for 0.08 GB of input, and still 35 MB once the submissions were shuffled only once.
Evidence: 17 MB were held-out panel rows. The check for missing values spanned both tables, so it ran in the join, and each row carried its regime value although only the sign is used.
Fix: Rows without a return are dropped and the regime is reduced to its sign before the shuffle. Unusable forecasts are dropped before the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 310 -> 271 s, shuffle 0.78 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.29 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 1081 -> 725 s, shuffle 4.57 -> 2.39 GB, spill 0.58 -> 0.00 GB, read 1.49 -> 1.70 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 910 -> 504 MB; with hot keys, at 1 GB of input CPU 280 -> 267 s, shuffle 0.77 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.29 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -79,5 +79,8 @@ def weighted_r_score(spark: SparkSession, source: str) -> DataFrame:
 
 def regime_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each forecaster's accuracy overall and by regime, on only those held-out rows that it did forecast."""
-    scored = _current(spark, source).join(_holdout(spark, source, REGIME), list(KEYS)).dropna(subset=[TARGET, FORECAST])
+    # Only rows with a return are shuffled, and of their regime only its sign.
+    labelled = _holdout(spark, source, REGIME).dropna(subset=TARGET)
+    returns = labelled.select(*KEYS, TARGET, F.signum(REGIME).cast("tinyint").alias(REGIME))
+    scored = _current(spark, source).dropna(subset=FORECAST).join(returns, list(KEYS))
     return score(with_pooled_segment(scored, F.coalesce(regime_by_sign(REGIME), F.lit("none"))), [MODEL, SEGMENT])

@@ -1,11 +1,14 @@
 """Submissions are shuffled once on their way to the panel, however odd or repeated their rows are."""
 
+import math
 import re
 
+import pandas as pd
 import pytest
 
 from panelcast.operators.submissions import current_forecasts, validate_hand_ins
 from panelcast.plans import evaluation
+from tests.brute_force import r_score
 
 SCHEMA = "model string, timestamp bigint, id bigint, revision int, y_hat double"
 COUNTED = [
@@ -72,3 +75,28 @@ def test_validation_against_an_odd_template(spark):
         ("b", 2, 1, 1, 1, 0, 0, 0, True),
     ]
     assert validate_hand_ins(current_forecasts(submissions.limit(0)), template).collect() == []
+
+
+def test_regime_scores_filter_and_narrow_the_panel_before_its_one_shuffle(spark, awkward, plan_of):
+    plan = plan_of(evaluation.regime_scores(spark, awkward))
+    assert count_by_entity("Exchange", plan) == 2
+    panel_side = plan.rpartition("Exchange hashpartitioning")[2]
+    assert re.search(r"Filter .*atleastnnonnulls\(1, .*\by#", panel_side) and "SIGNUM" in panel_side
+
+
+def test_regime_scores_with_odd_regimes_returns_and_keys(spark, tmp_path):
+    regimes = [-1e300, -0.25, -0.0, 0.0, 5e-324, 300.0, None, math.nan, math.inf]
+    held_out = [(2, entity, regime, entity / 8) for entity, regime in enumerate(regimes)]
+    unscored = [(1, 0, 0.5, 1.0), (2, None, 0.5, 1.0), (2, 10, 0.5, None), (2, 11, 0.5, math.nan), (2, 12, 0.5, 1.0)]
+    panel = spark.createDataFrame([*held_out, held_out[0], *unscored], ["timestamp", "id", "technical_22", "y"])
+    panel.write.parquet(f"{tmp_path}/factor_panel.parquet")
+    forecasts = [("a", 2, entity, 1, entity / 9) for entity in range(12)] + [("a", 2, 12, 1, None)]
+    submissions = spark.createDataFrame([*forecasts * 2, ("a", 2, None, 1, 1.0), ("b", 2, 10, 1, 1.0)], SCHEMA)
+    submissions.selectExpr("*", "timestamp_seconds(0) AS sent_at").write.parquet(f"{tmp_path}/submissions.parquet")
+
+    scores = evaluation.regime_scores(spark, str(tmp_path)).collect()
+    entities = {"neg": [0, 0, 1], "zero": [2, 3], "pos": [4, 5], "none": [6, 7, 8], "all": [0, *range(9)]}
+    assert {(row.model, row.segment): (row.n_rows, row.r_score) for row in scores} == {
+        ("a", segment): (len(own), pytest.approx(r_score(pd.Series(own) / 8, pd.Series(own) / 9)))
+        for segment, own in entities.items()
+    }
