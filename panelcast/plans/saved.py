forecast_variants: stop measuring Arrow batches after every row

Symptom: The pass that takes each period's factor statistics spent more JVM CPU on handing rows to Python than on reading them.
Evidence: A profile puts about half of that pass in ArrowWriter.sizeInBytes, which Spark calls after each row to enforce a limit in bytes. These rows have a fixed width, so a full batch never comes near that limit.
Fix: The job skips the measuring for its own thread when the limit in rows keeps batches small. The session is not changed, and a limit in bytes that it sets still holds.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1365 -> 512 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 102 -> 21 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 7460 -> 1434 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 4.50 GB, longest task 141 -> 22 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 1509 -> 449 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 106 -> 19 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -11,6 +11,7 @@ from panelcast.models.blended import BlendedModel
 from panelcast.models.linear import nonzero_coefficients
 from panelcast.models.regime import RegimeModel
 from panelcast.operators.scoring import compare_forecasts
+from panelcast.session import fixed_width_batches
 from panelcast.sources import schemas
 from panelcast.sources.sinks import read_stored, write_by_period
 from panelcast.sources.tables import read_declared, read_panel, table_path
@@ -56,7 +57,8 @@ def blended_saved_forecast(
 def forecast_variants(spark: SparkSession, source: str, forecaster: str | None = None) -> DataFrame:
     """Six candidate return forecasts per row, recombined from the saved regime forecaster's components."""
     model = RegimeModel.load(spark, forecaster or source)
-    rows, _ = model.variants(read_panel(spark, source, model.inputs).drop(TARGET))
+    with fixed_width_batches(spark, len(model.inputs)):
+        rows, _ = model.variants(read_panel(spark, source, model.inputs).drop(TARGET))
     return rows
 
 

@@ -1,6 +1,7 @@
 """Spark settings that suit wide panels. They affect speed only, never a result."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,13 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+BATCH_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# With exactly this limit in bytes, Spark does not measure batches.
+_UNMEASURED = str(2**31 - 1)
+# A quarter of Spark's default limit, which leaves room for keys and null masks.
+_SAFE_BATCH_BYTES = 16 << 20
+
 
 def start_session(app_name: str = "panelcast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with these settings, and with ``settings`` on top. Any other works too, only a little slower."""
@@ -44,3 +52,21 @@ def apply_defaults(spark: SparkSession) -> None:
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, str(value))
+
+
+@contextmanager
+def fixed_width_batches(spark: SparkSession, n_numbers: int) -> Iterator[None]:
+    """A block whose jobs hand Python only rows of ``n_numbers`` numbers and their numeric keys.
+
+    Spark measures a batch again after every row, which costs more than reading the row. Where the limit in rows keeps
+    batches small anyway, this thread's jobs skip that. The session is unchanged, and a limit that it sets still holds.
+    """
+    context = spark.sparkContext
+    before = context.getLocalProperty(BATCH_BYTES_SETTING)
+    is_default = before is None and spark.conf.get(BATCH_BYTES_SETTING, None) is None
+    if is_default and 0 < int(spark.conf.get(BATCH_ROWS_SETTING)) * n_numbers * 8 <= _SAFE_BATCH_BYTES:
+        context.setLocalProperty(BATCH_BYTES_SETTING, _UNMEASURED)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(BATCH_BYTES_SETTING, before)
